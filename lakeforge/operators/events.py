@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions import row_hash, whole_seconds
 from lakeforge.operators.sequence import (
     HOUR_US,
+    time_bucket,
     top_per_key,
     with_previous,
     with_running_sum,
@@ -200,7 +201,8 @@ def sessionize(silver: DataFrame, timeout_minutes: int = 30, bucket_us: int = HO
     ``<user>_<number>``.
     """
     order = ["ts", "event_id"]
-    with_prev = with_previous(silver, ["user_id"], "ts", order, ["ts"], bucket_us=bucket_us)
+    bucket = time_bucket("ts", bucket_us)
+    with_prev = with_previous(silver, ["user_id"], order, ["ts"], bucket)
     gap = gap_minutes("ts", "prev_ts")
     flagged = with_prev.withColumns(
         {
@@ -211,7 +213,7 @@ def sessionize(silver: DataFrame, timeout_minutes: int = 30, bucket_us: int = HO
         }
     )
     numbered = with_running_sum(
-        flagged, ["user_id"], "ts", order, "is_new_session", "session_number", bucket_us=bucket_us
+        flagged, ["user_id"], order, "is_new_session", "session_number", bucket
     )
     return numbered.withColumn(
         "session_id", F.concat(F.col("user_id"), F.lit("_"), F.col("session_number").cast("string"))
@@ -231,7 +233,7 @@ def user_activity(silver: DataFrame, frame_us: int = HOUR_US) -> DataFrame:
             "_types": lambda w: F.size(F.collect_set("event_type").over(w)),
         },
     )
-    with_prev = with_previous(framed, ["user_id"], "ts", ["ts", "event_id"], ["ts"])
+    with_prev = with_previous(framed, ["user_id"], ["ts", "event_id"], ["ts"], time_bucket("ts"))
     return with_prev.withColumns(
         {
             "user_event_diversity": F.col("_types") / F.col("user_event_velocity"),

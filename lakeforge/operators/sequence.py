@@ -19,10 +19,16 @@ HOUR_US = 3_600 * 1_000_000
 DAY_US = 24 * HOUR_US
 
 
-def _bucket(ts: str, bucket_us: int) -> Column:
+def time_bucket(ts: str, bucket_us: int = HOUR_US) -> Column:
+    """The bucket number of a timestamp for buckets of ``bucket_us`` microseconds."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long")
 
 
+def value_bucket(col: str, width: int) -> Column:
+    """The bucket number of a non-negative integer ordering column."""
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -84,22 +90,22 @@ def with_trailing_frame(
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
-    ts: str,
     order: Sequence[str],
     columns: Sequence[str],
-    bucket_us: int = HOUR_US,
+    bucket: Column,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` holding the previous row's value of each column.
 
-    Rows are ordered per key by ``order`` (which must start with ``ts`` and
-    be unique within a key). The previous row may lie in any earlier bucket:
+    Rows are ordered per key by ``order`` (unique within a key); ``bucket``
+    must never decrease along that order (a time or sequence bucket of its
+    leading column). The previous row may lie in any earlier bucket:
     the last row of every (key, bucket) is found by an aggregate, and a
     window over those per-bucket rows (a handful per key) hands it to the
     next non-empty bucket.
     """
     bcol = "_seq_bucket"
-    based = df.withColumn(bcol, _bucket(ts, bucket_us))
+    based = df.withColumn(bcol, bucket)
     w_in = Window.partitionBy(*keys, bcol).orderBy(*order)
     inner = based.withColumn("_seq_pos", F.row_number().over(w_in))
     for c in columns:
@@ -127,11 +133,10 @@ def with_previous(
 def with_running_sum(
     df: DataFrame,
     keys: Sequence[str],
-    ts: str,
     order: Sequence[str],
     value: str,
     name: str,
-    bucket_us: int = HOUR_US,
+    bucket: Column,
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order`` (current row included).
 
@@ -140,7 +145,7 @@ def with_running_sum(
     per-bucket totals.
     """
     bcol = "_sum_bucket"
-    based = df.withColumn(bcol, _bucket(ts, bucket_us))
+    based = df.withColumn(bcol, bucket)
     w_in = (
         Window.partitionBy(*keys, bcol)
         .orderBy(*order)
