@@ -326,28 +326,16 @@ def multi_grain_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_flags(parsed: DataFrame) -> DataFrame:
-    """Mark each record whose event_id arrived earlier (copies of one event).
+def stream_health(parsed: DataFrame) -> DataFrame:
+    """Hourly health of the raw stream by broker time against fixed limits.
 
-    The first arrival per event_id is a partial aggregate, so even a very
-    large group of copies is reduced before the shuffle; the join back is
-    many-to-one.
+    A record is a repeat when its event_id arrived before (re-deliveries and
+    replayed copies alike), so an hour's repeats are its records with an
+    event_id minus the event ids whose first arrival falls in that hour.
+    Both sides are partial aggregates (one row per hour, one per event id),
+    so a hot event id or hour never gathers its records in one task.
     """
-    key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    firsts = (
-        parsed.filter(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.min(key).alias("_first"))
-    )
-    joined = parsed.join(firsts, "event_id", "left")
-    return joined.withColumn(
-        "is_repeat", F.coalesce(F.struct(*[F.col(c) for c in ARRIVAL_ORDER]) != F.col("_first"), F.lit(False))
-    ).drop("_first")
-
-
-def stream_health(parsed: DataFrame) -> DataFrame:
-    """Hourly health of the raw stream by broker time against fixed limits."""
-    flagged = duplicate_flags(parsed)
+    hour = F.date_trunc("hour", "broker_time")
     missing = (
         ~F.col("is_object")
         | F.col("event_id").isNull()
@@ -359,31 +347,34 @@ def stream_health(parsed: DataFrame) -> DataFrame:
         F.col("ts").isNotNull(),
         (F.unix_micros("broker_time") - F.unix_micros("ts")) / F.lit(1_000_000.0),
     )
-    hourly = (
-        flagged.groupBy(F.date_trunc("hour", "broker_time").alias("hour_start"))
-        .agg(
-            F.count("*").alias("records"),
-            F.avg(missing.cast("double")).alias("null_rate"),
-            F.avg(F.col("is_repeat").cast("double")).alias("duplicate_rate"),
-            F.percentile(lag, 0.99).alias("p99_lag_seconds"),
-            F.max("ts").alias("_latest"),
-        )
+    hourly = parsed.groupBy(hour.alias("hour_start")).agg(
+        F.count("*").alias("records"),
+        F.count_if(missing).alias("_missing"),
+        F.count("event_id").alias("_with_id"),
+        F.percentile(lag, 0.99).alias("p99_lag_seconds"),
+        F.max("ts").alias("_latest"),
     )
+    firsts = (
+        parsed.filter(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.min("broker_time").alias("_first"))
+        .groupBy(F.date_trunc("hour", "_first").alias("hour_start"))
+        .agg(F.count("*").alias("_firsts"))
+    )
+    joined = hourly.join(firsts, "hour_start", "left")
     freshness = (
         F.unix_micros(F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) - F.unix_micros("_latest")
     ) / F.lit(1_000_000.0)
-    return hourly.select(
+    null_rate = F.col("_missing") / F.col("records")
+    duplicate_rate = (F.col("_with_id") - F.coalesce(F.col("_firsts"), F.lit(0))) / F.col("records")
+    return joined.select(
         "hour_start",
         "records",
-        "null_rate",
-        "duplicate_rate",
+        null_rate.alias("null_rate"),
+        duplicate_rate.alias("duplicate_rate"),
         "p99_lag_seconds",
         freshness.alias("freshness_seconds"),
-        (
-            (F.col("null_rate") < 0.001)
-            & (F.col("duplicate_rate") < 0.0001)
-            & (freshness < 300)
-        ).alias("healthy"),
+        ((null_rate < 0.001) & (duplicate_rate < 0.0001) & (freshness < 300)).alias("healthy"),
     )
 
 

@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs need a shared folder for their "
             "output tables and stream checkpoints"
         )
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
