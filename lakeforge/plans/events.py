@@ -312,3 +312,32 @@ FROM seen
 EVENT_TOPIC_SINK_SQL = PARSED_EVENTS_SQL + """
 SELECT user_id AS key, event_id FROM events WHERE user_id IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs over the topic
+
+
+def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppress re-delivered events on the live stream, keeping first arrivals
+    and holding 24 hours of event time as state."""
+    configure(spark)
+    from lakeforge.streaming import events as live
+
+    return live.deduplicate_stream(spark, live.message_stream(spark, tables_dir), run_dir(spark, "stream_dedup"))
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user gap sessions on the live stream, one row per session."""
+    configure(spark)
+    from lakeforge.streaming import events as live
+
+    return live.sessions_job(spark, live.message_stream(spark, tables_dir), run_dir(spark, "stream_sessions"))
+
+
+def event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous event job; returns the five-minute gold table."""
+    configure(spark)
+    from lakeforge.streaming import events as live
+
+    return live.event_job(spark, live.message_stream(spark, tables_dir), run_dir(spark, "event_stream"))

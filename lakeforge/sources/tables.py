@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,3 +14,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan ``<tables_dir>/<name>.parquet``; projections and filters applied
     later are pushed into this scan by the optimizer."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_batch: int = 1
+) -> DataFrame:
+    """Read a table as a stream of its files with a fixed schema.
+
+    A table stored as a folder is followed as new files land in it; a table
+    stored as one file is matched by a pattern, which the file source
+    accepts where it rejects a plain file path.
+    """
+    path = table_path(tables_dir, name)
+    source = path if is_dir(spark, path) else path[:-1] + "[" + path[-1] + "]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
