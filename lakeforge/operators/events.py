@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions import row_hash, whole_seconds
+from lakeforge.operators.keys import join_lookup
 from lakeforge.operators.sequence import (
     HOUR_US,
     time_bucket,
@@ -103,8 +104,8 @@ def circuit_breaker(
 ) -> DataFrame:
     """Drop every event of a type whose error rate is above ``threshold``.
 
-    The per-type rates come from a partial aggregate (one row per type);
-    adaptive execution broadcasts that side once its real size is known.
+    The per-type rates come from a partial aggregate (one row per type),
+    broadcast after a size check so the few types never skew a shuffle.
     Events with a NULL type are dropped.
     """
     err = default_error(events) if is_error is None else is_error
@@ -112,7 +113,7 @@ def circuit_breaker(
     rates = flagged.groupBy(type_col).agg(F.avg("_err").alias("error_rate"))
     kept = rates.filter(F.col(type_col).isNotNull() & (F.col("error_rate") <= threshold))
     return (
-        flagged.join(kept, type_col, "inner")
+        join_lookup(flagged, kept, type_col, "inner")
         .drop("_err")
         .withColumn("circuit_status", F.lit("closed"))
     )
@@ -253,33 +254,48 @@ def time_features(events: DataFrame, peak_start: int = 9, peak_end: int = 17) ->
     )
 
 
-def gold_windows(activity: DataFrame, duration: str = "5 minutes") -> DataFrame:
-    """Five-minute gold metrics per type, source and peak flag."""
-    featured = time_features(activity)
-    return (
-        featured.groupBy(
-            F.window("ts", duration).alias("w"),
-            "event_type",
-            F.col("prop_source").alias("source"),
-            "is_peak_hour",
-        )
-        .agg(
-            F.count("*").alias("event_count"),
-            F.countDistinct("user_id").alias("unique_users"),
-            F.sum("user_event_velocity").alias("total_velocity"),
-            F.percentile("user_session_continuity", 0.95).alias("p95_session_gap"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "event_type",
-            "source",
-            "is_peak_hour",
-            "event_count",
-            "unique_users",
-            "total_velocity",
-            "p95_session_gap",
-        )
+def gold_windows(activity: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Five-minute gold metrics per type, source and peak flag.
+
+    ``activity`` carries each event's trailing-hour velocity and gap
+    (:func:`user_activity`); with ``windows`` only those window starts are
+    computed. The gap percentile is exact and distributed, so a busy window
+    never gathers its gaps in one task.
+    """
+    from lakeforge.operators.stats import exact_quantiles
+
+    featured = time_features(activity).withColumns(
+        {
+            "window_start": F.timestamp_micros(
+                F.floor(F.unix_micros("ts") / F.lit(300_000_000)) * F.lit(300_000_000)
+            ),
+            "source": F.col("prop_source"),
+        }
+    )
+    if windows is not None:
+        featured = featured.join(windows.select("window_start").distinct(), "window_start", "left_semi")
+    keys = ["window_start", "event_type", "source", "is_peak_hour"]
+    counts = featured.groupBy(*keys).agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.sum("user_event_velocity").cast("long").alias("total_velocity"),
+    )
+    gaps = exact_quantiles(featured, "user_session_continuity", {"p95_session_gap": 0.95}, keys).drop("n")
+    on = None
+    for k in keys:
+        term = counts[k].eqNullSafe(gaps[k])
+        on = term if on is None else on & term
+    joined = counts.join(gaps, on, "left").select(counts["*"], gaps["p95_session_gap"])
+    return joined.select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),
+        "event_type",
+        "source",
+        F.col("is_peak_hour").cast("int").alias("is_peak_hour"),
+        "event_count",
+        "unique_users",
+        "total_velocity",
+        "p95_session_gap",
     )
 
 
@@ -412,13 +428,13 @@ def sigma_limits(baseline: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 def validate_against_limits(events: DataFrame, limits: DataFrame) -> DataFrame:
     """Events with a value, checked against their type's limits."""
-    checked = events.filter(F.col("value").isNotNull()).join(limits, "event_type", "inner")
+    checked = join_lookup(events.filter(F.col("value").isNotNull()), limits, "event_type", "inner")
     return checked.withColumn(
         "out_of_range", (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
     )
 
 
-def mark_late(events: DataFrame, delay_us: int = 10 * 60 * 1_000_000, bucket_us: int = HOUR_US) -> DataFrame:
+def mark_late(events: DataFrame, delay_us: int = 10 * 60 * 1_000_000, bucket_us: int = 60 * 1_000_000) -> DataFrame:
     """Flag events that fall behind the watermark when read in arrival order.
 
     The watermark before an event is the largest event time among

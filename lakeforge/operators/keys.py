@@ -25,6 +25,9 @@ def dense_keys(
 ) -> DataFrame:
     """Number rows start, start + 1, ... in ``order`` (which must be unique)."""
     spark = df.sparkSession
+    from lakeforge.session import shared_dir
+
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
@@ -59,3 +62,20 @@ def continue_keys(
     fresh = new_rows.join(existing.select(natural_key), natural_key, "left_anti")
     top = existing.agg(F.max(key_col)).first()[0] or 0
     return dense_keys(fresh, order, key_col, start=int(top) + 1)
+
+
+# Row limit under which a lookup side is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a lookup table (rates, limits, per-group statistics).
+
+    Lookups keyed by a handful of values (event types, columns) would send
+    all rows of a key to one task in a shuffle join, so the lookup is
+    broadcast after its size has been counted; past ``limit`` rows the plain
+    join is kept and adaptive execution splits skewed partitions.
+    """
+    rows = small.count()
+    side = F.broadcast(small) if rows <= limit else small
+    return big.join(side, on, how)

@@ -171,7 +171,7 @@ WHERE NOT is_object OR event_id IS NULL OR ts IS NULL
 TRACE_COLUMNS_SQL = PARSED_EVENTS_SQL + """
 SELECT event_id,
   coalesce(payload_trace_id, md5(event_id || '_' || coalesce(timestamp_text, ''))) AS trace_id,
-  'ingestion→processing→storage' AS trace_path
+  'ingestion→processing→storage' AS trace_path, now() AS trace_timestamp
 FROM events
 """
 
@@ -194,7 +194,7 @@ WHERE r.error_rate <= 0.05
 """
 
 DEDUP_LATEST_EVENT_SQL = PARSED_EVENTS_SQL + """
-SELECT user_id, event_id, event_type, ts, source, value FROM events
+SELECT user_id, event_id, event_type, ts, source, value, now() AS dedup_timestamp FROM events
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, event_id DESC) = 1
 """
 
@@ -341,3 +341,20 @@ def event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lakeforge.streaming import events as live
 
     return live.event_job(spark, live.message_stream(spark, tables_dir), run_dir(spark, "event_stream"))
+
+
+EVENTS_GOLD_SQL = PARSED_EVENTS_SQL + """
+, act AS (
+  SELECT a.event_id, a.user_id, a.ts, a.event_type, a.prop_source AS source, count(*) AS velocity
+  FROM silver a JOIN silver b ON a.user_id = b.user_id AND b.ts BETWEEN a.ts - INTERVAL 1 hour AND a.ts
+  GROUP BY ALL
+), gaps AS (
+  SELECT event_id, (epoch(date_trunc('second', ts)) - epoch(date_trunc('second',
+    lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id)))) / 60.0 AS gap FROM silver
+)
+SELECT time_bucket(INTERVAL 5 minute, ts) AS window_start, time_bucket(INTERVAL 5 minute, ts) + INTERVAL 5 minute AS window_end,
+  event_type, source, CASE WHEN hour(ts) BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS is_peak_hour,
+  count(*) AS event_count, count(DISTINCT user_id) AS unique_users, sum(velocity) AS total_velocity,
+  quantile_cont(gap, 0.95) AS p95_session_gap
+FROM act JOIN gaps USING (event_id) GROUP BY ALL
+"""

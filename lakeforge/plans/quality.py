@@ -325,12 +325,14 @@ SELECT column_name, 'zscore', zscore, 100.0 * zscore / n FROM hits WHERE zscore
 )
 
 CHECK_CONSTRAINTS_SQL = """
+SELECT *, violations = 0 AS passed FROM (
 SELECT 'customer_id_not_null' AS constraint_name, count(*) FILTER (WHERE customer_id IS NULL) AS violations FROM customer_updates
 UNION ALL SELECT 'email_max_length_255', count(*) FILTER (WHERE length(email) > 255) FROM customer_updates
 UNION ALL SELECT 'country_length_2', count(*) FILTER (WHERE length(country) <> 2) FROM customer_updates
 UNION ALL SELECT 'cdc_operation_allowed', count(*) FILTER (WHERE cdc_operation IS NULL OR cdc_operation NOT IN ('I', 'U', 'D'))
   FROM customer_updates
 UNION ALL SELECT 'lifetime_value_precision_13_2', count(*) FILTER (WHERE abs(lifetime_value) >= 100000000000) FROM customer_updates
+)
 """
 
 QUALITY_DIMENSIONS_SQL = """

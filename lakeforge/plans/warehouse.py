@@ -3,8 +3,6 @@ dimension builds, history merges and sales aggregates."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -151,8 +149,13 @@ def rebuild_models(
 
 
 def warehouse_model_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild staging, dimensions and the sales fact; returns the fact."""
     changes, lines, products = _tables(spark, tables_dir, "customer_updates", "order_lines", "product_catalog")
-    return rebuild_models(spark, changes, lines, products, run_dir(spark, "warehouse_models"))
+    fact = rebuild_models(spark, changes, lines, products, run_dir(spark, "warehouse_models"))
+    return fact.select(
+        "sales_key", "order_id", "customer_id", "product_id", "customer_found", "product_found", "date_key",
+        "quantity", "unit_price", "discount_amount", "tax_amount", "total_amount", "net_amount",
+    )
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,3 +236,172 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "load_audit")
     audit.write.mode("append").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# The same results in DuckDB SQL over the raw tables, for the test suite.
+
+FACT_SQL = """
+WITH fact AS (
+  SELECT *, quantity * unit_price AS total_amount, quantity * unit_price - discount_amount AS net_amount
+  FROM (SELECT DISTINCT * FROM order_lines)
+), latest AS (
+  SELECT * FROM customer_updates QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cdc_lsn DESC) = 1
+)
+"""
+
+WAREHOUSE_DAILY_LOAD_SQL = FACT_SQL + """
+SELECT CAST(sale_date AS DATE) AS date_value, year(sale_date)::INTEGER AS year, quarter(sale_date)::INTEGER AS quarter,
+  month(sale_date)::INTEGER AS month, count(*) AS total_sales,
+  count(DISTINCT customer_id) FILTER (WHERE customer_id IN (SELECT customer_id FROM latest)) AS unique_customers,
+  CAST(sum(net_amount) AS DECIMAL(32, 2)) AS total_revenue, avg(net_amount::DOUBLE) AS avg_order_value
+FROM fact GROUP BY 1, 2, 3, 4
+"""
+
+WAREHOUSE_MODEL_REBUILD_SQL = FACT_SQL + """
+, staged AS (SELECT customer_id FROM latest WHERE deleted_at IS NULL AND cdc_operation IS DISTINCT FROM 'D')
+SELECT md5(order_id) AS sales_key, order_id, customer_id, product_id,
+  coalesce(customer_id IN (SELECT customer_id FROM staged), false) AS customer_found,
+  coalesce(product_id IN (SELECT product_id FROM product_catalog), false) AS product_found,
+  strftime(sale_date, '%Y%m%d')::INTEGER AS date_key, quantity, unit_price,
+  coalesce(discount_amount, 0) AS discount_amount, coalesce(tax_amount, 0) AS tax_amount,
+  total_amount, total_amount - coalesce(discount_amount, 0) AS net_amount
+FROM fact
+"""
+
+DIM_DATE_SQL = """
+WITH b AS (SELECT min(CAST(sale_date AS DATE)) AS lo, max(CAST(sale_date AS DATE)) AS hi FROM order_lines),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_value FROM b)
+SELECT strftime(date_value, '%Y%m%d')::INTEGER AS date_key, date_value, year(date_value)::INTEGER AS year,
+  quarter(date_value)::INTEGER AS quarter, month(date_value)::INTEGER AS month, day(date_value)::INTEGER AS day,
+  weekofyear(date_value)::INTEGER AS week, dayname(date_value) AS day_of_week, dayofweek(date_value) IN (0, 6) AS is_weekend,
+  now() AS created_at
+FROM d
+"""
+
+SURROGATE_KEYS_SQL = """
+SELECT customer_id, min(cdc_lsn) AS first_lsn, row_number() OVER (ORDER BY min(cdc_lsn), customer_id) AS customer_key
+FROM customer_updates GROUP BY customer_id
+"""
+
+SCD2_MERGE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_updates WHERE cdc_operation IS DISTINCT FROM 'D'),
+p AS (
+  SELECT *, lag(cdc_lsn) OVER w AS plsn, lag(email) OVER w AS pemail, lag(country) OVER w AS pcountry,
+    lag(state) OVER w AS pstate
+  FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY cdc_lsn)
+), v AS (
+  SELECT customer_id, email, country, state, updated_at AS effective_date, cdc_lsn FROM p
+  WHERE plsn IS NULL OR email IS DISTINCT FROM pemail OR country IS DISTINCT FROM pcountry OR state IS DISTINCT FROM pstate
+)
+SELECT customer_id, email, country, state, effective_date,
+  lead(effective_date) OVER (PARTITION BY customer_id ORDER BY cdc_lsn) AS end_date,
+  lead(cdc_lsn) OVER (PARTITION BY customer_id ORDER BY cdc_lsn) IS NULL AS is_current
+FROM v
+"""
+
+CDC_APPLY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_updates),
+last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cdc_lsn DESC) = 1),
+live AS (
+  SELECT * FROM c WHERE coalesce(cdc_operation, 'I') <> 'D'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cdc_lsn DESC) = 1
+), n AS (SELECT customer_id, count(*) AS changes_applied, max(cdc_lsn) AS last_lsn FROM c GROUP BY 1)
+SELECT last.customer_id, live.email, live.country, live.state, live.lifetime_value,
+  coalesce(last.cdc_operation, 'I') = 'D' AS is_deleted,
+  CASE WHEN coalesce(last.cdc_operation, 'I') = 'D' THEN last.deleted_at END AS deleted_at,
+  n.changes_applied, n.last_lsn
+FROM last LEFT JOIN live USING (customer_id) JOIN n USING (customer_id)
+"""
+
+SCD1_MERGE_SQL = """
+WITH d AS (
+  SELECT * FROM customer_updates WHERE cdc_timestamp < TIMESTAMP '2024-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cdc_lsn DESC) = 1
+), s AS (
+  SELECT * FROM customer_updates WHERE cdc_timestamp < TIMESTAMP '2024-04-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY cdc_lsn DESC) = 1
+)
+SELECT coalesce(s.customer_id, d.customer_id) AS customer_id,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.first_name ELSE d.first_name END AS first_name,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.last_name ELSE d.last_name END AS last_name,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.email ELSE d.email END AS email,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.country ELSE d.country END AS country,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.state ELSE d.state END AS state,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.phone ELSE d.phone END AS phone,
+  CASE WHEN s.customer_id IS NOT NULL THEN s.lifetime_value ELSE d.lifetime_value END AS lifetime_value,
+  CASE WHEN d.customer_id IS NULL THEN 'inserted' WHEN s.customer_id IS NULL THEN 'kept'
+       WHEN s.first_name IS DISTINCT FROM d.first_name OR s.last_name IS DISTINCT FROM d.last_name
+         OR s.email IS DISTINCT FROM d.email OR s.country IS DISTINCT FROM d.country OR s.state IS DISTINCT FROM d.state
+         OR s.phone IS DISTINCT FROM d.phone OR s.lifetime_value IS DISTINCT FROM d.lifetime_value THEN 'updated'
+       ELSE 'unchanged' END AS action
+FROM d FULL OUTER JOIN s ON d.customer_id = s.customer_id
+"""
+
+CONFORMED_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY product_id COLLATE "binary") AS product_key, product_id, product_name, category,
+  subcategory, price, now() AS created_at, CAST(NULL AS TIMESTAMP) AS deprecated_at
+FROM product_catalog WHERE active
+"""
+
+SALES_BY_CUSTOMER_SQL = FACT_SQL + """
+SELECT f.customer_id, l.first_name, l.last_name, count(DISTINCT f.order_id) AS total_sales,
+  CAST(sum(f.net_amount) AS DECIMAL(32, 2)) AS total_revenue, avg(f.net_amount::DOUBLE) AS avg_order_value,
+  max(f.created_at) AS last_purchase_date
+FROM fact f JOIN latest l ON f.customer_id = l.customer_id
+GROUP BY 1, 2, 3
+"""
+
+SLOWEST_QUERIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY execution_time DESC, query_id) AS INTEGER) AS rank, query_id, user_name,
+  query_text, execution_time, queue_time, compilation_time, rows_produced, rows_scanned, start_time
+FROM query_log
+WHERE start_time >= TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 7 DAYS AND start_time < TIMESTAMP '2024-04-01 00:00:00'
+  AND execution_time IS NOT NULL
+ORDER BY execution_time DESC, query_id LIMIT 100
+"""
+
+SEGMENT_CATEGORY_SALES_SQL = FACT_SQL + """
+SELECT CAST(f.sale_date AS DATE) AS sale_date,
+  CASE WHEN l.lifetime_value > 100000 THEN 'VIP' WHEN l.lifetime_value > 50000 THEN 'PREMIUM' ELSE 'STANDARD' END AS segment,
+  p.category, CAST(sum(f.net_amount) AS DECIMAL(32, 2)) AS total_revenue, count(DISTINCT f.order_id) AS order_count,
+  sum(f.net_amount)::DOUBLE / count(DISTINCT f.order_id) AS avg_order_value
+FROM fact f JOIN latest l ON f.customer_id = l.customer_id JOIN product_catalog p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""
+
+TOP_CUSTOMERS_SQL = """
+WITH f AS (SELECT *, quantity * unit_price - coalesce(discount_amount, 0) AS net FROM (SELECT DISTINCT * FROM order_lines)),
+c AS (
+  SELECT customer_id, CAST(sum(net) AS DECIMAL(32, 2)) AS lifetime_value,
+    count(DISTINCT CAST(sale_date AS DATE)) AS purchase_days, max(sale_date) AS last_purchase
+  FROM f WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(net) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY lifetime_value DESC, customer_id) AS INTEGER) AS rank, *
+FROM c ORDER BY lifetime_value DESC, customer_id LIMIT 100
+"""
+
+PERIODIC_FACTS_SQL = FACT_SQL + """
+SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month_start, count(*) AS order_count,
+  sum(quantity) AS total_quantity, CAST(sum(net_amount) AS DECIMAL(32, 2)) AS net_amount
+FROM fact GROUP BY 1, 2
+"""
+
+LOAD_AUDIT_SQL = """
+WITH dc AS (SELECT DISTINCT * FROM customer_updates), dl AS (SELECT DISTINCT * FROM order_lines)
+SELECT 'stage_customers' AS step, 'customer_updates' AS source, 'stg_customers' AS target,
+  'drop repeated change rows' AS rule, (SELECT count(*) FROM customer_updates) AS rows_in, (SELECT count(*) FROM dc) AS rows_out,
+  (SELECT count(*) FROM customer_updates) - (SELECT count(*) FROM dc) AS rows_rejected
+UNION ALL
+SELECT 'load_customer_dim', 'stg_customers', 'dim_customer', 'latest change per customer_id', (SELECT count(*) FROM dc), (SELECT count(DISTINCT customer_id) FROM dc),
+  (SELECT count(*) FROM dc) - (SELECT count(DISTINCT customer_id) FROM dc)
+UNION ALL
+SELECT 'stage_sales', 'order_lines', 'stg_sales', 'drop repeated order lines', (SELECT count(*) FROM order_lines), (SELECT count(*) FROM dl),
+  (SELECT count(*) FROM order_lines) - (SELECT count(*) FROM dl)
+UNION ALL
+SELECT 'load_sales_fact', 'stg_sales', 'fact_sales', 'customer and product must exist', (SELECT count(*) FROM dl),
+  (SELECT count(*) FROM dl WHERE customer_id IN (SELECT customer_id FROM customer_updates)
+     AND product_id IN (SELECT product_id FROM product_catalog)),
+  (SELECT count(*) FROM dl) - (SELECT count(*) FROM dl WHERE customer_id IN (SELECT customer_id FROM customer_updates)
+     AND product_id IN (SELECT product_id FROM product_catalog))
+"""

@@ -62,3 +62,28 @@ def test_record_hash_distinguishes_null_from_text(spark):
     hashes = [r.record_hash for r in add_quality_flags(df).collect()]
     assert hashes[0] == hashes[3]
     assert len({hashes[0], hashes[1], hashes[2]}) == 3
+
+
+def test_batch_gold_matches_sql(spark, sf_dir, odd_dir):
+    for tables in (sf_dir, odd_dir):
+        assert_same(plans.events_gold(spark, tables), tables, plans.EVENTS_GOLD_SQL, digits=6)
+
+
+def test_stream_jobs_equal_batch(spark, sf_dir):
+    assert_same(plans.event_stream_job(spark, sf_dir), sf_dir, plans.EVENTS_GOLD_SQL, digits=6)
+    sessions = plans.stream_sessions(spark, sf_dir)
+    expected = (
+        plans.sessionize(spark, sf_dir)
+        .groupBy("user_id", "session_number")
+        .agg(F.min("ts").alias("s"), F.max("ts").alias("e"), F.count("*").alias("n"))
+    )
+    got = sorted((r.user_id, r.session_start, r.event_count) for r in sessions.collect())
+    want = sorted(
+        (r.user_id, r.s.replace(microsecond=0), r.n) for r in expected.collect()
+    )
+    assert got == want
+    dedup = plans.stream_dedup(spark, sf_dir)
+    firsts = plans.unique_events(spark, sf_dir).filter(F.col("ts").isNotNull())
+    assert sorted((r.event_id, r.msg_partition, r.msg_offset) for r in dedup.collect()) == sorted(
+        (r.event_id, r.msg_partition, r.msg_offset) for r in firsts.collect()
+    )

@@ -13,7 +13,7 @@ ORACLE_CASES = [
     ("profile_numeric", plans.PROFILE_NUMERIC_SQL, ()),
     ("profile_strings", plans.PROFILE_STRINGS_SQL, ()),
     ("anomaly_scan", plans.ANOMALY_SCAN_SQL, ()),
-    ("check_constraints", plans.CHECK_CONSTRAINTS_SQL, ("passed",)),
+    ("check_constraints", plans.CHECK_CONSTRAINTS_SQL, ()),
     ("quality_dimensions", plans.QUALITY_DIMENSIONS_SQL, ()),
     ("quality_score", plans.QUALITY_SCORE_SQL, ()),
     ("quality_metrics", plans.QUALITY_METRICS_SQL, ()),
