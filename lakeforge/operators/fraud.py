@@ -347,6 +347,23 @@ def apply_score(scored: DataFrame, probability: Column) -> DataFrame:
     )
 
 
+def prediction_confidence(probability: Column) -> Column:
+    """Distance of a probability from the undecided 0.5, scaled to [0, 1]."""
+    return F.lit(2.0) * F.abs(probability - F.lit(0.5))
+
+
+def enrich_predictions(preds: DataFrame, model_version: str) -> DataFrame:
+    """Processing time, the model's version and a prediction id (the transaction id)."""
+    return preds.withColumns(
+        {
+            "processing_timestamp": F.current_timestamp(),
+            "model_version": F.lit(model_version),
+            "prediction_id": F.col("transaction_id"),
+            "confidence": prediction_confidence(F.col("fraud_probability")),
+        }
+    )
+
+
 def confusion(pred: Column, label: Column, df: DataFrame) -> DataFrame:
     """tp, fp, tn, fn and accuracy, precision, recall and F1 (0 on an empty denominator)."""
     counts = df.agg(

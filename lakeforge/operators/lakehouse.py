@@ -66,6 +66,51 @@ def duplicate_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return source.distinct().groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
 
 
+def with_lineage(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Source and target table names and the time the row moved between them."""
+    return df.withColumns(
+        {
+            "lineage_source": F.lit(source),
+            "lineage_target": F.lit(target),
+            "lineage_timestamp": F.current_timestamp(),
+        }
+    )
+
+
+def validate_and_transform(
+    df: DataFrame,
+    required: Sequence[str] = (),
+    casts: dict | None = None,
+    calculated: dict | None = None,
+) -> DataFrame:
+    """Silver cleaning driven by a configuration, applied in order.
+
+    Rows with NULL in a ``required`` column are dropped (NaN is kept, unlike
+    ``dropna``); ``casts`` maps a column to double, integer or timestamp, a
+    value that does not convert becoming NULL (integers go through double,
+    so '3.7' reads as 3); ``calculated`` maps new columns to a Column, a SQL
+    expression or a function of the DataFrame, each seeing the ones before.
+    Processing time and date are stamped last.
+    """
+    out = df
+    for c in required:
+        out = out.filter(F.col(c).isNotNull())
+    for c, kind in (casts or {}).items():
+        if kind == "double":
+            out = out.withColumn(c, F.col(c).try_cast("double"))
+        elif kind == "integer":
+            out = out.withColumn(c, F.col(c).try_cast("double").cast("int"))
+        elif kind == "timestamp":
+            out = out.withColumn(c, F.try_to_timestamp(F.col(c).cast("string")))
+    for name, expr in (calculated or {}).items():
+        if callable(expr):
+            expr = expr(out)
+        elif isinstance(expr, str):
+            expr = F.expr(expr)
+        out = out.withColumn(name, expr)
+    return out.withColumns({"processing_time": F.current_timestamp(), "processing_date": F.current_date()})
+
+
 def parse_landing_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with 'T' or a space, or a bare date at midnight; else NULL."""
     full = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$")

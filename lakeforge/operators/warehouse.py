@@ -118,6 +118,21 @@ def date_dimension(dates: DataFrame, date_col: str = "date_value") -> DataFrame:
     )
 
 
+def time_of_day_dimension(spark) -> DataFrame:
+    """One row per second of the day: key HHmmss, hour, minute, second and day part."""
+    seconds = spark.range(86_400).select(F.col("id").cast("int").alias("s"))
+    hour, minute, second = F.floor(F.col("s") / 3600), F.floor(F.col("s") / 60) % 60, F.col("s") % 60
+    return seconds.select(
+        (hour * 10_000 + minute * 100 + second).cast("int").alias("time_key"),
+        hour.cast("int").alias("hour"),
+        minute.cast("int").alias("minute"),
+        second.cast("int").alias("second"),
+        F.when(hour < 6, "night").when(hour < 12, "morning").when(hour < 18, "afternoon").otherwise("evening").alias(
+            "day_part"
+        ),
+    )
+
+
 def customer_dimension(latest: DataFrame) -> DataFrame:
     """Dimension attributes of each customer's latest change, with its segment."""
     return latest.select(
@@ -424,7 +439,7 @@ def segment_category_sales(fact: DataFrame, customers: DataFrame, products: Data
     joined = fact.join(customers, "customer_id", "inner").join(products, "product_id", "inner")
     agg = joined.groupBy(F.to_date("sale_date").alias("sale_date"), "segment", "category").agg(
         F.sum("net_amount").cast("decimal(32,2)").alias("total_revenue"),
-        F.count_distinct("order_id").alias("order_count"),
+        F.count("order_id").alias("order_count"),
     )
     return agg.withColumn(
         "avg_order_value", F.try_divide(F.col("total_revenue").cast("double"), F.col("order_count").cast("double"))

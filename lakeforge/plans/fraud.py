@@ -8,9 +8,24 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators import fraud as fr
 from lakeforge.session import configure, run_dir
+from lakeforge.sources import sinks
 from lakeforge.sources.tables import read_table, stream_table
 
 MERCHANT_AS_OF = "2024-03-31 00:00:00"
+MODEL_VERSION = "logistic-v1"
+
+# The nine prediction fields published for every scored transaction.
+PREDICTION_FIELDS = (
+    "transaction_id",
+    "user_id",
+    "merchant_id",
+    "amount",
+    "rules_triggered",
+    "rule_flag",
+    "fraud_probability",
+    "is_fraud",
+    "risk_level",
+)
 BEHAVIOUR_AS_OF = "2024-04-01 00:00:00"
 
 
@@ -139,12 +154,13 @@ def fraud_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         preds = fr.apply_score(probs, F.col("_p")).select(
             "transaction_id", "user_id", "merchant_id", F.col("amount").cast("double").alias("amount"),
             "rules_triggered", "rule_flag", "fraud_probability", "is_fraud", "risk_level",
-        ).withColumn("batch_id", F.lit(batch_id))
+        )
+        preds = fr.enrich_predictions(preds, MODEL_VERSION).withColumn("batch_id", F.lit(batch_id))
         preds.persist()
         preds.write.mode("overwrite").parquet(f"{out}/predictions/batch_id={batch_id}")
-        preds.select(
-            F.col("transaction_id").alias("key"), F.to_json(F.struct(*[c for c in preds.columns if c != "batch_id"])).alias("value")
-        ).write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}")
+        sinks.topic_records(preds, "transaction_id", list(PREDICTION_FIELDS)).write.mode("overwrite").parquet(
+            f"{out}/topic/batch_id={batch_id}"
+        )
         preds.unpersist()
 
     query = (
@@ -154,7 +170,7 @@ def fraud_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/predictions").drop("batch_id")
+    return spark.read.parquet(f"{out}/predictions").select(*PREDICTION_FIELDS)
 
 
 # ---------------------------------------------------------------------------

@@ -164,35 +164,50 @@ def train_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _newton_update(rows: DataFrame, w: np.ndarray, reg: float, l1_ratio: float, max_iter: int = 100) -> np.ndarray:
+def _newton_update(
+    rows: DataFrame,
+    w: np.ndarray,
+    reg: float,
+    l1_ratio: float,
+    max_iter: int = 100,
+    tolerance: float = 1e-4,
+    iterations: list | None = None,
+) -> np.ndarray:
     """Elastic-net logistic regression from ``w`` by proximal Newton steps;
     each step's gradient and Hessian come from one distributed aggregate."""
     k = len(FEATURES) + 1
+    iterations = [] if iterations is None else iterations
     l2 = reg * (1.0 - l1_ratio)
     l1 = reg * l1_ratio
     for _ in range(max_iter):
         margin = F.lit(float(w[0])) + sum(F.lit(float(w[j + 1])) * F.col(c) for j, c in enumerate(FEATURES))
-        p = 1.0 / (1.0 + F.exp(-margin))
+        scored = rows.select(*FEATURES, "label", (1.0 / (1.0 + F.exp(-margin))).alias("_p"))
         xs = [F.lit(1.0)] + [F.col(c) for c in FEATURES]
-        r = p - F.col("label")
-        s = p * (1.0 - p)
+        r = F.col("_p") - F.col("label")
+        s = F.col("_p") * (1.0 - F.col("_p"))
         aggs = [F.sum(r * xs[a]).alias(f"g{a}") for a in range(k)]
         aggs += [F.sum(s * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k) for b in range(a, k)]
         aggs.append(F.count("*").alias("n"))
-        row = single_row(rows.agg(*aggs))
+        row = single_row(scored.agg(*aggs))
         n = max(int(row["n"]), 1)
         g = np.array([row[f"g{a}"] or 0.0 for a in range(k)]) / n
         h = np.zeros((k, k))
         for a in range(k):
             for b in range(a, k):
                 h[a, b] = h[b, a] = (row[f"h{a}_{b}"] or 0.0) / n
-        g[1:] += l2 * w[1:]
-        h[1:, 1:] += l2 * np.eye(k - 1)
+        # The intercept gets a tiny ridge too, so a day with one class only
+        # has a finite optimum; steps are bounded to keep Newton stable.
+        g += l2 * w
+        h += l2 * np.eye(k)
         step = np.linalg.solve(h + 1e-9 * np.eye(k), g)
+        size = np.max(np.abs(step))
+        if size > 2.0:
+            step = step * (2.0 / size)
         new = w - step
         new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - l1, 0.0)
-        done = np.max(np.abs(new - w)) < 1e-6
+        done = np.max(np.abs(new - w)) < tolerance * (1.0 + np.max(np.abs(w)))
         w = new
+        iterations.append(1)
         if done:
             break
     return w

@@ -35,3 +35,11 @@ def stream_table(
     path = table_path(tables_dir, name)
     source = path if is_dir(spark, path) else path[:-1] + "[" + path[-1] + "]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read CSV files with a header; with no schema the column types are inferred
+    (one extra pass over the data), so production jobs should pass one."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
