@@ -61,6 +61,23 @@ def split_dead_letters(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def bronze_projection(events: DataFrame) -> DataFrame:
+    """The bronze event row: id, type, user and time, the source, session and
+    address lifted out of the properties, and text partition keys
+    event_date (yyyy-MM-dd) and event_hour (HH)."""
+    return events.select(
+        "event_id",
+        "event_type",
+        "user_id",
+        "ts",
+        F.col("prop_source").alias("source"),
+        "session_id",
+        "ip_address",
+        F.date_format("ts", "yyyy-MM-dd").alias("event_date"),
+        F.date_format("ts", "HH").alias("event_hour"),
+    )
+
+
 def add_trace_columns(events: DataFrame, trace_col: str = "trace_id") -> DataFrame:
     """A replay-stable trace id: the payload's own if present, else
     md5(event_id || '_' || timestamp text), plus the processing path and time."""

@@ -9,7 +9,6 @@ features are partial aggregates joined back to the transactions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -35,6 +35,14 @@ def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/dead_letter")
 
 
+def events_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows of the unique events, written partitioned by event_date."""
+    bronze = ev.bronze_projection(unique_events(spark, tables_dir))
+    out = f"{run_dir(spark, 'events_bronze')}/bronze"
+    bronze.write.mode("overwrite").partitionBy("event_date").parquet(out)
+    return spark.read.parquet(out).select(*bronze.columns)
+
+
 def trace_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     traced = ev.add_trace_columns(unique_events(spark, tables_dir))
     return traced.select("event_id", "trace_id", "trace_path", "trace_timestamp")
@@ -182,6 +190,12 @@ FROM parsed_ts
 WHERE NOT is_object OR event_id IS NULL OR ts IS NULL
 """
 
+EVENTS_BRONZE_SQL = PARSED_EVENTS_SQL + """
+SELECT event_id, event_type, user_id, ts, prop_source AS source, session_id, ip_address,
+  strftime(ts, '%Y-%m-%d') AS event_date, strftime(ts, '%H') AS event_hour
+FROM events
+"""
+
 TRACE_COLUMNS_SQL = PARSED_EVENTS_SQL + """
 SELECT event_id,
   coalesce(payload_trace_id, md5(event_id || '_' || coalesce(timestamp_text, ''))) AS trace_id,

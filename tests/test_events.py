@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
     ("dead_letter", plans.DEAD_LETTER_SQL, ()),
+    ("events_bronze", plans.EVENTS_BRONZE_SQL, ()),
     ("trace_columns", plans.TRACE_COLUMNS_SQL, ("trace_timestamp",)),
     ("row_quality_flags", plans.ROW_QUALITY_FLAGS_SQL, ("record_hash",)),
     ("circuit_breaker", plans.CIRCUIT_BREAKER_SQL, ()),
