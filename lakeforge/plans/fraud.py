@@ -347,3 +347,37 @@ SELECT transaction_id, label,
             <= ceil(0.2 * count(*) OVER (PARTITION BY label)) THEN 'test' ELSE 'train' END AS split
 FROM e
 """
+
+RULE_FLAGS_SQL = UNIQUE_TRANSACTIONS_SQL + """
+, h AS (
+  SELECT a.transaction_id, a.amount, a.merchant_category, a.location, a.transaction_timestamp,
+    count(b.transaction_id) AS n, avg(b.amount) AS mean,
+    arg_max(b.transaction_timestamp, (b.transaction_timestamp, b.transaction_id)) AS prev_ts,
+    arg_max(b.location, (b.transaction_timestamp, b.transaction_id)) AS prev_loc
+  FROM t a LEFT JOIN t b ON a.user_id = b.user_id
+    AND b.transaction_timestamp >= a.transaction_timestamp - INTERVAL 24 HOURS AND b.transaction_timestamp < a.transaction_timestamp
+  GROUP BY 1, 2, 3, 4, 5
+), f AS (
+  SELECT transaction_id,
+    CASE WHEN n = 0 THEN 0
+         WHEN amount IS NULL AND mean > 0 THEN 1
+         WHEN coalesce(mean > 0 AND amount / mean > 10, false) OR n > 20
+           OR merchant_category IN ('casino', 'gambling', 'adult_content')
+           OR coalesce(transaction_timestamp - prev_ts < INTERVAL 30 MINUTES AND location IS DISTINCT FROM prev_loc, false)
+         THEN 1 ELSE 0 END AS rule_flag
+  FROM h
+)
+"""
+
+RULE_PERFORMANCE_SQL = RULE_FLAGS_SQL + """
+, j AS (SELECT f.rule_flag AS p, labels.is_fraud::INT AS y FROM f JOIN labels USING (transaction_id)),
+c AS (
+  SELECT count(*) FILTER (WHERE p = 1 AND y = 1) AS tp, count(*) FILTER (WHERE p = 1 AND y = 0) AS fp,
+    count(*) FILTER (WHERE p = 0 AND y = 0) AS tn, count(*) FILTER (WHERE p = 0 AND y = 1) AS fn FROM j
+), m AS (
+  SELECT *, coalesce((tp + tn) / nullif(tp + fp + tn + fn, 0)::DOUBLE, 0) AS accuracy,
+    coalesce(tp / nullif(tp + fp, 0)::DOUBLE, 0) AS precision, coalesce(tp / nullif(tp + fn, 0)::DOUBLE, 0) AS recall
+  FROM c
+)
+SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM m
+"""

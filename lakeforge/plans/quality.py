@@ -404,3 +404,108 @@ SELECT s.n, s.p95, s.p99, m.mode, m.mode_count, s.hi - s.lo AS value_range,
   (SELECT list(coalesce(h.k, 0) ORDER BY r.i) FROM range(10) r(i) LEFT JOIN h ON h.b = r.i) AS histogram
 FROM s, m
 """
+
+QUALITY_RUN_JOB_SQL = r"""
+WITH s AS (
+  SELECT count(*) AS n, count(customer_id) AS c1, count(email) AS c2, count(DISTINCT cdc_lsn) AS u,
+    count(*) FILTER (WHERE regexp_matches(email, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$')) AS p,
+    count(*) FILTER (WHERE lifetime_value IS NULL OR lifetime_value BETWEEN 0 AND 10000000) AS r
+  FROM customer_updates
+), checks AS (
+  SELECT 'schema' AS check_name, CAST(NULL AS VARCHAR) AS column_name, 100.0 AS metric, 100.0 AS threshold,
+    0::BIGINT AS failed_count FROM s
+  UNION ALL SELECT 'completeness', 'customer_id', round(coalesce(100.0 * c1 / nullif(n, 0), 0), 2), 100.0, n - c1 FROM s
+  UNION ALL SELECT 'completeness', 'email', round(coalesce(100.0 * c2 / nullif(n, 0), 0), 2), 95.0, n - c2 FROM s
+  UNION ALL SELECT 'uniqueness', 'cdc_lsn', coalesce(100.0 * u / nullif(n, 0), 0), 100.0, n - u FROM s
+  UNION ALL SELECT 'pattern', 'email', coalesce(100.0 * p / nullif(n, 0), 0), 100.0, n - p FROM s
+  UNION ALL SELECT 'range', 'lifetime_value', coalesce(100.0 * r / nullif(n, 0), 0), 100.0, n - r FROM s
+  UNION ALL SELECT 'email_must_not_be_null', NULL, coalesce(100.0 * c2 / nullif(n, 0), 0), 100.0, n - c2 FROM s
+)
+SELECT *, metric >= threshold AS passed FROM checks
+"""
+
+QUALITY_ALERTS_SQL = VALIDATION_RUNS_SQL + """
+, failed AS (
+  SELECT run_id, list(DISTINCT check_name ORDER BY check_name) AS failed_checks, count(*) AS failed_count
+  FROM validation_log WHERE NOT passed GROUP BY run_id
+)
+SELECT run_id, runs.table_name, runs.run_time, 'critical' AS severity, failed.failed_checks, failed.failed_count,
+  runs.quality_score, 'validation of ' || runs.table_name || ' failed' AS message
+FROM failed JOIN runs USING (run_id)
+"""
+
+SEASONAL_ANOMALIES_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id, transaction_timestamp FROM card_transactions),
+c AS (SELECT date_trunc('hour', transaction_timestamp) AS hour_start, count(*) AS n FROM t GROUP BY 1),
+h AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM c),
+s AS (SELECT h.hour_start, coalesce(c.n, 0) AS tx_count FROM h LEFT JOIN c USING (hour_start)),
+tr AS (
+  SELECT *, CASE WHEN count(*) OVER w = 25 THEN avg(tx_count) OVER w END AS trend
+  FROM s WINDOW w AS (ORDER BY hour_start ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING)
+),
+se AS (SELECT hour(hour_start) AS hod, avg(tx_count - trend) AS seasonal FROM tr GROUP BY 1),
+r AS (SELECT tr.*, se.seasonal, tx_count - trend - se.seasonal AS residual FROM tr JOIN se ON hour(tr.hour_start) = se.hod),
+z AS (SELECT avg(residual) AS m, stddev_pop(residual) AS sd FROM r)
+SELECT hour_start, tx_count, trend, seasonal, residual,
+  coalesce(z.sd > 0 AND abs((residual - z.m) / z.sd) > 3, false) AS is_anomaly
+FROM r, z
+"""
+
+FORECAST_ANOMALIES_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id, merchant_category, transaction_timestamp FROM card_transactions),
+c AS (SELECT merchant_category, CAST(transaction_timestamp AS DATE) AS day, count(*) AS n FROM t GROUP BY 1, 2),
+k AS (SELECT DISTINCT merchant_category FROM c),
+d AS (
+  SELECT k.merchant_category, CAST(g.day AS DATE) AS day
+  FROM k, (SELECT unnest(generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS day) g
+),
+s AS (
+  SELECT d.merchant_category, d.day, coalesce(c.n, 0) AS tx_count FROM d
+  LEFT JOIN c ON d.merchant_category IS NOT DISTINCT FROM c.merchant_category AND d.day = c.day
+),
+l AS (
+  SELECT *, lag(tx_count) OVER w AS y1, lag(tx_count, 2) OVER w AS y2
+  FROM s WINDOW w AS (PARTITION BY merchant_category ORDER BY day)
+),
+f AS (
+  SELECT *, regr_slope(tx_count - y1, y1 - y2) OVER p AS phi, regr_intercept(tx_count - y1, y1 - y2) OVER p AS c0
+  FROM l WINDOW p AS (PARTITION BY merchant_category)
+),
+e AS (SELECT *, y1 + c0 + phi * (y1 - y2) AS forecast, abs(tx_count - (y1 + c0 + phi * (y1 - y2))) AS error FROM f)
+SELECT merchant_category, day, tx_count, forecast, error,
+  coalesce(error > 2 * quantile_cont(error, 0.5) OVER (PARTITION BY merchant_category), false) AS is_anomaly
+FROM e
+"""
+
+DRIFT_REPORT_SQL = """
+WITH t AS (
+  SELECT DISTINCT transaction_id, amount, hour(transaction_timestamp)::DOUBLE AS hour,
+    transaction_timestamp < TIMESTAMP '2024-03-16 00:00:00' AS base
+  FROM card_transactions
+),
+q AS (SELECT quantile_cont(amount, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts FROM t WHERE base),
+f AS (
+  SELECT 'amount' AS feature, amount AS value, len(list_filter(q.cuts, lambda x: amount >= x)) AS bin, base
+  FROM t, q WHERE amount IS NOT NULL
+  UNION ALL SELECT 'hour', hour, hour::INT, base FROM t
+),
+tot AS (
+  SELECT feature, count(*) FILTER (WHERE base) AS baseline_rows, count(*) FILTER (WHERE NOT base) AS current_rows,
+    avg(value) FILTER (WHERE base) AS baseline_mean, avg(value) FILTER (WHERE NOT base) AS current_mean
+  FROM f GROUP BY 1
+),
+grid AS (SELECT 'amount' AS feature, unnest(range(10)) AS bin UNION ALL SELECT 'hour', unnest(range(24))),
+b AS (
+  SELECT g.feature, g.bin, count(*) FILTER (WHERE f.base) AS nb, count(*) FILTER (WHERE NOT f.base) AS nc
+  FROM grid g LEFT JOIN f ON f.feature = g.feature AND f.bin = g.bin GROUP BY 1, 2
+),
+sh AS (
+  SELECT b.feature,
+    CASE WHEN coalesce(nb::DOUBLE / nullif(baseline_rows, 0), 0) = 0 THEN 0.0001 ELSE nb::DOUBLE / baseline_rows END AS pb,
+    CASE WHEN coalesce(nc::DOUBLE / nullif(current_rows, 0), 0) = 0 THEN 0.0001 ELSE nc::DOUBLE / current_rows END AS pc
+  FROM b JOIN tot USING (feature)
+)
+SELECT tot.feature, sum((pc - pb) * ln(pc / pb)) AS psi, any_value(baseline_mean) AS baseline_mean,
+  any_value(current_mean) AS current_mean, any_value(baseline_rows) AS baseline_rows, any_value(current_rows) AS current_rows
+FROM sh JOIN tot USING (feature) GROUP BY 1
+"""

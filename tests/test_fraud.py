@@ -15,6 +15,7 @@ ORACLE_CASES = [
     ("label_feedback", plans.LABEL_FEEDBACK_SQL, ()),
     ("layered_decision", plans.LAYERED_DECISION_SQL, ()),
     ("fraud_scenarios", plans.FRAUD_SCENARIOS_SQL, ()),
+    ("rule_performance", plans.RULE_PERFORMANCE_SQL, ()),
 ]
 
 

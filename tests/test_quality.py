@@ -20,6 +20,11 @@ ORACLE_CASES = [
     ("quality_summary", plans.QUALITY_SUMMARY_SQL, ()),
     ("quality_trend", plans.QUALITY_TREND_SQL, ()),
     ("profile_distribution", plans.PROFILE_DISTRIBUTION_SQL, ()),
+    ("quality_run_job", plans.QUALITY_RUN_JOB_SQL, ()),
+    ("quality_alerts", plans.QUALITY_ALERTS_SQL, ("message",)),
+    ("seasonal_anomalies", plans.SEASONAL_ANOMALIES_SQL, ()),
+    ("forecast_anomalies", plans.FORECAST_ANOMALIES_SQL, ()),
+    ("drift_report", plans.DRIFT_REPORT_SQL, ()),
 ]
 
 
