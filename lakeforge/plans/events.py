@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import events as ev
-from lakeforge.session import configure, run_dir
+from lakeforge.session import configure, run_dir, shared_dir
 from lakeforge.sources.event_messages import first_arrivals, parse_events, silver_events
 from lakeforge.sources.tables import read_table
 
@@ -19,7 +19,12 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_arrivals(parsed_messages(spark, tables_dir))
+    """One row per event (its first arrival), checkpointed to the shared
+    folder: the per-user window jobs read it several times, and a reliable
+    checkpoint makes the shuffle that removes copies run once and survive
+    executor loss."""
+    shared_dir(spark)
+    return first_arrivals(parsed_messages(spark, tables_dir)).checkpoint(eager=True)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
