@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import events as ev
@@ -112,17 +112,18 @@ def event_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish clean events as JSON keyed by user to a topic-shaped file sink
     and report the number of messages sent.
 
-    The count is an observed metric of the write itself (no second pass) and
-    is appended to the sink's delivery report.
+    The count is taken from the committed sink files, so it reports what was
+    actually delivered, and is appended to the sink's delivery report.
     """
     events = unique_events(spark, tables_dir).filter(F.col("user_id").isNotNull())
     messages = ev.topic_messages(events)
     out = run_dir(spark, "event_topic_sink")
-    sent = Observation("messages_sent")
-    messages.observe(sent, F.count(F.lit(1)).alias("messages")).write.mode("overwrite").parquet(f"{out}/topic")
-    report = spark.createDataFrame([(int(sent.get["messages"]),)], "messages_sent bigint")
-    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/topic")
+    messages.write.mode("overwrite").parquet(f"{out}/topic")
+    sent = spark.read.parquet(f"{out}/topic")
+    sent.agg(F.count("*").alias("messages_sent")).withColumn("reported_at", F.current_timestamp()).write.mode(
+        "append"
+    ).parquet(f"{out}/report")
+    return sent
 
 
 def stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +140,12 @@ def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = unique_events(spark, tables_dir).filter(F.col("ts").isNotNull())
     marked = ev.mark_late(events).select("event_id", "ts", "broker_time", "delay_seconds", "is_late")
     out = run_dir(spark, "late_data")
-    dropped = Observation("late_rows")
-    marked.observe(dropped, F.count_if("is_late").alias("dropped")).write.mode("overwrite").parquet(f"{out}/events")
-    spark.createDataFrame([(int(dropped.get["dropped"]),)], "dropped_late_rows bigint").withColumn(
+    marked.write.mode("overwrite").parquet(f"{out}/events")
+    result = spark.read.parquet(f"{out}/events")
+    result.agg(F.count_if("is_late").alias("dropped_late_rows")).withColumn(
         "reported_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/events")
+    return result
 
 
 # ---------------------------------------------------------------------------
