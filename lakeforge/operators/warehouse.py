@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.functions import row_hash
 from lakeforge.operators.sequence import top_per_key, value_bucket, with_previous
@@ -31,6 +32,56 @@ CUSTOMER_COLUMNS = (
 )
 
 
+# Declared columns of the star schema's tables (audit times are filled on load).
+DIM_CUSTOMER_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_key", T.LongType(), False),
+        T.StructField("customer_id", T.StringType(), False),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("lifetime_value", T.DecimalType(15, 2)),
+        T.StructField("segment", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+DIM_PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("product_key", T.LongType(), False),
+        T.StructField("product_id", T.StringType(), False),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("subcategory", T.StringType()),
+        T.StructField("price", T.DecimalType(10, 2)),
+        T.StructField("cost", T.DecimalType(10, 2)),
+        T.StructField("active", T.BooleanType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+FACT_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), False),
+        T.StructField("customer_key", T.LongType()),
+        T.StructField("product_key", T.LongType()),
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_price", T.DecimalType(10, 2)),
+        T.StructField("discount_amount", T.DecimalType(10, 2)),
+        T.StructField("total_amount", T.DecimalType(21, 2)),
+        T.StructField("net_amount", T.DecimalType(22, 2)),
+        T.StructField("loaded_on", T.DateType()),
+    ]
+)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select a table's declared columns in order, cast to their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def segment(value: Column) -> Column:
     """VIP above 100,000, PREMIUM above 50,000, else (NULL too) STANDARD."""
     return (

@@ -37,9 +37,12 @@ def stream_table(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read CSV files with a header; with no schema the column types are inferred
-    (one extra pass over the data), so production jobs should pass one."""
-    reader = spark.read.option("header", True)
+    (one extra pass over the data), so production jobs should pass one.
+    Further reader options (formats, separators) pass through."""
+    reader = spark.read.option("header", True).options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
