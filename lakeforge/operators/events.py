@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import row_hash, whole_seconds
 from lakeforge.operators.keys import join_lookup
+from lakeforge.operators.stats import exact_quantiles
 from lakeforge.operators.sequence import (
     HOUR_US,
     time_bucket,
@@ -279,8 +280,6 @@ def gold_windows(activity: DataFrame, windows: DataFrame | None = None) -> DataF
     computed. The gap percentile is exact and distributed, so a busy window
     never gathers its gaps in one task.
     """
-    from lakeforge.operators.stats import exact_quantiles
-
     featured = time_features(activity).withColumns(
         {
             "window_start": F.timestamp_micros(
@@ -384,9 +383,12 @@ def stream_health(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.count_if(missing).alias("_missing"),
         F.count("event_id").alias("_with_id"),
-        F.percentile(lag, 0.99).alias("p99_lag_seconds"),
         F.max("ts").alias("_latest"),
     )
+    lags = exact_quantiles(
+        parsed.select(hour.alias("hour_start"), lag.alias("_lag")), "_lag", {"p99_lag_seconds": 0.99}, ["hour_start"]
+    ).drop("n")
+    hourly = hourly.join(lags, "hour_start", "left")
     firsts = (
         parsed.filter(F.col("event_id").isNotNull())
         .groupBy("event_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import events as ev
-from lakeforge.session import configure, run_dir, shared_dir
+from lakeforge.session import checkpointed, configure, run_dir
 from lakeforge.sources.event_messages import first_arrivals, parse_events, silver_events
 from lakeforge.sources.tables import read_table
 
@@ -19,12 +19,7 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per event (its first arrival), checkpointed to the shared
-    folder: the per-user window jobs read it several times, and a reliable
-    checkpoint makes the shuffle that removes copies run once and survive
-    executor loss."""
-    shared_dir(spark)
-    return first_arrivals(parsed_messages(spark, tables_dir)).checkpoint(eager=True)
+    return first_arrivals(parsed_messages(spark, tables_dir))
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +55,7 @@ def row_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def circuit_breaker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = ev.circuit_breaker(unique_events(spark, tables_dir), threshold=0.05)
+    kept = ev.circuit_breaker(checkpointed(unique_events(spark, tables_dir)), threshold=0.05)
     return kept.select("event_id", "event_type", "error_rate", "circuit_status")
 
 
@@ -82,14 +77,14 @@ def hourly_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = ev.sessionize(silver(spark, tables_dir))
+    sessions = ev.sessionize(checkpointed(silver(spark, tables_dir)))
     return sessions.select(
         "event_id", "user_id", "ts", "time_since_last_event", "is_new_session", "session_number", "session_id"
     )
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    act = ev.user_activity(silver(spark, tables_dir))
+    act = ev.user_activity(checkpointed(silver(spark, tables_dir)))
     return act.select(
         "event_id", "user_id", "ts", "user_event_velocity", "user_event_diversity", "user_session_continuity"
     )
@@ -97,7 +92,7 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute gold metrics computed in batch from silver."""
-    return ev.gold_windows(ev.user_activity(silver(spark, tables_dir)))
+    return ev.gold_windows(ev.user_activity(checkpointed(silver(spark, tables_dir))))
 
 
 def multi_grain_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +122,7 @@ def event_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = silver(spark, tables_dir)
+    events = checkpointed(silver(spark, tables_dir))
     cut = F.lit(BASELINE_END).cast("timestamp")
     limits = ev.sigma_limits(events.filter(F.col("ts") < cut))
     checked = ev.validate_against_limits(events.filter(F.col("ts") >= cut), limits)
@@ -137,7 +132,7 @@ def stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark events that fall behind a ten-minute watermark in arrival order
     and report how many of them a watermarked stream would drop."""
-    events = unique_events(spark, tables_dir).filter(F.col("ts").isNotNull())
+    events = checkpointed(unique_events(spark, tables_dir).filter(F.col("ts").isNotNull()))
     marked = ev.mark_late(events).select("event_id", "ts", "broker_time", "delay_seconds", "is_late")
     out = run_dir(spark, "late_data")
     marked.write.mode("overwrite").parquet(f"{out}/events")

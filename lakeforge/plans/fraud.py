@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import fraud as fr
-from lakeforge.session import configure, run_dir
+from lakeforge.session import checkpointed, configure, run_dir
 from lakeforge.sources import sinks
 from lakeforge.sources.tables import read_table, stream_table
 
@@ -81,12 +81,12 @@ def entity_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layered_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     (txns,) = _read(spark, tables_dir, "card_transactions")
-    return fr.layered_decision(txns)
+    return fr.layered_decision(checkpointed(fr.unique_transactions(txns)))
 
 
 def fraud_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     (txns,) = _read(spark, tables_dir, "card_transactions")
-    return fr.fraud_scenarios(txns)
+    return fr.fraud_scenarios(checkpointed(fr.unique_transactions(txns)))
 
 
 def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/lakeforge/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Cut lineage for a DataFrame a job reads several times.
+
+    A reliable checkpoint in the shared folder makes the work above it (a
+    deduplicating shuffle, say) run once, and survive executor loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -25,3 +25,23 @@ ORACLE_CASES = [
 def test_warehouse_jobs_match_sql(spark, sf_dir, odd_dir, name, sql, ignore):
     for tables in (sf_dir, odd_dir):
         assert_same(getattr(plans, name)(spark, tables), tables, sql, ignore=ignore, digits=6)
+
+
+def test_surrogate_keys_continue_across_runs(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from lakeforge.operators.keys import continue_keys, dense_keys
+    from lakeforge.sources.tables import read_table
+
+    changes = read_table(spark, sf_dir, "customer_updates")
+    split = changes.approxQuantile("cdc_lsn", [0.5], 0.0)[0]
+    order = [F.col("first_lsn"), F.col("customer_id")]
+    first = changes.filter(F.col("cdc_lsn") <= split).groupBy("customer_id").agg(F.min("cdc_lsn").alias("first_lsn"))
+    keyed = dense_keys(first, order, "customer_key")
+    everything = changes.groupBy("customer_id").agg(F.min("cdc_lsn").alias("first_lsn"))
+    added = continue_keys(everything, keyed, "customer_id", "customer_key", order)
+    two_runs = {r.customer_id: r.customer_key for r in keyed.unionByName(added).collect()}
+    one_run = {r.customer_id: r.customer_key for r in plans.surrogate_keys(spark, sf_dir).collect()}
+    assert two_runs == one_run
+    rerun = continue_keys(everything, keyed.unionByName(added), "customer_id", "customer_key", order)
+    assert rerun.count() == 0
