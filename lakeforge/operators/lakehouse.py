@@ -49,8 +49,10 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
 def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched target rows by the source's and insert the rest.
 
-    NULL keys never match. New source columns are accepted (missing ones are
-    NULL on the other side). The source must hold at most one row per key.
+    NULL keys never match: a source row with a NULL key is inserted, unless
+    the target already holds that very row, so merging the same source again
+    changes nothing. New source columns are accepted (missing ones are NULL
+    on the other side). The source must hold at most one row per key.
     """
     keys = list(keys)
     not_null = F.lit(True)
@@ -58,7 +60,18 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
         not_null = not_null & F.col(k).isNotNull()
     source_keys = source.filter(not_null).select(*keys).distinct()
     kept = target.join(source_keys, keys, "left_anti")
-    return kept.unionByName(source, allowMissingColumns=True)
+    keyed_source = source.filter(not_null)
+    types = {f.name: f.dataType for f in source.schema.fields}
+    target_nulls = target.filter(~not_null).select(
+        *[F.col(c) if c in target.columns else F.lit(None).cast(types[c]).alias(c) for c in source.columns]
+    )
+    source_nulls = source.filter(~not_null)
+    same = None
+    for c in source.columns:
+        term = source_nulls[c].eqNullSafe(target_nulls[c])
+        same = term if same is None else same & term
+    new_nulls = source_nulls.join(target_nulls, same, "left_anti")
+    return kept.unionByName(keyed_source, allowMissingColumns=True).unionByName(new_nulls, allowMissingColumns=True)
 
 
 def duplicate_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:

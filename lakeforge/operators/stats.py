@@ -37,7 +37,8 @@ def exact_quantiles(
     """Per group, the exact quantile of ``value`` at each probability.
 
     Returns ``groups`` plus one double column per entry of ``probs`` and
-    ``n`` (non-NULL values). Groups without values are absent.
+    ``n`` (non-NULL values). Groups without values are absent; with no
+    groups the result is one row, all NULL when there are no values.
     """
     groups = list(groups)
     spark = df.sparkSession

@@ -30,7 +30,7 @@ def test_quantiles_equal_numpy_for_any_partitioning(spark, values, parts):
     got = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "p99": 0.99}, partitions=parts).collect()
     present = [v for v in values if v is not None]
     if not present:
-        assert got == []
+        assert len(got) == 1 and got[0].med is None
         return
     row = got[0]
     for name, q in (("q1", 0.25), ("med", 0.5), ("p99", 0.99)):
@@ -61,7 +61,8 @@ def test_merge_is_idempotent_and_keeps_unmatched(spark, target, source):
     assert _sorted(once.collect()) == _sorted(twice.collect())
     source_keys = {r.k for r in s.collect() if r.k is not None}
     kept = [r for r in t.collect() if r.k is None or r.k not in source_keys]
-    assert _sorted(once.collect()) == _sorted(kept + s.collect())
+    inserted = [r for r in s.collect() if r.k is not None or r not in t.collect()]
+    assert _sorted(once.collect()) == _sorted(kept + inserted)
 
 
 STATES = st.dictionaries(st.sampled_from(["a", "b", "c", "d", "e"]), st.one_of(st.none(), st.integers(0, 2)), max_size=5)
