@@ -250,11 +250,9 @@ def retain_history(changes: DataFrame, cutoff: Column, key: str = "customer_id",
 
 
 def table_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under a path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    """Total size of a Parquet table's data files, from the reader's file metadata."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+    return int(files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
 
 
 def z_order_key(df: DataFrame, text_col: str, time_col: str, bits: int = 16) -> DataFrame:

@@ -107,6 +107,13 @@ def base_learners(seed: int = 42) -> dict:
     }
 
 
+def soft_vote(columns: Sequence[str], weights: Sequence[float] | None = None) -> Column:
+    """Weighted mean of member probabilities (equal weights by default)."""
+    weights = list(weights) if weights is not None else [1.0] * len(columns)
+    total = sum(weights)
+    return sum(F.lit(w / total) * F.col(c) for w, c in zip(weights, columns))
+
+
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
 

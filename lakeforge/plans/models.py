@@ -96,7 +96,7 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             "rawPrediction", "probability", "prediction"
         )
     names = list(members)
-    scored = scored.withColumn("p_soft_vote", sum(F.col(f"p_{n}") for n in names) / len(names))
+    scored = scored.withColumn("p_soft_vote", ml.soft_vote([f"p_{n}" for n in names]))
 
     oof_parts = []
     for k in (0, 1):

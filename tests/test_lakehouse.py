@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lakeforge.plans import lakehouse as plans
 from tests.oracle import assert_same
@@ -23,3 +24,31 @@ ORACLE_CASES = [
 def test_lakehouse_jobs_match_sql(spark, sf_dir, odd_dir, name, sql, ignore):
     for tables in (sf_dir, odd_dir):
         assert_same(getattr(plans, name)(spark, tables), tables, sql, ignore=ignore, digits=6)
+
+
+def _files(df):
+    return sorted({r.f for r in df.select(F.col("_metadata.file_path").alias("f")).collect()})
+
+
+def test_rewrites_lay_out_files(spark, sf_dir):
+    import pyarrow.parquet as pq
+
+    compacted = plans.compact_files(spark, sf_dir)
+    assert len(_files(compacted)) == 1
+    clustered = plans.cluster_rewrite(spark, sf_dir)
+    files = _files(clustered)
+    assert 1 <= len(files) <= 4
+    for f in files:
+        rows = pq.read_table(f.replace("file:", "")).select(["customer_id", "sale_date"]).to_pylist()
+        keys = [((r["customer_id"] is not None), r["customer_id"] or "", r["sale_date"]) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_medallion_rerun_changes_nothing(spark, sf_dir, tmp_path):
+    from lakeforge.sources.tables import read_table
+
+    landing = read_table(spark, sf_dir, "landing_events")
+    root = str(tmp_path / "layers")
+    first = sorted(map(repr, plans.run_medallion(spark, landing, root, "t1").collect()))
+    second = sorted(map(repr, plans.run_medallion(spark, landing, root, "t1").collect()))
+    assert first == second
