@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions import safe_ratio
-from lakeforge.operators.sequence import DAY_US, HOUR_US, time_bucket, with_previous, with_trailing_frame
+from lakeforge.operators.sequence import (
+    DAY_US,
+    HOUR_US,
+    time_bucket,
+    with_previous,
+    with_trailing_frame,
+    with_trailing_totals,
+)
 from lakeforge.operators.stats import exact_quantiles, single_row
 
 # Merchant categories treated as high risk.
@@ -247,26 +254,33 @@ def history_features(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
 
     Adds _uh_count, _uh_avg (user), _mh_count, _mh_avg (merchant) and
     _prev_ts, _prev_location (the user's latest history transaction).
+    Counts and means are differences of bucketed running totals, so a
+    marketplace merchant or a very active card holder is spread over many
+    small time buckets; the latest history transaction comes from the
+    previous distinct time of the card holder, found the same way.
     """
     unique = unique_transactions(txns)
-    user = frame_stats(unique, "user_id", frame_us, "_uh_", include_current=False)
-    merchant = with_trailing_frame(
-        user,
-        ["merchant_id"],
-        TS,
-        frame_us,
-        {"_mh_count": F.count("*"), "_mh_avg": F.avg(F.col("amount").cast("double"))},
-        include_current=False,
-    )
-    latest = with_trailing_frame(
-        merchant,
-        ["user_id"],
-        TS,
-        frame_us,
-        {"_last": F.max_by(F.struct(F.col(TS).alias("ts"), F.col("location").alias("location")), F.struct(TS, "transaction_id"))},
-        include_current=False,
+    amount = F.col("amount").cast("double")
+    has_amount = F.when(amount.isNotNull(), F.lit(1))
+    sums = {"_n": F.lit(1), "_sum": amount, "_k": has_amount}
+    user = with_trailing_totals(unique, ["user_id"], TS, frame_us, {f"_u{k}": v for k, v in sums.items()}, include_current=False)
+    both = with_trailing_totals(user, ["merchant_id"], TS, frame_us, {f"_m{k}": v for k, v in sums.items()}, include_current=False)
+    per_time = unique.groupBy("user_id", TS).agg(F.max_by("location", "transaction_id").alias("_loc"))
+    prev = with_previous(per_time, ["user_id"], [TS], [TS, "_loc"], time_bucket(TS, DAY_US))
+    on = both["user_id"].eqNullSafe(prev["user_id"]) & (both[TS] == prev[TS])
+    joined = both.join(prev.select("user_id", TS, f"prev_{TS}", "prev__loc"), on, "left").select(
+        both["*"], prev[f"prev_{TS}"], prev["prev__loc"]
+    )
+    in_frame = F.unix_micros(f"prev_{TS}") >= F.unix_micros(TS) - F.lit(frame_us)
+    return joined.select(
+        *unique.columns,
+        F.coalesce(F.col("_u_n"), F.lit(0)).cast("long").alias("_uh_count"),
+        F.try_divide(F.col("_u_sum"), F.col("_u_k")).alias("_uh_avg"),
+        F.coalesce(F.col("_m_n"), F.lit(0)).cast("long").alias("_mh_count"),
+        F.try_divide(F.col("_m_sum"), F.col("_m_k")).alias("_mh_avg"),
+        F.when(in_frame, F.col(f"prev_{TS}")).alias("_prev_ts"),
+        F.when(in_frame, F.col("prev__loc")).alias("_prev_location"),
     )
-    return latest.withColumns({"_prev_ts": F.col("_last.ts"), "_prev_location": F.col("_last.location")}).drop("_last")
 
 
 def scoring_features(hist: DataFrame) -> DataFrame:

@@ -14,8 +14,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HOUR_US = 3_600 * 1_000_000
+# Exact type for running totals of fractional values (12 decimal places).
+EXACT_SUM = T.DecimalType(38, 12)
 DAY_US = 24 * HOUR_US
 
 
@@ -161,3 +164,114 @@ def with_running_sum(
     return joined.select(
         inner["*"], (F.col("_within") + carry["_before"]).alias(name)
     ).drop(bcol, "_within")
+
+
+def with_running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, str],
+    bucket: Column,
+) -> DataFrame:
+    """Add several running sums per key in ``order`` (``sums`` maps new
+    name to value column); the bucketed form of :func:`with_running_sum`."""
+    bcol = "_sums_bucket"
+    based = df.withColumn(bcol, bucket)
+    w_in = (
+        Window.partitionBy(*keys, bcol)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    inner = based.withColumns({f"_w{n}": F.sum(v).over(w_in) for n, v in sums.items()})
+    totals = based.groupBy(*keys, bcol).agg(*[F.sum(v).alias(f"_t{n}") for n, v in sums.items()])
+    w_b = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *keys, bcol, *[F.coalesce(F.sum(f"_t{n}").over(w_b), F.lit(0)).alias(f"_c{n}") for n in sums]
+    )
+    joined = inner.join(carry, _null_safe_on(inner, carry, [*keys, bcol]), "left")
+    return joined.select(
+        inner["*"], *[(F.col(f"_w{n}") + carry[f"_c{n}"]).alias(n) for n in sums]
+    ).drop(bcol, *[f"_w{n}" for n in sums])
+
+
+def with_trailing_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    frame_us: int,
+    values: Mapping[str, Column],
+    include_current: bool = True,
+    bucket_us: int = 60 * 1_000_000,
+) -> DataFrame:
+    """Add sums of ``values`` (and ``_count``-style counts via ``F.lit(1)``)
+    over each row's trailing time frame within its key, without copying rows.
+
+    A frame total is a difference of two running totals: everything up to
+    the row's time minus everything before the frame's start. Rows are first
+    reduced to one row per (key, time); probe rows at (time - frame) join
+    that sequence, and the running totals are taken per (key, time bucket)
+    with the totals of earlier buckets carried in, so even a key holding a
+    third of the table is spread over its many small buckets. Frames are
+    [t - frame, t], or [t - frame, t) when ``include_current`` is False.
+    NULL values add nothing; a sum over no value is NULL, like ``sum``.
+    """
+    keys = list(keys)
+    names = list(values)
+    # Fractional values are summed as decimals: differences of running
+    # totals are then exact (a frame with no amount sums to exactly 0).
+    kinds = {n: df.select(v.alias("_v")).schema["_v"].dataType for n, v in values.items()}
+    fractional = {n for n, t in kinds.items() if isinstance(t, (T.DoubleType, T.FloatType))}
+    exact = {n: (v.cast(EXACT_SUM) if n in fractional else v) for n, v in values.items()}
+    per_time = df.groupBy(*keys, F.col(ts).alias("_t")).agg(
+        *[F.sum(v).alias(f"_s_{n}") for n, v in exact.items()],
+        *[F.count(v).alias(f"_c_{n}") for n, v in values.items()],
+    )
+    sums = [f"_s_{n}" for n in names] + [f"_c_{n}" for n in names]
+    data = per_time.select(
+        *keys, F.unix_micros("_t").alias("_us"), F.lit(1).alias("_kind"), F.col("_t").alias("_for"), *sums
+    )
+    probes = per_time.select(
+        *keys,
+        (F.unix_micros("_t") - F.lit(frame_us)).alias("_us"),
+        F.lit(0).alias("_kind"),
+        F.col("_t").alias("_for"),
+        *[F.lit(None).cast(per_time.schema[c].dataType).alias(c) for c in sums],
+    )
+    seq = data.unionByName(probes)
+    bucket = F.floor(F.col("_us") / F.lit(bucket_us)).cast("long")
+    running = with_running_sums(
+        seq.withColumns({f"_z{c}": F.coalesce(F.col(c), F.lit(0)) for c in sums}),
+        keys,
+        ["_us", "_kind", "_for"],
+        {f"_r{c}": f"_z{c}" for c in sums},
+        bucket,
+    ).drop(*[f"_z{c}" for c in sums])
+    upto = running.filter(F.col("_kind") == 1).select(
+        *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_u{c}") for c in sums], *[F.col(c).alias(f"_o{c}") for c in sums]
+    )
+    before = running.filter(F.col("_kind") == 0).select(
+        *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_b{c}") for c in sums]
+    )
+    on = [upto[k].eqNullSafe(before[k]) for k in keys] + [upto["_t"] == before["_t"]]
+    cond = on[0]
+    for term in on[1:]:
+        cond = cond & term
+    totals = upto.join(before, cond).select(upto["*"], *[before[f"_b{c}"] for c in sums])
+
+    def frame(c: str) -> Column:
+        inside = F.col(f"_u{c}") - F.col(f"_b{c}")
+        return inside if include_current else inside - F.coalesce(F.col(f"_o{c}"), F.lit(0))
+
+    out_cols = []
+    for n in names:
+        count = frame(f"_c_{n}")
+        total = frame(f"_s_{n}")
+        if n in fractional:
+            total = total.cast("double")
+        out_cols.append(F.when(count > 0, total).alias(n))
+    result = totals.select(*keys, "_t", *out_cols)
+    on2 = [df[k].eqNullSafe(result[k]) for k in keys] + [df[ts] == result["_t"]]
+    cond2 = on2[0]
+    for term in on2[1:]:
+        cond2 = cond2 & term
+    return df.join(result, cond2, "left").select(df["*"], *[result[n] for n in names])
