@@ -297,11 +297,12 @@ def gold_windows(activity: DataFrame, windows: DataFrame | None = None) -> DataF
         F.sum("user_event_velocity").cast("long").alias("total_velocity"),
     )
     gaps = exact_quantiles(featured, "user_session_continuity", {"p95_session_gap": 0.95}, keys).drop("n")
+    gaps = gaps.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "p95_session_gap")
     on = None
     for k in keys:
-        term = counts[k].eqNullSafe(gaps[k])
+        term = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         on = term if on is None else on & term
-    joined = counts.join(gaps, on, "left").select(counts["*"], gaps["p95_session_gap"])
+    joined = counts.join(gaps, on, "left").select(*counts.columns, "p95_session_gap")
     return joined.select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),

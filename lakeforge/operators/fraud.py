@@ -568,37 +568,33 @@ def similar_to_fraud(txns: DataFrame, outcomes: DataFrame, radius: float = 0.05,
         return F.sqrt((F.col(ax) - F.col(bx)) ** 2 + (F.col(ay) - F.col(by)) ** 2)
 
     # Same cell: one fraud per cell suffices.
-    per_cell = frauds.groupBy("merchant_category", "cx", "cy").agg(
-        F.min_by(F.struct("transaction_id", "px", "py"), "transaction_id").alias("_f")
-    )
-    on = (
-        cands["merchant_category"].eqNullSafe(per_cell["merchant_category"])
-        & (cands["cx"] == per_cell["cx"])
-        & (cands["cy"] == per_cell["cy"])
-    )
+    per_cell = frauds.groupBy(
+        F.col("merchant_category").alias("_fc"), F.col("cx").alias("_fx"), F.col("cy").alias("_fy")
+    ).agg(F.min_by(F.struct("transaction_id", "px", "py"), "transaction_id").alias("_f"))
+    on = F.col("merchant_category").eqNullSafe(F.col("_fc")) & (F.col("cx") == F.col("_fx")) & (F.col("cy") == F.col("_fy"))
     same = cands.join(per_cell, on, "inner").select(
-        cands["transaction_id"],
+        "transaction_id",
         F.col("_f.transaction_id").alias("fraud_transaction_id"),
-        F.sqrt((cands["px"] - F.col("_f.px")) ** 2 + (cands["py"] - F.col("_f.py")) ** 2).alias("distance"),
+        F.sqrt((F.col("px") - F.col("_f.px")) ** 2 + (F.col("py") - F.col("_f.py")) ** 2).alias("distance"),
     )
     # Neighbouring cells: frauds thinned to one per sub-cell.
     reps = frauds.groupBy(
-        "merchant_category", "cx", "cy", F.floor(F.col("px") / sub).alias("_sx"), F.floor(F.col("py") / sub).alias("_sy")
+        F.col("merchant_category").alias("_fc"),
+        F.col("cx").alias("_fx"),
+        F.col("cy").alias("_fy"),
+        F.floor(F.col("px") / sub).alias("_sx"),
+        F.floor(F.col("py") / sub).alias("_sy"),
     ).agg(F.min_by(F.struct("transaction_id", "px", "py"), "transaction_id").alias("_f"))
     rest = cands.join(same.select("transaction_id"), "transaction_id", "left_anti")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-2, -1, 0, 1, 2) for dy in (-2, -1, 0, 1, 2) if (dx, dy) != (0, 0)])
     probes = rest.select("transaction_id", "merchant_category", "px", "py", "cx", "cy", F.explode(offsets).alias("_o")).select(
         "transaction_id", "merchant_category", "px", "py", (F.col("cx") + F.col("_o.dx")).alias("nx"), (F.col("cy") + F.col("_o.dy")).alias("ny")
     )
-    on2 = (
-        probes["merchant_category"].eqNullSafe(reps["merchant_category"])
-        & (probes["nx"] == reps["cx"])
-        & (probes["ny"] == reps["cy"])
-    )
+    on2 = F.col("merchant_category").eqNullSafe(F.col("_fc")) & (F.col("nx") == F.col("_fx")) & (F.col("ny") == F.col("_fy"))
     near = probes.join(reps, on2, "inner").select(
-        probes["transaction_id"],
+        "transaction_id",
         F.col("_f.transaction_id").alias("_fid"),
-        F.sqrt((probes["px"] - F.col("_f.px")) ** 2 + (probes["py"] - F.col("_f.py")) ** 2).alias("_d"),
+        F.sqrt((F.col("px") - F.col("_f.px")) ** 2 + (F.col("py") - F.col("_f.py")) ** 2).alias("_d"),
     ).filter(F.col("_d") <= radius)
     best = near.groupBy("transaction_id").agg(F.min_by(F.struct("_fid", "_d"), F.struct("_d", "_fid")).alias("_b"))
     neighbour = best.select(

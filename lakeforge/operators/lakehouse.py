@@ -66,9 +66,10 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
         *[F.col(c) if c in target.columns else F.lit(None).cast(types[c]).alias(c) for c in source.columns]
     )
     source_nulls = source.filter(~not_null)
+    target_nulls = target_nulls.select(*[F.col(c).alias(f"_t_{c}") for c in source.columns])
     same = None
     for c in source.columns:
-        term = source_nulls[c].eqNullSafe(target_nulls[c])
+        term = F.col(c).eqNullSafe(F.col(f"_t_{c}"))
         same = term if same is None else same & term
     new_nulls = source_nulls.join(target_nulls, same, "left_anti")
     return kept.unionByName(keyed_source, allowMissingColumns=True).unionByName(new_nulls, allowMissingColumns=True)

@@ -140,10 +140,11 @@ def running_before(df: DataFrame, order: str, value: str, name: str, groups: Seq
     offsets = totals.select("_pid", *groups, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
     w = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("_in", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    on = inner["_pid"] == offsets["_pid"]
+    keyed = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_off")
+    on = F.col("_pid") == F.col("_o_pid")
     for g in groups:
-        on = on & inner[g].eqNullSafe(offsets[g])
-    joined = inner.join(offsets, on).select(inner["*"], offsets["_off"])
+        on = on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = inner.join(keyed, on).select(*inner.columns, "_off")
     return joined.withColumn(name, F.col("_in") + F.col("_off")).drop("_pid", "_in", "_off")
 
 

@@ -32,12 +32,16 @@ def value_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Null-safe equi-join on ``cols``; the right side's copies are renamed
+    first, so the join never depends on telling apart two references to
+    one column of a shared lineage. The right side's key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
         cond = term if cond is None else cond & term
-    return cond
+    return left.join(renamed, cond, how).drop(*[f"_rk_{c}" for c in cols])
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -120,11 +124,11 @@ def with_previous(
     w_b = Window.partitionBy(*keys).orderBy(bcol)
     carry = last.select(*keys, bcol, F.lag("_last").over(w_b).alias("_carry"))
 
-    joined = inner.join(carry, _null_safe_on(inner, carry, [*keys, bcol]), "left")
+    joined = _join_on(inner, carry, [*keys, bcol])
     out = joined.select(
-        inner["*"],
+        *inner.columns,
         *[
-            F.when(F.col("_seq_pos") == 1, carry["_carry"][c])
+            F.when(F.col("_seq_pos") == 1, F.col("_carry")[c])
             .otherwise(F.col(f"_lag_{c}"))
             .alias(prefix + c)
             for c in columns
@@ -160,10 +164,8 @@ def with_running_sum(
         Window.unboundedPreceding, -1
     )
     carry = totals.select(*keys, bcol, F.coalesce(F.sum("_total").over(w_b), F.lit(0)).alias("_before"))
-    joined = inner.join(carry, _null_safe_on(inner, carry, [*keys, bcol]), "left")
-    return joined.select(
-        inner["*"], (F.col("_within") + carry["_before"]).alias(name)
-    ).drop(bcol, "_within")
+    joined = _join_on(inner, carry, [*keys, bcol])
+    return joined.select(*inner.columns, (F.col("_within") + F.col("_before")).alias(name)).drop(bcol, "_within")
 
 
 def with_running_sums(
@@ -188,10 +190,10 @@ def with_running_sums(
     carry = totals.select(
         *keys, bcol, *[F.coalesce(F.sum(f"_t{n}").over(w_b), F.lit(0)).alias(f"_c{n}") for n in sums]
     )
-    joined = inner.join(carry, _null_safe_on(inner, carry, [*keys, bcol]), "left")
-    return joined.select(
-        inner["*"], *[(F.col(f"_w{n}") + carry[f"_c{n}"]).alias(n) for n in sums]
-    ).drop(bcol, *[f"_w{n}" for n in sums])
+    joined = _join_on(inner, carry, [*keys, bcol])
+    return joined.select(*inner.columns, *[(F.col(f"_w{n}") + F.col(f"_c{n}")).alias(n) for n in sums]).drop(
+        bcol, *[f"_w{n}" for n in sums]
+    )
 
 
 def with_trailing_totals(
@@ -252,11 +254,7 @@ def with_trailing_totals(
     before = running.filter(F.col("_kind") == 0).select(
         *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_b{c}") for c in sums]
     )
-    on = [upto[k].eqNullSafe(before[k]) for k in keys] + [upto["_t"] == before["_t"]]
-    cond = on[0]
-    for term in on[1:]:
-        cond = cond & term
-    totals = upto.join(before, cond).select(upto["*"], *[before[f"_b{c}"] for c in sums])
+    totals = _join_on(upto, before, [*keys, "_t"], "inner")
 
     def frame(c: str) -> Column:
         inside = F.col(f"_u{c}") - F.col(f"_b{c}")
@@ -269,9 +267,5 @@ def with_trailing_totals(
         if n in fractional:
             total = total.cast("double")
         out_cols.append(F.when(count > 0, total).alias(n))
-    result = totals.select(*keys, "_t", *out_cols)
-    on2 = [df[k].eqNullSafe(result[k]) for k in keys] + [df[ts] == result["_t"]]
-    cond2 = on2[0]
-    for term in on2[1:]:
-        cond2 = cond2 & term
-    return df.join(result, cond2, "left").select(df["*"], *[result[n] for n in names])
+    result = totals.select(*keys, F.col("_t").alias(ts), *out_cols)
+    return _join_on(df, result, [*keys, ts])

@@ -74,10 +74,13 @@ def exact_quantiles(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     cum = ranged.withColumn("_cum", F.sum("_c").over(within))
-    on = cum["_pid"] == offsets["_pid"]
+    keyed = offsets.select(
+        F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_off", "_n"
+    )
+    on = F.col("_pid") == F.col("_o_pid")
     for g in groups:
-        on = on & cum[g].eqNullSafe(offsets[g])
-    numbered = cum.join(offsets, on).select(cum["*"], "_off", "_n")
+        on = on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    numbered = cum.join(keyed, on).select(*cum.columns, "_off", "_n")
     hi = F.col("_off") + F.col("_cum")
     lo = hi - F.col("_c")
     targets = F.array(
