@@ -189,7 +189,7 @@ def velocity_features(txns: DataFrame) -> DataFrame:
         },
         bucket_us=DAY_US,
     )
-    hour = with_trailing_frame(day, ["user_id"], TS, HOUR_US, {"count_1h": F.count("*")})
+    hour = with_trailing_totals(day, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)})
     return hour.select(
         "transaction_id",
         F.col("count_1h").cast("long").alias("count_1h"),
@@ -405,7 +405,7 @@ def layered_decision(txns: DataFrame, limit: float = 10_000.0) -> DataFrame:
     """Approve, review or decline from 24-hour spend, category change,
     off-peak time and a first visit to the merchant."""
     unique = unique_transactions(txns)
-    spend = with_trailing_frame(unique, ["user_id"], TS, DAY_US, {"_spend": F.sum(F.col("amount").cast("double"))})
+    spend = with_trailing_totals(unique, ["user_id"], TS, DAY_US, {"_spend": F.col("amount").cast("double")})
     order = [TS, "transaction_id"]
     prev_user = with_previous(spend, ["user_id"], order, ["merchant_category"], time_bucket(TS, DAY_US))
     prev_pair = with_previous(
@@ -437,15 +437,13 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
     order = [TS, "transaction_id"]
     prev = with_previous(unique, ["user_id"], order, [TS, "device_type", "location"], time_bucket(TS, DAY_US))
     small = (F.col("amount") > 0) & (F.col("amount") < 5)
-    tests = with_trailing_frame(
-        prev.withColumn("_small", small.cast("int")), ["user_id"], TS, HOUR_US, {"_smalls": F.sum("_small")}
-    )
-    split = with_trailing_frame(
+    tests = with_trailing_totals(prev, ["user_id"], TS, HOUR_US, {"_smalls": small.cast("int")})
+    split = with_trailing_totals(
         tests,
         ["user_id", "merchant_id"],
         TS,
         10 * 60 * 1_000_000,
-        {"_run": F.count("*"), "_run_sum": F.sum("amount")},
+        {"_run": F.lit(1), "_run_sum": F.col("amount")},
     )
     takeover = (
         (F.col("amount") > 500)
@@ -454,7 +452,7 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
         & ~F.col("location").eqNullSafe(F.col("prev_location"))
         & (F.unix_micros(TS) - F.unix_micros(f"prev_{TS}") <= HOUR_US)
     )
-    testing = (F.col("amount") > 500) & (F.col("_smalls") >= 3)
+    testing = (F.col("amount") > 500) & (F.coalesce(F.col("_smalls"), F.lit(0)) >= 3)
     splitting = (F.col("_run") >= 3) & (F.col("_run_sum") > 1000)
     hits = split.select(
         "transaction_id",

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.sequence import DAY_US, with_trailing_frame
+from lakeforge.operators.sequence import DAY_US, with_trailing_totals
 from lakeforge.operators.stats import merge_single_rows, single_row
 
 TS = "transaction_timestamp"
@@ -38,14 +38,15 @@ def training_features(labelled: DataFrame, history: DataFrame) -> DataFrame:
     ``history`` holds all distinct transactions; ``labelled`` the examples
     (transaction_id, label).
     """
-    framed = with_trailing_frame(
+    amount_value = F.col("amount").cast("double")
+    framed = with_trailing_totals(
         history,
         ["user_id"],
         TS,
         DAY_US,
-        {"_n": F.count("*"), "_mean": F.avg(F.col("amount").cast("double"))},
+        {"_n0": F.lit(1), "_sum": amount_value, "_k": F.when(amount_value.isNotNull(), F.lit(1))},
         include_current=False,
-    )
+    ).withColumns({"_n": F.coalesce(F.col("_n0"), F.lit(0)), "_mean": F.try_divide(F.col("_sum"), F.col("_k"))})
     amount = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
     mean = F.col("_mean")
     feats = framed.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.operators.sequence import DAY_US, with_trailing_frame
+from lakeforge.operators.sequence import DAY_US, with_trailing_totals
 from lakeforge.operators.stats import corrected_moments, exact_quantiles, merge_single_rows, single_row
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -579,21 +579,17 @@ def severity(score: Column) -> Column:
 def score_trend(runs: DataFrame) -> DataFrame:
     """Each run's severity and the table's trailing 7- and 30-day mean score.
 
-    Trailing frames are computed per table in time buckets, so a table with
-    a long history is spread over many tasks.
+    Trailing means are differences of running totals per table and time
+    bucket, so a table holding most of the history is spread over many tasks.
     """
-    framed = with_trailing_frame(
-        runs.select("run_id", "table_name", "run_time", F.col("quality_score").alias("score")),
-        ["table_name"],
-        "run_time",
-        30 * DAY_US,
-        {
-            "avg_30d": F.avg("score"),
-        },
-        bucket_us=30 * DAY_US,
-    )
-    framed7 = with_trailing_frame(
-        framed, ["table_name"], "run_time", 7 * DAY_US, {"avg_7d": F.avg("score")}, bucket_us=7 * DAY_US
+    base = runs.select("run_id", "table_name", "run_time", F.col("quality_score").alias("score"))
+    framed = with_trailing_totals(
+        base, ["table_name"], "run_time", 30 * DAY_US, {"_s30": F.col("score"), "_n30": F.lit(1)}
+    )
+    framed7 = with_trailing_totals(
+        framed, ["table_name"], "run_time", 7 * DAY_US, {"_s7": F.col("score"), "_n7": F.lit(1)}
+    ).withColumns(
+        {"avg_7d": F.try_divide(F.col("_s7"), F.col("_n7")), "avg_30d": F.try_divide(F.col("_s30"), F.col("_n30"))}
     )
     return framed7.select(
         "run_id", "table_name", "run_time", "score", severity(F.col("score")).alias("status"), "avg_7d", "avg_30d"
