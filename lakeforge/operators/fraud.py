@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from lakeforge.functions import safe_ratio
 from lakeforge.operators.sequence import (
     DAY_US,
+    HOT_BUCKET_ROWS,
     HOUR_US,
+    busiest_bucket_rows,
     time_bucket,
     with_previous,
     with_trailing_frame,
+    with_trailing_sums,
     with_trailing_totals,
 )
 from lakeforge.operators.stats import exact_quantiles, single_row
@@ -189,7 +192,7 @@ def velocity_features(txns: DataFrame) -> DataFrame:
         },
         bucket_us=DAY_US,
     )
-    hour = with_trailing_totals(day, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)})
+    hour = with_trailing_sums(day, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)})
     return hour.select(
         "transaction_id",
         F.col("count_1h").cast("long").alias("count_1h"),
@@ -249,37 +252,55 @@ def entity_profiles(txns: DataFrame) -> DataFrame:
 # Scoring features and rules
 
 
-def history_features(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
+def history_features(txns: DataFrame, frame_us: int = DAY_US, hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """Per distinct transaction: its prior user and merchant history in [t - 24 h, t).
 
     Adds _uh_count, _uh_avg (user), _mh_count, _mh_avg (merchant) and
     _prev_ts, _prev_location (the user's latest history transaction).
-    Counts and means are differences of bucketed running totals, so a
-    marketplace merchant or a very active card holder is spread over many
-    small time buckets; the latest history transaction comes from the
-    previous distinct time of the card holder, found the same way.
+    The plan follows measured skew: when no card holder's day holds more
+    than ``hot_rows`` rows, one trailing window per (card holder, day)
+    yields counts, means and the latest transaction together; otherwise
+    counts and means are differences of bucketed running totals and the
+    latest transaction comes from the previous distinct time, so a very
+    active card holder is spread over many tasks. The merchant side
+    (a marketplace merchant can hold a large share) chooses the same way.
     """
     unique = unique_transactions(txns)
     amount = F.col("amount").cast("double")
     has_amount = F.when(amount.isNotNull(), F.lit(1))
     sums = {"_n": F.lit(1), "_sum": amount, "_k": has_amount}
-    user = with_trailing_totals(unique, ["user_id"], TS, frame_us, {f"_u{k}": v for k, v in sums.items()}, include_current=False)
-    both = with_trailing_totals(user, ["merchant_id"], TS, frame_us, {f"_m{k}": v for k, v in sums.items()}, include_current=False)
-    per_time = unique.groupBy("user_id", TS).agg(F.max_by("location", "transaction_id").alias("_loc"))
-    prev = with_previous(per_time, ["user_id"], [TS], [TS, "_loc"], time_bucket(TS, DAY_US))
-    on = both["user_id"].eqNullSafe(prev["user_id"]) & (both[TS] == prev[TS])
-    joined = both.join(prev.select("user_id", TS, f"prev_{TS}", "prev__loc"), on, "left").select(
-        both["*"], prev[f"prev_{TS}"], prev["prev__loc"]
-    )
-    in_frame = F.unix_micros(f"prev_{TS}") >= F.unix_micros(TS) - F.lit(frame_us)
-    return joined.select(
+    if busiest_bucket_rows(unique, ["user_id"], TS, frame_us) <= hot_rows:
+        last = F.max_by(F.struct(F.col(TS).alias("ts"), F.col("location").alias("loc")), F.struct(TS, "transaction_id"))
+        user = with_trailing_frame(
+            unique,
+            ["user_id"],
+            TS,
+            frame_us,
+            {"_u_n": F.count("*"), "_u_sum": F.sum(amount), "_u_k": F.count(amount), "_last": last},
+            include_current=False,
+        ).withColumns({"_p_ts": F.col("_last.ts"), "_p_loc": F.col("_last.loc")}).drop("_last")
+    else:
+        user = with_trailing_totals(
+            unique, ["user_id"], TS, frame_us, {f"_u{k}": v for k, v in sums.items()}, include_current=False
+        )
+        per_time = unique.groupBy("user_id", TS).agg(F.max_by("location", "transaction_id").alias("_loc"))
+        prev = with_previous(per_time, ["user_id"], [TS], [TS, "_loc"], time_bucket(TS, DAY_US)).select(
+            "user_id", TS, F.col(f"prev_{TS}").alias("_p_ts"), F.col("prev__loc").alias("_p_loc")
+        )
+        user = user.join(prev, ["user_id", TS], "left")
+    both = with_trailing_sums(
+        user, ["merchant_id"], TS, frame_us, {f"_m{k}": v for k, v in sums.items()}, include_current=False,
+        hot_rows=hot_rows,
+    )
+    in_frame = F.unix_micros("_p_ts") >= F.unix_micros(TS) - F.lit(frame_us)
+    return both.select(
         *unique.columns,
         F.coalesce(F.col("_u_n"), F.lit(0)).cast("long").alias("_uh_count"),
         F.try_divide(F.col("_u_sum"), F.col("_u_k")).alias("_uh_avg"),
         F.coalesce(F.col("_m_n"), F.lit(0)).cast("long").alias("_mh_count"),
         F.try_divide(F.col("_m_sum"), F.col("_m_k")).alias("_mh_avg"),
-        F.when(in_frame, F.col(f"prev_{TS}")).alias("_prev_ts"),
-        F.when(in_frame, F.col("prev__loc")).alias("_prev_location"),
+        F.when(in_frame, F.col("_p_ts")).alias("_prev_ts"),
+        F.when(in_frame, F.col("_p_loc")).alias("_prev_location"),
     )
 
 
@@ -405,7 +426,7 @@ def layered_decision(txns: DataFrame, limit: float = 10_000.0) -> DataFrame:
     """Approve, review or decline from 24-hour spend, category change,
     off-peak time and a first visit to the merchant."""
     unique = unique_transactions(txns)
-    spend = with_trailing_totals(unique, ["user_id"], TS, DAY_US, {"_spend": F.col("amount").cast("double")})
+    spend = with_trailing_sums(unique, ["user_id"], TS, DAY_US, {"_spend": F.col("amount").cast("double")})
     order = [TS, "transaction_id"]
     prev_user = with_previous(spend, ["user_id"], order, ["merchant_category"], time_bucket(TS, DAY_US))
     prev_pair = with_previous(
@@ -437,8 +458,8 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
     order = [TS, "transaction_id"]
     prev = with_previous(unique, ["user_id"], order, [TS, "device_type", "location"], time_bucket(TS, DAY_US))
     small = (F.col("amount") > 0) & (F.col("amount") < 5)
-    tests = with_trailing_totals(prev, ["user_id"], TS, HOUR_US, {"_smalls": small.cast("int")})
-    split = with_trailing_totals(
+    tests = with_trailing_sums(prev, ["user_id"], TS, HOUR_US, {"_smalls": small.cast("int")})
+    split = with_trailing_sums(
         tests,
         ["user_id", "merchant_id"],
         TS,

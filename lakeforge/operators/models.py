@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.sequence import DAY_US, with_trailing_totals
+from lakeforge.operators.sequence import DAY_US, with_trailing_sums
 from lakeforge.operators.stats import merge_single_rows, single_row
 
 TS = "transaction_timestamp"
@@ -39,7 +39,7 @@ def training_features(labelled: DataFrame, history: DataFrame) -> DataFrame:
     (transaction_id, label).
     """
     amount_value = F.col("amount").cast("double")
-    framed = with_trailing_totals(
+    framed = with_trailing_sums(
         history,
         ["user_id"],
         TS,

@@ -248,6 +248,11 @@ def with_trailing_totals(
         {f"_r{c}": f"_z{c}" for c in sums},
         bucket,
     ).drop(*[f"_z{c}" for c in sums])
+    # Both halves below read the running sequence: cut lineage once so the
+    # sequence is built once (and survives executor loss).
+    from lakeforge.session import checkpointed
+
+    running = checkpointed(running)
     upto = running.filter(F.col("_kind") == 1).select(
         *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_u{c}") for c in sums], *[F.col(c).alias(f"_o{c}") for c in sums]
     )
@@ -269,3 +274,43 @@ def with_trailing_totals(
         out_cols.append(F.when(count > 0, total).alias(n))
     result = totals.select(*keys, F.col("_t").alias(ts), *out_cols)
     return _join_on(df, result, [*keys, ts])
+
+
+# Rows one window partition may hold before trailing sums switch to running totals.
+HOT_BUCKET_ROWS = 2_000_000
+
+
+def busiest_bucket_rows(df: DataFrame, keys: Sequence[str], ts: str, bucket_us: int) -> int:
+    """Rows of the busiest (key, time bucket): what one window partition would hold."""
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us))
+    return df.groupBy(*keys, bucket.alias("_b")).count().agg(F.max("count")).first()[0] or 0
+
+
+def with_trailing_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    frame_us: int,
+    values: Mapping[str, Column],
+    include_current: bool = True,
+    hot_rows: int = HOT_BUCKET_ROWS,
+) -> DataFrame:
+    """Trailing-frame sums (NULL over no value) choosing the plan by measured skew.
+
+    The rows of the busiest (key, frame-sized time bucket) are counted
+    first. When no bucket holds more than ``hot_rows`` rows, one window per
+    (key, bucket) does the work (:func:`with_trailing_frame`); otherwise the
+    frame sums are differences of running totals over small buckets
+    (:func:`with_trailing_totals`), which no single key can overload.
+    """
+    keys = list(keys)
+    if busiest_bucket_rows(df, keys, ts, frame_us) > hot_rows:
+        return with_trailing_totals(df, keys, ts, frame_us, values, include_current)
+    return with_trailing_frame(
+        df,
+        keys,
+        ts,
+        frame_us,
+        {name: F.sum(v) for name, v in values.items()},
+        include_current=include_current,
+    )

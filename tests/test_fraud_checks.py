@@ -132,3 +132,21 @@ def test_scoring_rules_and_levels(spark, sf_dir, name):
         assert r.is_fraud == int(r.fraud_probability > 0.5)
         level = "low" if r.fraud_probability < 0.3 else "medium" if r.fraud_probability < 0.7 else "high"
         assert r.risk_level == level
+
+
+def test_history_plans_agree(spark, sf_dir, odd_dir):
+    from lakeforge.operators import fraud as fr
+    from lakeforge.sources.tables import read_table
+
+    cols = ["transaction_id", "_uh_count", "_uh_avg", "_mh_count", "_mh_avg", "_prev_ts", "_prev_location"]
+    for tables in (sf_dir, odd_dir):
+        txns = read_table(spark, tables, "card_transactions")
+        window = {r[0]: r for r in fr.history_features(txns).select(*cols).collect()}
+        totals = {r[0]: r for r in fr.history_features(txns, hot_rows=0).select(*cols).collect()}
+        assert window.keys() == totals.keys()
+        for k, a in window.items():
+            b = totals[k]
+            assert (a[1], a[3], a[5], a[6]) == (b[1], b[3], b[5], b[6])
+            for i in (2, 4):
+                assert (a[i] is None) == (b[i] is None)
+                assert a[i] is None or math.isclose(a[i], b[i], rel_tol=1e-9, abs_tol=1e-9)

@@ -103,3 +103,23 @@ def test_history_has_one_current_row_and_replay_changes_nothing(spark, changes):
     again = wh.scd2_merge(history, df)
     cols = ["customer_id", "email", "country", "state", "effective_date", "end_date", "is_current"]
     assert _sorted(again.select(*cols).collect()) == _sorted(history.select(*cols).collect())
+
+
+def test_trailing_sums_agree_across_plans(spark, sf_dir, odd_dir):
+    from lakeforge.operators.sequence import DAY_US, with_trailing_sums
+    from lakeforge.sources.tables import read_table
+
+    for tables in (sf_dir, odd_dir):
+        txns = read_table(spark, tables, "card_transactions").dropDuplicates(["transaction_id"])
+        values = {"n": F.lit(1), "s": F.col("amount")}
+        for keys in (["merchant_id"], ["user_id"]):
+            for current in (True, False):
+                window = with_trailing_sums(txns, keys, "transaction_timestamp", DAY_US, values, current)
+                totals = with_trailing_sums(txns, keys, "transaction_timestamp", DAY_US, values, current, hot_rows=0)
+                a = {r.transaction_id: (r.n, r.s) for r in window.collect()}
+                b = {r.transaction_id: (r.n, r.s) for r in totals.collect()}
+                assert a.keys() == b.keys()
+                for k, (n, s) in a.items():
+                    assert n == b[k][0]
+                    assert (s is None) == (b[k][1] is None)
+                    assert s is None or abs(s - b[k][1]) < 1e-6
