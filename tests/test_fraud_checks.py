@@ -77,7 +77,7 @@ def test_similar_to_fraud_bound(spark, sf_dir):
     t = _txns(sf_dir)
     t = t[t["amount"].notna()].copy()
     labels = _labels(sf_dir)
-    t["fraud"] = t["transaction_id"].map(labels).fillna(False).astype(bool)
+    t["fraud"] = t["transaction_id"].map(labels).eq(True)
     x = np.log1p(t["amount"].abs())
     y = t["transaction_timestamp"].dt.hour.astype(float)
     t["px"] = (x - x.mean()) / x.std(ddof=0)
