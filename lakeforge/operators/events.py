@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions import row_hash, whole_seconds
 from lakeforge.operators.keys import join_lookup
 from lakeforge.operators.stats import exact_quantiles
+from lakeforge.session import checkpointed
 from lakeforge.operators.sequence import (
     HOUR_US,
     time_bucket,
@@ -380,18 +381,28 @@ def stream_health(parsed: DataFrame) -> DataFrame:
         F.col("ts").isNotNull(),
         (F.unix_micros("broker_time") - F.unix_micros("ts")) / F.lit(1_000_000.0),
     )
-    hourly = parsed.groupBy(hour.alias("hour_start")).agg(
+    # The payloads are parsed once: the four aggregates below read this
+    # narrow, checkpointed projection.
+    rows = checkpointed(
+        parsed.select(
+            hour.alias("hour_start"),
+            missing.alias("_is_missing"),
+            "event_id",
+            "ts",
+            "broker_time",
+            lag.alias("_lag"),
+        )
+    )
+    hourly = rows.groupBy("hour_start").agg(
         F.count("*").alias("records"),
-        F.count_if(missing).alias("_missing"),
+        F.count_if("_is_missing").alias("_missing"),
         F.count("event_id").alias("_with_id"),
         F.max("ts").alias("_latest"),
     )
-    lags = exact_quantiles(
-        parsed.select(hour.alias("hour_start"), lag.alias("_lag")), "_lag", {"p99_lag_seconds": 0.99}, ["hour_start"]
-    ).drop("n")
+    lags = exact_quantiles(rows, "_lag", {"p99_lag_seconds": 0.99}, ["hour_start"]).drop("n")
     hourly = hourly.join(lags, "hour_start", "left")
     firsts = (
-        parsed.filter(F.col("event_id").isNotNull())
+        rows.filter(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.min("broker_time").alias("_first"))
         .groupBy(F.date_trunc("hour", "_first").alias("hour_start"))

@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HOUR_US = 3_600 * 1_000_000
+# Rows one key may hold before per-key windows are split into time buckets.
+HOT_KEY_ROWS = 2_000_000
 # Exact type for running totals of fractional values (12 decimal places).
 EXACT_SUM = T.DecimalType(38, 12)
 DAY_US = 24 * HOUR_US
 
 
+def busiest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the busiest key: what one per-key window partition would hold."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def time_bucket(ts: str, bucket_us: int = HOUR_US) -> Column:
     """The bucket number of a timestamp for buckets of ``bucket_us`` microseconds."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)).cast("long")
@@ -101,6 +108,7 @@ def with_previous(
     columns: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding the previous row's value of each column.
 
@@ -109,8 +117,13 @@ def with_previous(
     leading column). The previous row may lie in any earlier bucket:
     the last row of every (key, bucket) is found by an aggregate, and a
     window over those per-bucket rows (a handful per key) hands it to the
-    next non-empty bucket.
+    next non-empty bucket. When no key holds more than ``hot_rows`` rows
+    (measured first), one window per key is used instead.
     """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    if busiest_key_rows(df, keys) <= hot_rows:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({prefix + c: F.lag(c).over(whole) for c in columns})
     bcol = "_seq_bucket"
     based = df.withColumn(bcol, bucket)
     w_in = Window.partitionBy(*keys, bcol).orderBy(*order)
@@ -144,13 +157,19 @@ def with_running_sum(
     value: str,
     name: str,
     bucket: Column,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order`` (current row included).
 
     Sums within a (key, bucket) come from a window; each bucket adds the
     total of the key's earlier buckets, taken from a prefix sum over the
-    per-bucket totals.
+    per-bucket totals. When no key holds more than ``hot_rows`` rows
+    (measured first), one window per key is used instead.
     """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    if busiest_key_rows(df, keys) <= hot_rows:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(whole))
     bcol = "_sum_bucket"
     based = df.withColumn(bcol, bucket)
     w_in = (

@@ -27,18 +27,29 @@ def single_row(df: DataFrame) -> Row:
     return df.first()
 
 
+# Distinct values one group may hold for the in-memory percentile aggregate.
+IN_MEMORY_DISTINCT_VALUES = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: Column | str,
     probs: Mapping[str, float],
     groups: Sequence[str] = (),
     partitions: int | None = None,
+    in_memory_limit: int = IN_MEMORY_DISTINCT_VALUES,
 ) -> DataFrame:
     """Per group, the exact quantile of ``value`` at each probability.
 
     Returns ``groups`` plus one double column per entry of ``probs`` and
     ``n`` (non-NULL values). Groups without values are absent; with no
     groups the result is one row, all NULL when there are no values.
+
+    Rows are first reduced to (group, value, count). When the widest group
+    holds at most ``in_memory_limit`` distinct values, Spark's ``percentile``
+    aggregate with those counts as frequencies finishes the job (its
+    per-group state is bounded by that check); otherwise the range-
+    partitioned numbering below is used.
     """
     groups = list(groups)
     spark = df.sparkSession
@@ -49,6 +60,12 @@ def exact_quantiles(
         .groupBy(*groups, "_v")
         .agg(F.count("*").alias("_c"))
     )
+    widest = counted.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if widest <= in_memory_limit:
+        return counted.groupBy(*groups).agg(
+            F.sum("_c").alias("n"),
+            *[F.percentile("_v", F.lit(float(p)), F.col("_c")).alias(name) for name, p in probs.items()],
+        )
     from lakeforge.session import shared_dir
 
     shared_dir(spark)

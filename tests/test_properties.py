@@ -27,15 +27,18 @@ def _sorted(rows):
 )
 def test_quantiles_equal_numpy_for_any_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
-    got = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "p99": 0.99}, partitions=parts).collect()
     present = [v for v in values if v is not None]
-    if not present:
-        assert len(got) == 1 and got[0].med is None
-        return
-    row = got[0]
-    for name, q in (("q1", 0.25), ("med", 0.5), ("p99", 0.99)):
-        assert abs(row[name] - float(np.quantile(present, q))) < 1e-9
-    assert row.n == len(present)
+    for limit in (0, 1_000):
+        got = exact_quantiles(
+            df, "v", {"q1": 0.25, "med": 0.5, "p99": 0.99}, partitions=parts, in_memory_limit=limit
+        ).collect()
+        if not present:
+            assert len(got) == 1 and got[0].med is None
+            continue
+        row = got[0]
+        for name, q in (("q1", 0.25), ("med", 0.5), ("p99", 0.99)):
+            assert abs(row[name] - float(np.quantile(present, q))) < 1e-9
+        assert row.n == len(present)
 
 
 @SETTINGS
@@ -123,3 +126,22 @@ def test_trailing_sums_agree_across_plans(spark, sf_dir, odd_dir):
                     assert n == b[k][0]
                     assert (s is None) == (b[k][1] is None)
                     assert s is None or abs(s - b[k][1]) < 1e-6
+
+
+def test_previous_and_running_sum_agree_across_plans(spark, sf_dir, odd_dir):
+    from lakeforge.operators.sequence import time_bucket, with_previous, with_running_sum
+    from lakeforge.sources.tables import read_table
+
+    for tables in (sf_dir, odd_dir):
+        txns = read_table(spark, tables, "card_transactions").dropDuplicates(["transaction_id"])
+        txns = txns.withColumn("one", F.lit(1))
+        order = ["transaction_timestamp", "transaction_id"]
+        bucket = time_bucket("transaction_timestamp")
+        plans = []
+        for hot in (10**9, 0):
+            prev = with_previous(txns, ["user_id"], order, ["transaction_id", "location"], bucket, hot_rows=hot)
+            run = with_running_sum(prev, ["user_id"], order, "one", "pos", bucket, hot_rows=hot)
+            plans.append(
+                sorted((r.transaction_id, r.prev_transaction_id, r.prev_location, r.pos) for r in run.collect())
+            )
+        assert plans[0] == plans[1]
