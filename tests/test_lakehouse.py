@@ -52,3 +52,24 @@ def test_medallion_rerun_changes_nothing(spark, sf_dir, tmp_path):
     first = sorted(map(repr, plans.run_medallion(spark, landing, root, "t1").collect()))
     second = sorted(map(repr, plans.run_medallion(spark, landing, root, "t1").collect()))
     assert first == second
+
+
+def test_file_and_table_statistics(spark, sf_dir):
+    import os
+
+    import duckdb
+
+    path = os.path.join(sf_dir, "card_transactions.parquet")
+    want = duckdb.sql(
+        f"SELECT count(*), min(amount), max(amount), count(*) - count(amount), min(transaction_timestamp), "
+        f"max(transaction_timestamp), count(DISTINCT CAST(transaction_timestamp AS DATE)) FROM read_parquet('{path}')"
+    ).fetchall()[0]
+    (files,) = plans.file_statistics(spark, sf_dir).collect()
+    assert files.file_path.endswith("card_transactions.parquet")
+    assert (files.row_count, files.min_amount, files.max_amount, files.null_amount) == want[:4]
+    assert files.min_time.replace(tzinfo=None) == want[4].replace(tzinfo=None)
+    assert files.max_time.replace(tzinfo=None) == want[5].replace(tzinfo=None)
+    (table,) = plans.table_statistics(spark, sf_dir).collect()
+    size = os.path.getsize(path)
+    assert (table.size_bytes, table.file_count, table.median_file_bytes) == (size, 1, size)
+    assert (table.row_count, table.distinct_dates) == (want[0], want[6])
