@@ -42,6 +42,8 @@ def test_topic_messages_round_trip(spark, sf_dir):
     rows = plans.event_topic_sink(spark, sf_dir).collect()
     _, expected = duck(sf_dir, plans.EVENT_TOPIC_SINK_SQL)
     assert sorted((r.key, json.loads(r.value)["event_id"]) for r in rows) == sorted(expected)
+    assert not any("\\u" in r.value for r in rows)
+    assert any(any(ord(ch) > 127 for ch in r.value) for r in rows)
     for r in rows[:200]:
         body = json.loads(r.value)
         assert body["user_id"] == r.key
