@@ -381,3 +381,15 @@ c AS (
 )
 SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM m
 """
+
+FEATURE_TABLE_SQL = UNIQUE_TRANSACTIONS_SQL + """
+, w AS (
+  SELECT a.transaction_id, a.user_id,
+    arg_max(b.transaction_id, (b.received_at, b.transaction_id)) AS source_transaction_id
+  FROM t a LEFT JOIN t b ON a.user_id = b.user_id AND b.transaction_id <> a.transaction_id
+    AND b.received_at <= a.transaction_timestamp AND b.received_at + INTERVAL 3600 SECONDS > a.transaction_timestamp
+  GROUP BY 1, 2
+)
+SELECT w.transaction_id, w.user_id, s.amount AS last_amount, w.source_transaction_id
+FROM w LEFT JOIN t s ON s.transaction_id = w.source_transaction_id
+"""

@@ -16,6 +16,7 @@ ORACLE_CASES = [
     ("layered_decision", plans.LAYERED_DECISION_SQL, ()),
     ("fraud_scenarios", plans.FRAUD_SCENARIOS_SQL, ()),
     ("rule_performance", plans.RULE_PERFORMANCE_SQL, ()),
+    ("feature_table", plans.FEATURE_TABLE_SQL, ()),
 ]
 
 
