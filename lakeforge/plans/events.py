@@ -250,7 +250,7 @@ SELECT time_bucket(INTERVAL 1 hour, ts) AS window_start, event_type, prop_source
 FROM silver GROUP BY ALL
 """
 
-SESSIONIZE_SQL = PARSED_EVENTS_SQL + """
+SESSION_STEPS_SQL = PARSED_EVENTS_SQL + """
 , gaps AS (
   SELECT event_id, user_id, ts,
     (epoch(date_trunc('second', ts)) - epoch(date_trunc('second',
@@ -264,6 +264,9 @@ SESSIONIZE_SQL = PARSED_EVENTS_SQL + """
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number
   FROM flags
 )
+"""
+
+SESSIONIZE_SQL = SESSION_STEPS_SQL + """
 SELECT event_id, user_id, ts, time_since_last_event, is_new_session, session_number,
   user_id || '_' || CAST(session_number AS VARCHAR) AS session_id
 FROM numbered
@@ -387,3 +390,13 @@ SELECT time_bucket(INTERVAL 5 minute, ts) AS window_start, time_bucket(INTERVAL
   quantile_cont(gap, 0.95) AS p95_session_gap
 FROM act JOIN gaps USING (event_id) GROUP BY ALL
 """
+
+STREAM_DEDUP_SQL = PARSED_EVENTS_SQL + """
+SELECT event_id, user_id, event_type, ts, msg_partition, msg_offset FROM events WHERE ts IS NOT NULL
+"""
+
+STREAM_SESSIONS_SQL = SESSION_STEPS_SQL + """
+SELECT user_id, min(date_trunc('second', ts)) AS session_start,
+  max(date_trunc('second', ts)) + INTERVAL 30 MINUTE AS session_end, count(*) AS event_count
+FROM numbered GROUP BY user_id, session_number
+"""

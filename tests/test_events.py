@@ -21,6 +21,8 @@ ORACLE_CASES = [
     ("stream_health", plans.STREAM_HEALTH_SQL, ()),
     ("stream_validation", plans.STREAM_VALIDATION_SQL, ()),
     ("late_data", plans.LATE_DATA_SQL, ()),
+    ("stream_dedup", plans.STREAM_DEDUP_SQL, ()),
+    ("stream_sessions", plans.STREAM_SESSIONS_SQL, ()),
 ]
 
 
