@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import mixing, quality, simhash, tokens, toxicity
+from lakeforge.llm import decontaminate, lines, mixing, quality, simhash, tokens, toxicity
 from lakeforge.session import configure, run_dir
 from lakeforge.sources.tables import read_table
 
@@ -59,3 +59,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = quality.with_quality(docs, model, name="score", threshold=0.3)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the passage that gives them away."""
+    docs = read_table(configure(spark), tables_dir, "documents")
+    return decontaminate.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages it repeats from earlier ones, and where those are."""
+    cleaned = lines.drop_repeated_lines(read_table(configure(spark), tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "originals")
