@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontaminate, lines, mixing, quality, simhash, tokens, toxicity
+from lakeforge.llm import decontaminate, embeddings, lines, mixing, quality, simhash, tokens, toxicity
 from lakeforge.session import configure, run_dir
 from lakeforge.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages it repeats from earlier ones, and where those are."""
     cleaned = lines.drop_repeated_lines(read_table(configure(spark), tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "originals")
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.95."""
+    return embeddings.linked_vectors(read_table(configure(spark), tables_dir, "embeddings"), least=0.95)
