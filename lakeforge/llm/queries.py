@@ -11,11 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontaminate, embeddings, lines, mixing, quality, simhash, tokens, toxicity
+from lakeforge.llm import chat, decontaminate, embeddings, lines, mixing, pii, quality, simhash, tokens, toxicity
 from lakeforge.session import configure, run_dir
 from lakeforge.sources.tables import read_table
 
 
+def _byte_tokenizer() -> str:
+    """The file of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(configure(spark), tables_dir, "documents"), shingle=3)
@@ -26,7 +31,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in the corpus' token files, and their checksum as read back."""
     docs = read_table(configure(spark), tables_dir, "documents")
     folder = run_dir(spark, "tokens")
-    tokens.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    tokens.write_token_files(docs, folder, _byte_tokenizer(), end_id=2)
     read = tokens.read_token_files(spark, folder)
     return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
@@ -76,3 +81,26 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.95."""
     return embeddings.linked_vectors(read_table(configure(spark), tables_dir, "embeddings"), least=0.95)
+
+
+def _span_digest(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    kinds = F.array(*[F.lit(k) for k in pii.KINDS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what has a telling form, and all spans."""
+    found = pii.personal_data(read_table(configure(spark), tables_dir, "documents"))
+    seeds = F.filter("spans", lambda s: s["seed"])
+    counts = [
+        F.size(F.filter(seeds, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)
+    ]
+    digest = F.sha2(_span_digest(seeds).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), _span_digest(F.col("spans")).alias("spans"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and describe each as read back from its tokens."""
+    formatted = chat.format_conversations(conversations, _byte_tokenizer())
+    return chat.conversation_digests(chat.read_turns(formatted, _byte_tokenizer()))
