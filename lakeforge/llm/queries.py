@@ -39,7 +39,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that gives the sources weights of 5, 2 and 1 in turn."""
     docs = read_table(configure(spark), tables_dir, "documents")
-    mixed = mixing.mix(docs, mixing.cycling_weights(docs))
+    mixed = mixing.mix_sizes(docs, mixing.cycling_weights(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

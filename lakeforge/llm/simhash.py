@@ -207,7 +207,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The rows of ``docs`` without all but the smallest id of each group of near duplicates."""
+    """One row of ``docs`` for each group of near duplicates: that with its smallest id.
+
+    Of rows that repeat an id one stays. Rows with a NULL id can't stand for a group and all stay.
+    """
     groups = near_duplicate_groups(docs, id, text, shingle, max_bits)
     first = groups.filter(F.col(id) == F.col("component_id")).select(F.col(id).alias("_kept"))
-    return docs.join(first, F.col(id).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id])
+    kept = docs.join(first, F.col(id) == F.col("_kept"), "left_semi").dropDuplicates([id])
+    return kept.unionByName(docs.filter(F.col(id).isNull()))
