@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,26 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words whose tokens a task remembers at most.
-REMEMBERED_WORDS = 400_000
+#: Words whose tokens a worker remembers at most.
+REMEMBERED_WORDS = 1_000_000
+#: Characters of text that are parted into words at once.
+PIECE_CHARS = 1 << 20
 #: Stands for a NULL document id in the index.
 NO_ID = -(1 << 63)
 
-_SPACE_RUN = re.compile(r"\s | \s|\0")
+_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+_UNSAFE = ["\0", *[pair for c in _SPACES for pair in (f" {c}", f"{c} ")]]
+_WORD_END = re.compile(r"(?<=[a-zà-öø-ÿ])[!-/:-?]")
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the tokens of words.
 
     Byte-level vocabularies never merge across a single space that has other
-    characters on both sides, so a text can be encoded word by word with the
-    same result. Texts in which spaces meet further white space (or that hold a NUL, which
-    parts the words here) are encoded whole.
+    characters on both sides, nor from a letter to punctuation, so a text can
+    be encoded in such parts with the same result. Texts in which spaces meet
+    further white space (or that hold a NUL, which parts the words here) are
+    encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,16 +56,43 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _encoded_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Most are encoded in one go, as lines of one text: a single
+        line break between other characters is always a token of its own."""
+        lines = [w for w in words if w and "\n" not in w and not w[-1].isspace()]
+        others = list(set(words).difference(lines))
+        yield from zip(others, self._encoded(others))
+        if lines:
+            (line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+            (joined,) = self._encoded(["\n".join(lines)])
+            ends = np.nonzero(np.frombuffer(joined, self.dtype) == line_break)[0] * self.dtype.itemsize
+            begins = [0, *(ends + self.dtype.itemsize).tolist()]
+            yield from ((w, joined[a:b]) for w, a, b in zip(lines, begins, [*ends.tolist(), len(joined)], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as bytes of ``dtype``."""
+        encoded, first, chars = [], 0, 0
+        for n, text in enumerate(texts):
+            chars += len(text)
+            if chars > PIECE_CHARS or n == len(texts) - 1:
+                encoded += self._encode_piece(texts[first : n + 1])
+                first, chars = n + 1, 0
+        return encoded
+
+    def _encode_piece(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = [None if _SPACE_RUN.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        known = self.known
-        new = list({w for ws in words if ws for w in ws if w not in known})
-        known.update(zip(new, self._encoded(new)))
+        words = [None if any(u in t for u in _UNSAFE) else _WORD_END.sub("\0\\g<0>", t).replace(" ", "\0 ").split("\0") for t in texts]
+        new = list(set().union(*filter(None, words)).difference(self.known))
+        self.known.update(self._encoded_words(new))
         whole = iter(self._encoded([t for t, ws in zip(texts, words) if ws is None]))
-        return [next(whole) if ws is None else b"".join([known[w] for w in ws]) for ws in words]
+        return [next(whole) if ws is None else b"".join(map(self.known.__getitem__, ws)) for ws in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """This worker's encoder, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_files(
@@ -83,7 +116,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         store, path = fs.FileSystem.from_uri(folder)
         name, part, documents, tokens = uuid.uuid4().hex, None, 0, 0
