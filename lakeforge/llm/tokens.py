@@ -14,7 +14,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Words whose tokens a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Seconds without a task after which it forgets them.
+IDLE_SECONDS = 2
 #: Characters of text that are parted into words at once.
 PIECE_CHARS = 1 << 20
 #: Stands for a NULL document id in the index.
@@ -51,6 +55,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.forgetting: Timer | None = None
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -89,10 +94,22 @@ class WordEncoder:
         return [next(whole) if ws is None else b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """This worker's encoder, which keeps its words from task to task."""
-    return WordEncoder(tokenizer_file)
+_worker_encoder = lru_cache(maxsize=1)(WordEncoder)
+
+
+@contextmanager
+def word_encoder(tokenizer_file: str) -> Iterator[WordEncoder]:
+    """This worker's encoder. It keeps its words for the next task, but forgets
+    them when none comes, since the worker goes on to serve other jobs."""
+    encoder = _worker_encoder(tokenizer_file)
+    if encoder.forgetting:
+        encoder.forgetting.cancel()
+    try:
+        yield encoder
+    finally:
+        encoder.forgetting = Timer(IDLE_SECONDS, encoder.known.clear)
+        encoder.forgetting.daemon = True
+        encoder.forgetting.start()
 
 
 def write_token_files(
@@ -116,26 +133,8 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
-        end = np.array([end_id], encoder.dtype).tobytes()
-        store, path = fs.FileSystem.from_uri(folder)
-        name, part, documents, tokens = uuid.uuid4().hex, None, 0, 0
-        with store.open_output_stream(f"{path}/{name}.bin") as bin_file:
-            with store.open_output_stream(f"{path}/{name}.idx") as idx_file:
-                for batch in batches:
-                    if not batch.num_rows:
-                        continue
-                    part = batch["part"][0].as_py()
-                    encoded = encoder.encode(batch["text"].to_pylist())
-                    ends = tokens + np.cumsum([len(e) // encoder.dtype.itemsize + 1 for e in encoded])
-                    bin_file.write(b"".join([x for e in encoded for x in (e, end)]))
-                    ids = batch["id"].fill_null(NO_ID).to_numpy()
-                    idx_file.write(np.stack([ids, ends], axis=1).astype("<i8").tobytes())
-                    documents, tokens = documents + len(encoded), int(ends[-1])
-        if documents:
-            yield pa.RecordBatch.from_pydict(
-                {"part": [part], "name": [name], "dtype": [encoder.dtype.str], "documents": [documents], "tokens": [tokens]}
-            )
+        with word_encoder(tokenizer_file) as encoder:
+            yield from _write_shard(batches, encoder, end_id, folder)
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
@@ -147,6 +146,28 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def _write_shard(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
+    """Write the rows (id, text, part) as one shard; yields its line of the manifest unless it is empty."""
+    end = np.array([end_id], encoder.dtype).tobytes()
+    store, path = fs.FileSystem.from_uri(folder)
+    name, part, documents, tokens = uuid.uuid4().hex, None, 0, 0
+    with store.open_output_stream(f"{path}/{name}.bin") as bin_file, store.open_output_stream(f"{path}/{name}.idx") as idx_file:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part = batch["part"][0].as_py()
+            encoded = encoder.encode(batch["text"].to_pylist())
+            ends = tokens + np.cumsum([len(e) // encoder.dtype.itemsize + 1 for e in encoded])
+            bin_file.write(b"".join([x for e in encoded for x in (e, end)]))
+            ids = batch["id"].fill_null(NO_ID).to_numpy()
+            idx_file.write(np.stack([ids, ends], axis=1).astype("<i8").tobytes())
+            documents, tokens = documents + len(encoded), int(ends[-1])
+    if documents:
+        yield pa.RecordBatch.from_pydict(
+            {"part": [part], "name": [name], "dtype": [encoder.dtype.str], "documents": [documents], "tokens": [tokens]}
+        )
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row (id, start, n_tokens, tokens) per document of a folder of token files.
 
