@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import decontaminate, mixing, simhash, tokens, toxicity
-from lakeforge.session import configure, run_dir
+from lakeforge.llm.words import text_session
+from lakeforge.session import run_dir
 from lakeforge.sources.tables import read_table
 
 #: Toxicity from which a document is rejected.
@@ -18,19 +19,20 @@ TOXIC = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a network trained on the labels finds harmless."""
-    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
+    model = toxicity.fit(docs, read_table(text_session(spark), tables_dir, "labels"))
     scored = toxicity.with_toxicity(docs.select(F.struct("*").alias("row"), "text"), model, name="toxicity", threshold=TOXIC)
     return scored.filter(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    text_session(spark)
     return simhash.drop_near_duplicates(docs, shingle=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that contain no benchmark item."""
-    return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    return decontaminate.drop_contaminated(docs, read_table(text_session(spark), tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the corpus as token files; returns where each document's tokens lie."""
-    folder = run_dir(spark, "corpus")
+    folder = run_dir(text_session(spark), "corpus")
     tokens.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     found = tokens.read_token_files(spark, folder)
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.lit(folder).alias("folder"))
@@ -57,7 +59,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; each result is written and read again by the next."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     folder = run_dir(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import chat, decontaminate, embeddings, lines, mixing, pii, quality, simhash, tokens, toxicity
-from lakeforge.session import configure, run_dir
+from lakeforge.llm.words import text_session
+from lakeforge.session import run_dir
 from lakeforge.sources.tables import read_table
 
 
@@ -23,13 +24,13 @@ def _byte_tokenizer() -> str:
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, in hexadecimal, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(configure(spark), tables_dir, "documents"), shingle=3)
+    groups = simhash.near_duplicate_groups(read_table(text_session(spark), tables_dir, "documents"), shingle=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in the corpus' token files, and their checksum as read back."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     folder = run_dir(spark, "tokens")
     tokens.write_token_files(docs, folder, _byte_tokenizer(), end_id=2)
     read = tokens.read_token_files(spark, folder)
@@ -38,7 +39,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that gives the sources weights of 5, 2 and 1 in turn."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     mixed = mixing.mix_sizes(docs, mixing.cycling_weights(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -50,7 +51,7 @@ def _held_out(parts: int, part: int) -> Column:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     held_out = _held_out(4, 2)
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = toxicity.with_toxicity(docs, model, name="score", threshold=0.3)
@@ -59,7 +60,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     held_out = _held_out(5, 0)
     model = quality.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = quality.with_quality(docs, model, name="score", threshold=0.3)
@@ -68,19 +69,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, with the passage that gives them away."""
-    docs = read_table(configure(spark), tables_dir, "documents")
+    docs = read_table(text_session(spark), tables_dir, "documents")
     return decontaminate.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages it repeats from earlier ones, and where those are."""
-    cleaned = lines.drop_repeated_lines(read_table(configure(spark), tables_dir, "documents"))
+    cleaned = lines.drop_repeated_lines(read_table(text_session(spark), tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "originals")
 
 
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.95."""
-    return embeddings.linked_vectors(read_table(configure(spark), tables_dir, "embeddings"), least=0.95)
+    return embeddings.linked_vectors(read_table(text_session(spark), tables_dir, "embeddings"), least=0.95)
 
 
 def _span_digest(spans: Column) -> Column:
@@ -91,7 +92,7 @@ def _span_digest(spans: Column) -> Column:
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of what has a telling form, and all spans."""
-    found = pii.personal_data(read_table(configure(spark), tables_dir, "documents"))
+    found = pii.personal_data(read_table(text_session(spark), tables_dir, "documents"))
     seeds = F.filter("spans", lambda s: s["seed"])
     counts = [
         F.size(F.filter(seeds, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)

@@ -7,10 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from lakeforge.session import configure
 
 #: Bytes of text whose words are held in memory at once.
 BLOCK_BYTES = 1 << 20
 
+#: Rows that Spark hands to Python at once; its default suits short rows, not whole texts.
+BATCH_ROWS = 1_000
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -18,6 +24,12 @@ _LOWER[65:91] += 32
 _POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
 
 
+def text_session(spark: SparkSession) -> SparkSession:
+    """Session settings for jobs that hand whole texts to Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return configure(spark)
+
+
 @dataclass
 class Block:
     """Consecutive texts, or a piece of a long one.
