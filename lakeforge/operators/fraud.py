@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions import safe_ratio
+from lakeforge.operators.graph import connected_components
 from lakeforge.operators.sequence import (
     DAY_US,
     HOT_BUCKET_ROWS,
@@ -466,6 +467,17 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
         10 * 60 * 1_000_000,
         {"_run": F.lit(1), "_run_sum": F.col("amount")},
     )
+    # Frames by time include later payments of the same instant; those don't come before this one.
+    after = Window.partitionBy("user_id", TS).orderBy("transaction_id").rowsBetween(1, Window.unboundedFollowing)
+    after_here = Window.partitionBy("user_id", "merchant_id", TS).orderBy("transaction_id").rowsBetween(1, Window.unboundedFollowing)
+    nothing = F.lit(0)
+    split = split.withColumns(
+        {
+            "_smalls": F.coalesce("_smalls", nothing) - F.coalesce(F.sum(small.cast("int")).over(after), nothing),
+            "_run": F.col("_run") - F.count("*").over(after_here),
+            "_run_sum": F.col("_run_sum") - F.coalesce(F.sum("amount").over(after_here), nothing),
+        }
+    )
     takeover = (
         (F.col("amount") > 500)
         & F.col(f"prev_{TS}").isNotNull()
@@ -473,7 +485,7 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
         & ~F.col("location").eqNullSafe(F.col("prev_location"))
         & (F.unix_micros(TS) - F.unix_micros(f"prev_{TS}") <= HOUR_US)
     )
-    testing = (F.col("amount") > 500) & (F.coalesce(F.col("_smalls"), F.lit(0)) >= 3)
+    testing = (F.col("amount") > 500) & (F.col("_smalls") >= 3)
     splitting = (F.col("_run") >= 3) & (F.col("_run_sum") > 1000)
     hits = split.select(
         "transaction_id",
@@ -504,33 +516,6 @@ def ring_edges(txns: DataFrame, within_us: int = 60 * 1_000_000) -> DataFrame:
     return prev.filter(close).select(F.col("prev_user_id").alias("src"), F.col("user_id").alias("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest member id of each node's component (min-label propagation
-    with pointer jumping); each round is checkpointed to cut lineage."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_n")
-        )
-        merged = labels.join(spread.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        jumped = merged.alias("a").join(
-            merged.select(F.col("node").alias("_l"), F.col("label").alias("_ll")), F.col("a.label") == F.col("_l"), "left"
-        ).select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def fraud_rings(txns: DataFrame) -> DataFrame:
     """Users linked through near-simultaneous payments at high-risk merchants."""
     components = connected_components(ring_edges(txns))

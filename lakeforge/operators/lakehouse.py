@@ -91,38 +91,12 @@ def with_lineage(df: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
-def validate_and_transform(
-    df: DataFrame,
-    required: Sequence[str] = (),
-    casts: dict | None = None,
-    calculated: dict | None = None,
-) -> DataFrame:
-    """Silver cleaning driven by a configuration, applied in order.
-
-    Rows with NULL in a ``required`` column are dropped (NaN is kept, unlike
-    ``dropna``); ``casts`` maps a column to double, integer or timestamp, a
-    value that does not convert becoming NULL (integers go through double,
-    so '3.7' reads as 3); ``calculated`` maps new columns to a Column, a SQL
-    expression or a function of the DataFrame, each seeing the ones before.
-    Processing time and date are stamped last.
-    """
-    out = df
-    for c in required:
-        out = out.filter(F.col(c).isNotNull())
-    for c, kind in (casts or {}).items():
-        if kind == "double":
-            out = out.withColumn(c, F.col(c).try_cast("double"))
-        elif kind == "integer":
-            out = out.withColumn(c, F.col(c).try_cast("double").cast("int"))
-        elif kind == "timestamp":
-            out = out.withColumn(c, F.try_to_timestamp(F.col(c).cast("string")))
-    for name, expr in (calculated or {}).items():
-        if callable(expr):
-            expr = expr(out)
-        elif isinstance(expr, str):
-            expr = F.expr(expr)
-        out = out.withColumn(name, expr)
-    return out.withColumns({"processing_time": F.current_timestamp(), "processing_date": F.current_date()})
+def silver_rows(df: DataFrame, required: Sequence[str], typed: dict[str, Column], derived: dict[str, Column] | None = None) -> DataFrame:
+    """Rows that hold a value in every ``required`` column (NaN is one), with typed
+    columns, columns ``derived`` from those, and the time and date of processing."""
+    present = F.forall(F.array(*[F.col(c).isNotNull() for c in required]), lambda p: p) if required else F.lit(True)
+    stamps = {"processing_time": F.current_timestamp(), "processing_date": F.current_date()}
+    return df.filter(present).withColumns(typed).withColumns({**(derived or {}), **stamps})
 
 
 def parse_landing_timestamp(text: Column) -> Column:
@@ -142,14 +116,11 @@ def parse_plain_decimal(text: Column) -> Column:
 
 def silver_events(latest: DataFrame) -> DataFrame:
     """Clean latest versions: keys present, typed time and revenue, processing stamps."""
-    return latest.filter(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()).withColumns(
-        {
-            "event_time": parse_landing_timestamp(F.col("event_timestamp")),
-            "revenue_value": parse_plain_decimal(F.col("revenue")),
-            "processing_time": F.current_timestamp(),
-            "processing_date": F.current_date(),
-        }
-    )
+    typed = {
+        "event_time": parse_landing_timestamp(F.col("event_timestamp")),
+        "revenue_value": parse_plain_decimal(F.col("revenue")),
+    }
+    return silver_rows(latest, ["event_id", "user_id"], typed)
 
 
 def gold_metrics(silver: DataFrame, group_cols: Sequence[str], id_col: str = "event_id") -> DataFrame:

@@ -100,7 +100,7 @@ def base_learners(seed: int = 42) -> dict:
     common = {"labelCol": "label", "featuresCol": "features", "seed": seed}
     return {
         "gbt_1": GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, **common),
-        "gbt_2": GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, featureSubsetStrategy="all", **common),
+        "gbt_2": GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, featureSubsetStrategy="sqrt", **common),
         "gbt_3": GBTClassifier(
             maxIter=100, maxDepth=5, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", **common
         ),

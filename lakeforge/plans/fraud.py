@@ -319,12 +319,14 @@ p AS (
 ), ct AS (
   SELECT a.transaction_id, a.user_id, 'card_testing' AS scenario FROM v a JOIN v b ON a.user_id = b.user_id
     AND b.transaction_timestamp BETWEEN a.transaction_timestamp - INTERVAL 1 HOUR AND a.transaction_timestamp
+    AND (b.transaction_timestamp, b.transaction_id) <= (a.transaction_timestamp, a.transaction_id)
     AND b.amount > 0 AND b.amount < 5
   WHERE a.amount > 500 GROUP BY 1, 2 HAVING count(*) >= 3
 ), sp AS (
   SELECT a.transaction_id, a.user_id, 'split_payment' AS scenario FROM v a JOIN v b
     ON a.user_id = b.user_id AND a.merchant_id = b.merchant_id
     AND b.transaction_timestamp BETWEEN a.transaction_timestamp - INTERVAL 10 MINUTES AND a.transaction_timestamp
+    AND (b.transaction_timestamp, b.transaction_id) <= (a.transaction_timestamp, a.transaction_id)
   GROUP BY 1, 2 HAVING count(*) >= 3 AND sum(b.amount) > 1000
 )
 SELECT * FROM ato UNION ALL SELECT * FROM ct UNION ALL SELECT * FROM sp

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeforge.operators.lakehouse import validate_and_transform
+from lakeforge.operators.lakehouse import silver_rows
 from lakeforge.sources.tables import read_csv, read_table
 from lakeforge.sources.transactions import parse_transactions
 
@@ -41,17 +41,11 @@ def test_csv_round_trip(spark, sf_dir, tmp_path):
     assert inferred.count() == products.count()
 
 
-def test_validate_and_transform_in_order(spark):
-    # Made-up rows: a missing key, text that is no number, a fraction for an integer.
-    rows = [("e1", "3.7", "2", "2024-03-01 10:00:00"), (None, "1", "1", None), ("e3", "N/A", "x", "bad")]
-    df = spark.createDataFrame(rows, "event_id string, revenue string, qty string, ts string")
-    out = validate_and_transform(
-        df,
-        required=["event_id"],
-        casts={"revenue": "double", "qty": "integer", "ts": "timestamp"},
-        calculated={"double_revenue": "revenue * 2", "triple": lambda d: F.col("double_revenue") + F.col("revenue")},
-    ).orderBy("event_id").collect()
-    assert [r.event_id for r in out] == ["e1", "e3"]
-    assert out[0].revenue == 3.7 and out[0].qty == 2 and out[0].triple == 3.7 * 3
-    assert out[1].revenue is None and out[1].qty is None and out[1].ts is None
+def test_silver_rows_keep_undefined_numbers_and_drop_missing_ones(spark):
+    # Made-up rows: a missing key, an undefined number, text that is no number.
+    rows = [("e1", 1.5, "3.7"), (None, 1.0, "1"), ("e3", float("nan"), "N/A"), ("e4", None, "1")]
+    df = spark.createDataFrame(rows, "event_id string, weight double, revenue string")
+    typed = {"amount": F.col("revenue").try_cast("double")}
+    out = silver_rows(df, ["event_id", "weight"], typed, {"twice": F.col("amount") * 2}).orderBy("event_id").collect()
+    assert [(r.event_id, r.amount, r.twice) for r in out] == [("e1", 3.7, 7.4), ("e3", None, None)]
     assert all(r.processing_time is not None for r in out)
