@@ -10,6 +10,7 @@ within that distance finds all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -145,6 +146,17 @@ class ItemIndex:
         return best
 
 
+def item_indexes(benchmark: DataFrame, item: str, text: str, shingle: int) -> Iterator[ItemIndex]:
+    """The benchmark's items in indexes of about ``ITEMS_PER_PASS``, which tasks can hold."""
+    items = benchmark.select(F.col(item).alias("id"), F.lower(text).alias("text")).filter("text IS NOT NULL")
+    passes = -(-items.count() // ITEMS_PER_PASS)
+    for number in range(passes):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
+        index = ItemIndex.of([r["id"] for r in rows], [r["text"] for r in rows], shingle)
+        if index is not None:
+            yield index
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", shingle: int = 5, least: float = 0.8,
@@ -158,17 +170,12 @@ def benchmark_leaks(
     nor do NULL texts. Repeated rows of either table give one row together.
     A large benchmark is searched for in several passes over the documents.
     """
-    items = benchmark.select(F.col(item).alias("id"), F.lower(item_text).alias("text")).filter("text IS NOT NULL")
-    passes = -(-items.count() // ITEMS_PER_PASS)
-    kinds = f"doc {docs.schema[id].dataType.simpleString()}, item {items.schema['id'].dataType.simpleString()}"
+    kinds = f"doc {docs.schema[id].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
     schema = f"{kinds}, similarity double, passage string"
     texts = docs.select(F.col(id).alias("doc"), F.lower(text).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
-    for number in range(passes):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        index = ItemIndex.of([r["id"] for r in rows], [r["text"] for r in rows], shingle)
-        if index is not None:
-            found = found.unionByName(texts.mapInArrow(_search(index, least), schema))
+    for index in item_indexes(benchmark, item, item_text, shingle):
+        found = found.unionByName(texts.mapInArrow(_search(index, least), schema))
     best = F.max_by(F.struct("similarity", "passage"), F.struct("similarity", "passage")).alias("_best")
     return found.groupBy("doc", "item").agg(best).select(
         F.col("doc").alias(id), F.col("item").alias("item_id"), "_best.similarity", "_best.passage"
@@ -193,7 +200,22 @@ def _search(index: ItemIndex, least: float):
     return search
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
-    leaked = benchmark_leaks(docs, benchmark, id, **options).select(F.col(id).alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(id).eqNullSafe(F.col("_leaked")), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
+    shingle: int = 5, least: float = 0.8,
+) -> DataFrame:
+    """The rows of ``docs`` in whose text ``benchmark_leaks`` finds no item; each row is judged where it is read."""
+    for index in item_indexes(benchmark, item, item_text, shingle):
+        docs = docs.filter(~_leaked(index, least)(F.lower(text)))
+    return docs
+
+
+def _leaked(index: ItemIndex, least: float):
+    @F.arrow_udf("boolean")
+    def leaked(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for block in blocks(texts, OVERLAP_BYTES):
+            found[[block.rows[t] for t, _ in index.leaks(block, least)]] = True
+        return pa.array(found)
+
+    return leaked
