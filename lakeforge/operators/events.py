@@ -243,18 +243,15 @@ def sessionize(silver: DataFrame, timeout_minutes: int = 30, bucket_us: int = HO
 def user_activity(silver: DataFrame, frame_us: int = HOUR_US) -> DataFrame:
     """Per event over the user's trailing hour: count, type diversity and the
     minutes since the user's previous event."""
+    with_prev = with_previous(silver, ["user_id"], ["ts", "event_id"], ["ts"], time_bucket("ts"))
     framed = with_trailing_frame(
-        silver,
+        with_prev,
         ["user_id"],
         "ts",
         frame_us,
-        {
-            "user_event_velocity": F.count("*"),
-            "_types": lambda w: F.size(F.collect_set("event_type").over(w)),
-        },
+        {"user_event_velocity": ("count", F.lit(1)), "_types": ("distinct", F.col("event_type"))},
     )
-    with_prev = with_previous(framed, ["user_id"], ["ts", "event_id"], ["ts"], time_bucket("ts"))
-    return with_prev.withColumns(
+    return framed.withColumns(
         {
             "user_event_diversity": F.col("_types") / F.col("user_event_velocity"),
             "user_session_continuity": gap_minutes("ts", "prev_ts"),

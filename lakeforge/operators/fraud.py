@@ -17,16 +17,14 @@ from lakeforge.functions import safe_ratio
 from lakeforge.operators.graph import connected_components
 from lakeforge.operators.sequence import (
     DAY_US,
-    HOT_BUCKET_ROWS,
     HOUR_US,
-    busiest_bucket_rows,
     time_bucket,
     with_previous,
     with_trailing_frame,
     with_trailing_sums,
-    with_trailing_totals,
 )
 from lakeforge.operators.stats import exact_quantiles, single_row
+from lakeforge.session import checkpointed
 
 # Merchant categories treated as high risk.
 HIGH_RISK_CATEGORIES = ("casino", "gambling", "adult_content")
@@ -89,20 +87,21 @@ def frame_stats(
     """Count and non-NULL amount total, mean, max and min over each
     transaction's trailing frame of the same ``key``."""
     amount = F.col("amount").cast("double")
-    return with_trailing_frame(
+    framed = with_trailing_frame(
         txns,
         [key],
         TS,
         frame_us,
         {
-            f"{prefix}count": F.count("*"),
-            f"{prefix}total": F.sum(amount),
-            f"{prefix}avg": F.avg(amount),
-            f"{prefix}max": F.max(amount),
-            f"{prefix}min": F.min(amount),
+            f"{prefix}count": ("count", F.lit(1)),
+            f"{prefix}total": ("sum", amount),
+            "_amounts": ("count", amount),
+            f"{prefix}max": ("max", amount),
+            f"{prefix}min": ("min", amount),
         },
         include_current=include_current,
     )
+    return framed.withColumn(f"{prefix}avg", F.try_divide(f"{prefix}total", "_amounts")).drop("_amounts")
 
 
 def user_stats(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
@@ -179,22 +178,21 @@ def network_features(txns: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def velocity_features(txns: DataFrame) -> DataFrame:
     """Counts over one and 24 hours; merchants, amount and places over 24 hours."""
-    unique = unique_transactions(txns)
+    unique = unique_transactions(txns).select("transaction_id", "user_id", "merchant_id", "location", "amount", TS)
+    hour = checkpointed(with_trailing_sums(unique, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)}))
     day = with_trailing_frame(
-        unique,
+        hour,
         ["user_id"],
         TS,
         DAY_US,
         {
-            "count_24h": F.count("*"),
-            "_merchants": lambda w: F.size(F.collect_set("merchant_id").over(w)),
-            "amount_24h": F.sum(F.col("amount").cast("double")),
-            "_places": lambda w: F.size(F.collect_set("location").over(w)),
+            "count_24h": ("count", F.lit(1)),
+            "_merchants": ("distinct", F.col("merchant_id")),
+            "amount_24h": ("sum", F.col("amount").cast("double")),
+            "_places": ("distinct", F.col("location")),
         },
-        bucket_us=DAY_US,
     )
-    hour = with_trailing_sums(day, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)})
-    return hour.select(
+    return day.select(
         "transaction_id",
         F.col("count_1h").cast("long").alias("count_1h"),
         F.col("count_24h").cast("long").alias("count_24h"),
@@ -253,55 +251,35 @@ def entity_profiles(txns: DataFrame) -> DataFrame:
 # Scoring features and rules
 
 
-def history_features(txns: DataFrame, frame_us: int = DAY_US, hot_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
+def history_features(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
     """Per distinct transaction: its prior user and merchant history in [t - 24 h, t).
 
     Adds _uh_count, _uh_avg (user), _mh_count, _mh_avg (merchant) and
     _prev_ts, _prev_location (the user's latest history transaction).
-    The plan follows measured skew: when no card holder's day holds more
-    than ``hot_rows`` rows, one trailing window per (card holder, day)
-    yields counts, means and the latest transaction together; otherwise
-    counts and means are differences of bucketed running totals and the
-    latest transaction comes from the previous distinct time, so a very
-    active card holder is spread over many tasks. The merchant side
-    (a marketplace merchant can hold a large share) chooses the same way.
     """
     unique = unique_transactions(txns)
     amount = F.col("amount").cast("double")
-    has_amount = F.when(amount.isNotNull(), F.lit(1))
-    sums = {"_n": F.lit(1), "_sum": amount, "_k": has_amount}
-    if busiest_bucket_rows(unique, ["user_id"], TS, frame_us) <= hot_rows:
-        last = F.max_by(F.struct(F.col(TS).alias("ts"), F.col("location").alias("loc")), F.struct(TS, "transaction_id"))
-        user = with_trailing_frame(
-            unique,
-            ["user_id"],
-            TS,
-            frame_us,
-            {"_u_n": F.count("*"), "_u_sum": F.sum(amount), "_u_k": F.count(amount), "_last": last},
-            include_current=False,
-        ).withColumns({"_p_ts": F.col("_last.ts"), "_p_loc": F.col("_last.loc")}).drop("_last")
-    else:
-        user = with_trailing_totals(
-            unique, ["user_id"], TS, frame_us, {f"_u{k}": v for k, v in sums.items()}, include_current=False
-        )
-        per_time = unique.groupBy("user_id", TS).agg(F.max_by("location", "transaction_id").alias("_loc"))
-        prev = with_previous(per_time, ["user_id"], [TS], [TS, "_loc"], time_bucket(TS, DAY_US)).select(
-            "user_id", TS, F.col(f"prev_{TS}").alias("_p_ts"), F.col("prev__loc").alias("_p_loc")
-        )
-        user = user.join(prev, ["user_id", TS], "left")
-    both = with_trailing_sums(
-        user, ["merchant_id"], TS, frame_us, {f"_m{k}": v for k, v in sums.items()}, include_current=False,
-        hot_rows=hot_rows,
+    totals = {"count": ("count", F.lit(1)), "sum": ("sum", amount), "amounts": ("count", amount)}
+    latest = F.struct(F.col(TS).alias("ts"), F.col("transaction_id").alias("id"), F.col("location").alias("loc"))
+    user = with_trailing_frame(
+        unique,
+        ["user_id"],
+        TS,
+        frame_us,
+        {**{f"_u_{n}": a for n, a in totals.items()}, "_last": ("max", latest)},
+        include_current=False,
+    )
+    both = with_trailing_frame(
+        checkpointed(user), ["merchant_id"], TS, frame_us, {f"_m_{n}": a for n, a in totals.items()}, include_current=False
     )
-    in_frame = F.unix_micros("_p_ts") >= F.unix_micros(TS) - F.lit(frame_us)
     return both.select(
         *unique.columns,
-        F.coalesce(F.col("_u_n"), F.lit(0)).cast("long").alias("_uh_count"),
-        F.try_divide(F.col("_u_sum"), F.col("_u_k")).alias("_uh_avg"),
-        F.coalesce(F.col("_m_n"), F.lit(0)).cast("long").alias("_mh_count"),
-        F.try_divide(F.col("_m_sum"), F.col("_m_k")).alias("_mh_avg"),
-        F.when(in_frame, F.col("_p_ts")).alias("_prev_ts"),
-        F.when(in_frame, F.col("_p_loc")).alias("_prev_location"),
+        F.col("_u_count").alias("_uh_count"),
+        F.try_divide("_u_sum", "_u_amounts").alias("_uh_avg"),
+        F.col("_m_count").alias("_mh_count"),
+        F.try_divide("_m_sum", "_m_amounts").alias("_mh_avg"),
+        F.col("_last.ts").alias("_prev_ts"),
+        F.col("_last.loc").alias("_prev_location"),
     )
 
 
@@ -427,9 +405,8 @@ def layered_decision(txns: DataFrame, limit: float = 10_000.0) -> DataFrame:
     """Approve, review or decline from 24-hour spend, category change,
     off-peak time and a first visit to the merchant."""
     unique = unique_transactions(txns)
-    spend = with_trailing_sums(unique, ["user_id"], TS, DAY_US, {"_spend": F.col("amount").cast("double")})
     order = [TS, "transaction_id"]
-    prev_user = with_previous(spend, ["user_id"], order, ["merchant_category"], time_bucket(TS, DAY_US))
+    prev_user = with_previous(unique, ["user_id"], order, ["merchant_category"], time_bucket(TS, DAY_US))
     prev_pair = with_previous(
         prev_user, ["user_id", "merchant_id"], order, ["transaction_id"], time_bucket(TS, DAY_US), prefix="_pair_"
     )
@@ -437,7 +414,8 @@ def layered_decision(txns: DataFrame, limit: float = 10_000.0) -> DataFrame:
     change = F.coalesce(F.col("merchant_category") != F.col("prev_merchant_category"), F.lit(False))
     off_peak = ~F.hour(TS).between(9, 17)
     new_merchant = F.col("_pair_transaction_id").isNull()
-    flagged = prev_pair.select(
+    spend = with_trailing_sums(prev_pair, ["user_id"], TS, DAY_US, {"_spend": F.col("amount").cast("double")})
+    flagged = spend.select(
         "transaction_id",
         over.alias("over_10k"),
         change.alias("category_change"),
@@ -461,7 +439,7 @@ def fraud_scenarios(txns: DataFrame) -> DataFrame:
     small = (F.col("amount") > 0) & (F.col("amount") < 5)
     tests = with_trailing_sums(prev, ["user_id"], TS, HOUR_US, {"_smalls": small.cast("int")})
     split = with_trailing_sums(
-        tests,
+        checkpointed(tests),
         ["user_id", "merchant_id"],
         TS,
         10 * 60 * 1_000_000,
@@ -662,9 +640,7 @@ def feature_lookup(txns: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
         "user_id", F.col(TS).alias("_t"), F.col("transaction_id").alias("_own"), F.lit(None).alias("_w")
     ).withColumn("_w", F.lit(None).cast(write_rows.schema["_w"].dataType))
     both = write_rows.unionByName(lookups)
-    framed = with_trailing_frame(
-        both, ["user_id"], "_t", ttl_us - 1, {"_win": F.max_by("_w", F.struct("_w.t", "_w.id"))}, bucket_us=ttl_us
-    )
+    framed = with_trailing_frame(both, ["user_id"], "_t", ttl_us - 1, {"_win": ("max", F.col("_w"))})
     looked = framed.filter(F.col("_own").isNotNull())
     own_wins = F.col("_win.id") == F.col("_own")
     prev_visible = F.unix_micros("_win.pt") > F.unix_micros("_t") - F.lit(ttl_us)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lakeforge.operators.sequence import DAY_US, with_trailing_sums
 from lakeforge.operators.stats import corrected_moments, exact_quantiles, merge_single_rows, single_row
+from lakeforge.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -579,15 +580,15 @@ def severity(score: Column) -> Column:
 def score_trend(runs: DataFrame) -> DataFrame:
     """Each run's severity and the table's trailing 7- and 30-day mean score.
 
-    Trailing means are differences of running totals per table and time
-    bucket, so a table holding most of the history is spread over many tasks.
+    Frames are cut into pieces, so a table holding most of the history is
+    spread over many tasks.
     """
     base = runs.select("run_id", "table_name", "run_time", F.col("quality_score").alias("score"))
     framed = with_trailing_sums(
         base, ["table_name"], "run_time", 30 * DAY_US, {"_s30": F.col("score"), "_n30": F.lit(1)}
     )
     framed7 = with_trailing_sums(
-        framed, ["table_name"], "run_time", 7 * DAY_US, {"_s7": F.col("score"), "_n7": F.lit(1)}
+        checkpointed(framed), ["table_name"], "run_time", 7 * DAY_US, {"_s7": F.col("score"), "_n7": F.lit(1)}
     ).withColumns(
         {"avg_7d": F.try_divide(F.col("_s7"), F.col("_n7")), "avg_30d": F.try_divide(F.col("_s30"), F.col("_n30"))}
     )

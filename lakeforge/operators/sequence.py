@@ -4,23 +4,19 @@ A window partitioned by a key alone sends every row of that key to one task;
 with one user or merchant holding a large share of the rows that task becomes
 the whole job. These helpers split each key's rows into time buckets, run
 the window per (key, bucket), and carry the little state a bucket needs from
-the buckets before it (the last row, a running total, or the rows of a
-trailing frame that reach into it). Results are exact.
+the buckets before it (the last row or a running aggregate). Results are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 HOUR_US = 3_600 * 1_000_000
 # Rows one key may hold before per-key windows are split into time buckets.
 HOT_KEY_ROWS = 2_000_000
-# Exact type for running totals of fractional values (12 decimal places).
-EXACT_SUM = T.DecimalType(38, 12)
 DAY_US = 24 * HOUR_US
 
 
@@ -62,43 +58,144 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+# How two partial results of a trailing aggregate are merged: by this aggregate over rows.
+_MERGE = {"sum": F.sum, "count": F.sum, "distinct": F.sum, "min": F.min, "max": F.max}
+
+
+def _bucket_start(at: Column, width: int) -> Column:
+    """The start of the bucket of ``width`` microseconds that holds ``at``."""
+    return at - F.pmod(at, F.lit(width))
+
+
+def _value_spans(
+    df: DataFrame, keys: Sequence[str], us: Column, frame_us: int, value: Column, include_current: bool
+) -> DataFrame:
+    """One mark per key, bucket and value where the value starts to count in its
+    own bucket, and one where it stops to count in the next.
+
+    A value counts in the next bucket until its last occurrence leaves the
+    frame or the value occurs again, from where on its new mark counts.
+    """
+    spans = (
+        df.filter(value.isNotNull())
+        .groupBy(*keys, _bucket_start(us, frame_us).alias("_bucket"), value.alias("_value"))
+        .agg(F.min(us).alias("_first"), F.max(us).alias("_last"))
+    )
+    again = F.lead("_first").over(Window.partitionBy(*keys, "_value").orderBy("_bucket"))
+    until = F.least(F.col("_last") + F.lit(frame_us), again - F.lit(1 if include_current else 0))
+    marks = spans.withColumn("_until", until).withColumn("_home", F.explode(F.array(F.lit(True), F.lit(False))))
+    return marks.select(
+        *keys,
+        (F.col("_bucket") + F.when(F.col("_home"), 0).otherwise(frame_us)).alias("_bucket"),
+        F.when(F.col("_home"), F.col("_first")).otherwise(F.col("_until")).alias("_at"),
+        "_home",
+    ).filter(F.col("_at") >= F.col("_bucket"))
+
+
 def with_trailing_frame(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
     frame_us: int,
-    aggregates: Mapping[str, Column | Callable[[WindowSpec], Column]],
-    bucket_us: int | None = None,
+    aggregates: Mapping[str, tuple[str, Column]],
     include_current: bool = True,
+    pieces: int = 24,
 ) -> DataFrame:
     """Add aggregates over each row's trailing time frame within its key.
 
     The frame of a row at time t is the key's rows with time in
     [t - frame, t] (both ends inclusive, equal times included), or
-    [t - frame, t) when ``include_current`` is False. Rows are bucketed by
-    time; each row is also copied into the later buckets whose frames reach
-    back to it, so every (key, bucket) window sees its full frames and no
-    key is ever processed by one task alone.
+    [t - frame, t) when ``include_current`` is False. ``aggregates`` maps a
+    new column to its kind (sum, count, min, max or distinct) and value;
+    NULL values are ignored, and a sum, min or max over no value is NULL.
+    Rows without a time are left out.
+
+    With buckets as long as the frame, a frame is the end of one bucket and
+    the start of the next. Both are running aggregates, so the work grows
+    with the rows and not with the rows in a frame. Each bucket is cut into
+    ``pieces`` that start from the merged result of the others, so a busy
+    key is spread over many tasks even within one frame.
     """
-    bucket_us = bucket_us or frame_us
+    keys = list(keys)
     us = F.unix_micros(F.col(ts))
-    home = F.floor(us / F.lit(bucket_us)).cast("long")
-    reach = F.floor((us + F.lit(frame_us)) / F.lit(bucket_us)).cast("long")
-    spread = (
-        df.withColumn("_us", us)
-        .withColumn("_home", home)
-        .withColumn("_bucket", F.explode(F.sequence(home, reach)))
+    timed = df.filter(F.col(ts).isNotNull())
+    copies = timed.withColumn("_home", F.explode(F.array(F.lit(True), F.lit(False))))
+    at = us + F.when(F.col("_home"), 0).otherwise(frame_us)
+    starts, ends = {}, {}
+    for name, (kind, value) in aggregates.items():
+        part = F.when(value.isNotNull(), F.lit(1).cast("long")) if kind == "count" else value
+        part = F.lit(None).cast("long") if kind == "distinct" else part
+        starts[name] = F.when(F.col("_home"), part)
+        ends[name] = F.when(~F.col("_home"), part)
+
+    def parts(start: Mapping[str, Column], end: Mapping[str, Column]) -> list[Column]:
+        return [c.alias(f"_s_{n}") for n, c in start.items()] + [c.alias(f"_e_{n}") for n, c in end.items()]
+
+    marks = copies.select(
+        *keys,
+        _bucket_start(at, frame_us).alias("_bucket"),
+        at.alias("_at"),
+        F.when(F.col("_home"), F.struct(*df.columns)).alias("_row"),
+        *parts(starts, ends),
     )
-    upper = 0 if include_current else -1
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(-frame_us, upper)
-    out = spread.select(
-        "*",
-        *[
-            (agg(w) if callable(agg) else agg.over(w)).alias(name)
-            for name, agg in aggregates.items()
-        ],
+    for name, (kind, value) in aggregates.items():
+        if kind == "distinct":
+            one = F.lit(1).cast("long")
+            spans = _value_spans(timed, keys, us, frame_us, value, include_current).select(
+                *keys, "_bucket", "_at", F.when(F.col("_home"), one).alias(f"_s_{name}"),
+                F.when(~F.col("_home"), one).alias(f"_e_{name}"),
+            )
+            marks = marks.unionByName(spans, allowMissingColumns=True)
+
+    piece_us = -(-frame_us // pieces)
+    marks = marks.withColumn("_piece", _bucket_start(F.col("_at") - F.col("_bucket"), piece_us))
+    merge = {n: _MERGE[kind] for n, (kind, _) in aggregates.items()}
+    place = [*keys, "_bucket", "_piece"]
+    totals = marks.groupBy(*place).agg(
+        *parts({n: m(f"_s_{n}") for n, m in merge.items()}, {n: m(f"_e_{n}") for n, m in merge.items()})
+    )
+    bucket = Window.partitionBy(*keys, "_bucket")
+    earlier = bucket.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    later = bucket.orderBy(F.desc("_piece")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *place,
+        (F.col("_bucket") + F.col("_piece") - F.lit(1)).alias("_from"),
+        (F.col("_bucket") + F.col("_piece") + F.lit(piece_us)).alias("_to"),
+        *parts(
+            {n: m(f"_s_{n}").over(earlier) for n, m in merge.items()},
+            {n: m(f"_e_{n}").over(later) for n, m in merge.items()},
+        ),
     )
-    return out.filter(F.col("_bucket") == F.col("_home")).drop("_us", "_home", "_bucket")
+    everything = marks.withColumns({"_from": F.col("_at"), "_to": F.col("_at")}).drop("_at").unionByName(
+        carried, allowMissingColumns=True
+    )
+    upto = Window.partitionBy(*place).orderBy("_from").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    since = Window.partitionBy(*place).orderBy(F.desc("_to")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def whole(name: str, kind: str) -> Column:
+        start, end = F.col(f"_s_{name}"), F.col(f"_e_{name}")
+        if kind in ("min", "max"):
+            return (F.least if kind == "min" else F.greatest)(start, end)
+        total = F.coalesce(start + end, start, end)
+        return total if kind == "sum" else F.coalesce(total, F.lit(0).cast("long"))
+
+    framed = everything.select(
+        "_row",
+        *parts({n: m(f"_s_{n}").over(upto) for n, m in merge.items()}, {n: m(f"_e_{n}").over(since) for n, m in merge.items()}),
+    ).filter(F.col("_row").isNotNull())
+    return framed.select("_row.*", *[whole(n, kind).alias(n) for n, (kind, _) in aggregates.items()])
+
+
+def with_trailing_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    frame_us: int,
+    values: Mapping[str, Column],
+    include_current: bool = True,
+) -> DataFrame:
+    """Add sums of ``values`` over trailing frames (see :func:`with_trailing_frame`)."""
+    return with_trailing_frame(df, keys, ts, frame_us, {n: ("sum", v) for n, v in values.items()}, include_current)
 
 
 def with_previous(
@@ -185,151 +282,3 @@ def with_running_sum(
     carry = totals.select(*keys, bcol, F.coalesce(F.sum("_total").over(w_b), F.lit(0)).alias("_before"))
     joined = _join_on(inner, carry, [*keys, bcol])
     return joined.select(*inner.columns, (F.col("_within") + F.col("_before")).alias(name)).drop(bcol, "_within")
-
-
-def with_running_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    bucket: Column,
-) -> DataFrame:
-    """Add several running sums per key in ``order`` (``sums`` maps new
-    name to value column); the bucketed form of :func:`with_running_sum`."""
-    bcol = "_sums_bucket"
-    based = df.withColumn(bcol, bucket)
-    w_in = (
-        Window.partitionBy(*keys, bcol)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inner = based.withColumns({f"_w{n}": F.sum(v).over(w_in) for n, v in sums.items()})
-    totals = based.groupBy(*keys, bcol).agg(*[F.sum(v).alias(f"_t{n}") for n, v in sums.items()])
-    w_b = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys, bcol, *[F.coalesce(F.sum(f"_t{n}").over(w_b), F.lit(0)).alias(f"_c{n}") for n in sums]
-    )
-    joined = _join_on(inner, carry, [*keys, bcol])
-    return joined.select(*inner.columns, *[(F.col(f"_w{n}") + F.col(f"_c{n}")).alias(n) for n in sums]).drop(
-        bcol, *[f"_w{n}" for n in sums]
-    )
-
-
-def with_trailing_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    frame_us: int,
-    values: Mapping[str, Column],
-    include_current: bool = True,
-    bucket_us: int = 60 * 1_000_000,
-) -> DataFrame:
-    """Add sums of ``values`` (and ``_count``-style counts via ``F.lit(1)``)
-    over each row's trailing time frame within its key, without copying rows.
-
-    A frame total is a difference of two running totals: everything up to
-    the row's time minus everything before the frame's start. Rows are first
-    reduced to one row per (key, time); probe rows at (time - frame) join
-    that sequence, and the running totals are taken per (key, time bucket)
-    with the totals of earlier buckets carried in, so even a key holding a
-    third of the table is spread over its many small buckets. Frames are
-    [t - frame, t], or [t - frame, t) when ``include_current`` is False.
-    NULL values add nothing; a sum over no value is NULL, like ``sum``.
-    """
-    keys = list(keys)
-    names = list(values)
-    # Fractional values are summed as decimals: differences of running
-    # totals are then exact (a frame with no amount sums to exactly 0).
-    kinds = {n: df.select(v.alias("_v")).schema["_v"].dataType for n, v in values.items()}
-    fractional = {n for n, t in kinds.items() if isinstance(t, (T.DoubleType, T.FloatType))}
-    exact = {n: (v.cast(EXACT_SUM) if n in fractional else v) for n, v in values.items()}
-    per_time = df.groupBy(*keys, F.col(ts).alias("_t")).agg(
-        *[F.sum(v).alias(f"_s_{n}") for n, v in exact.items()],
-        *[F.count(v).alias(f"_c_{n}") for n, v in values.items()],
-    )
-    sums = [f"_s_{n}" for n in names] + [f"_c_{n}" for n in names]
-    data = per_time.select(
-        *keys, F.unix_micros("_t").alias("_us"), F.lit(1).alias("_kind"), F.col("_t").alias("_for"), *sums
-    )
-    probes = per_time.select(
-        *keys,
-        (F.unix_micros("_t") - F.lit(frame_us)).alias("_us"),
-        F.lit(0).alias("_kind"),
-        F.col("_t").alias("_for"),
-        *[F.lit(None).cast(per_time.schema[c].dataType).alias(c) for c in sums],
-    )
-    seq = data.unionByName(probes)
-    bucket = F.floor(F.col("_us") / F.lit(bucket_us)).cast("long")
-    running = with_running_sums(
-        seq.withColumns({f"_z{c}": F.coalesce(F.col(c), F.lit(0)) for c in sums}),
-        keys,
-        ["_us", "_kind", "_for"],
-        {f"_r{c}": f"_z{c}" for c in sums},
-        bucket,
-    ).drop(*[f"_z{c}" for c in sums])
-    # Both halves below read the running sequence: cut lineage once so the
-    # sequence is built once (and survives executor loss).
-    from lakeforge.session import checkpointed
-
-    running = checkpointed(running)
-    upto = running.filter(F.col("_kind") == 1).select(
-        *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_u{c}") for c in sums], *[F.col(c).alias(f"_o{c}") for c in sums]
-    )
-    before = running.filter(F.col("_kind") == 0).select(
-        *keys, F.col("_for").alias("_t"), *[F.col(f"_r{c}").alias(f"_b{c}") for c in sums]
-    )
-    totals = _join_on(upto, before, [*keys, "_t"], "inner")
-
-    def frame(c: str) -> Column:
-        inside = F.col(f"_u{c}") - F.col(f"_b{c}")
-        return inside if include_current else inside - F.coalesce(F.col(f"_o{c}"), F.lit(0))
-
-    out_cols = []
-    for n in names:
-        count = frame(f"_c_{n}")
-        total = frame(f"_s_{n}")
-        if n in fractional:
-            total = total.cast("double")
-        out_cols.append(F.when(count > 0, total).alias(n))
-    result = totals.select(*keys, F.col("_t").alias(ts), *out_cols)
-    return _join_on(df, result, [*keys, ts])
-
-
-# Rows one window partition may hold before trailing sums switch to running totals.
-HOT_BUCKET_ROWS = 2_000_000
-
-
-def busiest_bucket_rows(df: DataFrame, keys: Sequence[str], ts: str, bucket_us: int) -> int:
-    """Rows of the busiest (key, time bucket): what one window partition would hold."""
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us))
-    return df.groupBy(*keys, bucket.alias("_b")).count().agg(F.max("count")).first()[0] or 0
-
-
-def with_trailing_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    frame_us: int,
-    values: Mapping[str, Column],
-    include_current: bool = True,
-    hot_rows: int = HOT_BUCKET_ROWS,
-) -> DataFrame:
-    """Trailing-frame sums (NULL over no value) choosing the plan by measured skew.
-
-    The rows of the busiest (key, frame-sized time bucket) are counted
-    first. When no bucket holds more than ``hot_rows`` rows, one window per
-    (key, bucket) does the work (:func:`with_trailing_frame`); otherwise the
-    frame sums are differences of running totals over small buckets
-    (:func:`with_trailing_totals`), which no single key can overload.
-    """
-    keys = list(keys)
-    if busiest_bucket_rows(df, keys, ts, frame_us) > hot_rows:
-        return with_trailing_totals(df, keys, ts, frame_us, values, include_current)
-    return with_trailing_frame(
-        df,
-        keys,
-        ts,
-        frame_us,
-        {name: F.sum(v) for name, v in values.items()},
-        include_current=include_current,
-    )

@@ -1,5 +1,6 @@
 """Brute-force checks of the fraud jobs whose results SQL states poorly."""
 
+import datetime as dt
 import math
 import os
 
@@ -134,19 +135,25 @@ def test_scoring_rules_and_levels(spark, sf_dir, name):
         assert r.risk_level == level
 
 
-def test_history_plans_agree(spark, sf_dir, odd_dir):
+def test_history_is_what_came_in_the_day_before(spark, odd_dir):
     from lakeforge.operators import fraud as fr
     from lakeforge.sources.tables import read_table
 
-    cols = ["transaction_id", "_uh_count", "_uh_avg", "_mh_count", "_mh_avg", "_prev_ts", "_prev_location"]
-    for tables in (sf_dir, odd_dir):
-        txns = read_table(spark, tables, "card_transactions")
-        window = {r[0]: r for r in fr.history_features(txns).select(*cols).collect()}
-        totals = {r[0]: r for r in fr.history_features(txns, hot_rows=0).select(*cols).collect()}
-        assert window.keys() == totals.keys()
-        for k, a in window.items():
-            b = totals[k]
-            assert (a[1], a[3], a[5], a[6]) == (b[1], b[3], b[5], b[6])
-            for i in (2, 4):
-                assert (a[i] is None) == (b[i] is None)
-                assert a[i] is None or math.isclose(a[i], b[i], rel_tol=1e-9, abs_tol=1e-9)
+    txns = read_table(spark, odd_dir, "card_transactions")
+    day = dt.timedelta(days=1)
+    rows = fr.unique_transactions(txns).filter("transaction_timestamp IS NOT NULL").collect()
+    found = {r.transaction_id: r for r in fr.history_features(txns).collect()}
+    assert len(found) == len(rows)
+    for r in rows:
+        at = r.transaction_timestamp
+        past = [o for o in rows if at - day <= o.transaction_timestamp < at]
+        user = [o for o in past if o.user_id == r.user_id]
+        merchant = [o for o in past if o.merchant_id == r.merchant_id]
+        got = found[r.transaction_id]
+        assert (got._uh_count, got._mh_count) == (len(user), len(merchant))
+        for mean, group in ((got._uh_avg, user), (got._mh_avg, merchant)):
+            amounts = [float(o.amount) for o in group if o.amount is not None]
+            assert mean == (pytest.approx(sum(amounts) / len(amounts)) if amounts else None)
+        last = max(user, key=lambda o: (o.transaction_timestamp, o.transaction_id), default=None)
+        assert got._prev_ts == (last and last.transaction_timestamp)
+        assert got._prev_location == (last and last.location)

@@ -1,8 +1,10 @@
 """Properties of the core operators on small generated frames."""
 
 import datetime as dt
+import random
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators import lakehouse as lh
 from lakeforge.operators import warehouse as wh
 from lakeforge.operators.keys import dense_keys
+from lakeforge.operators.sequence import with_trailing_frame
 from lakeforge.operators.stats import exact_quantiles
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -108,24 +111,32 @@ def test_history_has_one_current_row_and_replay_changes_nothing(spark, changes):
     assert _sorted(again.select(*cols).collect()) == _sorted(history.select(*cols).collect())
 
 
-def test_trailing_sums_agree_across_plans(spark, sf_dir, odd_dir):
-    from lakeforge.operators.sequence import DAY_US, with_trailing_sums
-    from lakeforge.sources.tables import read_table
-
-    for tables in (sf_dir, odd_dir):
-        txns = read_table(spark, tables, "card_transactions").dropDuplicates(["transaction_id"])
-        values = {"n": F.lit(1), "s": F.col("amount")}
-        for keys in (["merchant_id"], ["user_id"]):
-            for current in (True, False):
-                window = with_trailing_sums(txns, keys, "transaction_timestamp", DAY_US, values, current)
-                totals = with_trailing_sums(txns, keys, "transaction_timestamp", DAY_US, values, current, hot_rows=0)
-                a = {r.transaction_id: (r.n, r.s) for r in window.collect()}
-                b = {r.transaction_id: (r.n, r.s) for r in totals.collect()}
-                assert a.keys() == b.keys()
-                for k, (n, s) in a.items():
-                    assert n == b[k][0]
-                    assert (s is None) == (b[k][1] is None)
-                    assert s is None or abs(s - b[k][1]) < 1e-6
+@pytest.mark.parametrize("current", [True, False])
+@pytest.mark.parametrize("pieces", [1, 7])
+def test_trailing_frames_equal_a_scan_of_each_frame(spark, current, pieces):
+    # Made-up rows: few distinct times, many of them a frame's length apart.
+    pick = random.Random(pieces)
+    frame = 60
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, pick.choice(["a", "a", None]), start + dt.timedelta(microseconds=pick.choice([pick.randrange(300), 60 * pick.randrange(5)])),
+         pick.choice([None, 1.5, -2.0, 4.0]), pick.choice([None, "x", "y", "z"]))
+        for i in range(250)
+    ]
+    df = spark.createDataFrame(rows, "id int, k string, t timestamp, v double, w string")
+    kinds = {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v")),
+             "kinds": ("distinct", F.col("w")), "last": ("max", F.struct("t", "id"))}
+    found = {r.id: r for r in with_trailing_frame(df, ["k"], "t", frame, kinds, current, pieces).collect()}
+    assert len(found) == len(rows)
+    for i, k, t, _, _ in rows:
+        low = t - dt.timedelta(microseconds=frame)
+        inside = [r for r in rows if r[1] == k and low <= r[2] and (r[2] <= t if current else r[2] < t)]
+        values = [r[3] for r in inside if r[3] is not None]
+        got = found[i]
+        assert got.n == len(inside)
+        assert got.kinds == len({r[4] for r in inside} - {None})
+        assert (got.s, got.lo, got.hi) == ((sum(values), min(values), max(values)) if values else (None, None, None))
+        assert (got["last"] and tuple(got["last"])) == max(((r[2], r[0]) for r in inside), default=None)
 
 
 def test_previous_and_running_sum_agree_across_plans(spark, sf_dir, odd_dir):
