@@ -40,7 +40,7 @@ EVENT_FIELDS = (
     "session_id",
     "user_agent",
     "ip_address",
-    "value",
+    "value_text",
 )
 
 

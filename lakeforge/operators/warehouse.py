@@ -267,14 +267,6 @@ def content_hash(cols: Sequence[str]) -> Column:
     return row_hash(list(cols))
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
-    """Products keyed 1, 2, ... in product_id order."""
-    from lakeforge.operators.keys import dense_keys
-
-    cols = [c for c in products.columns if c != "updated_at"]
-    return dense_keys(products.select(*cols), [F.col("product_id")], "product_key")
-
-
 def sales_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer with sales: sales count, total and mean net amount, last purchase.
 

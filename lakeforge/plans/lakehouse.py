@@ -32,9 +32,16 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _register(spark: SparkSession, name: str, path: str, df: DataFrame) -> None:
-    """Register a Parquet table at a location if no table of that name exists."""
+    """Register a Parquet table, or point an existing name at the location and its new columns."""
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+        return
+    known = spark.table(name).columns
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
 
 
 def _latest_version(spark: SparkSession, path: str) -> int:
@@ -51,23 +58,27 @@ def _latest_version(spark: SparkSession, path: str) -> int:
 def run_medallion(spark: SparkSession, landing: DataFrame, root: str, tag: str) -> DataFrame:
     """One pipeline run into the layer tables under ``root``.
 
-    Bronze is appended with audit columns; the latest versions of its rows
-    are cleaned and merged into silver by event_id (accepting new columns)
-    as a new version folder, so a failed run never leaves a half-merged
-    table; gold is overwritten from silver. Running again with the same
-    extracts leaves silver and gold unchanged.
+    Bronze is appended with audit columns. For the events landed now, the
+    latest version in bronze is cleaned and replaces the event in silver; an
+    event whose latest version is unfit leaves silver. New columns are
+    accepted. Silver is written as a new version folder, so a failed run never
+    leaves a half-merged table; gold is overwritten from silver. Running again
+    with the same extracts leaves silver and gold unchanged.
     """
     bronze_path, gold_path = f"{root}/bronze", f"{root}/gold"
     lh.with_bronze_audit(landing, "bronze_events").write.mode("append").partitionBy("bronze_ingestion_date").parquet(
         bronze_path
     )
-    bronze = spark.read.parquet(bronze_path)
+    bronze = spark.read.option("mergeSchema", "true").parquet(bronze_path)
     _register(spark, f"bronze_events_{tag}", bronze_path, bronze)
-    incoming = lh.silver_events(lh.latest_versions(bronze.select(*landing.columns), "event_id", "load_id"))
+    landed = landing.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
+    versions = bronze.drop("bronze_ingestion_time", "bronze_ingestion_date", "data_source").join(landed, "event_id", "left_semi")
+    incoming = lh.silver_events(lh.latest_versions(versions, "event_id", "load_id"))
     version = _latest_version(spark, f"{root}/silver")
     if version:
-        previous = spark.read.option("mergeSchema", "true").parquet(f"{root}/silver/v={version}")
-        incoming = lh.merge_by_key(previous, incoming, ["event_id"])
+        previous = spark.read.parquet(f"{root}/silver/v={version}")
+        others = previous.join(landed, "event_id", "left_anti")
+        incoming = others.unionByName(incoming, allowMissingColumns=True)
     silver_path = f"{root}/silver/v={version + 1}"
     incoming.write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)

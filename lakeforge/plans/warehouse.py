@@ -68,7 +68,16 @@ class DailyLoad:
         keyed.filter(F.col("customer_id").isNotNull()).write.mode("append").parquet(self.path("dim_customer"))
 
     def load_products(self, products: DataFrame) -> None:
-        dim = wh.product_dimension(products)
+        """Rebuild the product dimension; a product keeps the key of its first load."""
+        ids = products.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
+        known = self.read("product_keys")
+        if known is None:
+            fresh = dense_keys(ids, [F.col("product_id")], "product_key")
+        else:
+            fresh = continue_keys(ids, known, "product_id", "product_key", [F.col("product_id")])
+        fresh.write.mode("append").parquet(self.path("product_keys"))
+        keys = self.spark.read.parquet(self.path("product_keys"))
+        dim = products.drop("updated_at").join(keys, "product_id")
         dim.write.mode("overwrite").parquet(self.path("dim_product"))
 
     def load_sales(self) -> None:
@@ -102,7 +111,8 @@ class DailyLoad:
     def gate(self) -> DataFrame:
         fact = self.spark.read.parquet(self.path("fact_sales"))
         result = wh.load_gate(fact, self.load_date)
-        result.write.mode("append").parquet(self.path("load_gate"))
+        by_day = result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("check_date")
+        by_day.parquet(self.path("load_gate"))
         return result
 
     def run(self, customer_changes: DataFrame, order_lines: DataFrame, products: DataFrame | None = None) -> DataFrame:

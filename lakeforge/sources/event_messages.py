@@ -2,13 +2,13 @@
 
 Each record carries a JSON payload ``{event_id, event_type, user_id,
 timestamp, properties{source, session_id, user_agent, ip_address}, source,
-value}``. The payload schema is fixed, so parsing is one ``from_json`` per
-record inside the JVM, for batch reads and streams alike.
+value}``. The payload schema is fixed, so parsing stays inside the JVM, for
+batch reads and streams alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from lakeforge.functions import parse_utc_timestamp
 from lakeforge.operators.sequence import top_per_key
 
 CORRUPT = "_corrupt_record"
+# Payloads are standard JSON: no single quotes, no NaN.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 PROPERTIES_SCHEMA = T.StructType(
     [
@@ -26,16 +28,16 @@ PROPERTIES_SCHEMA = T.StructType(
     ]
 )
 
-# Every scalar is read as text: a number where text is expected (or the
-# reverse) must not make the whole record unreadable. ``value`` is cast to a
-# double afterwards.
+# Every field is read as text: a number where text is expected (or properties
+# that are no object) must not make the whole record unreadable. ``value`` is
+# cast to a double and ``properties`` parsed afterwards.
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
         T.StructField("event_type", T.StringType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("timestamp", T.StringType()),
-        T.StructField("properties", PROPERTIES_SCHEMA),
+        T.StructField("properties", T.StringType()),
         T.StructField("source", T.StringType()),
         T.StructField("value", T.StringType()),
         T.StructField("trace_id", T.StringType()),
@@ -50,26 +52,40 @@ RECORD_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_key", "broker_tim
 ARRIVAL_ORDER = ("broker_time", "msg_partition", "msg_offset", "topic")
 
 
+def is_one_json_value(payload: Column) -> Column:
+    """Whether the text is a single JSON value with nothing after it.
+
+    ``from_json`` ignores what follows a value. In an array before a mark
+    taken from the text itself, anything more is an error, another element or
+    an array that ends before the mark.
+    """
+    mark = F.xxhash64(payload).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
+
+
 def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Flatten each record's payload next to its broker columns.
 
     Adds ``is_object`` (the payload is a JSON object), the payload fields,
     ``timestamp_text`` (as sent), ``ts`` (that text read as UTC, else NULL),
-    ``value`` as a double and the ``properties`` fields as
+    ``value`` as a double, ``value_text`` (as sent) and the ``properties`` fields as
     ``prop_source``, ``session_id``, ``user_agent``, ``ip_address``.
     A record that is not a JSON object keeps NULL fields.
     """
     d = F.from_json(
         F.col(payload),
         PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {**STRICT, "columnNameOfCorruptRecord": CORRUPT},
     )
     keep = [c for c in messages.columns]
-    parsed = messages.select(*keep, d.alias("_d"))
-    is_object = F.col("_d").isNotNull() & F.col(f"_d.{CORRUPT}").isNull()
+    parsed = messages.select(*keep, d.alias("_d"), is_one_json_value(F.col(payload)).alias("_whole")).withColumn(
+        "_p", F.from_json("_d.properties", PROPERTIES_SCHEMA, STRICT)
+    )
+    is_object = F.col("_whole") & F.col("_d").isNotNull() & F.col(f"_d.{CORRUPT}").isNull()
 
-    def field(name: str):
-        return F.when(is_object, F.col(f"_d.{name}"))
+    def field(name: str, of: str = "_d"):
+        return F.when(is_object, F.col(f"{of}.{name}"))
 
     return parsed.select(
         *keep,
@@ -80,11 +96,12 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         field("timestamp").alias("timestamp_text"),
         parse_utc_timestamp(field("timestamp")).alias("ts"),
         field("source").alias("source"),
-        field("properties.source").alias("prop_source"),
-        field("properties.session_id").alias("session_id"),
-        field("properties.user_agent").alias("user_agent"),
-        field("properties.ip_address").alias("ip_address"),
+        field("source", "_p").alias("prop_source"),
+        field("session_id", "_p").alias("session_id"),
+        field("user_agent", "_p").alias("user_agent"),
+        field("ip_address", "_p").alias("ip_address"),
         field("value").try_cast("double").alias("value"),
+        field("value").alias("value_text"),
         field("trace_id").alias("payload_trace_id"),
     )
 

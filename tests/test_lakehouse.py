@@ -54,6 +54,24 @@ def test_medallion_rerun_changes_nothing(spark, sf_dir, tmp_path):
     assert first == second
 
 
+def test_medallion_second_run_drops_unfit_events_and_accepts_new_columns(spark, tmp_path):
+    # Made-up extracts: in the second, e1 lost its user and a column is new.
+    columns = "load_id long, event_id string, user_id string, event_type string, event_timestamp string, revenue string, user_country string"
+    first = [(1, "e1", "u1", "buy", "2024-01-01", "2", "DE"), (1, "e2", "u2", "buy", "2024-01-01", "3", "DE")]
+    second = [(2, "e1", None, "buy", "2024-01-01", "2", "DE", "web"), (2, "e3", "u3", "buy", "2024-01-01", "5", "DE", "app")]
+    root = str(tmp_path / "layers")
+    plans.run_medallion(spark, spark.createDataFrame(first, columns), root, "twice")
+    later = spark.createDataFrame(second, columns + ", channel string")
+    gold = plans.run_medallion(spark, later, root, "twice").collect()
+    assert [(r.record_count, r.total_revenue) for r in gold] == [(2, 8.0)]
+    silver = {r.event_id: r.channel for r in spark.table("silver_events_twice").collect()}
+    assert silver == {"e2": None, "e3": "app"}
+    assert spark.table("bronze_events_twice").filter("channel IS NOT NULL").count() == 2
+    # The first extract again: its older version of e1 stays out.
+    plans.run_medallion(spark, spark.createDataFrame(first, columns), root, "twice")
+    assert {r.event_id for r in spark.table("silver_events_twice").collect()} == {"e2", "e3"}
+
+
 def test_file_and_table_statistics(spark, sf_dir):
     import os
 

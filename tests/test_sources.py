@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeforge.operators.lakehouse import silver_rows
+from lakeforge.sources.event_messages import parse_events
 from lakeforge.sources.tables import read_csv, read_table
 from lakeforge.sources.transactions import parse_transactions
 
@@ -49,3 +50,22 @@ def test_silver_rows_keep_undefined_numbers_and_drop_missing_ones(spark):
     out = silver_rows(df, ["event_id", "weight"], typed, {"twice": F.col("amount") * 2}).orderBy("event_id").collect()
     assert [(r.event_id, r.amount, r.twice) for r in out] == [("e1", 3.7, 7.4), ("e3", None, None)]
     assert all(r.processing_time is not None for r in out)
+
+
+def test_only_whole_json_objects_are_events(spark):
+    # Made-up payloads: the first four are JSON objects, the others are not.
+    good = [
+        '{"event_id": "a", "properties": "n/a", "value": "abc"}',
+        '{"event_id": "b", "properties": []}',
+        ' {"event_id": "c", "value": 2.5, "properties": {"source": "web"}} ',
+        "{}",
+    ]
+    bad = ["{'event_id': 'd'}", '{"event_id": "e"} more', '{"event_id": "f"}, {}', '{"event_id": "g"}]', "[]", "1", "", "null", None,
+           '{"event_id": "h"', '[{"event_id": "i"}]', '{"value": NaN}', '{"event_id": "j"}}']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(good + bad)], "n int, payload string")
+    rows = parse_events(df).orderBy("n").collect()
+    assert [r.is_object for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert [r.event_id for r in rows[:4]] == ["a", "b", "c", None]
+    assert (rows[0].value, rows[0].value_text) == (None, "abc")
+    assert (rows[2].value, rows[2].prop_source) == (2.5, "web")
+    assert all(r.event_id is None for r in rows[4:])

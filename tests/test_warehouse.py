@@ -45,3 +45,28 @@ def test_surrogate_keys_continue_across_runs(spark, sf_dir):
     assert two_runs == one_run
     rerun = continue_keys(everything, keyed.unionByName(added), "customer_id", "customer_key", order)
     assert rerun.count() == 0
+
+
+def test_daily_load_keeps_product_keys_and_changes_nothing_when_rerun(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeforge.sources.tables import read_table
+
+    changes, lines, products = (read_table(spark, odd_dir, t) for t in ("customer_updates", "order_lines", "product_catalog"))
+    top = products.agg(F.min("product_id")).first()[0]
+    load = plans.DailyLoad(spark, str(tmp_path / "warehouse"))
+
+    def tables():
+        names = ("dim_customer", "dim_product", "fact_sales", "agg_daily_sales", "load_gate")
+        return {n: sorted(map(repr, load.read(n).collect())) for n in names}
+
+    load.run(changes, lines, products.filter(F.col("product_id") != top))
+    load.run(changes, lines, products)
+    fact, dim = load.read("fact_sales"), load.read("dim_product")
+    keyed = fact.filter("product_key IS NOT NULL").select("product_id", "product_key").distinct()
+    assert keyed.count() > 0
+    assert keyed.exceptAll(dim.select("product_id", "product_key").distinct()).count() == 0
+    assert load.read("load_gate").count() == 1
+    before = tables()
+    load.run(changes, lines, products)
+    assert tables() == before
