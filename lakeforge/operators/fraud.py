@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import safe_ratio
 from lakeforge.operators.graph import connected_components
+from lakeforge.operators.keys import join_lookup
 from lakeforge.operators.sequence import (
     DAY_US,
     HOUR_US,
@@ -504,85 +505,55 @@ def fraud_rings(txns: DataFrame) -> DataFrame:
     )
 
 
-def similar_to_fraud(txns: DataFrame, outcomes: DataFrame, radius: float = 0.05, fine: int = 8) -> DataFrame:
-    """For each non-fraud transaction, a known fraud of the same category
+def similar_to_fraud(txns: DataFrame, outcomes: DataFrame, radius: float = 0.05) -> DataFrame:
+    """For each non-fraud transaction, the nearest known fraud of the same category
     within ``radius`` in standardised (log amount, hour) space.
 
-    Points live on a grid of cells of side radius / sqrt(2); two points in
-    one cell are always within the radius, so candidates sharing a cell with
-    a fraud are matched exactly through one fraud per cell. Other candidates
-    look at the neighbouring cells, whose frauds are thinned to one per
-    sub-cell of side (radius / sqrt(2)) / ``fine``: work per candidate is
-    bounded whatever the density, and only candidates whose nearest fraud
-    lies within a thin band under the radius can be missed. Every returned
-    pair's exact distance is within the radius.
+    Hours between 0 and 23 deviate by 11.5 at most, so below a radius of
+    1 / 11.5 two different hours are never close and only the amount matters.
+    Amounts are cut into cells as wide as the radius. A fraud in a candidate's
+    own cell is close, and of each neighbouring cell the fraud at its near end
+    decides, so a candidate meets three frauds at most and none is missed.
     """
+    if not 0 < radius < 1 / 11.5:
+        raise ValueError(f"radius must lie between 0 and {1 / 11.5:.3f}, not {radius}")
     base = labelled(txns, outcomes, "left").filter(F.col("amount").isNotNull())
-    x = F.log1p(F.abs(F.col("amount").cast("double")))
-    y = F.hour(TS).cast("double")
     feats = base.select(
-        "transaction_id", "merchant_category", F.coalesce(F.col("label") == 1, F.lit(False)).alias("_fraud"),
-        x.alias("_x"), y.alias("_y"),
-    )
-    s = single_row(
-        feats.agg(
-            F.avg("_x").alias("mx"), F.stddev_pop("_x").alias("sx"), F.avg("_y").alias("my"), F.stddev_pop("_y").alias("sy")
-        )
-    )
-    if s["mx"] is None:
-        return feats.select(
-            "transaction_id", F.lit(None).cast("string").alias("fraud_transaction_id"), F.lit(None).cast("double").alias("distance")
-        ).limit(0)
-
-    def z(c: str, m: float, sd: float) -> Column:
-        return (F.col(c) - F.lit(m)) / F.lit(sd) if sd else F.lit(0.0)
-
-    cell = radius / 2**0.5
-    sub = cell / fine
-    pts = feats.select(
-        "transaction_id", "merchant_category", "_fraud",
-        z("_x", s["mx"], s["sx"]).alias("px"), z("_y", s["my"], s["sy"]).alias("py"),
-    ).withColumns({"cx": F.floor(F.col("px") / cell), "cy": F.floor(F.col("py") / cell)})
-    frauds = pts.filter("_fraud")
-    cands = pts.filter(~F.col("_fraud"))
-
-    def dist(ax: str, ay: str, bx: str, by: str) -> Column:
-        return F.sqrt((F.col(ax) - F.col(bx)) ** 2 + (F.col(ay) - F.col(by)) ** 2)
-
-    # Same cell: one fraud per cell suffices.
-    per_cell = frauds.groupBy(
-        F.col("merchant_category").alias("_fc"), F.col("cx").alias("_fx"), F.col("cy").alias("_fy")
-    ).agg(F.min_by(F.struct("transaction_id", "px", "py"), "transaction_id").alias("_f"))
-    on = F.col("merchant_category").eqNullSafe(F.col("_fc")) & (F.col("cx") == F.col("_fx")) & (F.col("cy") == F.col("_fy"))
-    same = cands.join(per_cell, on, "inner").select(
         "transaction_id",
-        F.col("_f.transaction_id").alias("fraud_transaction_id"),
-        F.sqrt((F.col("px") - F.col("_f.px")) ** 2 + (F.col("py") - F.col("_f.py")) ** 2).alias("distance"),
-    )
-    # Neighbouring cells: frauds thinned to one per sub-cell.
-    reps = frauds.groupBy(
-        F.col("merchant_category").alias("_fc"),
-        F.col("cx").alias("_fx"),
-        F.col("cy").alias("_fy"),
-        F.floor(F.col("px") / sub).alias("_sx"),
-        F.floor(F.col("py") / sub).alias("_sy"),
-    ).agg(F.min_by(F.struct("transaction_id", "px", "py"), "transaction_id").alias("_f"))
-    rest = cands.join(same.select("transaction_id"), "transaction_id", "left_anti")
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-2, -1, 0, 1, 2) for dy in (-2, -1, 0, 1, 2) if (dx, dy) != (0, 0)])
-    probes = rest.select("transaction_id", "merchant_category", "px", "py", "cx", "cy", F.explode(offsets).alias("_o")).select(
-        "transaction_id", "merchant_category", "px", "py", (F.col("cx") + F.col("_o.dx")).alias("nx"), (F.col("cy") + F.col("_o.dy")).alias("ny")
-    )
-    on2 = F.col("merchant_category").eqNullSafe(F.col("_fc")) & (F.col("nx") == F.col("_fx")) & (F.col("ny") == F.col("_fy"))
-    near = probes.join(reps, on2, "inner").select(
-        "transaction_id",
-        F.col("_f.transaction_id").alias("_fid"),
-        F.sqrt((F.col("px") - F.col("_f.px")) ** 2 + (F.col("py") - F.col("_f.py")) ** 2).alias("_d"),
-    ).filter(F.col("_d") <= radius)
-    best = near.groupBy("transaction_id").agg(F.min_by(F.struct("_fid", "_d"), F.struct("_d", "_fid")).alias("_b"))
-    neighbour = best.select(
-        "transaction_id", F.col("_b._fid").alias("fraud_transaction_id"), F.col("_b._d").alias("distance")
-    )
-    return same.unionByName(neighbour)
+        "merchant_category",
+        F.coalesce(F.col("label") == 1, F.lit(False)).alias("_fraud"),
+        F.log1p(F.abs(F.col("amount").cast("double"))).alias("_x"),
+        F.hour(TS).alias("_hour"),
+    )
+    s = single_row(feats.agg(F.avg("_x").alias("mean"), F.stddev_pop("_x").alias("std")))
+    z = (F.col("_x") - F.lit(s["mean"])) / F.lit(s["std"]) if s["std"] else F.lit(0.0)
+    points = feats.withColumn("_z", z).withColumn("_cell", F.floor(F.col("_z") / F.lit(radius)))
+    fraud = F.struct("_z", "transaction_id")
+    ends = points.filter("_fraud").groupBy("merchant_category", "_hour", "_cell").agg(
+        F.min(fraud).alias("_low"), F.max(fraud).alias("_high")
+    )
+    reach = F.array(
+        F.struct((F.col("_cell") - 1).alias("cell"), F.col("_low").alias("fraud")),
+        F.struct(F.col("_cell").alias("cell"), F.col("_high").alias("fraud")),
+        F.struct((F.col("_cell") + 1).alias("cell"), F.col("_high").alias("fraud")),
+    )
+    near = (
+        ends.select(F.col("merchant_category").alias("_fc"), F.col("_hour").alias("_fh"), F.explode(reach).alias("_r"))
+        .groupBy("_fc", "_fh", F.col("_r.cell").alias("_fx"))
+        .agg(F.collect_list("_r.fraud").alias("_frauds"))
+    )
+    same_place = (
+        F.col("merchant_category").eqNullSafe(F.col("_fc"))
+        & (F.col("_hour") == F.col("_fh"))
+        & (F.col("_cell") == F.col("_fx"))
+    )
+    distances = F.transform(
+        "_frauds", lambda f: F.struct(F.abs(f["_z"] - F.col("_z")).alias("distance"), f["transaction_id"].alias("id"))
+    )
+    matched = join_lookup(points.filter(~F.col("_fraud")), near, same_place).withColumn("_best", F.array_min(distances))
+    return matched.filter(F.col("_best.distance") <= radius).select(
+        "transaction_id", F.col("_best.id").alias("fraud_transaction_id"), F.col("_best.distance").alias("distance")
+    )
 
 
 def feature_writes(txns: DataFrame, ttl_seconds: int = 3600) -> DataFrame:

@@ -74,7 +74,7 @@ def test_fraud_rings_link_through_chains(spark, tmp_path):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
 
 
-def test_similar_to_fraud_bound(spark, sf_dir):
+def test_similar_to_fraud_equals_all_pairs(spark, sf_dir):
     t = _txns(sf_dir)
     t = t[t["amount"].notna()].copy()
     labels = _labels(sf_dir)
@@ -93,14 +93,14 @@ def test_similar_to_fraud_bound(spark, sf_dir):
         if (d <= 0.05).any():
             matched.add(c["transaction_id"])
     rows = plans.similar_to_fraud(spark, sf_dir).collect()
-    assert len({r.transaction_id for r in rows}) == len(rows)
+    assert len(rows) == len(matched)
+    assert {r.transaction_id for r in rows} == matched
     for r in rows:
         a, b = pos.loc[r.transaction_id], pos.loc[r.fraud_transaction_id]
         assert r.transaction_id in matched
         assert math.isclose(r.distance, math.hypot(a.px - b.px, a.py - b.py), abs_tol=1e-9)
         assert r.distance <= 0.05
         assert r.fraud_transaction_id in set(frauds["transaction_id"])
-    assert len(rows) >= 0.9 * len(matched)
 
 
 def test_feature_table_matches_brute_force(spark, sf_dir, odd_dir):
