@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,21 @@ def _grow(points: np.ndarray, rng: np.random.Generator, limit: int):
     return nodes
 
 
+def tree_samples(df: DataFrame, features: Sequence[str], trees: int, sample_size: int, seed: int) -> DataFrame:
+    """Up to ``sample_size`` random rows for each tree, drawn for each tree anew."""
+    n = single_row(df.agg(F.count("*").alias("n")))["n"]
+    # About four times the rows needed, so that hardly any tree gets too few.
+    share = int(min(1.0, 4.0 * sample_size / max(n, 1)) * (1 << 62))
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features]).withColumn("_row", F.monotonically_increasing_id())
+
+    def drawn(tree: Column) -> Column:
+        return F.pmod(F.xxhash64("_row", tree, F.lit(seed)), F.lit(1 << 62)) < F.lit(share)
+
+    spread = rows.withColumn("tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)))
+    w = Window.partitionBy("tree").orderBy(F.xxhash64("_row", "tree", F.lit(seed)))
+    return spread.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= sample_size).drop("_rn")
+
+
 def fit(
     df: DataFrame,
     features: Sequence[str],
@@ -72,14 +87,7 @@ def fit(
 ) -> DataFrame:
     """Grow the forest; returns its node table (small, bounded by trees x sample size)."""
     features = list(features)
-    n = single_row(df.agg(F.count("*").alias("n")))["n"]
-    want = min(1.0, 4.0 * sample_size / max(n, 1))
-    sampled = df.select(*[F.col(c).cast("double").alias(c) for c in features]).sample(fraction=want, seed=seed)
-    with_id = sampled.withColumn("_row", F.monotonically_increasing_id())
-    spread = with_id.select(*features, "_row", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    keyed = spread.withColumn("_h", F.xxhash64("_row", "tree", F.lit(seed)))
-    w = Window.partitionBy("tree").orderBy("_h")
-    chosen = keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= sample_size)
+    chosen = tree_samples(df, features, trees, sample_size, seed)
     limit = int(math.ceil(math.log2(max(sample_size, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -101,3 +101,14 @@ def test_training_report(spark, small_dir):
         assert r.auc is None or 0.0 <= r.auc <= 1.0
         assert 0.0 <= r.accuracy <= 1.0
         assert r.test_rows == rows[0].test_rows
+
+
+def test_each_tree_of_the_forest_has_its_own_sample(spark):
+    from lakeforge.operators.iforest import tree_samples
+
+    chosen = tree_samples(spark.range(20_000).withColumnRenamed("id", "x"), ["x"], trees=20, sample_size=64, seed=1)
+    per_tree = {}
+    for r in chosen.collect():
+        per_tree.setdefault(r.tree, set()).add(r.x)
+    assert len(per_tree) == 20 and all(len(rows) == 64 for rows in per_tree.values())
+    assert len(set.union(*per_tree.values())) > 1_000
