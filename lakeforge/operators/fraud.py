@@ -248,6 +248,15 @@ def entity_profiles(txns: DataFrame) -> DataFrame:
     )
 
 
+def user_merchant_profiles(txns: DataFrame) -> DataFrame:
+    """Per card holder and merchant: number of payments, first payment date and mean amount."""
+    return unique_transactions(txns).groupBy("user_id", "merchant_id").agg(
+        F.count("*").alias("transaction_count"),
+        F.to_date(F.min(TS)).alias("first_transaction_date"),
+        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Scoring features and rules
 

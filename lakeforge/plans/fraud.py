@@ -79,6 +79,11 @@ def entity_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.entity_profiles(txns)
 
 
+def user_merchant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (txns,) = _read(spark, tables_dir, "card_transactions")
+    return fr.user_merchant_profiles(txns)
+
+
 def layered_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     (txns,) = _read(spark, tables_dir, "card_transactions")
     return fr.layered_decision(checkpointed(fr.unique_transactions(txns)))
@@ -279,6 +284,13 @@ SELECT user_id, count(*) AS tx_count, avg(amount) AS amount_mean, quantile_cont(
 FROM t GROUP BY user_id
 """
 
+USER_MERCHANT_PROFILES_SQL = """
+SELECT user_id, merchant_id, count(*) AS transaction_count,
+  min(transaction_timestamp)::DATE AS first_transaction_date, avg(amount::DOUBLE) AS avg_amount
+FROM (SELECT DISTINCT ON (transaction_id) * FROM card_transactions)
+GROUP BY user_id, merchant_id
+"""
+
 LABEL_FEEDBACK_SQL = UNIQUE_TRANSACTIONS_SQL + """
 SELECT transaction_id, is_fraud::INTEGER AS label, label_source, reported_at, conflicting
 FROM labels WHERE transaction_id IN (SELECT transaction_id FROM card_transactions)

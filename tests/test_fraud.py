@@ -12,6 +12,7 @@ ORACLE_CASES = [
     ("transaction_features", plans.TRANSACTION_FEATURES_SQL, ()),
     ("velocity_features", plans.VELOCITY_FEATURES_SQL, ()),
     ("entity_profiles", plans.ENTITY_PROFILES_SQL, ()),
+    ("user_merchant_profiles", plans.USER_MERCHANT_PROFILES_SQL, ()),
     ("label_feedback", plans.LABEL_FEEDBACK_SQL, ()),
     ("layered_decision", plans.LAYERED_DECISION_SQL, ()),
     ("fraud_scenarios", plans.FRAUD_SCENARIOS_SQL, ()),
