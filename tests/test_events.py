@@ -37,7 +37,19 @@ def test_hourly_percentiles_rank_bound(spark, sf_dir):
     assert_same(
         result.select("window_start", "event_type", "source", "count_1h"), sf_dir, plans.HOURLY_COUNTS_SQL
     )
-    assert result.filter((F.col("p50_1h") > F.col("p95_1h")) | (F.col("p95_1h") > F.col("p99_1h"))).count() == 0
+    keys = [F.window("ts", "1 hour").start.alias("start"), "event_type", "prop_source"]
+    groups = plans.silver(spark, sf_dir).groupBy(*keys).agg(F.sort_array(F.collect_list("value"))).collect()
+    values = {tuple(g)[:3]: g[3] for g in groups}
+    for r in result.collect():
+        group = values[r.window_start, r.event_type, r.source]
+        found = [r.p50_1h, r.p95_1h, r.p99_1h]
+        if not group:
+            assert found == [None] * 3
+            continue
+        assert found == sorted(found)
+        for q, value in zip((50, 95, 99), found):
+            exact, slack = -(-q * len(group) // 100), max(1, len(group) // 100)
+            assert value in group[max(0, exact - 1 - slack) : exact + slack]
 
 
 def test_topic_messages_round_trip(spark, sf_dir):
@@ -56,14 +68,14 @@ def test_record_hash_distinguishes_null_from_text(spark):
     from lakeforge.operators.events import add_quality_flags
 
     cols = ["event_id", "event_type", "user_id", "timestamp_text", "source", "prop_source",
-            "session_id", "user_agent", "ip_address", "value"]
+            "session_id", "user_agent", "ip_address", "value_text"]
     rows = [
-        ("e1", None, "u", "t", "s", "p", "x", "a", "i", 1.0),
-        ("e1", "null", "u", "t", "s", "p", "x", "a", "i", 1.0),
-        ("e1", "", "u", "t", "s", "p", "x", "a", "i", 1.0),
-        ("e1", None, "u", "t", "s", "p", "x", "a", "i", 1.0),
+        ("e1", None, "u", "t", "s", "p", "x", "a", "i", "1.0"),
+        ("e1", "null", "u", "t", "s", "p", "x", "a", "i", "1.0"),
+        ("e1", "", "u", "t", "s", "p", "x", "a", "i", "1.0"),
+        ("e1", None, "u", "t", "s", "p", "x", "a", "i", "1.0"),
     ]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'value' else 'string'}" for c in cols))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     hashes = [r.record_hash for r in add_quality_flags(df).collect()]
     assert hashes[0] == hashes[3]
     assert len({hashes[0], hashes[1], hashes[2]}) == 3
