@@ -10,6 +10,7 @@ further patterns credible. What credible patterns introduce is added.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Rounds of scoring, and the confidence and number of different known identifiers that a pattern needs.
 ROUNDS, CONFIDENCE, SUPPORT = 3, 0.8, 5
-#: Digits that a word needs to be taken for an identifier.
+#: Digits that a number needs to be taken for an identifier.
 LEAST_DIGITS = 6
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,6 +34,13 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER_WORD = re.compile(r"[0-9]\S*+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+_OPENING, _CLOSING = "([{<\"'", ")]}>\"'.,;:!?"
+# A word of digit groups, some in brackets, and the punctuation around it.
+_GROUP = r"(?:\([0-9]++\)|\[[0-9]++\]|[0-9]++)"
+_GROUPS = re.compile(rf"([(\[{{<\"'+]*?){_GROUP}(?:[.-]?{_GROUP})*+([)\]}}>\"'.,;:!?]*+)")
+# What can stand for the @ of an address, and the rest of the address after it.
+_AT = re.compile(r"(?<=[^\s(\[{<\"'@])(?:[@\uff20]|%40|&#64;|\x20?[(\[{<]\x20?at\x20?[)\]}>]\x20?)", re.IGNORECASE)
+_REST = re.compile(r"\S++(?:\x20?[(\[{<]\x20?dot\x20?[)\]}>]\x20?\S++)*+", re.IGNORECASE)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,20 +83,69 @@ def introductions(text: str, start: int) -> list[str]:
     return [" ".join(words[-n:]) for n in (1, 2) if len(words) >= n]
 
 
-def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with many digits that overlap nothing ``known``, without punctuation at their ends."""
-    taken = iter([*known, (len(text) + 1, 0, len(text) + 1)])
-    begin, _, end = next(taken)
-    for m in _NUMBER_WORD.finditer(text):
-        start = m.start()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        word = text[start : m.end()]
-        start += len(word) - len(word.lstrip("([{<\"'"))
-        stop = m.end() - (len(word) - len(word.rstrip(")]}>\"'.,;:!?")))
+def _word_start(text: str, at: int) -> int:
+    while at and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
+def _bare(text: str, start: int, stop: int) -> tuple[int, int]:
+    """The span without punctuation at its ends; a bracket whose partner lies inside stays."""
+    word = text[start:stop]
+    a = start + len(word) - len(word.lstrip(_OPENING))
+    b = max(a, stop - (len(word) - len(word.rstrip(_CLOSING))))
+    inner = text[a:b]
+    if a > start and text[a - 1] in "([" and inner.count(")]"["([".index(text[a - 1])]) > inner.count(text[a - 1]):
+        a -= 1
+    if b < stop and text[b] in ")]" and inner.count("(["[")]".index(text[b])]) > inner.count(text[b]):
+        b += 1
+    return a, b
+
+
+def address_like(text: str) -> Iterator[tuple[int, int]]:
+    """Words that an @, or what can stand for it, parts in two, such as ``name(at)host (dot) org``."""
+    end = 0
+    for m in _AT.finditer(text):
+        if m.start() < end or not (rest := _REST.match(text, m.end())):
+            continue
+        start, stop = _bare(text, max(end, _word_start(text, m.start())), rest.end())
+        end = rest.end()
+        if start < m.start() and m.end() < stop:
+            yield start, stop
+
+
+def _apart(spans: Iterator[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of ``spans`` that overlap nothing ``known``; both ascend."""
+    taken = iter([*known, (sys.maxsize, sys.maxsize)])
+    begin, end = next(taken)
+    for start, stop in spans:
         while end <= start:
-            begin, _, end = next(taken)
-        if stop <= begin and len(_NO_DIGIT.sub("", word)) >= LEAST_DIGITS:
+            begin, end = next(taken)
+        if stop <= begin:
+            yield start, stop
+
+
+def numbers(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Words with a digit that overlap nothing ``known``; words of digit groups parted by single spaces are one number."""
+    begin, end, open_ended = 0, 0, False
+    for start, stop in _apart(((_word_start(text, m.start()), m.end()) for m in _NUMBER_WORD.finditer(text)), known):
+        groups = _GROUPS.fullmatch(text, start, stop)
+        if not (open_ended and groups and not groups[1] and start == end + 1 and text[end] == " "):
+            if end:
+                yield _bare(text, begin, end)
+            begin = start
+        end, open_ended = stop, bool(groups and not groups[2])
+    if end:
+        yield _bare(text, begin, end)
+
+
+def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What may be an identifier and overlaps nothing ``known``: address-like words, and numbers with many digits."""
+    taken = [(a, b) for a, _, b in known]
+    addresses = list(_apart(address_like(text), taken))
+    yield from addresses
+    for start, stop in numbers(text, sorted(taken + addresses)):
+        if len(_NO_DIGIT.sub("", text[start:stop])) >= LEAST_DIGITS:
             yield start, stop
 
 
