@@ -170,21 +170,28 @@ def credible_patterns(seen: DataFrame) -> DataFrame:
     ``seen`` has the rows (pattern, value, kind), kind NULL where unknown. A
     pattern's confidence is the mean belief in the different values it
     introduces; belief in an unknown value is that in the best pattern that
-    introduces it. Each round is a join and two grouped aggregates over the
-    graph of patterns and values.
+    introduces it. Values believed with confidence support a pattern like known
+    ones. Each round is a join and two grouped aggregates over the graph of
+    patterns and values.
     """
     graph = checkpointed(seen.groupBy("pattern", "value").agg(F.min("kind").alias("known")))
-    sizes = graph.groupBy("pattern").agg(F.count("*").alias("values"), F.count("known").alias("seeds")).filter(F.col("seeds") >= SUPPORT)
+    # A pattern with fewer values than that can't gain the support in any round.
+    sizes = graph.groupBy("pattern").agg(F.count("*").alias("values"), F.count("known").alias("seeds")).filter(F.col("values") >= SUPPORT)
     edges = checkpointed(graph.join(sizes.withColumnRenamed("pattern", "_p"), F.col("pattern") == F.col("_p")).drop("_p"))
-    beliefs = edges.filter("known IS NOT NULL").select("pattern", "value", "values", F.col("known").alias("kind"), F.lit(1.0).alias("belief"))
+    of_form = edges.filter("known IS NOT NULL").select("pattern", "values", "seeds", F.col("known").alias("kind"), F.lit(1.0).alias("belief"), F.lit(0).alias("found"))
+    beliefs = of_form
     for _ in range(ROUNDS):
-        patterns = beliefs.groupBy("pattern", "kind").agg((F.sum("belief") / F.first("values")).alias("confidence"))
-        patterns = checkpointed(patterns.filter(F.col("confidence") >= CONFIDENCE / 2))
+        patterns = beliefs.groupBy("pattern", "kind").agg(
+            (F.sum("belief") / F.first("values")).alias("confidence"), (F.first("seeds") + F.sum("found")).alias("support")
+        )
+        patterns = checkpointed(patterns.filter((F.col("confidence") >= CONFIDENCE / 2) & (F.col("support") >= SUPPORT)).drop("support"))
         unknown = edges.filter("known IS NULL")
         named = patterns.withColumnRenamed("pattern", "_p")
         values = unknown.join(named, F.col("pattern") == F.col("_p")).groupBy(F.col("value").alias("_v"), "kind").agg(F.max("confidence").alias("belief"))
-        guessed = unknown.join(values, F.col("value") == F.col("_v")).select("pattern", "value", "values", "kind", "belief")
-        beliefs = edges.filter("known IS NOT NULL").select(*guessed.columns[:3], F.col("known").alias("kind"), F.lit(1.0).alias("belief")).unionByName(guessed)
+        guessed = unknown.join(values, F.col("value") == F.col("_v")).select(
+            "pattern", "values", "seeds", "kind", "belief", (F.col("belief") >= CONFIDENCE).cast("int").alias("found")
+        )
+        beliefs = of_form.unionByName(guessed)
     return patterns.filter(F.col("confidence") >= CONFIDENCE).groupBy("pattern").agg(F.max_by("kind", "confidence").alias("kind"))
 
 
