@@ -1,5 +1,9 @@
 """Delete passages that a document repeats from an earlier one, line by line.
 
+Texts are cut at line breaks and at the ends of sentences, since a line can be
+a whole paragraph that repeats a passage only in part. What lies between two
+cuts is called a line here.
+
 Documents that share a line are aligned with patience diff: lines that occur
 once in both are matched in the longest common order, and between two matches
 the same is done again with the lines that are unique there. Matched lines are
@@ -13,6 +17,7 @@ partner for each line it repeats.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -24,6 +29,9 @@ from lakeforge.session import checkpointed
 
 #: Words that a run of repeated lines must have in all to be deleted.
 LEAST_WORDS = 5
+#: Where texts are cut, for Java's and Python's regular expressions alike.
+CUTS = r"""\n|(?:(?<=[.!?\u2026])|(?<=[.!?\u2026]["')\]\u201d\u2019\u00bb]))[ \t]+|(?<=[\u3002\uff01\uff1f])[ \t]*"""
+_CUTS = re.compile(f"({CUTS})")
 
 
 def patience(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
@@ -93,7 +101,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     line = F.trim(F.col("_line"), F.lit(" \t\r\f\v"))
     places = checkpointed(
         docs.filter(F.col(id).isNotNull())
-        .select(F.col(id).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "_line"))
+        .select(F.col(id).alias("doc"), F.posexplode(F.split(F.col(text), CUTS)).alias("line", "_line"))
         .filter(line != "")
         .groupBy(F.xxhash64(line).alias("hash"), "doc")
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
@@ -117,18 +125,22 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
 def without_lines(text: str, matched: set[int], least_words: int) -> str:
     """``text`` without the runs of ``matched`` lines that have ``least_words`` words or more; blank lines don't part a run."""
+    parts = _CUTS.split(text)
+    lines, cuts = parts[::2], parts[1::2]
     kept, run, words = [], [], 0
-    for n, line in enumerate([*text.split("\n"), None]):
+    for n, line in enumerate([*lines, None]):
         if line is not None and (n in matched or (run and not line.strip())):
-            run.append(line)
+            run.append(n)
             words += len(line.split())
             continue
         if words < least_words:
             kept += run
         run, words = [], 0
         if line is not None:
-            kept.append(line)
-    return "\n".join(kept)
+            kept.append(n)
+    # Where lines are gone, a line break among their cuts stays.
+    between = ["\n" if "\n" in cuts[a:b] else cuts[a] for a, b in zip(kept, kept[1:])]
+    return "".join(lines[n] + cut for n, cut in zip(kept, [*between, ""]))
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
