@@ -79,15 +79,17 @@ def aligned_lines(shared: list[dict]) -> list[int]:
 
     ``shared`` has an entry per common line: its numbers in the later document
     (``lines``) and in the earlier one (``theirs``). What the first alignment
-    leaves is aligned again, which finds blocks that have changed places.
-    Further copies of an aligned line count with it.
+    leaves is aligned again, which finds blocks that have changed places, until
+    no common line is left. Further copies of an aligned line count with it.
     """
     own = [k for _, k in sorted((n, k) for k, s in enumerate(shared) for n in s["lines"])]
     their = [k for _, k in sorted((n, k) for k, s in enumerate(shared) for n in s["theirs"])]
     aligned: set[int] = set()
-    while new := {own[i] for i, _ in patience(own, their)}:
+    while own:
+        # Without a line that is unique in both, the first copies are aligned.
+        new = {own[i] for i, _ in patience(own, their) or patience([*dict.fromkeys(own)], [*dict.fromkeys(their)])}
         aligned |= new
-        own = [k for k in own if k not in new]
+        own, their = ([k for k in side if k not in new] for side in (own, their))
     return [n for k in sorted(aligned) for n in shared[k]["lines"]]
 
 
