@@ -30,7 +30,7 @@ from lakeforge.session import checkpointed
 #: Words that a run of repeated lines must have in all to be deleted.
 LEAST_WORDS = 5
 #: Where texts are cut, for Java's and Python's regular expressions alike.
-CUTS = r"""\n|(?:(?<=[.!?\u2026])|(?<=[.!?\u2026]["')\]\u201d\u2019\u00bb]))[ \t]+|(?<=[\u3002\uff01\uff1f])[ \t]*"""
+CUTS = r"""\n|[ \t](?:(?<=[.!?\u2026][ \t])|(?<=[.!?\u2026]["')\]\u201d\u2019\u00bb][ \t]))[ \t]*|(?<=[\u3002\uff01\uff1f])[ \t]*"""
 _CUTS = re.compile(f"({CUTS})")
 
 
@@ -105,17 +105,14 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         docs.filter(F.col(id).isNotNull())
         .select(F.col(id).alias("doc"), F.posexplode(F.split(F.col(text), CUTS)).alias("line", "_line"))
         .filter(line != "")
-        .groupBy(F.xxhash64(line).alias("hash"), "doc")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .select("doc", "line", F.xxhash64(line).alias("hash"))
     )
-    firsts = (
-        places.groupBy(F.col("hash").alias("_hash"))
-        .agg(F.min_by(F.struct("doc", "lines"), "doc").alias("first"), F.count("*").alias("holders"))
-        .filter("holders > 1")
-    )
-    shared = places.join(firsts, (F.col("hash") == F.col("_hash")) & (F.col("doc") > F.col("first.doc")))
-    pairs = shared.groupBy("doc", F.col("first.doc").alias("original")).agg(
-        F.collect_list(F.struct("lines", F.col("first.lines").alias("theirs"))).alias("shared")
+    firsts = places.groupBy(F.col("hash").alias("_hash")).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    shared = checkpointed(places.join(firsts, F.col("hash") == F.col("_hash")).select("hash", "doc", "line", "first"))
+    theirs = shared.filter("doc = first").groupBy(F.col("hash").alias("_hash")).agg(F.collect_list("line").alias("theirs"))
+    own = shared.filter("doc > first").groupBy("hash", "doc", "first").agg(F.collect_list("line").alias("lines"))
+    pairs = own.join(theirs, F.col("hash") == F.col("_hash")).groupBy("doc", F.col("first").alias("original")).agg(
+        F.collect_list(F.struct("lines", "theirs")).alias("shared")
     )
 
     @F.arrow_udf("array<int>")
