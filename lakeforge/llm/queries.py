@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import chat, decontaminate, embeddings, lines, mixing, pii, quality, simhash, tokens, toxicity
+from lakeforge.llm import alignment, chat, decontaminate, divergence, embeddings, lines, mixing, pages, pii, quality, simhash, tokens, toxicity
 from lakeforge.llm.words import text_session
 from lakeforge.session import run_dir
 from lakeforge.sources.tables import read_table
@@ -22,6 +22,11 @@ def _byte_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _piece_tokenizer() -> str:
+    """The file of the sentence-piece tokenizer in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(text_session(spark), tables_dir, "documents"), shingle=3)
@@ -105,3 +110,20 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) and describe each as read back from its tokens."""
     formatted = chat.format_conversations(conversations, _byte_tokenizer())
     return chat.conversation_digests(chat.read_turns(formatted, _byte_tokenizer()))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.with_main_text(read_table(text_session(spark), tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their choice of words, and by which words."""
+    return divergence.source_divergence(read_table(text_session(spark), tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = read_table(text_session(spark), tables_dir, "documents")
+    return alignment.align_tokenizers(docs, _byte_tokenizer(), _piece_tokenizer())
