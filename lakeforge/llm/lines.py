@@ -4,15 +4,14 @@ Texts are cut at line breaks and at the ends of sentences, since a line can be
 a whole paragraph that repeats a passage only in part. What lies between two
 cuts is called a line here.
 
-Documents that share a line are aligned with patience diff: lines that occur
-once in both are matched in the longest common order, and between two matches
-the same is done again with the lines that are unique there. Matched lines are
-deleted from the later document.
-
-A line need not be compared with all its other holders. Each is matched with
-its first holder alone (the smallest id), so a line that a million documents
-share gives a million pairs and not their square, and every document finds a
-partner for each line it repeats.
+Documents that overlap find each other through the lines they share. Each
+shared line leads to its first holder (the smallest id) alone, so a line that
+a million documents share gives a million pairs and not their square. A
+document is compared with those partners one after another, beginning with
+the one that its rarest shared line leads to: both are aligned with patience
+diff, and blocks of lines that follow each other in both are deleted from the
+later document if they have enough words. Shared lines outside such a block
+stay, like a short phrase that two documents happen to have in common.
 """
 
 from __future__ import annotations
@@ -20,21 +19,48 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.session import checkpointed
 
-#: Words that a run of repeated lines must have in all to be deleted.
+#: Words that an aligned block must have to be deleted.
 LEAST_WORDS = 5
-#: Where texts are cut, for Java's and Python's regular expressions alike.
-CUTS = r"""\n|[ \t](?:(?<=[.!?\u2026][ \t])|(?<=[.!?\u2026]["')\]\u201d\u2019\u00bb][ \t]))[ \t]*|(?<=[\u3002\uff01\uff1f])[ \t]*"""
-_CUTS = re.compile(f"({CUTS})")
+#: Lines whose first holders are broadcast: those with more than one in so many of all lines. There are fewer than that.
+COMMON_LINES = 10_000
 
+_CUTS = re.compile(r"""(\n|(?:(?<=[.!?…])|(?<=[.!?…]["')\]”’»]))[ \t]+|(?<=[。！？])[ \t]*)""")
 
-def patience(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
+
+def lines_of(text: str) -> tuple[list[str], list[str]]:
+    """A text's lines, and the cuts after all but the last."""
+    parts = _CUTS.split(text)
+    return parts[::2], parts[1::2]
+
+
+class Run(NamedTuple):
+    """Equal lines that follow each other: a 128-bit hash of their text, their numbers, and their words in all."""
+
+    mark: int
+    lines: list[int]
+    words: int
+
+
+def runs_of(lines: list[str]) -> list[Run]:
+    """The runs of a text in order, without blank lines. White space at a line's ends doesn't count."""
+    filled = ((n, line) for n, line in enumerate(map(str.strip, lines)) if line)
+    runs = [(line, [n for n, _ in run]) for line, run in groupby(filled, key=itemgetter(1))]
+    return [Run(xxhash.xxh3_128_intdigest(line), numbers, len(numbers) * len(line.split())) for line, numbers in runs]
+
+
+def patience(later: list, earlier: list) -> list[tuple[int, int]]:
     """Index pairs of equal elements, both ascending, as patience diff matches them."""
     matched = []
     parts = [(0, len(later), 0, len(earlier))]
@@ -74,85 +100,122 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def aligned_lines(shared: list[dict]) -> list[int]:
-    """The later document's line numbers that align with the earlier one's.
+def aligned_blocks(own: list[Run], their: list[int], least_words: int = LEAST_WORDS) -> set[int]:
+    """The places of runs in ``own`` that lie in blocks aligned with the marks ``their``, of ``least_words`` words or more.
 
-    ``shared`` has an entry per common line: its numbers in the later document
-    (``lines``) and in the earlier one (``theirs``). What the first alignment
-    leaves is aligned again, which finds blocks that have changed places, until
-    no common line is left. Further copies of an aligned line count with it.
+    What an alignment leaves is aligned again, which finds blocks that have
+    changed places or occur more than once, until nothing is left to align.
     """
-    own = [k for _, k in sorted((n, k) for k, s in enumerate(shared) for n in s["lines"])]
-    their = [k for _, k in sorted((n, k) for k, s in enumerate(shared) for n in s["theirs"])]
-    aligned: set[int] = set()
-    while own:
-        # Without a line that is unique in both, the first copies are aligned.
-        new = {own[i] for i, _ in patience(own, their) or patience([*dict.fromkeys(own)], [*dict.fromkeys(their)])}
-        aligned |= new
-        own, their = ([k for k in side if k not in new] for side in (own, their))
-    return [n for k in sorted(aligned) for n in shared[k]["lines"]]
-
-
-def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (id, original, lines): the lines of a document matched with those of an earlier one.
-
-    Lines count from 0 and are compared without white space at their ends;
-    blank ones don't take part. Neither do rows with a NULL id or text. Rows
-    that repeat an id count as one document with the lines of all its rows.
+    known = set(their)
+    left = [i for i, run in enumerate(own) if run.mark in known]
+    found: set[int] = set()
+    while left:
+        marks = [own[i].mark for i in left]
+        pairs = patience(marks, their)
+        if not pairs:
+            # Without a line that is unique in both, the first copies are aligned.
+            first_own, first_their = ({mark: n for n, mark in reversed([*enumerate(side)])} for side in (marks, their))
+            firsts = list(first_own)[::-1]
+            pairs = [(first_own[firsts[i]], first_their[firsts[i]]) for i, _ in patience(firsts, list(first_their)[::-1])] or [(0, first_their[marks[0]])]
+        block: list[int] = []
+        last = None
+        for i, j in [*((left[i], j) for i, j in pairs), (-1, -1)]:
+            if last and (i, j) != (last[0] + 1, last[1] + 1):
+                if sum(own[n].words for n in block) >= least_words:
+                    found.update(block)
+                block = []
+            block.append(i)
+            last = i, j
+        aligned = {left[i] for i, _ in pairs}
+        left = [i for i in left if i not in aligned]
+    return found
+
+
+def without_repeats(text: str, partners: Iterable[tuple[int, list[int]]], least_words: int = LEAST_WORDS) -> tuple[str, list[int]]:
+    """``text`` without the blocks it shares with ``partners`` (id and marks, taken in order), and the ids of those that had any."""
+    lines, cuts = lines_of(text)
+    runs = runs_of(lines)
+    deleted: set[int] = set()
+    originals = set()
+    for original, their in partners:
+        found = aligned_blocks(runs, their, least_words)
+        if new := {n for i in found for n in runs[i].lines} - deleted:
+            originals.add(original)
+            deleted |= new
+    if not deleted:
+        return text, []
+    # Blank lines go with the deleted line before them.
+    kept, dropped = [], False
+    for n, line in enumerate(lines):
+        dropped = n in deleted or (dropped and not line.strip())
+        if not dropped:
+            kept.append(n)
+    # Where lines are gone, a line break among their cuts stays.
+    between = ["\n" if "\n" in cuts[a:b] else cuts[a] for a, b in zip(kept, kept[1:])]
+    return "".join(lines[n] + cut for n, cut in zip(kept, [*between, ""])), sorted(originals)
+
+
+def line_marks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows (doc, marks, heads): a document's line hashes as 16 bytes each, and their first halves to search by.
+
+    Rows with a NULL id or text, or without lines, are left out.
     """
-    line = F.trim(F.col("_line"), F.lit(" \t\r\f\v"))
-    places = checkpointed(
-        docs.filter(F.col(id).isNotNull())
-        .select(F.col(id).alias("doc"), F.posexplode(F.split(F.col(text), CUTS)).alias("line", "_line"))
-        .filter(line != "")
-        .select("doc", "line", F.xxhash64(line).alias("hash"))
-    )
-    firsts = places.groupBy(F.col("hash").alias("_hash")).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    shared = checkpointed(places.join(firsts, F.col("hash") == F.col("_hash")).select("hash", "doc", "line", "first"))
-    theirs = shared.filter("doc = first").groupBy(F.col("hash").alias("_hash")).agg(F.collect_list("line").alias("theirs"))
-    own = shared.filter("doc > first").groupBy("hash", "doc", "first").agg(F.collect_list("line").alias("lines"))
-    pairs = own.join(theirs, F.col("hash") == F.col("_hash")).groupBy("doc", F.col("first").alias("original")).agg(
-        F.collect_list(F.struct("lines", "theirs")).alias("shared")
-    )
 
-    @F.arrow_udf("array<int>")
-    def matched(shared: pa.Array) -> pa.Array:
-        return pa.array([aligned_lines(pair) for pair in shared.to_pylist()], pa.list_(pa.int32()))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [b"".join([run.mark.to_bytes(16, "little") for run in runs_of(lines_of(t)[0])]) for t in batch["text"].to_pylist()]
+            heads = [list(dict.fromkeys(memoryview(m).cast("q")[::2])) for m in marks]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"], pa.array(marks, pa.binary()), pa.array(heads, pa.list_(pa.int64()))], ["doc", "marks", "heads"]
+            )
 
-    return pairs.select(F.col("doc").alias(id), "original", matched("shared").alias("lines"))
+    given = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
+    return given.mapInArrow(mark, "doc long, marks binary, heads array<long>").filter(F.size("heads") > 0)
 
 
-def without_lines(text: str, matched: set[int], least_words: int) -> str:
-    """``text`` without the runs of ``matched`` lines that have ``least_words`` words or more; blank lines don't part a run."""
-    parts = _CUTS.split(text)
-    lines, cuts = parts[::2], parts[1::2]
-    kept, run, words = [], [], 0
-    for n, line in enumerate([*lines, None]):
-        if line is not None and (n in matched or (run and not line.strip())):
-            run.append(n)
-            words += len(line.split())
-            continue
-        if words < least_words:
-            kept += run
-        run, words = [], 0
-        if line is not None:
-            kept.append(n)
-    # Where lines are gone, a line break among their cuts stays.
-    between = ["\n" if "\n" in cuts[a:b] else cuts[a] for a, b in zip(kept, kept[1:])]
-    return "".join(lines[n] + cut for n, cut in zip(kept, [*between, ""]))
+def partners(marked: DataFrame) -> DataFrame:
+    """Rows (doc, original, holders): the first holders of each document's lines, and how many hold the rarest such line."""
+    places = marked.select("doc", F.explode("heads").alias("head"))
+    firsts = checkpointed(
+        places.groupBy("head").agg(F.min("doc").alias("original"), F.max("doc").alias("last"), F.count("*").alias("holders")).filter("original < last")
+    )
+    total = firsts.agg(F.sum("holders")).first()[0] or 0
+    common = F.col("holders") > total / COMMON_LINES
+    # Fewer lines than COMMON_LINES can have that many holders each.
+    often = places.join(F.broadcast(firsts.filter(common)), "head")
+    seldom = places.join(F.broadcast(firsts.filter(common).select("head")), "head", "left_anti").join(firsts.filter(~common), "head")
+    return often.unionByName(seldom).filter("doc > original").groupBy("doc", "original").agg(F.min("holders").alias("holders"))
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with repeated passages deleted from ``text``, and ``originals``: the
-    ids of the earlier documents whose lines it repeats (NULL if none)."""
-    found = repeated_lines(docs, id, text).groupBy(F.col(id).alias("_doc")).agg(
-        F.flatten(F.collect_list("lines")).alias("_lines"), F.sort_array(F.collect_set("original")).alias("originals")
-    )
+    """``docs`` with repeated passages deleted from ``text``, and ``originals``: the ids of
+    the earlier documents that it repeats them from (NULL if none).
 
-    @F.arrow_udf("string")
-    def clean(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), lines.to_pylist())
-        return pa.array([t if t is None or not n else without_lines(t, set(n), least_words) for t, n in pairs], pa.string())
+    Ids are integers. A row with a NULL id or text stays as it is. Rows that
+    repeat an id are no partners of each other. A column ``originals`` is replaced.
+    """
+    marked = checkpointed(line_marks(docs, id, text))
+    their = marked.select(F.col("doc").alias("original"), "marks")
+    found = partners(marked).join(their, "original").groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "original", "marks"))).alias("_partners")
+    )
 
-    joined = docs.join(found, F.col(id) == F.col("_doc"), "left")
-    return joined.withColumn(text, clean(F.col(text), "_lines")).drop("_doc", "_lines")
+    @F.arrow_udf("text string, originals array<long>")
+    def clean(texts: pa.Array, partners: pa.Array) -> pa.Array:
+        rows = []
+        for value, found in zip(texts, partners):
+            text, originals = value.as_py(), None
+            if found.is_valid and text:
+                given = ((p["original"], _from_bytes(p["marks"])) for p in found.as_py())
+                text, originals = without_repeats(text, given, least_words)
+            rows.append({"text": text, "originals": originals or None})
+        return pa.array(rows, pa.struct([("text", pa.string()), ("originals", pa.list_(pa.int64()))]))
+
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).cast("long").alias("_id"))
+    cleaned = rows.join(found, F.col("_id") == F.col("doc"), "left").withColumn("_clean", clean(F.col("_row")[text], "_partners"))
+    columns = [F.col("_clean.text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "originals"]
+    return cleaned.select(*columns, F.col("_clean.originals").alias("originals"))
+
+
+def _from_bytes(marks: bytes) -> list[int]:
+    return [int.from_bytes(marks[n : n + 16], "little") for n in range(0, len(marks), 16)]

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lakeforge.llm import alignment
@@ -25,7 +26,7 @@ def plain_alignment(aligner, text):
     whole = f" {text}".encode()
     a = aligner.a.plain.encode(f" {text}", add_special_tokens=False).ids if text else []
     b = aligner.b.encode(text) if text else []
-    a_bytes, b_bytes = [aligner.a.bytes[i] for i in a], [aligner.b_bytes[i] for i in b]
+    a_bytes, b_bytes = ([table.joined(np.array([i]))[0] for i in ids] for table, ids in ((aligner.a_table, a), (aligner.b_table, b)))
     if not text or b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
         return 0, 0, "", []
     groups, links, own, other, a_end, b_end = [], [], [], [], 0, 0
@@ -50,15 +51,20 @@ PIECES = [*"aabcdeé ,.!'\n\t  019<>\0\x1c", " ", "▁", "<0x41>", "<s>", "<|en
 
 def test_random_texts(aligner):
     rng = random.Random(3)
-    for _ in range(20_000):
-        text = "".join(rng.choice(PIECES) for _ in range(rng.randint(0, 14)))
-        a, b, a_links, b_links, digest = aligner.align(text)
-        assert (len(a), len(b), digest, list(zip(a[a_links], b[b_links]))) == plain_alignment(aligner, text), repr(text)
+    for _ in range(300):
+        texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 14))) for _ in range(rng.randint(1, 60))]
+        found = aligner.align(texts)
+        links = [Counter() for _ in texts]
+        for text, a, b, times in zip(*(x.tolist() for x in (found.text, found.a, found.b, found.times))):
+            links[text][a, b] = times
+        plain = [plain_alignment(aligner, text) for text in texts]
+        assert [*zip(found.n_a, found.n_b, found.digests, links)] == [(a, b, digest, Counter(pairs)) for a, b, digest, pairs in plain]
+        assert found.n_groups.tolist() == [len(pairs) for *_, pairs in plain]
 
 
 def test_long_white_space_and_words(aligner):
-    for text in (" " * 200_000 + "x", "\n" * 1_000_000, "a" * 200_000):
-        assert len(aligner.align(text)[0]) == len(aligner.a.plain.encode(f" {text}", add_special_tokens=False).ids)
+    texts = [" " * 200_000 + "x", "\n" * 1_000_000, "a" * 200_000]
+    assert aligner.align(texts).n_a.tolist() == [len(aligner.a.plain.encode(f" {t}", add_special_tokens=False).ids) for t in texts]
 
 
 def test_counts_over_a_corpus_with_copies(spark, files, aligner):
