@@ -21,8 +21,10 @@ from lakeforge.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Rounds of scoring, and the confidence and number of different known identifiers that a pattern needs.
-ROUNDS, CONFIDENCE, SUPPORT = 3, 0.8, 5
+#: The confidence and the number of different known identifiers that a pattern needs.
+CONFIDENCE, SUPPORT = 0.8, 5
+#: Rounds of scoring at least; belief in a pattern may need some to reach CONFIDENCE.
+LEAST_ROUNDS = 3
 #: Digits that a number needs to be taken for an identifier.
 LEAST_DIGITS = 6
 
@@ -79,7 +81,11 @@ def seeds(text: str) -> list[tuple[int, int, int]]:
 
 def introductions(text: str, start: int) -> list[str]:
     """The lexical patterns of what begins at ``start``: the last word before it, and the last two."""
-    words = text[max(0, start - 80) : start].lower().split()
+    size, words = 80, []
+    # With a third word, the last two are whole.
+    while len(words) < 3 and size < 2 * start + 80:
+        words = text[max(0, start - size) : start].lower().split()
+        size *= 2
     return [" ".join(words[-n:]) for n in (1, 2) if len(words) >= n]
 
 
@@ -172,7 +178,8 @@ def credible_patterns(seen: DataFrame) -> DataFrame:
     introduces; belief in an unknown value is that in the best pattern that
     introduces it. Values believed with confidence support a pattern like known
     ones. Each round is a join and two grouped aggregates over the graph of
-    patterns and values.
+    patterns and values. Beliefs only rise, and rounds go on until no further
+    pattern becomes credible.
     """
     graph = checkpointed(seen.groupBy("pattern", "value").agg(F.min("kind").alias("known")))
     # A pattern with fewer values than that can't gain the support in any round.
@@ -180,7 +187,9 @@ def credible_patterns(seen: DataFrame) -> DataFrame:
     edges = checkpointed(graph.join(sizes.withColumnRenamed("pattern", "_p"), F.col("pattern") == F.col("_p")).drop("_p"))
     of_form = edges.filter("known IS NOT NULL").select("pattern", "values", "seeds", F.col("known").alias("kind"), F.lit(1.0).alias("belief"), F.lit(0).alias("found"))
     beliefs = of_form
-    for _ in range(ROUNDS):
+    credible = F.col("confidence") >= CONFIDENCE
+    rounds, before, now = 0, 0, 0
+    while rounds < LEAST_ROUNDS or now > before:
         patterns = beliefs.groupBy("pattern", "kind").agg(
             (F.sum("belief") / F.first("values")).alias("confidence"), (F.first("seeds") + F.sum("found")).alias("support")
         )
@@ -192,7 +201,8 @@ def credible_patterns(seen: DataFrame) -> DataFrame:
             "pattern", "values", "seeds", "kind", "belief", (F.col("belief") >= CONFIDENCE).cast("int").alias("found")
         )
         beliefs = of_form.unionByName(guessed)
-    return patterns.filter(F.col("confidence") >= CONFIDENCE).groupBy("pattern").agg(F.max_by("kind", "confidence").alias("kind"))
+        rounds, before, now = rounds + 1, now, patterns.filter(credible).count()
+    return patterns.filter(credible).groupBy("pattern").agg(F.max_by("kind", "confidence").alias("kind"))
 
 
 def personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -98,7 +98,11 @@ def rank(features: np.ndarray, labels: np.ndarray, pairs: int = TRAIN_PAIRS, ste
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id: str = "doc_id", text: str = "text",
         documents: int = TRAIN_DOCUMENTS, seed: int = 0) -> Ranking:
     """Rank a sample of the labelled documents (at most ``documents`` of each
-    class) and cut at the quantile that the share of good labels sets."""
+    class) and cut at the quantile that the share of good labels sets.
+
+    Without labelled documents of both classes nothing can be ranked: all
+    texts then score 1 if the known labels are good, else 0.
+    """
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -110,7 +114,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id: str = "d
     known = np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, 1))
     good = rows["label"].to_numpy()
     if len(np.unique(good)) < 2:
-        raise ValueError("training needs documents of both classes")
+        size = text_features(pa.array([""])).shape[1]
+        return Ranking(np.zeros(size), np.ones(size), np.zeros(size), cut=-30.0 if good.any() else 30.0)
     model = rank(known, good, seed=seed)
     share = labels.filter(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
     weight = np.where(good == 1, share / good.sum(), (1 - share) / (good == 0).sum())

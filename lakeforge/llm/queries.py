@@ -99,9 +99,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of what has a telling form, and all spans."""
     found = pii.personal_data(read_table(text_session(spark), tables_dir, "documents"))
     seeds = F.filter("spans", lambda s: s["seed"])
-    counts = [
-        F.size(F.filter(seeds, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)
-    ]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter(seeds, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(pii.KINDS)]
     digest = F.sha2(_span_digest(seeds).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), _span_digest(F.col("spans")).alias("spans"))
 

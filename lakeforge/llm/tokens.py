@@ -64,7 +64,8 @@ class WordEncoder:
     def _encoded_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its ids. Most are encoded in one go, as lines of one text: a single
         line break between other characters is always a token of its own."""
-        lines = [w for w in words if w and "\n" not in w and not w[-1].isspace()]
+        # White space other than a blank would join the line break before it.
+        lines = [w for w in words if w and "\n" not in w and not w[-1].isspace() and (w[0] == " " or not w[0].isspace())]
         others = list(set(words).difference(lines))
         yield from zip(others, self._encoded(others))
         if lines:
