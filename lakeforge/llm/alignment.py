@@ -20,6 +20,8 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ from lakeforge.session import run_dir
 #: How byte-level vocabularies of this kind part a text before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that are aligned at once.
+BATCH_TEXTS = 50
+
 _LONG_GAP = re.compile(r"\s{10000}")
 
 
@@ -72,6 +77,36 @@ class ByteTokenizer:
         return self.fast.encode_ordinary(text)
 
 
+class Table:
+    """Byte strings by number, which are joined as arrays."""
+
+    def __init__(self, strings: list[bytes]):
+        self.sizes = np.array([*map(len, strings)])
+        self.starts = self.sizes.cumsum() - self.sizes
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+
+    def joined(self, numbers: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The strings of ``numbers`` in a row, and where each ends."""
+        sizes = self.sizes[numbers]
+        ends = sizes.cumsum()
+        places = np.repeat(self.starts[numbers] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.data[places].tobytes(), ends
+
+
+class Alignment(NamedTuple):
+    """Texts' tokens of both kinds, groups and digests; and each text's distinct links: place of the text, ids, and times."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    digests: list[str]
+    text: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    times: np.ndarray
+
+
 class Aligner:
     """Encodes texts with a byte-level tokenizer (a) and one of sentence pieces (b), and aligns the tokens.
 
@@ -83,43 +118,56 @@ class Aligner:
 
         self.a, self.b = ByteTokenizer(byte_file), SentencePieceProcessor(model_file=piece_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a.bytes, self.b_bytes))
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_table, self.b_table = Table(self.a.bytes), Table(b_bytes)
         # Ids as text, each without and with the sign that ends its side of a group.
-        self.written = [f"{i}{end}".encode() for n, last in ((len(self.a_sizes), "|"), (len(pieces), ";")) for i in range(n) for end in (",", last)]
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, str]:
-        """The text's ids of both kinds, where a link is in each, and the digest of its groups.
-
-        All are empty for an empty text, and where the tokens of either kind
-        don't give back the text's bytes.
-        """
-        none = np.zeros(0, np.int64)
-        if not text:
-            return none, none, none, none, ""
-        whole = f" {text}".encode()
-        a, b = np.array(self.a.encode(f" {text}")), np.array(ids := self.b.encode(text))
-        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
-        if a_ends[-1] != len(whole) or b"".join(map(self.b_bytes.__getitem__, ids)) != whole:
-            return none, none, none, none, ""
-        a_links = np.nonzero(b_ends[np.searchsorted(b_ends, a_ends)] == a_ends)[0]
-        b_links = np.searchsorted(b_ends, a_ends[a_links])
-        return a, b, a_links, b_links, self._groups_sha256(a, b, a_links, b_links)
-
-    def _groups_sha256(self, a: np.ndarray, b: np.ndarray, a_links: np.ndarray, b_links: np.ndarray) -> str:
-        """Digest of the groups ``a1,a2|b1;a3|b2,b3``: each group's ids of (a), then those of (b)."""
+        self.written = Table([f"{i}{end}".encode() for size, last in ((len(self.a.bytes), "|"), (len(pieces), ";")) for i in range(size) for end in (",", last)])
+
+    def align(self, texts: list[str | None]) -> Alignment:
+        """Align each text. One that is empty, or whose bytes the tokens of
+        either kind don't give back, has no tokens and an empty digest."""
+        wholes = [f" {t}".encode() if t else b"" for t in texts]
+        a_ids = [self.a.encode(f" {t}") if t else [] for t in texts]
+        b_ids = self.b.encode([t or "" for t in texts], num_threads=1)
+        for table, found in ((self.a_table, a_ids), (self.b_table, b_ids)):
+            data, ends = table.joined(_flat(found))
+            cuts = np.append(0, ends)[np.cumsum([0, *map(len, found)])].tolist()
+            for n, whole in enumerate(wholes):
+                if data[cuts[n] : cuts[n + 1]] != whole:
+                    wholes[n] = b""
+        a_ids, b_ids = ([ids if whole else [] for ids, whole in zip(found, wholes)] for found in (a_ids, b_ids))
+        return self._aligned(a_ids, b_ids)
+
+    def _aligned(self, a_ids: list[list[int]], b_ids: list[list[int]]) -> Alignment:
+        """Align tokens of texts whose bytes are equal in both kinds, all texts as one."""
+        a, b = _flat(a_ids), _flat(b_ids)
+        n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (a_ids, b_ids))
+        a_ends, b_ends = self.a_table.sizes[a].cumsum(), self.b_table.sizes[b].cumsum()
+        b_places = np.searchsorted(b_ends, a_ends)
+        a_links = np.nonzero(b_ends[b_places] == a_ends)[0] if len(b) else b_places
+        b_links = b_places[a_links]
+
+        # Each group's ids of (a), then those of (b): a1,a2|b1;a3|b2,b3;
         codes = np.empty(len(a) + len(b), np.int64)
-        a_codes, b_codes = 2 * a, 2 * (b + len(self.a_sizes))
+        a_codes, b_codes = 2 * a, 2 * (b + len(self.a_table.sizes))
         a_codes[a_links] += 1
         b_codes[b_links] += 1
-        groups = np.arange(len(a_links))
-        a_groups = np.repeat(groups, np.diff(a_links, prepend=-1))
-        b_groups = np.repeat(groups, np.diff(b_links, prepend=-1))
-        codes[np.arange(len(a)) + np.append(0, b_links + 1)[a_groups]] = a_codes
-        codes[np.arange(len(b)) + a_links[b_groups] + 1] = b_codes
-        return hashlib.sha256(b"".join(map(self.written.__getitem__, codes.tolist()))[:-1]).hexdigest()
+        a_before = np.repeat(np.append(0, b_links + 1)[:-1], np.diff(a_links, prepend=-1))
+        b_before = np.repeat(a_links + 1, np.diff(b_links, prepend=-1))
+        codes[np.arange(len(a)) + a_before] = a_codes
+        codes[np.arange(len(b)) + b_before] = b_codes
+        groups, ends = self.written.joined(codes)
+        cuts = np.append(0, ends)[np.append(0, (n_a + n_b).cumsum())].tolist()
+        digests = [hashlib.sha256(groups[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
+
+        text = np.repeat(np.arange(len(n_a)), n_a)[a_links]
+        links, times = np.unique(text << 48 | a[a_links] << 24 | b[b_links], return_counts=True)
+        n_groups = np.bincount(text, minlength=len(n_a))
+        return Alignment(n_a, n_b, n_groups, digests, links >> 48, links >> 24 & 0xFFFFFF, links & 0xFFFFFF, times)
+
+
+def _flat(ids: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
 
 
 @lru_cache(maxsize=1)
@@ -136,21 +184,11 @@ def aligned_texts(texts: DataFrame, byte_file: str, piece_file: str) -> DataFram
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(byte_file, piece_file)
-        for batch in batches:
-            rows, pairs, times = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for text in batch["text"]:
-                a, b, a_links, b_links, digest = aligner.align(text.as_py())
-                found, n = np.unique(a[a_links] << 32 | b[b_links], return_counts=True)
-                rows.append((len(a), len(b), len(a_links), digest, len(found)))
-                pairs.append(found)
-                times.append(n)
-            n_a, n_b, n_groups, digests, sizes = zip(*rows) if rows else [[]] * 5
-            codes = np.concatenate(pairs)
-            links = pa.StructArray.from_arrays(
-                [pa.array(x.astype(np.int32)) for x in (codes >> 32, codes & 0xFFFFFFFF, np.concatenate(times))], ["a", "b", "n"]
-            )
-            offsets = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
-            columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_groups, pa.int64()), pa.array(digests, pa.string())]
+        for batch in (whole.slice(n, BATCH_TEXTS) for whole in batches for n in range(0, whole.num_rows, BATCH_TEXTS)):
+            found = aligner.align(batch["text"].to_pylist())
+            links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (found.a, found.b, found.times)], ["a", "b", "n"])
+            offsets = pa.array(np.searchsorted(found.text, np.arange(batch.num_rows + 1)).astype(np.int32))
+            columns = [*map(pa.array, (found.n_a, found.n_b, found.n_groups)), pa.array(found.digests, pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [batch["text_sha256"], batch["copies"], *columns, pa.ListArray.from_arrays(offsets, links)],
                 ["text_sha256", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"],
