@@ -15,7 +15,7 @@ by cell, so a term's cost doesn't depend on how often it occurs.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +31,7 @@ LEAST_DOCS = 3
 #: Terms listed per group at most, a part of the report's definition.
 TOP_TERMS = 200
 #: Counts that a task holds before it passes them on.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 1_000_000
 #: Terms in a block of the matrix product. Blocks hold terms of like frequency, so they have few levels.
 BLOCK_TERMS = 64
 #: Sources whose level columns are multiplied at once.
@@ -74,46 +74,54 @@ FROM found QUALIFY part = 'pair' OR rank <= 200
 
 
 def term_counts(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """Rows (lang, source, term, n, docs): a term's occurrences in a group and the documents that hold it.
+    """Rows (lang, source, term, n, docs): a term's occurrences in a group, and documents
+    of the language that hold it, to be added up over its sources.
 
-    NULL counts as ''. Tasks count their documents first and pass on sums.
+    NULL counts as ''. Tasks count their documents first and pass on sums, so
+    a term has no more rows than tasks and sources, however common it is. They
+    are brought together by term, which serves later sums per term as well.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, tuple[Counter, Counter]] = {}
+        groups: dict[tuple, Counter] = defaultdict(Counter)
+        holders: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for *group, document in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
-                uses, holders = groups.setdefault(tuple(group), (Counter(), Counter()))
-                terms = document.encode().translate(_TERM_BYTES).split()
-                uses.update(terms)
-                holders.update(set(terms))
-            if sum(len(uses) for uses, _ in groups.values()) > HELD_COUNTS:
-                yield from batches_of(groups)
-                groups.clear()
-        yield from batches_of(groups)
-
-    def batches_of(groups: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (uses, holders) in groups.items():
-            size = len(uses)
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
+                terms = text.translate(_TERM_BYTES).split()
+                groups[lang, source].update(terms)
+                holders[lang].update(set(terms))
+            if sum(map(len, groups.values())) > HELD_COUNTS:
+                yield from passed_on(groups, holders)
+        yield from passed_on(groups, holders)
+
+    def passed_on(groups: dict[tuple, Counter], holders: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        while groups:
+            (lang, source), uses = groups.popitem()
+            size, docs = len(uses), holders[lang]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.repeat(lang, size),
                     pa.repeat(source, size),
                     pa.array(uses, pa.binary()).cast(pa.string()),
                     pa.array(uses.values(), pa.int64()),
-                    pa.array(map(holders.__getitem__, uses), pa.int64()),
+                    # The first source to pass on a term takes all of its documents along.
+                    pa.array([docs.pop(term, 0) for term in uses], pa.int64()),
                 ],
                 ["lang", "source", "term", "n", "docs"],
             )
 
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for c, a in ((lang, "lang"), (source, "source"), (text, "text"))))
-    partial = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    partial = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
     return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def price(count: Column, size: Column) -> Column:
     """``1 + floor(10^9 (count + 1) / size)``, exact for counts of any size."""
-    return F.call_function("div", F.lit(1_000_000_000) * (count + 1).cast("decimal(20,0)"), size.cast("decimal(20,0)")) + 1
+    billionths = F.call_function("div", F.lit(1_000_000_000) * (count + 1), size)
+    # Beyond this, the product doesn't fit a long integer.
+    exact = F.call_function("div", F.lit(1_000_000_000) * (count + 1).cast("decimal(20,0)"), size.cast("decimal(20,0)"))
+    return F.when(count < 9_000_000_000, billionths).otherwise(exact) + 1
 
 
 def divergence(p: Column, q: Column) -> Column:
