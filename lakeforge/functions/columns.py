@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A UTC date-time as event producers write it: date, 'T' or a space, time,
-# an optional fraction and an optional trailing 'Z'.
-UTC_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+# an optional fraction and an optional trailing 'Z'. ``\z`` is the text's very
+# end; ``$`` would also accept a line break after it.
+UTC_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -294,21 +294,21 @@ def history_features(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
 
 
 def scoring_features(hist: DataFrame) -> DataFrame:
-    """The six model inputs, with the fixed fallback when either history is empty."""
+    """The six model inputs, with the fixed fallback when either history is empty.
+
+    A NULL amount makes the ratio to the card holder's mean NULL only where
+    there is a mean to compare with.
+    """
     amount = F.col("amount").cast("double")
     fallback = (F.col("_uh_count") == 0) | (F.col("_mh_count") == 0)
     user_mean = F.col("_uh_avg")
-    ratio = F.when(amount.isNull(), F.lit(None).cast("double")).otherwise(
-        F.when(user_mean.isNull() | (user_mean == 0), F.lit(0.0)).otherwise(amount / user_mean)
-    )
+    no_mean = F.coalesce(user_mean == 0, F.lit(True))
     return hist.withColumns(
         {
             "transaction_amount": amount,
             "user_transaction_count": F.when(fallback, 0.0).otherwise(F.col("_uh_count").cast("double")),
             "merchant_avg_amount": F.when(fallback, 0.0).otherwise(F.coalesce(F.col("_mh_avg"), F.lit(0.0))),
-            "amount_vs_user_avg": F.when(amount.isNull(), F.lit(None).cast("double"))
-            .when(fallback, F.lit(0.0))
-            .otherwise(ratio),
+            "amount_vs_user_avg": F.when(fallback | no_mean, F.lit(0.0)).otherwise(amount / user_mean),
             "transaction_velocity": F.when(fallback, 0.0).otherwise(F.col("_uh_count").cast("double") / 24.0),
             "time_of_day": F.when(fallback, 12.0).otherwise(F.hour(TS).cast("double")),
         }

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,15 +95,15 @@ def with_lineage(df: DataFrame, source: str, target: str) -> DataFrame:
 def silver_rows(df: DataFrame, required: Sequence[str], typed: dict[str, Column], derived: dict[str, Column] | None = None) -> DataFrame:
     """Rows that hold a value in every ``required`` column (NaN is one), with typed
     columns, columns ``derived`` from those, and the time and date of processing."""
-    present = F.forall(F.array(*[F.col(c).isNotNull() for c in required]), lambda p: p) if required else F.lit(True)
+    present = reduce(Column.__and__, [F.col(c).isNotNull() for c in required], F.lit(True))
     stamps = {"processing_time": F.current_timestamp(), "processing_date": F.current_date()}
     return df.filter(present).withColumns(typed).withColumns({**(derived or {}), **stamps})
 
 
 def parse_landing_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with 'T' or a space, or a bare date at midnight; else NULL."""
-    full = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$")
-    date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    full = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z")
+    date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}\z")
     return (
         F.when(full, F.try_to_timestamp(F.regexp_replace(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(date_only, F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
@@ -111,7 +112,7 @@ def parse_landing_timestamp(text: Column) -> Column:
 
 def parse_plain_decimal(text: Column) -> Column:
     """Plain decimal text with an optional sign as a double; anything else NULL."""
-    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"), text.try_cast("double"))
 
 
 def silver_events(latest: DataFrame) -> DataFrame:
@@ -281,6 +282,25 @@ def file_statistics(df: DataFrame, value: str, time_col: str) -> DataFrame:
     )
 
 
+def files_to_read(files: DataFrame, filters: DataFrame, value: str, day: str, name: str) -> DataFrame:
+    """Per filter on a value and a day: the files that may hold matching rows.
+
+    ``files`` is an index of value ranges, a line per file (lo, hi, first_day,
+    last_day). It is spread over the days of each file's span, so filters meet
+    only the files of their day.
+    """
+    days = files.select("lo", "hi", F.explode(F.sequence("first_day", "last_day")).alias("_day"))
+    within = (F.col(day) == F.col("_day")) & (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
+    return filters.select(value, day).join(days, within).groupBy(value, day).agg(F.count("*").alias(name))
+
+
+def value_ranges(table: DataFrame, value: str, time_col: str) -> DataFrame:
+    """The range of a column and of days per data file of a stored table."""
+    return table.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.min(value).alias("lo"), F.max(value).alias("hi"), F.to_date(F.min(time_col)).alias("first_day"), F.to_date(F.max(time_col)).alias("last_day")
+    )
+
+
 def table_statistics(df: DataFrame, time_col: str) -> DataFrame:
     """Bytes, files, lower-median file size, rows and distinct dates of a table."""
     files = df.groupBy(F.col("_metadata.file_path").alias("f")).agg(

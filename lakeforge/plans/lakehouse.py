@@ -19,6 +19,8 @@ CHANGE_TO = "2024-04-01 00:00:00"
 RESTORE_TO = "2024-01-01 00:00:00"
 RETENTION_AS_OF = "2024-04-01 00:00:00"
 RETENTION_HOURS = 168
+#: Files of each layout that the data-skipping report compares.
+SKIPPING_FILES = 64
 TARGET_FILE_BYTES = 128 * lh.MB
 
 
@@ -172,6 +174,30 @@ def zorder_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def zorder_skipping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that a filter on merchant and day must read when transactions lie in
+    order of arrival, and when they lie in z-order of merchant and time.
+
+    Both layouts are written with equally many files and indexed by the value
+    ranges of those files.
+    """
+    txns = _read(spark, tables_dir, "card_transactions")
+    root = run_dir(spark, "skipping")
+    keyed = lh.z_order_key(txns, "merchant_id", "transaction_timestamp")
+    order = {"before": ["received_at", "transaction_id"], "after": ["_z", "transaction_timestamp", "transaction_id"]}
+    found = None
+    for layout, columns in order.items():
+        ranged = keyed.repartitionByRange(SKIPPING_FILES, *columns).sortWithinPartitions(*columns)
+        ranged.drop("_z").write.parquet(f"{root}/{layout}")
+        table = spark.read.parquet(f"{root}/{layout}")
+        if found is None:
+            day = F.to_date("transaction_timestamp").alias("day")
+            found = table.groupBy("merchant_id", day).agg(F.count("*").alias("matching_rows"))
+        files = lh.value_ranges(table, "merchant_id", "transaction_timestamp")
+        found = found.join(lh.files_to_read(files, found, "merchant_id", "day", f"files_{layout}"), ["merchant_id", "day"])
+    return found
+
+
 def compact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the message table as ceil(bytes / 128 MB) files."""
     messages = _read(spark, tables_dir, "event_messages")

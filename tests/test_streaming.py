@@ -3,6 +3,7 @@ the batch result: no event lost, none emitted twice, sessions and gold
 windows spanning both micro-batches merged."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,3 +65,40 @@ def test_sessions_restart(spark, sf_dir, topic_in_two_files, tmp_path):
 def test_event_job_restart(spark, sf_dir, topic_in_two_files, tmp_path):
     got = _run_in_two_steps(spark, live.event_job, topic_in_two_files, tmp_path)
     assert_same(got, sf_dir, plans.EVENTS_GOLD_SQL, digits=6)
+
+
+def test_first_arrival_counts_even_without_a_time(spark, tmp_path):
+    """Made-up records: the first copy of 'a' has a bad time, in the same file and in an earlier one."""
+    import datetime as dt
+
+    def record(event, text, offset):
+        payload = f'{{"event_id": "{event}", "event_type": "click", "user_id": "u", "timestamp": "{text}"}}'
+        return "user-events", 0, offset, "u", payload, dt.datetime(2024, 3, 1, 12, 0, offset)
+
+    schema = "topic string, msg_partition int, msg_offset bigint, msg_key string, payload string, broker_time timestamp"
+    files = [
+        [record("a", "soon", 0), record("a", "2024-03-01T12:00:00", 1), record("b", "2024-03-01T12:00:01", 2), record("c", "soon", 3)],
+        [record("a", "2024-03-01T12:00:00", 4), record("c", "2024-03-01T12:00:00", 5), record("b", "2024-03-01T12:00:01", 6), record("d", "2024-03-01T12:00:09", 7)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/topic")
+        gold = live.event_job(spark, stream, f"{tmp_path}/out")
+    assert sum(r.event_count for r in gold.collect()) == 2
+    assert sorted(r.event_id for r in spark.read.parquet(f"{tmp_path}/out/bronze").collect()) == ["b", "d"]
+
+
+def test_a_batch_reads_only_its_own_days(spark, sf_dir, tmp_path):
+    """Ten days one after another: the last batch's search for copies reads one day, like the second's."""
+    messages = read_table(spark, sf_dir, "event_messages").withColumn("day", F.to_date("broker_time"))
+    for day in range(1, 11):
+        rows = messages.filter(F.col("day") == f"2024-03-{day:02}").drop("day")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        live.deduplicate_stream(spark, spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/topic"), f"{tmp_path}/out")
+    events = spark.read.parquet(f"{tmp_path}/out/events")
+    assert events.groupBy("event_id").count().filter("count > 1").count() == 0
+    late = spark.createDataFrame([("x", "2024-03-10")], "event_id string, event_date string")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    unseen = live._unseen(spark, late, f"{tmp_path}/out/events", 10)
+    scan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ = 2024-03-10", scan), scan
