@@ -1,47 +1,77 @@
 """Model jobs on labelled card transactions: the stratified split, AUC of a
 score, ensemble training and evaluation, early stopping, day-by-day online
 updates, an isolation forest, Shapley explanations and champion/challenger
-comparison."""
+comparison.
+
+The fraud ensemble is trained once and kept in a model store below the shared
+folder; jobs that score or explain load it from there."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import hashlib
+import time
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators import ensemble as en
 from lakeforge.operators import fraud as fr
 from lakeforge.operators import iforest
 from lakeforge.operators import models as ml
 from lakeforge.operators.stats import exact_quantiles, single_row
-from lakeforge.session import configure, run_dir
+from lakeforge.session import configure, run_dir, shared_dir
 from lakeforge.sources.tables import read_table
 
 FEATURES = list(ml.TRAINING_FEATURES)
 BACKGROUND_ROWS = 16
 
+#: The day whose transactions a new model is tried on.
+TRIAL_DAY = "2024-03-31"
+#: Batches into which the trial day is cut to measure scoring time.
+TRIAL_BATCHES = 6
+#: Limits beyond which a tried model is rolled back: loss of AUC, milliseconds per transaction, share without a score.
+MOST_AUC_LOSS, MOST_LATENCY_MS, MOST_ERRORS = 0.01, 750.0, 0.005
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
     return read_table(spark, tables_dir, "card_transactions"), read_table(spark, tables_dir, "fraud_outcomes")
 
 
-def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled examples with their six features and split, saved once per run
-    so every model reads the same materialized rows."""
+def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct transaction with its six features; ``label`` and ``split`` are NULL without a
+    trusted outcome. Saved once per run, so every model reads the same rows."""
     txns, outcomes = _inputs(spark, tables_dir)
     unique = fr.unique_transactions(txns)
     labels = fr.trusted_outcomes(outcomes).select("transaction_id", "label")
     labels = labels.join(unique.select("transaction_id"), "transaction_id", "left_semi")
     split = fr.split_labels(labels).select("transaction_id", "split")
-    feats = ml.training_features(labels, unique).join(split, "transaction_id")
+    wanted = unique.select("transaction_id").join(labels, "transaction_id", "left")
     path = f"{run_dir(spark, 'examples')}/examples"
-    feats.write.mode("overwrite").parquet(path)
+    ml.training_features(wanted, unique).join(split, "transaction_id", "left").write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled transactions with their six features and split."""
+    return _transactions(spark, tables_dir).filter(F.col("label").isNotNull())
+
+
+def deployed_ensemble(spark: SparkSession, tables_dir: str, examples: DataFrame) -> tuple[str, PipelineModel]:
+    """Version and model of the ensemble kept for these tables; trained on ``examples`` if there is none yet."""
+    name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    store = en.ModelStore(spark, f"{shared_dir(spark)}/lakeforge/fraud_ensemble/{name}")
+    version = store.deployed()
+    if version is None:
+        version = store.save(en.fit_ensemble(examples.filter("split = 'train'"), FEATURES))
+        store.decide(version, "deploy")
+    return version, store.load(version)
+
+
 def _scaled(examples: DataFrame):
     train = examples.filter(F.col("split") == "train")
     test = examples.filter(F.col("split") == "test")
@@ -67,72 +97,141 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the ensemble and report every member, the soft vote and the
     stacked model on the test split.
 
-    The members are fitted concurrently (independent Spark jobs). The
-    stacked meta-model learns from out-of-fold member probabilities: each
-    training row is scored by members fitted on the other fold.
+    The ensemble is saved as one model, the stacked model beside it. That one
+    learns from out-of-fold member probabilities: each training row is scored
+    by members fitted on the other fold.
     """
     examples = _examples(spark, tables_dir)
-    train, test, stats = _scaled(examples)
+    train, test = (examples.filter(F.col("split") == part) for part in ("train", "test"))
     out = run_dir(spark, "model_training")
-    learners = ml.base_learners()
-
-    def fit(item):
-        name, est = item
-        return name, est.fit(train)
+    store = en.ModelStore(spark, f"{out}/models")
+    version = store.save(en.fit_ensemble(train, FEATURES))
+    store.decide(version, "deploy")
+    names = list(ml.base_learners())
+
+    def member_scores(ensemble: PipelineModel, rows: DataFrame) -> DataFrame:
+        scored = ensemble.transform(rows)
+        for name in names:
+            scored = ml.positive_probability(scored, f"p_{name}", f"p_{name}")
+        return scored.select("transaction_id", "label", *(f"p_{n}" for n in names), F.col("fraud_probability").alias("p_soft_vote"))
+
+    fold = F.abs(F.xxhash64("transaction_id")) % 2
+    other_folds = [en.fit_ensemble(train.filter(fold != k), FEATURES) for k in (0, 1)]
+    unseen = [member_scores(model, train.filter(fold == k)) for k, model in enumerate(other_folds)]
+    assembler = VectorAssembler(inputCols=[f"p_{n}" for n in names], outputCol="meta")
+    booster = GBTClassifier(maxIter=50, maxDepth=3, labelCol="label", featuresCol="meta", seed=42)
+    stacked = PipelineModel([assembler, booster.fit(assembler.transform(unseen[0].unionByName(unseen[1])))])
+    stacked.save(f"{out}/stacked")
+
+    scored = ml.positive_probability(stacked.transform(member_scores(store.load(version), test)), name="p_stacked")
+    scored.select("transaction_id", "label", *(f"p_{n}" for n in [*names, "soft_vote", "stacked"])).write.parquet(f"{out}/scores")
+    scored = spark.read.parquet(f"{out}/scores")
+    for name in [*names, "soft_vote", "stacked"]:
+        report = ml.classification_report(scored, f"p_{name}", "label", name)
+        report.withColumns({"report_time": F.current_timestamp(), "model_type": F.lit("fraud_ensemble")}).write.mode("append").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report").drop("report_time", "model_type")
 
-    folds = train.withColumn("_fold", (F.abs(F.xxhash64("transaction_id")) % 2).cast("int"))
 
-    def fit_fold(item):
-        (name, est), k = item
-        return name, k, est.copy().fit(folds.filter(F.col("_fold") != k))
+def saved_ensemble_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A work list for investigators: the saved ensemble's score of every transaction without a trusted outcome."""
+    transactions = _transactions(spark, tables_dir)
+    version, ensemble = deployed_ensemble(spark, tables_dir, transactions.filter(F.col("label").isNotNull()))
+    scored = ensemble.transform(transactions.filter(F.col("label").isNull()))
+    sent = fr.unique_transactions(_inputs(spark, tables_dir)[0]).select("transaction_id", "user_id", "merchant_id", "amount")
+    p = F.col("fraud_probability")
+    return scored.select("transaction_id", "fraud_probability").join(sent, "transaction_id").select(
+        "transaction_id",
+        "user_id",
+        "merchant_id",
+        "amount",
+        "fraud_probability",
+        (p > 0.5).cast("int").alias("is_fraud"),
+        (2 * F.abs(p - 0.5)).alias("confidence"),
+        F.when(p < 0.3, "low").when(p < 0.7, "medium").otherwise("high").alias("risk_level"),
+        F.lit(version).alias("model_version"),
+    )
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        members = dict(pool.map(fit, learners.items()))
-        fold_models = list(pool.map(fit_fold, [(item, k) for item in learners.items() for k in (0, 1)]))
 
-    scored = test.select("transaction_id", "label", "features")
-    for name, model in members.items():
-        scored = ml.positive_probability(model.transform(scored), name=f"p_{name}").drop(
-            "rawPrediction", "probability", "prediction"
-        )
-    names = list(members)
-    scored = scored.withColumn("p_soft_vote", ml.soft_vote([f"p_{n}" for n in names]))
-
-    oof_parts = []
-    for k in (0, 1):
-        part = folds.filter(F.col("_fold") == k).select("transaction_id", "label", "features")
-        for name, fold, model in fold_models:
-            if fold == k:
-                part = ml.positive_probability(model.transform(part), name=f"p_{name}").drop(
-                    "rawPrediction", "probability", "prediction"
-                )
-        oof_parts.append(part)
-    oof = oof_parts[0].unionByName(oof_parts[1])
-    meta_in = [f"p_{n}" for n in names]
-    from pyspark.ml.feature import VectorAssembler
-
-    meta_assembler = VectorAssembler(inputCols=meta_in, outputCol="meta")
-    meta = GBTClassifier(maxIter=50, maxDepth=3, labelCol="label", featuresCol="meta", seed=42).fit(
-        meta_assembler.transform(oof)
+def _trial(spark: SparkSession, model: PipelineModel, live: DataFrame, out: str) -> dict:
+    """Score live transactions in batches of equal time spans, timing each; returns what the decision needs."""
+    hours = 24 // TRIAL_BATCHES
+    times = []
+    for first in range(0, 24, hours):
+        batch = live.filter(F.hour(fr.TS).between(first, first + hours - 1))
+        began = time.monotonic()
+        model.transform(batch).select("transaction_id", "label", "fraud_probability", F.lit(first).alias("batch")).write.mode("append").parquet(out)
+        times.append((first, (time.monotonic() - began) * 1000))
+    scored = spark.read.parquet(out)
+    rows = scored.groupBy("batch").agg(F.count("*").alias("rows"))
+    latency = rows.join(F.broadcast(spark.createDataFrame(times, "batch int, ms double")), "batch").select(F.col("rows"), (F.col("ms") / F.col("rows")).alias("ms"))
+    found = single_row(scored.agg(F.count("*").alias("trial_rows"), F.avg(F.isnull("fraud_probability").cast("double")).alias("error_rate")))
+    return {
+        **found.asDict(),
+        "trial_auc": single_row(ml.auc(scored, "fraud_probability", "label"))["auc"],
+        "p95_latency_ms": latency.agg(F.expr("percentile(ms, 0.95, rows)")).first()[0],
+    }
+
+
+def release_decision(production: dict, candidate: dict) -> str:
+    """``keep`` production, ``roll_back`` to it after the trial, or ``deploy`` the candidate.
+
+    A figure that is missing (None) speaks neither for nor against a model.
+    """
+    old, new = production["holdout_auc"], candidate["holdout_auc"]
+    if old is None or new is None or new <= old:
+        return "keep"
+    old, new = production["trial_auc"], candidate["trial_auc"]
+    worse = old is not None and new is not None and old - new > MOST_AUC_LOSS
+    slow = candidate["p95_latency_ms"] is not None and candidate["p95_latency_ms"] > MOST_LATENCY_MS
+    failing = candidate["error_rate"] is not None and candidate["error_rate"] > MOST_ERRORS
+    return "roll_back" if worse or slow or failing else "deploy"
+
+
+def release_model(spark: SparkSession, transactions: DataFrame, store: en.ModelStore, trial_day: str = TRIAL_DAY) -> DataFrame:
+    """Fit a candidate on all examples before ``trial_day``, try it beside the deployed
+    model on that day's transactions, and record the decision in ``store``.
+
+    Without a deployed model, production is fitted on the examples up to the
+    day before. A line per model tells what the decision rests on.
+    """
+    day = F.lit(trial_day).cast("timestamp")
+    known = transactions.filter(F.col("label").isNotNull() & (F.col(fr.TS) < day))
+    train, holdout = (known.filter(F.col("split") == part) for part in ("train", "test"))
+
+    def released(until: Column, decision: str) -> str:
+        rows = train.filter(F.col(fr.TS) < until)
+        version = store.save(en.fit_ensemble(rows, FEATURES))
+        store.decide(version, decision, rows.count())
+        return version
+
+    versions = {
+        "production": store.deployed() or released(day - F.expr("INTERVAL 1 DAY"), "deploy"),
+        "candidate": released(day, "try"),
+    }
+    live = transactions.filter(F.to_date(fr.TS) >= F.to_date(day)).withColumn(
+        "_arm", F.when(F.pmod(F.xxhash64("transaction_id", F.lit(11)), F.lit(10)) == 0, "candidate").otherwise("production")
     )
-    scored = ml.positive_probability(meta.transform(meta_assembler.transform(scored)), name="p_stacked")
-    scored = scored.select("transaction_id", "label", *[f"p_{n}" for n in [*names, "soft_vote", "stacked"]]).cache()
-
-    reports = [ml.classification_report(scored, f"p_{n}", "label", n) for n in [*names, "soft_vote", "stacked"]]
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    spark.createDataFrame(
-        [(FEATURES, [float(stats[f"m_{c}"] or 0.0) for c in FEATURES], [float(stats[f"s_{c}"] or 0.0) for c in FEATURES])],
-        "features array<string>, means array<double>, deviations array<double>",
-    ).write.mode("overwrite").parquet(f"{out}/model/scaling")
-    for name, model in members.items():
-        model.write().overwrite().save(f"{out}/model/{name}")
-    meta.write().overwrite().save(f"{out}/model/stacked")
-    report.withColumns({"report_time": F.current_timestamp(), "model_type": F.lit("fraud_ensemble")}).write.mode(
-        "append"
-    ).parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report").drop("report_time", "model_type")
+    found = {}
+    out = run_dir(spark, "model_trial")
+    for name, version in versions.items():
+        model = store.load(version)
+        area = single_row(ml.auc(model.transform(holdout), "fraud_probability", "label"))["auc"]
+        trial = _trial(spark, model, live.filter(F.col("_arm") == name), f"{out}/{name}")
+        found[name] = {"training_rows": store.training_rows(version), "holdout_auc": area, **trial}
+    decision = release_decision(found["production"], found["candidate"])
+    store.decide(versions["candidate"], decision, found["candidate"]["training_rows"])
+    columns = {
+        "training_rows": "bigint", "holdout_auc": "double", "trial_rows": "bigint", "trial_auc": "double",
+        "p95_latency_ms": "double", "error_rate": "double",
+    }
+    lines = [(name, *(figures[c] for c in columns), decision) for name, figures in found.items()]
+    return spark.createDataFrame(lines, f"model string, {', '.join(f'{c} {t}' for c, t in columns.items())}, decision string")
+
+
+def model_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the fraud ensemble with the newest day, try it on live traffic, and deploy it or not."""
+    store = en.ModelStore(spark, f"{run_dir(spark, 'model_release')}/models")
+    return release_model(spark, _transactions(spark, tables_dir), store)
 
 
 def train_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,17 +371,13 @@ def isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _explained(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Shapley contributions of the first boosted member for every test row."""
     examples = _examples(spark, tables_dir)
-    train, test, _ = _scaled(examples)
-    model = ml.base_learners()["gbt_1"].fit(train)
+    train, test = (examples.filter(F.col("split") == part) for part in ("train", "test"))
+    _, ensemble = deployed_ensemble(spark, tables_dir, examples)
     background = [
         [float(r[c]) for c in FEATURES]
         for r in train.orderBy(F.xxhash64("transaction_id", F.lit(42)), "transaction_id").limit(BACKGROUND_ROWS).collect()
     ]
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import VectorAssembler
-
-    pipeline = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), model])
-    contributions = ml.shapley_contributions(test.drop("features"), pipeline, FEATURES, background)
+    contributions = ml.shapley_contributions(test, en.member(ensemble, "gbt_1"), FEATURES, background, prob_col="p_gbt_1")
     path = f"{run_dir(spark, 'explanations')}/contributions"
     contributions.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), test
