@@ -455,6 +455,20 @@ def ranked_top(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def query_pattern(text: Column) -> Column:
+    """A query's text without its values: literals, numbers and lists of them become ``?``,
+    white space shrinks to single spaces, and letters become lower case."""
+    for pattern, by in (
+        (r"'[^']*'", "?"),
+        (r"(?<![A-Za-z0-9_])[0-9]+(?![A-Za-z0-9_])", "?"),
+        (r"[ \t\r\n]+", " "),
+        (r"^ | \z", ""),
+        (r"\?(?:, ?\?)+", "?"),
+    ):
+        text = F.regexp_replace(text, pattern, by)
+    return F.lower(text)
+
+
 def slowest_queries(log: DataFrame, as_of: Column, days: int = 7, n: int = 100) -> DataFrame:
     """The ``n`` longest-running queries that started in the ``days`` before ``as_of``."""
     recent = log.filter(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import fraud as fr
+from lakeforge.operators import merchants as mc
 from lakeforge.session import checkpointed, configure, run_dir
 from lakeforge.sources import sinks
 from lakeforge.sources.tables import read_table, stream_table
@@ -27,6 +28,8 @@ PREDICTION_FIELDS = (
     "risk_level",
 )
 BEHAVIOUR_AS_OF = "2024-04-01 00:00:00"
+CHURN_CUT = "2024-03-16 00:00:00"
+RELATED_MERCHANTS = 10
 
 
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -84,6 +87,21 @@ def user_merchant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.user_merchant_profiles(txns)
 
 
+def related_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant, the ten merchants whose customers overlap most with its own."""
+    (txns,) = _read(spark, tables_dir, "card_transactions")
+    found = mc.most_similar(txns, "merchant_id", "user_id", RELATED_MERCHANTS)
+    return found.withColumnsRenamed(
+        {"item_a": "merchant_id", "item_b": "related_merchant_id", "shared": "shared_customers"}
+    )
+
+
+def merchant_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each merchant who stayed away in the second half of the month, and who came new."""
+    (txns,) = _read(spark, tables_dir, "card_transactions")
+    return mc.churn(txns, "merchant_id", "user_id", F.col(fr.TS) >= F.lit(CHURN_CUT).cast("timestamp"))
+
+
 def layered_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     (txns,) = _read(spark, tables_dir, "card_transactions")
     return fr.layered_decision(checkpointed(fr.unique_transactions(txns)))
@@ -239,6 +257,25 @@ SELECT p.user_id, p.merchant_id, u.f AS user_merchant_frequency, m.s AS merchant
 FROM pairs p JOIN u USING (user_id) JOIN m USING (merchant_id) JOIN r USING (merchant_id)
 """
 
+RELATED_MERCHANTS_SQL = """
+WITH v AS (SELECT DISTINCT merchant_id, user_id FROM card_transactions),
+n AS (SELECT merchant_id, count(*) AS size FROM v GROUP BY 1),
+p AS (SELECT a.merchant_id, b.merchant_id AS related_merchant_id, count(*) AS shared_customers
+  FROM v a JOIN v b ON a.user_id = b.user_id AND a.merchant_id <> b.merchant_id GROUP BY ALL)
+SELECT p.*, shared_customers / (a.size + b.size - shared_customers) AS similarity,
+  row_number() OVER (PARTITION BY p.merchant_id ORDER BY shared_customers / (a.size + b.size - shared_customers) DESC, related_merchant_id) AS rank
+FROM p JOIN n a ON a.merchant_id = p.merchant_id JOIN n b ON b.merchant_id = related_merchant_id QUALIFY rank <= 10
+"""
+
+MERCHANT_CHURN_SQL = """
+WITH v AS (SELECT merchant_id, user_id, bool_or(transaction_timestamp < TIMESTAMP '2024-03-16') AS before,
+  bool_or(transaction_timestamp >= TIMESTAMP '2024-03-16') AS after FROM card_transactions GROUP BY ALL)
+SELECT merchant_id, count(*) FILTER (before) AS earlier_customers, count(*) FILTER (before AND after) AS returning_customers,
+  count(*) FILTER (NOT before) AS new_customers,
+  1 - count(*) FILTER (before AND after) / nullif(count(*) FILTER (before), 0) AS churn_rate
+FROM v GROUP BY 1
+"""
+
 TRANSACTION_FEATURES_SQL = UNIQUE_TRANSACTIONS_SQL + """
 , uh AS (
   SELECT a.transaction_id, count(b.transaction_id) AS n, avg(b.amount) AS mean
@@ -254,8 +291,7 @@ TRANSACTION_FEATURES_SQL = UNIQUE_TRANSACTIONS_SQL + """
 SELECT t.transaction_id, t.amount AS transaction_amount,
   CASE WHEN uh.n = 0 OR mh.n = 0 THEN 0 ELSE uh.n END::DOUBLE AS user_transaction_count,
   CASE WHEN uh.n = 0 OR mh.n = 0 THEN 0 ELSE coalesce(mh.mean, 0) END::DOUBLE AS merchant_avg_amount,
-  CASE WHEN t.amount IS NULL THEN NULL WHEN uh.n = 0 OR mh.n = 0 THEN 0
-       WHEN uh.mean IS NULL OR uh.mean = 0 THEN 0 ELSE t.amount / uh.mean END AS amount_vs_user_avg,
+  CASE WHEN uh.n = 0 OR mh.n = 0 OR uh.mean IS NULL OR uh.mean = 0 THEN 0 ELSE t.amount / uh.mean END AS amount_vs_user_avg,
   CASE WHEN uh.n = 0 OR mh.n = 0 THEN 0 ELSE uh.n / 24.0 END AS transaction_velocity,
   CASE WHEN uh.n = 0 OR mh.n = 0 THEN 12 ELSE hour(t.transaction_timestamp) END::DOUBLE AS time_of_day
 FROM t JOIN uh USING (transaction_id) JOIN mh USING (transaction_id)

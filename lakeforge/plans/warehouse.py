@@ -220,6 +220,19 @@ def slowest_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.slowest_queries(log, _ts(QUERY_LOG_AS_OF))
 
 
+def query_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load per query pattern: queries that differ only in their values count together."""
+    (log,) = _tables(spark, tables_dir, "query_log")
+    return log.groupBy(wh.query_pattern(F.col("query_text")).alias("pattern")).agg(
+        F.count("*").alias("runs"),
+        F.count_distinct("user_name").alias("users"),
+        F.sum("execution_time").alias("total_execution_time"),
+        F.max("execution_time").alias("max_execution_time"),
+        F.sum("queue_time").alias("total_queue_time"),
+        F.sum("rows_scanned").alias("total_rows_scanned"),
+    )
+
+
 def segment_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, changes, products = _tables(spark, tables_dir, "order_lines", "customer_updates", "product_catalog")
     fact = wh.sales_amounts(wh.unique_orders(lines))
@@ -362,6 +375,18 @@ FROM fact f JOIN latest l ON f.customer_id = l.customer_id
 GROUP BY 1, 2, 3
 """
 
+QUERY_PATTERNS_SQL = r"""
+WITH a AS (SELECT *, regexp_replace(query_text, '''[^'']*''', '?', 'g') AS t FROM query_log),
+-- Digits next to a letter or sign of a name stay: runs of such characters are replaced by themselves.
+b AS (SELECT *, list_aggregate(list_transform(regexp_extract_all(t, '[A-Za-z0-9_]+|[^A-Za-z0-9_]+'),
+  lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN '?' ELSE x END), 'string_agg', '') AS u FROM a),
+c AS (SELECT *, trim(regexp_replace(u, '[ \t\r\n]+', ' ', 'g')) AS w FROM b)
+SELECT lower(regexp_replace(w, '\?(, ?\?)+', '?', 'g')) AS pattern, count(*) AS runs, count(DISTINCT user_name) AS users,
+  sum(execution_time) AS total_execution_time, max(execution_time) AS max_execution_time,
+  sum(queue_time) AS total_queue_time, sum(rows_scanned) AS total_rows_scanned
+FROM c GROUP BY 1
+"""
+
 SLOWEST_QUERIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY execution_time DESC, query_id) AS INTEGER) AS rank, query_id, user_name,
   query_text, execution_time, queue_time, compilation_time, rows_produced, rows_scanned, start_time
