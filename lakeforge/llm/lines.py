@@ -24,25 +24,34 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.session import checkpointed
+from lakeforge.session import checkpointed, run_dir
 
 #: Words that an aligned block must have to be deleted.
 LEAST_WORDS = 5
 #: Lines whose first holders are broadcast: those with more than one in so many of all lines. There are fewer than that.
 COMMON_LINES = 10_000
 
-_CUTS = re.compile(r"""(\n|(?:(?<=[.!?…])|(?<=[.!?…]["')\]”’»]))[ \t]+|(?<=[。！？])[ \t]*)""")
+# A line break, or blanks after a sentence's end, which a quotation mark or bracket may follow.
+_CUTS = re.compile(r"""([\n \t](?:(?<=\n)|(?:(?<=[.!?…][ \t])|(?<=[.!?…]["')\]”’»][ \t]))[ \t]*))""")
+_WIDE_END = re.compile("(?<=[。！？])")
 
 
 def lines_of(text: str) -> tuple[list[str], list[str]]:
     """A text's lines, and the cuts after all but the last."""
     parts = _CUTS.split(text)
-    return parts[::2], parts[1::2]
+    lines, cuts = parts[::2], parts[1::2]
+    if not _WIDE_END.search(text):
+        return lines, cuts
+    # Sentences in Chinese or Japanese end without a blank.
+    pieces = [_WIDE_END.split(line) for line in lines]
+    cuts = [cut for parts, cut in zip(pieces, [*cuts, ""]) for cut in [*[""] * (len(parts) - 1), cut]]
+    return [part for parts in pieces for part in parts], cuts[:-1]
 
 
 class Run(NamedTuple):
@@ -100,54 +109,66 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def aligned_blocks(own: list[Run], their: list[int], least_words: int = LEAST_WORDS) -> set[int]:
-    """The places of runs in ``own`` that lie in blocks aligned with the marks ``their``, of ``least_words`` words or more.
+class Shared(NamedTuple):
+    """A line that two documents share: its hash, its words, and the places of its runs in either."""
+
+    mark: int
+    words: int
+    own: list[int]
+    their: list[int]
+
+
+def aligned_blocks(shared: list[Shared], least_words: int = LEAST_WORDS) -> set[int]:
+    """The later document's runs that lie in blocks of ``least_words`` words or more, aligned with the earlier one.
 
     What an alignment leaves is aligned again, which finds blocks that have
     changed places or occur more than once, until nothing is left to align.
     """
-    known = set(their)
-    left = [i for i, run in enumerate(own) if run.mark in known]
+    words = {line.mark: line.words for line in shared}
+    left = sorted((place, line.mark) for line in shared for place in line.own)
+    their = sorted((place, line.mark) for line in shared for place in line.their)
+    their_marks = [mark for _, mark in their]
     found: set[int] = set()
     while left:
-        marks = [own[i].mark for i in left]
-        pairs = patience(marks, their)
+        marks = [mark for _, mark in left]
+        pairs = patience(marks, their_marks)
         if not pairs:
             # Without a line that is unique in both, the first copies are aligned.
-            first_own, first_their = ({mark: n for n, mark in reversed([*enumerate(side)])} for side in (marks, their))
-            firsts = list(first_own)[::-1]
-            pairs = [(first_own[firsts[i]], first_their[firsts[i]]) for i, _ in patience(firsts, list(first_their)[::-1])] or [(0, first_their[marks[0]])]
-        block: list[int] = []
+            firsts = [list(dict.fromkeys(side)) for side in (marks, their_marks)]
+            pairs = [(marks.index(firsts[0][i]), their_marks.index(firsts[1][j])) for i, j in patience(*firsts)]
+            pairs = pairs or [(0, their_marks.index(marks[0]))]
+        block: list[tuple[int, int]] = []
         last = None
-        for i, j in [*((left[i], j) for i, j in pairs), (-1, -1)]:
-            if last and (i, j) != (last[0] + 1, last[1] + 1):
-                if sum(own[n].words for n in block) >= least_words:
-                    found.update(block)
+        for i, j in [*pairs, (-1, -1)]:
+            here = (left[i][0], their[j][0]) if i >= 0 else None
+            if last and here != (last[0] + 1, last[1] + 1):
+                if sum(words[mark] for _, mark in block) >= least_words:
+                    found.update(place for place, _ in block)
                 block = []
-            block.append(i)
-            last = i, j
-        aligned = {left[i] for i, _ in pairs}
-        left = [i for i in left if i not in aligned]
+            block.append(left[i])
+            last = here
+        aligned = {i for i, _ in pairs}
+        left = [run for i, run in enumerate(left) if i not in aligned]
     return found
 
 
-def without_repeats(text: str, partners: Iterable[tuple[int, list[int]]], least_words: int = LEAST_WORDS) -> tuple[str, list[int]]:
-    """``text`` without the blocks it shares with ``partners`` (id and marks, taken in order), and the ids of those that had any."""
-    lines, cuts = lines_of(text)
-    runs = runs_of(lines)
+def without_repeats(text: str, partners: Iterable[tuple[int, list[Shared]]], least_words: int = LEAST_WORDS) -> tuple[str, list[int]]:
+    """``text`` without the blocks it shares with ``partners`` (id and shared lines, taken in order), and the ids of those that had any."""
     deleted: set[int] = set()
     originals = set()
-    for original, their in partners:
-        found = aligned_blocks(runs, their, least_words)
-        if new := {n for i in found for n in runs[i].lines} - deleted:
+    for original, shared in partners:
+        new = aligned_blocks(shared, least_words) - deleted
+        if new:
             originals.add(original)
             deleted |= new
     if not deleted:
         return text, []
+    lines, cuts = lines_of(text)
+    gone = {n for place, run in enumerate(runs_of(lines)) if place in deleted for n in run.lines}
     # Blank lines go with the deleted line before them.
     kept, dropped = [], False
     for n, line in enumerate(lines):
-        dropped = n in deleted or (dropped and not line.strip())
+        dropped = n in gone or (dropped and not line.strip())
         if not dropped:
             kept.append(n)
     # Where lines are gone, a line break among their cuts stays.
@@ -155,36 +176,52 @@ def without_repeats(text: str, partners: Iterable[tuple[int, list[int]]], least_
     return "".join(lines[n] + cut for n, cut in zip(kept, [*between, ""])), sorted(originals)
 
 
-def line_marks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (doc, marks, heads): a document's line hashes as 16 bytes each, and their first halves to search by.
+def line_places(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows (mark, rest, doc, words, places): each different line of a document, by the
+    halves of its hash, with its words and the places of its runs.
 
-    Rows with a NULL id or text, or without lines, are left out.
+    Rows with a NULL id or text are left out.
     """
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [b"".join([run.mark.to_bytes(16, "little") for run in runs_of(lines_of(t)[0])]) for t in batch["text"].to_pylist()]
-            heads = [list(dict.fromkeys(memoryview(m).cast("q")[::2])) for m in marks]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(marks, pa.binary()), pa.array(heads, pa.list_(pa.int64()))], ["doc", "marks", "heads"]
-            )
+            rows: list[tuple] = []
+            for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
+                found: dict[int, tuple] = {}
+                for n, run in enumerate(runs_of(lines_of(text)[0])):
+                    found.setdefault(run.mark, (doc, run.words, []))[2].append(n)
+                rows += [(mark, *line) for mark, line in found.items()]
+            marks, docs, words, places = zip(*rows) if rows else [[]] * 4
+            halves = np.frombuffer(b"".join([m.to_bytes(16, "little") for m in marks]), np.int64).reshape(-1, 2)
+            columns = [pa.array(docs, pa.int64()), pa.array(words, pa.int32()), pa.array(places, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), *columns], ["mark", "rest", "doc", "words", "places"])
 
     given = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
-    return given.mapInArrow(mark, "doc long, marks binary, heads array<long>").filter(F.size("heads") > 0)
+    return given.mapInArrow(place, "mark long, rest long, doc long, words int, places array<int>")
 
 
-def partners(marked: DataFrame) -> DataFrame:
-    """Rows (doc, original, holders): the first holders of each document's lines, and how many hold the rarest such line."""
-    places = marked.select("doc", F.explode("heads").alias("head"))
-    firsts = checkpointed(
-        places.groupBy("head").agg(F.min("doc").alias("original"), F.max("doc").alias("last"), F.count("*").alias("holders")).filter("original < last")
-    )
+def partners(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Rows (doc, partners): a document's partners, each with the number of documents that
+    hold the rarest line it leads to, its id, and the lines shared with it.
+
+    A partner is the first holder of a line. Those that share fewer than
+    ``least_words`` words with the document have no block to offer.
+    """
+    line = ["mark", "rest"]
+    held = lines.groupBy(*line).agg(F.min("doc").alias("original"), F.max("doc").alias("last"), F.count("*").alias("holders"))
+    firsts = held.filter("original < last").drop("last")
+    their = lines.select(*line, F.col("doc").alias("original"), F.col("places").alias("their"))
+    firsts = checkpointed(firsts.join(their, [*line, "original"]))
     total = firsts.agg(F.sum("holders")).first()[0] or 0
     common = F.col("holders") > total / COMMON_LINES
     # Fewer lines than COMMON_LINES can have that many holders each.
-    often = places.join(F.broadcast(firsts.filter(common)), "head")
-    seldom = places.join(F.broadcast(firsts.filter(common).select("head")), "head", "left_anti").join(firsts.filter(~common), "head")
-    return often.unionByName(seldom).filter("doc > original").groupBy("doc", "original").agg(F.min("holders").alias("holders"))
+    often = lines.join(F.broadcast(firsts.filter(common)), line)
+    seldom = lines.join(F.broadcast(firsts.filter(common).select(*line)), line, "left_anti").join(firsts.filter(~common), line)
+    shared = F.struct("mark", "words", F.col("places").alias("own"), "their")
+    pairs = often.unionByName(seldom).filter("doc > original").groupBy("doc", "original").agg(
+        F.min("holders").alias("holders"), F.sum(F.col("words") * F.size("places")).alias("words"), F.collect_list(shared).alias("shared")
+    )
+    return pairs.filter(F.col("words") >= least_words).groupBy("doc").agg(F.collect_list(F.struct("holders", "original", "shared")).alias("partners"))
 
 
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -194,20 +231,19 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     Ids are integers. A row with a NULL id or text stays as it is. Rows that
     repeat an id are no partners of each other. A column ``originals`` is replaced.
     """
-    marked = checkpointed(line_marks(docs, id, text))
-    their = marked.select(F.col("doc").alias("original"), "marks")
-    found = partners(marked).join(their, "original").groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "original", "marks"))).alias("_partners")
-    )
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "lines")
+    line_places(docs, id, text).write.parquet(folder)
+    found = partners(spark.read.parquet(folder), least_words).withColumnRenamed("partners", "_partners")
 
     @F.arrow_udf("text string, originals array<long>")
     def clean(texts: pa.Array, partners: pa.Array) -> pa.Array:
         rows = []
         for value, found in zip(texts, partners):
             text, originals = value.as_py(), None
-            if found.is_valid and text:
-                given = ((p["original"], _from_bytes(p["marks"])) for p in found.as_py())
-                text, originals = without_repeats(text, given, least_words)
+            if text and found.is_valid:
+                given = sorted(found.as_py(), key=lambda p: (p["holders"], p["original"]))
+                shared = ((p["original"], [Shared(**line) for line in p["shared"]]) for p in given)
+                text, originals = without_repeats(text, shared, least_words)
             rows.append({"text": text, "originals": originals or None})
         return pa.array(rows, pa.struct([("text", pa.string()), ("originals", pa.list_(pa.int64()))]))
 
@@ -215,7 +251,3 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     cleaned = rows.join(found, F.col("_id") == F.col("doc"), "left").withColumn("_clean", clean(F.col("_row")[text], "_partners"))
     columns = [F.col("_clean.text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "originals"]
     return cleaned.select(*columns, F.col("_clean.originals").alias("originals"))
-
-
-def _from_bytes(marks: bytes) -> list[int]:
-    return [int.from_bytes(marks[n : n + 16], "little") for n in range(0, len(marks), 16)]
