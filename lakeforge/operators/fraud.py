@@ -180,7 +180,7 @@ def network_features(txns: DataFrame, outcomes: DataFrame) -> DataFrame:
 def velocity_features(txns: DataFrame) -> DataFrame:
     """Counts over one and 24 hours; merchants, amount and places over 24 hours."""
     unique = unique_transactions(txns).select("transaction_id", "user_id", "merchant_id", "location", "amount", TS)
-    hour = checkpointed(with_trailing_sums(unique, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)}))
+    hour = with_trailing_sums(unique, ["user_id"], TS, HOUR_US, {"count_1h": F.lit(1)})
     day = with_trailing_frame(
         hour,
         ["user_id"],
@@ -280,7 +280,7 @@ def history_features(txns: DataFrame, frame_us: int = DAY_US) -> DataFrame:
         include_current=False,
     )
     both = with_trailing_frame(
-        checkpointed(user), ["merchant_id"], TS, frame_us, {f"_m_{n}": a for n, a in totals.items()}, include_current=False
+        user, ["merchant_id"], TS, frame_us, {f"_m_{n}": a for n, a in totals.items()}, include_current=False
     )
     return both.select(
         *unique.columns,

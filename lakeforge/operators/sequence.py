@@ -14,10 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeforge.session import checkpointed
+
 HOUR_US = 3_600 * 1_000_000
 # Rows one key may hold before per-key windows are split into time buckets.
 HOT_KEY_ROWS = 2_000_000
 DAY_US = 24 * HOUR_US
+# Rows that a key may have within one time frame for each row's frame to be read anew.
+SHORT_FRAME_ROWS = 200
 
 
 def busiest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
@@ -100,6 +104,7 @@ def with_trailing_frame(
     aggregates: Mapping[str, tuple[str, Column]],
     include_current: bool = True,
     pieces: int = 24,
+    short_rows: int | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's trailing time frame within its key.
 
@@ -110,7 +115,8 @@ def with_trailing_frame(
     NULL values are ignored, and a sum, min or max over no value is NULL.
     Rows without a time are left out.
 
-    With buckets as long as the frame, a frame is the end of one bucket and
+    Where no key has more than ``short_rows`` rows in a frame's time (measured
+    first), a plain window reads each frame. Otherwise, with buckets as long as the frame, a frame is the end of one bucket and
     the start of the next. Both are running aggregates, so the work grows
     with the rows and not with the rows in a frame. Each bucket is cut into
     ``pieces`` that start from the merged result of the others, so a busy
@@ -119,6 +125,20 @@ def with_trailing_frame(
     keys = list(keys)
     us = F.unix_micros(F.col(ts))
     timed = df.filter(F.col(ts).isNotNull())
+    buckets = timed.groupBy(*keys, _bucket_start(us, frame_us)).count()
+    if (buckets.agg(F.max("count")).first()[0] or 0) <= (SHORT_FRAME_ROWS if short_rows is None else short_rows):
+        frame = Window.partitionBy(*keys).orderBy(us).rangeBetween(-frame_us, 0 if include_current else -1)
+        whole = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+        return timed.select(
+            "*",
+            *[
+                F.size(F.collect_set(value).over(frame)).cast("long").alias(name) if kind == "distinct" else whole[kind](value).over(frame).alias(name)
+                for name, (kind, value) in aggregates.items()
+            ],
+        )
+
+    # The rows are read for their marks and for their values' spans.
+    timed = checkpointed(timed)
     copies = timed.withColumn("_home", F.explode(F.array(F.lit(True), F.lit(False))))
     at = us + F.when(F.col("_home"), 0).otherwise(frame_us)
     starts, ends = {}, {}

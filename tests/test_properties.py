@@ -112,8 +112,8 @@ def test_history_has_one_current_row_and_replay_changes_nothing(spark, changes):
 
 
 @pytest.mark.parametrize("current", [True, False])
-@pytest.mark.parametrize("pieces", [1, 7])
-def test_trailing_frames_equal_a_scan_of_each_frame(spark, current, pieces):
+@pytest.mark.parametrize("pieces,short_rows", [(1, 0), (7, 0), (1, 1000)])
+def test_trailing_frames_equal_a_scan_of_each_frame(spark, current, pieces, short_rows):
     # Made-up rows: few distinct times, many of them a frame's length apart.
     pick = random.Random(pieces)
     frame = 60
@@ -126,7 +126,7 @@ def test_trailing_frames_equal_a_scan_of_each_frame(spark, current, pieces):
     df = spark.createDataFrame(rows, "id int, k string, t timestamp, v double, w string")
     kinds = {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "lo": ("min", F.col("v")), "hi": ("max", F.col("v")),
              "kinds": ("distinct", F.col("w")), "last": ("max", F.struct("t", "id"))}
-    found = {r.id: r for r in with_trailing_frame(df, ["k"], "t", frame, kinds, current, pieces).collect()}
+    found = {r.id: r for r in with_trailing_frame(df, ["k"], "t", frame, kinds, current, pieces, short_rows).collect()}
     assert len(found) == len(rows)
     for i, k, t, _, _ in rows:
         low = t - dt.timedelta(microseconds=frame)
