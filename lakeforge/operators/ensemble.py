@@ -3,8 +3,9 @@ their vote are stages of a pipeline, which saves and loads as a whole."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel, Transformer
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.models import base_learners
 from lakeforge.operators.stats import single_row
+from lakeforge.session import shared_dir
 from lakeforge.sources.tables import path_exists
 
 
@@ -110,3 +112,14 @@ class ModelStore:
         """The examples that a version was fitted on."""
         decisions = self.spark.read.parquet(f"{self.folder}/decisions").filter(F.col("version") == version)
         return decisions.agg(F.max("training_rows")).first()[0]
+
+
+def kept_model(spark: SparkSession, name: str, tables_dir: str, fit: Callable[[], PipelineModel]) -> tuple[str, PipelineModel]:
+    """Version and model deployed under ``name`` for a folder of tables; fitted and deployed if there is none yet."""
+    folder = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    store = ModelStore(spark, f"{shared_dir(spark)}/lakeforge/{name}/{folder}")
+    version = store.deployed()
+    if version is None:
+        version = store.save(fit())
+        store.decide(version, "deploy")
+    return version, store.load(version)

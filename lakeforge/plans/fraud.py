@@ -3,17 +3,21 @@ features, labels, rule evaluation, pattern detectors and the scoring job."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators import ensemble as en
 from lakeforge.operators import fraud as fr
 from lakeforge.operators import merchants as mc
+from lakeforge.operators import models as ml
 from lakeforge.session import checkpointed, configure, run_dir
 from lakeforge.sources import sinks
 from lakeforge.sources.tables import read_table, stream_table
+from lakeforge.sources.transactions import CARD_TRANSACTION_SCHEMA
+from lakeforge.streaming.log import run_available, unseen
 
 MERCHANT_AS_OF = "2024-03-31 00:00:00"
-MODEL_VERSION = "logistic-v1"
 
 # The nine prediction fields published for every scored transaction.
 PREDICTION_FIELDS = (
@@ -142,60 +146,67 @@ def rule_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).drop("report_time", "model_type")
 
 
-def fraud_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every card transaction as it streams in.
-
-    A logistic model over the six scoring features is trained on labelled
-    history and saved; the streaming query loads it once. Each micro-batch
-    joins its transactions to the 24-hour history before them (read from the
-    transaction table, pruned to the batch's time span), applies the rules
-    and the model, and writes the predictions twice: as JSON messages keyed
-    by transaction id to a topic-shaped sink and into the predictions table,
-    replacing the batch's own earlier output if the batch is replayed.
-    """
-    from lakeforge.operators import models as ml
-
+def scoring_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
+    """The deployed logistic model over the six scoring features; fitted on labelled history the first time."""
     txns, outcomes = _read(spark, tables_dir, "card_transactions", "fraud_outcomes")
-    out = run_dir(spark, "fraud_scoring")
-    history = fr.scoring_features(fr.history_features(txns))
-    train = history.join(fr.trusted_outcomes(outcomes).select("transaction_id", "label"), "transaction_id")
-    model_path = f"{out}/model"
-    ml.fit_logistic(train, list(fr.FEATURE_COLUMNS)).write().overwrite().save(model_path)
-    model = ml.load_pipeline(model_path)
-    stream = stream_table(spark, tables_dir, "card_transactions", txns.schema)
+
+    def fit() -> PipelineModel:
+        history = fr.scoring_features(fr.history_features(txns))
+        labels = fr.trusted_outcomes(outcomes).select("transaction_id", "label")
+        return ml.fit_logistic(history.join(labels, "transaction_id"), list(fr.FEATURE_COLUMNS))
+
+    return en.kept_model(spark, "fraud_scoring", tables_dir, fit)
+
+
+def score_stream(
+    spark: SparkSession, payments: DataFrame, history: DataFrame, version: str, model: PipelineModel, out: str
+) -> DataFrame:
+    """Score a stream of card payments into the folder ``out``, and return all predictions there.
+
+    Each micro-batch is joined to the 24 hours before it, from the table
+    ``history``, of its own card holders and merchants. Rules and model score
+    it, and the predictions are written twice, as JSON messages keyed by
+    transaction id and as a table. A replayed batch replaces its own output,
+    and a payment scored by an earlier batch is left out, so a job that
+    starts again in the same folder goes on where the last one ended.
+    """
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min(fr.TS).alias("lo"), F.max(fr.TS).alias("hi")).first()
-        if span["lo"] is None:
-            return
-        ids = batch.select("transaction_id").distinct()
-        lo = F.lit(span["lo"]) - F.expr("INTERVAL 24 HOURS")
-        context = txns.filter((F.col(fr.TS) >= lo) & (F.col(fr.TS) <= F.lit(span["hi"])))
-        hist = fr.history_features(context.unionByName(batch)).join(ids, "transaction_id", "left_semi")
-        feats = fr.scoring_features(fr.fraud_rules(hist))
-        probs = ml.positive_probability(model.transform(feats.fillna(0.0, subset=list(fr.FEATURE_COLUMNS))))
-        preds = fr.apply_score(probs, F.col("_p")).select(
-            "transaction_id", "user_id", "merchant_id", F.col("amount").cast("double").alias("amount"),
-            "rules_triggered", "rule_flag", "fraud_probability", "is_fraud", "risk_level",
-        )
-        preds = fr.enrich_predictions(preds, MODEL_VERSION).withColumn("batch_id", F.lit(batch_id))
-        preds.persist()
-        preds.write.mode("overwrite").parquet(f"{out}/predictions/batch_id={batch_id}")
-        sinks.topic_records(preds, "transaction_id", list(PREDICTION_FIELDS)).write.mode("overwrite").parquet(
-            f"{out}/topic/batch_id={batch_id}"
-        )
-        preds.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(score_batch)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        dated = fr.unique_transactions(batch).withColumn("event_date", F.date_format(fr.TS, "yyyy-MM-dd"))
+        fresh = unseen(spark, dated, f"{out}/predictions", batch_id, "transaction_id").drop("event_date").persist()
+        span = fresh.agg(F.min(fr.TS).alias("lo"), F.max(fr.TS).alias("hi")).first()
+        if span["lo"] is not None:
+            before = F.col(fr.TS).between(F.lit(span["lo"]) - F.expr("INTERVAL 24 HOURS"), F.lit(span["hi"]))
+            context = history.filter(before)
+            for key in ("user_id", "merchant_id"):
+                context = context.join(fresh.select(key, F.lit(True).alias(f"_{key}")).distinct(), key, "left")
+            context = context.filter("_user_id OR _merchant_id").select(*fresh.columns)
+            known = fr.history_features(context.unionByName(fresh)).join(fresh.select("transaction_id"), "transaction_id", "left_semi")
+            _write_predictions(fr.scoring_features(fr.fraud_rules(known)), batch_id)
+        fresh.unpersist()
+
+    def _write_predictions(features: DataFrame, batch_id: int) -> None:
+        scored = ml.positive_probability(model.transform(features.fillna(0.0, subset=list(fr.FEATURE_COLUMNS))))
+        amount, day = F.col("amount").cast("double"), F.date_format(fr.TS, "yyyy-MM-dd")
+        predictions = fr.apply_score(scored, F.col("_p")).withColumns({"amount": amount, "event_date": day})
+        predictions = fr.enrich_predictions(predictions.select(*PREDICTION_FIELDS, "event_date"), version).persist()
+        predictions.write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/predictions/batch_id={batch_id}")
+        messages = sinks.topic_records(predictions, "transaction_id", list(PREDICTION_FIELDS))
+        messages.write.mode("overwrite").parquet(f"{out}/topic/batch_id={batch_id}")
+        predictions.unpersist()
+
+    run_available(payments.writeStream.foreachBatch(score_batch), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/predictions").select(*PREDICTION_FIELDS)
 
 
+def fraud_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every card transaction as it streams in, with the deployed model."""
+    (history,) = _read(spark, tables_dir, "card_transactions")
+    version, model = scoring_model(spark, tables_dir)
+    payments = stream_table(spark, tables_dir, "card_transactions", CARD_TRANSACTION_SCHEMA)
+    return score_stream(spark, payments, history, version, model, run_dir(spark, "fraud_scoring"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the raw tables, for the test suite.
 

@@ -8,7 +8,6 @@ folder; jobs that score or explain load it from there."""
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 import numpy as np
@@ -23,7 +22,7 @@ from lakeforge.operators import fraud as fr
 from lakeforge.operators import iforest
 from lakeforge.operators import models as ml
 from lakeforge.operators.stats import exact_quantiles, single_row
-from lakeforge.session import configure, run_dir, shared_dir
+from lakeforge.session import configure, run_dir
 from lakeforge.sources.tables import read_table
 
 FEATURES = list(ml.TRAINING_FEATURES)
@@ -63,13 +62,9 @@ def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deployed_ensemble(spark: SparkSession, tables_dir: str, examples: DataFrame) -> tuple[str, PipelineModel]:
     """Version and model of the ensemble kept for these tables; trained on ``examples`` if there is none yet."""
-    name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
-    store = en.ModelStore(spark, f"{shared_dir(spark)}/lakeforge/fraud_ensemble/{name}")
-    version = store.deployed()
-    if version is None:
-        version = store.save(en.fit_ensemble(examples.filter("split = 'train'"), FEATURES))
-        store.decide(version, "deploy")
-    return version, store.load(version)
+    return en.kept_model(
+        spark, "fraud_ensemble", tables_dir, lambda: en.fit_ensemble(examples.filter("split = 'train'"), FEATURES)
+    )
 
 
 def _scaled(examples: DataFrame):

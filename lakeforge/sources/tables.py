@@ -30,7 +30,7 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | str, files_per_batch: int = 1
 ) -> DataFrame:
     """Read a table as a stream of its files with a fixed schema.
 

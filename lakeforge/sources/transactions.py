@@ -26,6 +26,12 @@ TRANSACTION_SCHEMA = T.StructType(
     ]
 )
 
+# Card payments as a table or stream of files holds them.
+CARD_TRANSACTION_SCHEMA = (
+    "transaction_id string, user_id string, merchant_id string, amount double, merchant_category string, "
+    "location string, device_type string, transaction_timestamp timestamp, received_at timestamp"
+)
+
 
 def parse_transactions(messages: DataFrame, value: str = "value") -> DataFrame:
     """Typed transactions from JSON message values; a malformed value gives NULL fields."""

@@ -99,6 +99,25 @@ def test_a_batch_reads_only_its_own_days(spark, sf_dir, tmp_path):
     assert events.groupBy("event_id").count().filter("count > 1").count() == 0
     late = spark.createDataFrame([("x", "2024-03-10")], "event_id string, event_date string")
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    unseen = live._unseen(spark, late, f"{tmp_path}/out/events", 10)
+    unseen = live.unseen(spark, late, f"{tmp_path}/out/events", 10)
     scan = unseen._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ = 2024-03-10", scan), scan
+
+
+def test_scoring_goes_on_after_a_restart(spark, sf_dir, tmp_path):
+    """Two files that share payments give one prediction each, also in a second run of the job."""
+    from lakeforge.plans import fraud
+    from lakeforge.sources.transactions import CARD_TRANSACTION_SCHEMA
+
+    history = read_table(spark, sf_dir, "card_transactions")
+    version, model = fraud.scoring_model(spark, sf_dir)
+    assert fraud.scoring_model(spark, sf_dir)[0] == version
+    half = F.col("transaction_timestamp") < "2024-03-16"
+    shared = history.filter(F.pmod(F.xxhash64("transaction_id"), F.lit(9)) == 0)
+    for part in (history.filter(half), history.filter(~half).unionByName(shared)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/payments")
+        stream = spark.readStream.schema(CARD_TRANSACTION_SCHEMA).parquet(f"{tmp_path}/payments")
+        found = fraud.score_stream(spark, stream, history, version, model, f"{tmp_path}/out")
+    once = fraud.fraud_scoring_job(spark, sf_dir)
+    assert sorted(map(str, found.collect())) == sorted(map(str, once.collect()))
+    assert found.count() == history.select("transaction_id").distinct().count()
