@@ -20,8 +20,6 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +44,7 @@ def lines_of(text: str) -> tuple[list[str], list[str]]:
     """A text's lines, and the cuts after all but the last."""
     parts = _CUTS.split(text)
     lines, cuts = parts[::2], parts[1::2]
-    if not _WIDE_END.search(text):
+    if not any(end in text for end in "。！？"):
         return lines, cuts
     # Sentences in Chinese or Japanese end without a blank.
     pieces = [_WIDE_END.split(line) for line in lines]
@@ -55,18 +53,25 @@ def lines_of(text: str) -> tuple[list[str], list[str]]:
 
 
 class Run(NamedTuple):
-    """Equal lines that follow each other: a 128-bit hash of their text, their numbers, and their words in all."""
+    """Equal lines that follow each other: the 128-bit hash of their text, their numbers, and the words of one."""
 
-    mark: int
+    mark: bytes
     lines: list[int]
     words: int
 
 
 def runs_of(lines: list[str]) -> list[Run]:
     """The runs of a text in order, without blank lines. White space at a line's ends doesn't count."""
-    filled = ((n, line) for n, line in enumerate(map(str.strip, lines)) if line)
-    runs = [(line, [n for n, _ in run]) for line, run in groupby(filled, key=itemgetter(1))]
-    return [Run(xxhash.xxh3_128_intdigest(line), numbers, len(numbers) * len(line.split())) for line, numbers in runs]
+    runs: list[Run] = []
+    last = ""
+    for n, line in enumerate(lines):
+        line = line.strip()
+        if line and line == last:
+            runs[-1].lines.append(n)
+        elif line:
+            runs.append(Run(xxhash.xxh3_128_digest(line), [n], len(line.split())))
+            last = line
+    return runs
 
 
 def patience(later: list, earlier: list) -> list[tuple[int, int]]:
@@ -124,6 +129,8 @@ def aligned_blocks(shared: list[Shared], least_words: int = LEAST_WORDS) -> set[
     What an alignment leaves is aligned again, which finds blocks that have
     changed places or occur more than once, until nothing is left to align.
     """
+    if len(shared) == 1:
+        return set(shared[0].own) if shared[0].words >= least_words else set()
     words = {line.mark: line.words for line in shared}
     left = sorted((place, line.mark) for line in shared for place in line.own)
     their = sorted((place, line.mark) for line in shared for place in line.their)
@@ -187,12 +194,15 @@ def line_places(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
-                found: dict[int, tuple] = {}
-                for n, run in enumerate(runs_of(lines_of(text)[0])):
-                    found.setdefault(run.mark, (doc, run.words, []))[2].append(n)
-                rows += [(mark, *line) for mark, line in found.items()]
+                found: dict[bytes, tuple] = {}
+                for n, (mark, _, words) in enumerate(runs_of(lines_of(text)[0])):
+                    if mark in found:
+                        found[mark][3].append(n)
+                    else:
+                        found[mark] = (mark, doc, words, [n])
+                rows += found.values()
             marks, docs, words, places = zip(*rows) if rows else [[]] * 4
-            halves = np.frombuffer(b"".join([m.to_bytes(16, "little") for m in marks]), np.int64).reshape(-1, 2)
+            halves = np.frombuffer(b"".join(marks), np.int64).reshape(-1, 2)
             columns = [pa.array(docs, pa.int64()), pa.array(words, pa.int32()), pa.array(places, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), *columns], ["mark", "rest", "doc", "words", "places"])
 
