@@ -8,9 +8,9 @@ where the result allows it, so a hot customer is combined map-side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -267,17 +267,27 @@ def content_hash(cols: Sequence[str]) -> Column:
     return row_hash(list(cols))
 
 
-def sales_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_totals(fact: DataFrame, *by: str) -> DataFrame:
+    """Sales, net amounts and last purchase per customer (and ``by``), in a form that can be added up."""
+    return fact.groupBy("customer_id", *by).agg(
+        F.count("order_id").alias("sales"),
+        F.sum("net_amount").cast("decimal(32,2)").alias("net"),
+        F.count("net_amount").alias("nets"),
+        F.max("created_at").alias("last_purchase_date"),
+    )
+
+
+def sales_by_customer(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer with sales: sales count, total and mean net amount, last purchase.
 
-    The fact (one row per order) is aggregated per customer first, so only
-    one row per customer meets the dimension in the inner join.
+    ``totals`` has one or more rows of :func:`customer_totals` per customer.
+    Only one row per customer meets the dimension in the inner join.
     """
-    per_customer = fact.groupBy("customer_id").agg(
-        F.count("order_id").alias("total_sales"),
-        F.sum("net_amount").cast("decimal(32,2)").alias("total_revenue"),
-        F.avg(F.col("net_amount").cast("double")).alias("avg_order_value"),
-        F.max("created_at").alias("last_purchase_date"),
+    per_customer = totals.groupBy("customer_id").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("net").cast("decimal(32,2)").alias("total_revenue"),
+        F.try_divide(F.sum("net").cast("double"), F.sum("nets").cast("double")).alias("avg_order_value"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
     )
     names = customers.select("customer_id", "first_name", "last_name")
     return per_customer.join(names, "customer_id", "inner").select(
@@ -528,46 +538,33 @@ def monthly_customer_snapshot(fact: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(changes: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows in, out and rejected for each step of the warehouse load."""
-    distinct_changes = changes.distinct()
-    distinct_lines = lines.distinct()
-    known_customers = changes.select("customer_id").distinct()
-    known_products = products.select("product_id").distinct()
-    loadable = distinct_lines.join(known_customers, "customer_id", "left_semi").join(
-        known_products, "product_id", "left_semi"
-    )
+def audited_step(spark: SparkSession, folder: str, line: dict[str, str], rows: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> dict:
+    """Write ``apply(rows)`` as the step's target below ``folder``; returns the step's
+    line of the audit, with row counts taken while the rows passed through."""
+    given, kept = Observation(), Observation()
+    count = F.count(F.lit(1)).alias("rows")
+    apply(rows.observe(given, count)).observe(kept, count).write.parquet(f"{folder}/{line['target']}")
+    rows_in, rows_out = given.get["rows"], kept.get["rows"]
+    return {**line, "rows_in": rows_in, "rows_out": rows_out, "rows_rejected": rows_in - rows_out}
 
-    def step(name: str, source: str, target: str, rule: str, rows_in: DataFrame, rows_out: DataFrame) -> DataFrame:
-        tagged = rows_in.select(F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
-            rows_out.select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
-        )
-        counts = tagged.agg(
-            F.sum("_in").cast("long").alias("rows_in"), F.sum("_out").cast("long").alias("rows_out")
-        )
-        return counts.select(
-            F.lit(name).alias("step"),
-            F.lit(source).alias("source"),
-            F.lit(target).alias("target"),
-            F.lit(rule).alias("rule"),
-            "rows_in",
-            "rows_out",
-            (F.col("rows_in") - F.col("rows_out")).alias("rows_rejected"),
-        )
 
-    steps = [
-        step("stage_customers", "customer_updates", "stg_customers", "drop repeated change rows",
-             changes, distinct_changes),
-        step("load_customer_dim", "stg_customers", "dim_customer", "latest change per customer_id",
-             distinct_changes, distinct_changes.select("customer_id").distinct()),
-        step("stage_sales", "order_lines", "stg_sales", "drop repeated order lines", lines, distinct_lines),
-        step("load_sales_fact", "stg_sales", "fact_sales", "customer and product must exist",
-             distinct_lines, loadable),
-    ]
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+def load_audit(spark: SparkSession, folder: str, changes: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Stage and load customers and sales into ``folder``; a line per step with its rows in, out and rejected."""
+
+    def step(rows: DataFrame, apply: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+        found.append(audited_step(spark, folder, dict(zip(("step", "source", "target", "rule"), names)), rows, apply))
+        return spark.read.parquet(f"{folder}/{names[2]}")
+
+    found: list[dict] = []
+    staged = step(changes, DataFrame.distinct, "stage_customers", "customer_updates", "stg_customers", "drop repeated change rows")
+    customers = step(staged, latest_change, "load_customer_dim", "stg_customers", "dim_customer", "latest change per customer_id")
+    sales = step(lines, DataFrame.distinct, "stage_sales", "order_lines", "stg_sales", "drop repeated order lines")
+
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
+
+    step(sales, known, "load_sales_fact", "stg_sales", "fact_sales", "customer and product must exist")
+    return spark.createDataFrame(found, "step string, source string, target string, rule string, rows_in long, rows_out long, rows_rejected long")
 
 
 class CdcTarget:

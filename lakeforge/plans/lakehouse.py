@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import lakehouse as lh
-from lakeforge.session import configure, run_dir
+from lakeforge.session import appended, configure, run_dir
 from lakeforge.sources.tables import read_table, table_path
 
 CUSTOMER_VALUES = ("first_name", "last_name", "email", "country", "state", "phone", "lifetime_value")
@@ -123,15 +123,14 @@ def recent_gold_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("recent_landing_events")
 
 
-def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changes of the customer table between two times, appended to a change table."""
+def change_feed(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    """Changes of the customer table between two times, appended to the change table in the folder ``feed``."""
     changes = _read(spark, tables_dir, "customer_updates")
     old = lh.state_at(changes, before=_ts(CHANGE_FROM))
     new = lh.state_at(changes, before=_ts(CHANGE_TO))
     diff = lh.diff_states(old, new, "customer_id", CUSTOMER_VALUES)
-    out = f"{run_dir(spark, 'customer_changes')}/changes"
-    diff.withColumns({"_version": F.lit(1), "_changed_at": _ts(CHANGE_TO)}).write.mode("append").parquet(out)
-    return spark.read.parquet(out).drop("_version", "_changed_at")
+    stamped = diff.withColumns({"_version": F.lit(1), "_changed_at": _ts(CHANGE_TO)})
+    return appended(stamped, feed, "customer_changes").drop("_version", "_changed_at")
 
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,16 +144,15 @@ def table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.select("customer_id", *CUSTOMER_VALUES, "cdc_lsn", "updated_at")
 
 
-def restore_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restore_version(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
     """Undo rows taking the current customer table back to its earlier state,
-    appended to the change table as a new version."""
+    appended to the change table in the folder ``feed`` as a new version."""
     changes = _read(spark, tables_dir, "customer_updates")
     current = lh.state_at(changes)
     target = lh.state_at(changes, before=_ts(RESTORE_TO))
     undo = lh.diff_states(current, target, "customer_id", CUSTOMER_VALUES)
-    out = f"{run_dir(spark, 'customer_restore')}/changes"
-    undo.withColumns({"_version": F.lit(2), "_changed_at": F.current_timestamp()}).write.mode("append").parquet(out)
-    return spark.read.parquet(out).drop("_version", "_changed_at")
+    stamped = undo.withColumns({"_version": F.lit(2), "_changed_at": F.current_timestamp()})
+    return appended(stamped, feed, "customer_restore").drop("_version", "_changed_at")
 
 
 def history_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

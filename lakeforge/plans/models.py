@@ -9,12 +9,13 @@ folder; jobs that score or explain load it from there."""
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators import ensemble as en
@@ -258,88 +259,89 @@ def train_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _newton_update(
-    rows: DataFrame,
-    w: np.ndarray,
-    reg: float,
-    l1_ratio: float,
-    max_iter: int = 100,
-    tolerance: float = 1e-4,
-    iterations: list | None = None,
+def elastic_net_step(w: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """The minimum of the quadratic model around ``w`` plus the penalties
+    ``l1 |v| + l2 v^2 / 2``, by coordinate descent; the few coefficients are local."""
+    v = w.copy()
+    for _ in range(1000):
+        before = v.copy()
+        for j in range(len(v)):
+            rest = slope[j] + curvature[j] @ (v - w) - curvature[j, j] * (v[j] - w[j])
+            target = curvature[j, j] * w[j] - rest
+            v[j] = np.sign(target) * max(abs(target) - l1[j], 0.0) / max(curvature[j, j] + l2[j], 1e-12)
+        if np.max(np.abs(v - before)) < 1e-10:
+            break
+    return v
+
+
+def update_logistic(
+    rows: DataFrame, features: Sequence[str], w: np.ndarray, reg: float, l1_ratio: float, max_iter: int = 100, tolerance: float = 1e-4
 ) -> np.ndarray:
-    """Elastic-net logistic regression from ``w`` by proximal Newton steps;
-    each step's gradient and Hessian come from one distributed aggregate."""
-    k = len(FEATURES) + 1
-    iterations = [] if iterations is None else iterations
-    l2 = reg * (1.0 - l1_ratio)
-    l1 = reg * l1_ratio
+    """Elastic-net logistic regression on ``rows`` (features and ``label``), starting from ``w`` (intercept first).
+
+    Each Newton step takes loss, slope and curvature from one distributed
+    aggregate, and is halved while it raises the loss. The intercept isn't
+    penalised, but for a trace that keeps it finite where only one class occurs.
+    """
+    k = len(features) + 1
+    free = np.arange(k) == 0
+    l1 = np.where(free, 0.0, reg * l1_ratio)
+    l2 = np.where(free, 1e-6, reg * (1 - l1_ratio))
+    xs = [F.lit(1.0), *map(F.col, features)]
+
+    def measured(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        margin = sum(F.lit(float(c)) * x for c, x in zip(w, xs))
+        scored = rows.select(*features, "label", margin.alias("_m")).withColumn("_p", 1 / (1 + F.exp(-F.col("_m"))))
+        loss = F.avg(F.log1p(F.exp(-F.abs("_m"))) + F.greatest("_m", F.lit(0.0)) - F.col("label") * F.col("_m")).alias("loss")
+        spread = F.col("_p") * (1 - F.col("_p"))
+        slopes = [F.avg((F.col("_p") - F.col("label")) * x).alias(f"g{a}") for a, x in enumerate(xs)]
+        curves = [F.avg(spread * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k) for b in range(a, k)]
+        found = {name: value or 0.0 for name, value in single_row(scored.agg(loss, *slopes, *curves)).asDict().items()}
+        curvature = np.array([[found[f"h{min(a, b)}_{max(a, b)}"] for b in range(k)] for a in range(k)])
+        return found["loss"] + l1 @ np.abs(w) + l2 @ w**2 / 2, np.array([found[f"g{a}"] for a in range(k)]), curvature
+
+    loss, slope, curvature = measured(w)
     for _ in range(max_iter):
-        margin = F.lit(float(w[0])) + sum(F.lit(float(w[j + 1])) * F.col(c) for j, c in enumerate(FEATURES))
-        scored = rows.select(*FEATURES, "label", (1.0 / (1.0 + F.exp(-margin))).alias("_p"))
-        xs = [F.lit(1.0)] + [F.col(c) for c in FEATURES]
-        r = F.col("_p") - F.col("label")
-        s = F.col("_p") * (1.0 - F.col("_p"))
-        aggs = [F.sum(r * xs[a]).alias(f"g{a}") for a in range(k)]
-        aggs += [F.sum(s * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k) for b in range(a, k)]
-        aggs.append(F.count("*").alias("n"))
-        row = single_row(scored.agg(*aggs))
-        n = max(int(row["n"]), 1)
-        g = np.array([row[f"g{a}"] or 0.0 for a in range(k)]) / n
-        h = np.zeros((k, k))
-        for a in range(k):
-            for b in range(a, k):
-                h[a, b] = h[b, a] = (row[f"h{a}_{b}"] or 0.0) / n
-        # The intercept gets a tiny ridge too, so a day with one class only
-        # has a finite optimum; steps are bounded to keep Newton stable.
-        g += l2 * w
-        h += l2 * np.eye(k)
-        step = np.linalg.solve(h + 1e-9 * np.eye(k), g)
-        size = np.max(np.abs(step))
-        if size > 2.0:
-            step = step * (2.0 / size)
-        new = w - step
-        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - l1, 0.0)
-        done = np.max(np.abs(new - w)) < tolerance * (1.0 + np.max(np.abs(w)))
-        w = new
-        iterations.append(1)
-        if done:
+        step = elastic_net_step(w, slope, curvature, l1, l2) - w
+        while np.max(np.abs(step)) > tolerance * (1 + np.max(np.abs(w))):
+            now = measured(w + step)
+            if now[0] <= loss:
+                break
+            step /= 2
+        else:
             break
+        w, (loss, slope, curvature) = w + step, now
     return w
 
 
 def online_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update an elastic-net logistic model day by day, warm-starting from
-    the previous day's coefficients; each day's examples are first scored by
-    the previous model (auc_before). Every day's coefficients are kept."""
-    examples = _examples(spark, tables_dir)
-    _, (scaled,), _ = ml.standardize(examples, [examples], FEATURES)
-    by_day = scaled.withColumn("day", F.to_date(fr.TS)).cache()
-    days = [r["day"] for r in by_day.select("day").distinct().orderBy("day").collect()]
-    w = np.zeros(len(FEATURES) + 1)
-    versions = []
+    """Update an elastic-net logistic model day by day, starting from the
+    coefficients of the day before; each day's examples are first scored by
+    the model so far (auc_before). Every day's model is kept with the last day
+    it has seen. Features are scaled by the first day's mean and deviation, so
+    no model knows later days.
+    """
+    examples = _examples(spark, tables_dir).withColumn("day", F.to_date(fr.TS))
+    days = [r["day"] for r in examples.select("day").distinct().orderBy("day").collect()]
+    _, (scaled,), _ = ml.standardize(examples.filter(F.col("day") == F.lit(days[0] if days else None)), [examples], FEATURES)
+    by_day = scaled.cache()
+    models = [np.zeros(len(FEATURES) + 1)]
     for day in days:
-        versions.append((day, [float(x) for x in w]))
-        w = _newton_update(by_day.filter(F.col("day") == F.lit(day)), w, reg=1e-4, l1_ratio=0.15)
-    out = run_dir(spark, "online_logistic")
-    model_rows = [(d, coefs) for d, coefs in versions[1:]] + ([(None, [float(x) for x in w])] if days else [])
-    spark.createDataFrame(
-        [(i, d, c) for i, (d, c) in enumerate(model_rows)], "version int, trained_through date, coefficients array<double>"
-    ).write.mode("overwrite").parquet(f"{out}/models")
-    prior = spark.createDataFrame(versions, "day date, _w array<double>")
+        models.append(update_logistic(by_day.filter(F.col("day") == F.lit(day)), FEATURES, models[-1], reg=1e-4, l1_ratio=0.15))
+    kept = [(n, day, w.tolist()) for n, (day, w) in enumerate(zip(days, models[1:]))]
+    spark.createDataFrame(kept, "version int, trained_through date, coefficients array<double>").write.mode("overwrite").parquet(
+        f"{run_dir(spark, 'online_logistic')}/models"
+    )
+    prior = spark.createDataFrame([(day, w.tolist()) for day, w in zip(days, models)], "day date, _w array<double>")
     joined = by_day.join(F.broadcast(prior), "day")
     margin = F.col("_w")[0] + sum(F.col("_w")[j + 1] * F.col(c) for j, c in enumerate(FEATURES))
-    scored = joined.withColumn("_score", F.when(F.col("day") != F.lit(days[0]), margin) if days else F.lit(None))
+    scored = joined.withColumn("_score", F.when(F.col("day") != F.lit(days[0] if days else None), margin))
     counts = by_day.groupBy("day").agg(F.count("*").alias("day_rows"))
     areas = ml.auc(scored, "_score", "label", ["day"]).select("day", F.col("auc").alias("auc_before"))
-    result = counts.join(areas, "day", "left")
-    from pyspark.sql import Window
-
+    # A row per day.
     cumulative = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return result.select(
-        "day",
-        F.col("day_rows").cast("long").alias("day_rows"),
-        F.sum("day_rows").over(cumulative).cast("long").alias("rows_seen"),
-        "auc_before",
+    return counts.join(areas, "day", "left").select(
+        "day", "day_rows", F.sum("day_rows").over(cumulative).alias("rows_seen"), "auc_before"
     )
 
 

@@ -3,12 +3,12 @@ and constraint checks, profiles, anomaly scans and the check-history reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import quality as dq
 from lakeforge.operators import timeseries as tsa
-from lakeforge.session import configure, run_dir
+from lakeforge.session import appended, checkpointed, configure, run_dir
 from lakeforge.sources.tables import read_table
 
 ORDER_NUMERIC = ("quantity", "unit_price", "discount_amount", "tax_amount")
@@ -36,24 +36,24 @@ def customer_suite(changes: DataFrame) -> DataFrame:
     )
 
 
-def quality_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_run_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the customer change feed, record the run and alert on failure.
 
-    All checks share one scan. The run summary is appended to the quality
-    history and, when a check fails, a critical alert row to the alerts table.
+    All checks share one scan, which counts the rows as well. The run summary
+    is appended to the quality history in ``folder`` and, when a check fails,
+    a critical alert row to the alerts table there.
     """
     changes = _read(spark, tables_dir, "customer_updates")
-    out = run_dir(spark, "quality_run")
-    checks = customer_suite(changes)
-    checks.write.mode("overwrite").parquet(f"{out}/checks")
-    checks = spark.read.parquet(f"{out}/checks")
+    out = folder or run_dir(spark, "quality_run")
+    scanned = Observation()
+    run_checks = run_dir(spark, "checks")
+    customer_suite(changes.observe(scanned, F.count(F.lit(1)).alias("row_count"))).write.parquet(run_checks)
+    checks = spark.read.parquet(run_checks)
     run_time = F.current_timestamp()
-    run_id = F.unix_micros(run_time)
-    rows = changes.agg(F.count("*").alias("row_count"))
-    summary = dq.run_summary(checks, rows, run_id, "customer_updates", run_time)
+    rows = spark.createDataFrame([(scanned.get["row_count"],)], "row_count long")
+    summary = checkpointed(dq.run_summary(checks, rows, F.unix_micros(run_time), "customer_updates", run_time))
     summary.write.mode("append").parquet(f"{out}/quality_history")
-    history = spark.read.parquet(f"{out}/quality_history")
-    alerts = history.filter(F.col("failed_checks") > 0).select(
+    alerts = summary.filter(F.col("failed_checks") > 0).select(
         "run_id",
         "table_name",
         "run_time",
@@ -145,13 +145,11 @@ def _runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return log, dq.validation_runs(log)
 
 
-def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_score(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     """Per validation run: checks run, passed and failed and the score,
-    appended to the quality history table."""
+    appended to the quality history table in the folder ``history``."""
     _, runs = _runs(spark, tables_dir)
-    out = run_dir(spark, "quality_history")
-    runs.drop("last_checked").write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return appended(runs.drop("last_checked"), history, "quality_history")
 
 
 def quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,12 +157,10 @@ def quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dq.table_gauges(runs)
 
 
-def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Critical alerts for failed runs, appended to the alerts table."""
+def quality_alerts(spark: SparkSession, tables_dir: str, alerts: str | None = None) -> DataFrame:
+    """Critical alerts for failed runs, appended to the table in the folder ``alerts``."""
     log, runs = _runs(spark, tables_dir)
-    out = run_dir(spark, "quality_alerts")
-    dq.run_alerts(log, runs).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return appended(dq.run_alerts(log, runs), alerts, "quality_alerts")
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators import warehouse as wh
 from lakeforge.operators.keys import continue_keys, dense_keys
-from lakeforge.session import configure, run_dir
-from lakeforge.sources.tables import read_table
+from lakeforge.session import appended, configure, run_dir
+from lakeforge.sources.tables import path_exists, read_table
 
 HISTORY_START = "2024-01-01 00:00:00"
 STAGING_CUTOFF = "2024-04-01 00:00:00"
 QUERY_LOG_AS_OF = "2024-04-01 00:00:00"
 
 
+#: Files that a load writes per month of sales at most.
+MONTH_FILES = 8
+
+
+def _month(day: str) -> Column:
+    return F.date_format(day, "yyyyMM").cast("int").alias("sale_month")
+
+
 def _ts(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
@@ -25,20 +33,17 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class DailyLoad:
     """The daily warehouse load into one warehouse folder.
 
     Stage customers and sales, insert customers and orders not loaded yet,
     refresh the date and product dimensions and both sales aggregates, and
     run the load gate. Running the same day twice changes nothing: ids
-    already loaded are skipped and aggregates are rebuilt from the facts.
+    already loaded are skipped.
+
+    The sales fact and what is added up from it are partitioned by month of
+    sale. A load looks for known orders in the months that it brings, and
+    afterwards adds up those months alone.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, load_date: Column | None = None):
@@ -51,7 +56,7 @@ class DailyLoad:
 
     def read(self, table: str) -> DataFrame | None:
         p = self.path(table)
-        return self.spark.read.parquet(p) if _exists(self.spark, p) else None
+        return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
 
     def stage(self, customer_changes: DataFrame, order_lines: DataFrame) -> None:
         wh.stamp_cdc(customer_changes).write.mode("overwrite").parquet(self.path("stg_customers"))
@@ -80,11 +85,17 @@ class DailyLoad:
         dim = products.drop("updated_at").join(keys, "product_id")
         dim.write.mode("overwrite").parquet(self.path("dim_product"))
 
-    def load_sales(self) -> None:
+    def staged_months(self) -> list[int]:
+        """The months of the staged sales."""
+        months = self.spark.read.parquet(self.path("stg_sales")).select(_month("sale_date")).distinct()
+        return [r["sale_month"] for r in months.collect()]
+
+    def load_sales(self, months: list[int]) -> None:
         staged = wh.unique_orders(self.spark.read.parquet(self.path("stg_sales")))
         existing = self.read("fact_sales")
         if existing is not None:
-            staged = staged.join(existing.select("order_id"), "order_id", "left_anti")
+            known = existing.filter(F.col("sale_month").isin(months)).select("order_id")
+            staged = staged.join(known, "order_id", "left_anti")
         customers = self.spark.read.parquet(self.path("dim_customer")).select("customer_id", "customer_key")
         products = self.read("dim_product")
         fact = wh.sales_amounts(staged).join(customers, "customer_id", "left")
@@ -93,20 +104,28 @@ class DailyLoad:
         else:
             fact = fact.withColumn("product_key", F.lit(None).cast("long"))
         fact = fact.withColumns(
-            {"date_key": wh.date_key(F.col("sale_date")), "loaded_on": self.load_date}
+            {"date_key": wh.date_key(F.col("sale_date")), "loaded_on": self.load_date, "sale_month": _month("sale_date")}
         )
-        fact.write.mode("append").parquet(self.path("fact_sales"))
+        fact.repartition("sale_month", F.pmod(F.xxhash64("order_id"), F.lit(MONTH_FILES))).write.mode("append").partitionBy(
+            "sale_month"
+        ).parquet(self.path("fact_sales"))
 
     def refresh_dates(self) -> None:
         fact = self.spark.read.parquet(self.path("fact_sales"))
         dim = wh.date_dimension(fact.select(F.to_date("sale_date").alias("date_value")))
         dim.write.mode("overwrite").parquet(self.path("dim_date"))
 
-    def refresh_aggregates(self) -> None:
-        fact = self.spark.read.parquet(self.path("fact_sales"))
+    def _replace_months(self, table: str, rows: DataFrame) -> None:
+        by_month = rows.repartition("sale_month").write.mode("overwrite").partitionBy("sale_month")
+        by_month.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
+    def refresh_aggregates(self, months: list[int]) -> None:
+        fact = self.spark.read.parquet(self.path("fact_sales")).filter(F.col("sale_month").isin(months))
         customers = self.spark.read.parquet(self.path("dim_customer"))
-        wh.sales_by_customer(fact, customers).write.mode("overwrite").parquet(self.path("agg_sales_by_customer"))
-        wh.daily_sales(fact, customers).write.mode("overwrite").parquet(self.path("agg_daily_sales"))
+        self._replace_months("agg_daily_sales", wh.daily_sales(fact, customers).withColumn("sale_month", _month("date_value")))
+        self._replace_months("agg_customer_months", wh.customer_totals(fact, "sale_month"))
+        totals = self.spark.read.parquet(self.path("agg_customer_months"))
+        wh.sales_by_customer(totals, customers).write.mode("overwrite").parquet(self.path("agg_sales_by_customer"))
 
     def gate(self) -> DataFrame:
         fact = self.spark.read.parquet(self.path("fact_sales"))
@@ -120,11 +139,12 @@ class DailyLoad:
         self.load_customers()
         if products is not None:
             self.load_products(products)
-        self.load_sales()
+        months = self.staged_months()
+        self.load_sales(months)
         self.refresh_dates()
-        self.refresh_aggregates()
+        self.refresh_aggregates(months)
         self.gate()
-        return self.spark.read.parquet(self.path("agg_daily_sales"))
+        return self.spark.read.parquet(self.path("agg_daily_sales")).drop("sale_month")
 
 
 def warehouse_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +232,7 @@ def sales_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, changes = _tables(spark, tables_dir, "order_lines", "customer_updates")
     fact = wh.sales_amounts(wh.unique_orders(lines))
     customers = wh.latest_change(changes).select("customer_id", "first_name", "last_name")
-    return wh.sales_by_customer(fact, customers)
+    return wh.sales_by_customer(wh.customer_totals(fact), customers)
 
 
 def slowest_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,12 +273,10 @@ def periodic_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.monthly_customer_snapshot(wh.sales_amounts(wh.unique_orders(lines)))
 
 
-def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, tables_dir: str, audit: str | None = None) -> DataFrame:
+    """Audit a warehouse load step by step; lines are appended to the table in the folder ``audit``."""
     changes, lines, products = _tables(spark, tables_dir, "customer_updates", "order_lines", "product_catalog")
-    audit = wh.load_audit(changes, lines, products)
-    out = run_dir(spark, "load_audit")
-    audit.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return appended(wh.load_audit(spark, run_dir(spark, "audited_load"), changes, lines, products), audit, "load_audit")
 
 
 # ---------------------------------------------------------------------------

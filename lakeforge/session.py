@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +50,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/lakeforge/{job}/{uuid.uuid4().hex}"
 
 
+def appended(rows: DataFrame, folder: str | None, job: str) -> DataFrame:
+    """Append ``rows`` to the table in ``folder`` and return the whole table.
+
+    Without a folder the table is a new one of this run of ``job``.
+    """
+    folder = folder or run_dir(rows.sparkSession, job)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def checkpointed(df):
     """Cut lineage for a DataFrame a job reads several times.
 

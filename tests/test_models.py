@@ -63,6 +63,20 @@ def test_anomaly_multivariate_share(spark, sf_dir):
     assert math.floor(0.05 * row.row_count) <= row.anomaly_count <= 0.055 * row.row_count
 
 
+@pytest.mark.parametrize("reg,l1_ratio", [(0.05, 0.5), (0.01, 0.15), (0.2, 1.0)])
+def test_elastic_net_matches_the_library(spark, reg, l1_ratio):
+    """Made-up examples whose features are correlated, and one that says nothing."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 4)) @ np.array([[1, 0.8, 0, 0], [0, 0.6, 0, 0], [0, 0, 1, 0.3], [0, 0, 0, 1]])
+    y = rng.random(600) < 1 / (1 + np.exp(-(x @ [1.5, -1, 0.3, 0] - 1)))
+    rows = spark.createDataFrame([(*map(float, r), int(v)) for r, v in zip(x, y)], "a double, b double, c double, d double, label int").cache()
+    columns = ["a", "b", "c", "d"]
+    found = plans.update_logistic(rows, columns, np.array([0.5, 0, -3.0, 0, 2.0]), reg, l1_ratio, tolerance=1e-6)
+    model = LogisticRegression(regParam=reg, elasticNetParam=l1_ratio, standardization=False, maxIter=500, tol=1e-12)
+    expected = model.fit(VectorAssembler(inputCols=columns, outputCol="features").transform(rows))
+    assert found == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-4)
+
+
 def test_online_updates_bookkeeping(spark, small_dir):
     rows = sorted(plans.online_logistic(spark, small_dir).collect(), key=lambda r: r.day)
     seen = 0

@@ -70,3 +70,37 @@ def test_daily_load_keeps_product_keys_and_changes_nothing_when_rerun(spark, odd
     before = tables()
     load.run(changes, lines, products)
     assert tables() == before
+
+
+def test_a_later_load_adds_up_its_own_months_only(spark, sf_dir, tmp_path):
+    """Two loads, one per half of the sales, give the tables of one load; the second leaves the first one's months alone."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from lakeforge.sources.tables import read_table
+
+    changes, lines, products = (read_table(spark, sf_dir, t) for t in ("customer_updates", "order_lines", "product_catalog"))
+    late = F.col("sale_date") >= "2023-10-01"
+    parts, whole = plans.DailyLoad(spark, str(tmp_path / "parts")), plans.DailyLoad(spark, str(tmp_path / "whole"))
+    parts.run(changes, lines.filter(~late), products)
+
+    def files(table):
+        return {os.path.join(d, f) for d, _, names in os.walk(parts.path(table)) for f in names if f.endswith(".parquet")}
+
+    tables = ("fact_sales", "agg_daily_sales", "agg_customer_months")
+    before = {table: files(table) for table in tables}
+    parts.run(changes, lines.filter(late), products)
+    whole.run(changes, lines, products)
+    for table in tables:
+        assert before[table] and before[table] <= files(table)
+    for table in ("agg_daily_sales", "agg_sales_by_customer"):
+        assert sorted(map(str, parts.read(table).collect())) == sorted(map(str, whole.read(table).collect()))
+
+
+def test_second_runs_append(spark, sf_dir, tmp_path):
+    from lakeforge.plans import lakehouse, quality
+
+    for job in (plans.load_audit, quality.quality_score, quality.quality_alerts, lakehouse.change_feed, lakehouse.restore_version):
+        once = job(spark, sf_dir, str(tmp_path / job.__name__)).count()
+        assert job(spark, sf_dir, str(tmp_path / job.__name__)).count() == 2 * once > 0
