@@ -10,6 +10,7 @@ cell as well. Cells are then compared independently and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -178,22 +179,22 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
     other rows linked directly, ``component_id`` is the smallest id reachable and
     ``kept`` marks the row with that id. Equal vectors are compared once for all.
     Vectors that are NULL, zero or empty, or hold NULL, infinite or undefined
-    numbers, link with nothing; nor do those whose length isn't the most common
-    one, or rows with a NULL id. Ids are integers.
+    numbers, link with nothing, nor do rows with a NULL id. Vectors link with
+    those of their own length only; the join runs once for each length, of which
+    a table has few. Ids are integers.
     """
     v = F.col("vector")
     usable = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     named = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector")).withColumn(
         "vector", F.when(F.coalesce(usable, F.lit(False)) & F.col("id").isNotNull(), v)
     )
-    length = named.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    lengths = [r["size"] for r in named.filter("vector IS NOT NULL").select(F.size("vector").alias("size")).distinct().collect()]
     alone = named.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if length is not None:
-        named = named.withColumn("vector", F.when(F.size("vector") == length["size"], v))
+    if lengths:
         distinct = checkpointed(
             named.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
         )
-        links = checkpointed(_links(distinct, least))
+        links = checkpointed(reduce(DataFrame.unionByName, [_links(distinct.filter(F.size("vector") == n), least) for n in sorted(lengths)]))
         counts = links.filter("dst IS NULL").groupBy(F.col("src").alias("_src")).agg(F.sum("n").alias("_n"))
         groups = connected_components(links.filter("dst IS NOT NULL").select("src", "dst"))
         described = (
