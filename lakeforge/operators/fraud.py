@@ -577,18 +577,9 @@ def feature_writes(txns: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     )
 
 
-def latest_features(writes: DataFrame) -> DataFrame:
-    """The feature table: per entity and feature, the last write (later time, then larger id)."""
-    return writes.groupBy("entity_id", "feature_name").agg(
-        F.max_by(
-            F.struct("value", "computed_at", "expires_at", "source_transaction_id"),
-            F.struct("computed_at", "source_transaction_id"),
-        ).alias("_w")
-    ).select("entity_id", "feature_name", "_w.*")
-
-
-def feature_lookup(txns: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
-    """Each transaction's view of its card holder's last_amount at its own time.
+def feature_lookup(txns: DataFrame, features: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
+    """Each transaction's view of its card holder's last_amount at its own time,
+    from the written values ``features``.
 
     An as-of join over time: writes and lookups of a card holder meet in one
     trailing frame of the TTL (a write is visible while computed_at <= T and
@@ -598,11 +589,11 @@ def feature_lookup(txns: DataFrame, ttl_seconds: int = 3600) -> DataFrame:
     """
     unique = unique_transactions(txns)
     ttl_us = ttl_seconds * 1_000_000
-    writes = unique.select(
-        "user_id",
-        F.col("received_at").alias("_t"),
-        "transaction_id",
-        F.col("amount").cast("double").alias("_amt"),
+    writes = features.filter("feature_name = 'last_amount'").select(
+        F.col("entity_id").alias("user_id"),
+        F.col("computed_at").alias("_t"),
+        F.col("source_transaction_id").alias("transaction_id"),
+        F.col("value").alias("_amt"),
     )
     writes = with_previous(
         writes, ["user_id"], ["_t", "transaction_id"], ["_t", "transaction_id", "_amt"], time_bucket("_t", DAY_US)

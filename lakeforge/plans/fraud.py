@@ -11,6 +11,7 @@ from lakeforge.operators import ensemble as en
 from lakeforge.operators import fraud as fr
 from lakeforge.operators import merchants as mc
 from lakeforge.operators import models as ml
+from lakeforge.operators.features import FeatureTable
 from lakeforge.session import checkpointed, configure, run_dir
 from lakeforge.sources import sinks
 from lakeforge.sources.tables import read_table, stream_table
@@ -61,13 +62,13 @@ def network_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.network_features(txns, outcomes)
 
 
-def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each card holder's latest amount with a one-hour TTL (upserted
-    into the keyed feature table) and look it up at every transaction's time."""
+def feature_table(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Upsert each payment's amount, valid for an hour, into the feature table in
+    ``folder``, and look up from there what was known of the card holder at each payment."""
     (txns,) = _read(spark, tables_dir, "card_transactions")
-    out = run_dir(spark, "feature_store")
-    fr.latest_features(fr.feature_writes(txns)).write.mode("overwrite").parquet(f"{out}/features")
-    return fr.feature_lookup(txns)
+    table = FeatureTable(spark, folder or run_dir(spark, "feature_table"))
+    table.upsert(fr.feature_writes(txns))
+    return fr.feature_lookup(txns, table.read())
 
 
 def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:

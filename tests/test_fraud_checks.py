@@ -157,3 +157,23 @@ def test_history_is_what_came_in_the_day_before(spark, odd_dir):
         last = max(user, key=lambda o: (o.transaction_timestamp, o.transaction_id), default=None)
         assert got._prev_ts == (last and last.transaction_timestamp)
         assert got._prev_location == (last and last.location)
+
+
+def test_two_runs_of_the_feature_table_give_the_result_of_one(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeforge.operators import fraud as fr
+    from lakeforge.operators.features import FeatureTable
+    from lakeforge.sources.tables import read_table
+
+    first = plans.feature_table(spark, sf_dir, str(tmp_path / "features")).collect()
+    again = plans.feature_table(spark, sf_dir, str(tmp_path / "features")).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    txns = read_table(spark, sf_dir, "card_transactions")
+    halves = FeatureTable(spark, str(tmp_path / "halves"), buckets=4)
+    for part in (F.col("amount") < 30, F.coalesce(F.col("amount") >= 30, F.lit(True))):
+        halves.upsert(fr.feature_writes(txns.filter(part)))
+    assert sorted(map(str, fr.feature_lookup(txns, halves.read()).collect())) == sorted(map(str, first))
+    live = halves.read().filter("expires_at >= '2024-03-30'").count()
+    halves.expire("2024-03-30")
+    assert halves.read().filter("expires_at >= '2024-03-30'").count() == live <= halves.read().count() <= live + 4
