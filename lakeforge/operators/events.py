@@ -293,6 +293,7 @@ def gold_windows(activity: DataFrame, windows: DataFrame | None = None) -> DataF
         F.count("*").alias("event_count"),
         F.count_distinct("user_id").alias("unique_users"),
         F.sum("user_event_velocity").cast("long").alias("total_velocity"),
+        F.avg("user_event_diversity").alias("avg_diversity"),
     )
     gaps = exact_quantiles(featured, "user_session_continuity", {"p95_session_gap": 0.95}, keys).drop("n")
     gaps = gaps.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "p95_session_gap")
@@ -310,6 +311,7 @@ def gold_windows(activity: DataFrame, windows: DataFrame | None = None) -> DataF
         "event_count",
         "unique_users",
         "total_velocity",
+        "avg_diversity",
         "p95_session_gap",
     )
 

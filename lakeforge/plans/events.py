@@ -377,7 +377,7 @@ def event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EVENTS_GOLD_SQL = PARSED_EVENTS_SQL + """
 , act AS (
-  SELECT a.event_id, a.user_id, a.ts, a.event_type, a.prop_source AS source, count(*) AS velocity
+  SELECT a.event_id, a.user_id, a.ts, a.event_type, a.prop_source AS source, count(*) AS velocity, count(DISTINCT b.event_type) / count(*) AS diversity
   FROM silver a JOIN silver b ON a.user_id = b.user_id AND b.ts BETWEEN a.ts - INTERVAL 1 hour AND a.ts
   GROUP BY ALL
 ), gaps AS (
@@ -386,7 +386,7 @@ EVENTS_GOLD_SQL = PARSED_EVENTS_SQL + """
 )
 SELECT time_bucket(INTERVAL 5 minute, ts) AS window_start, time_bucket(INTERVAL 5 minute, ts) + INTERVAL 5 minute AS window_end,
   event_type, source, CASE WHEN hour(ts) BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS is_peak_hour,
-  count(*) AS event_count, count(DISTINCT user_id) AS unique_users, sum(velocity) AS total_velocity,
+  count(*) AS event_count, count(DISTINCT user_id) AS unique_users, sum(velocity) AS total_velocity, avg(diversity) AS avg_diversity,
   quantile_cont(gap, 0.95) AS p95_session_gap
 FROM act JOIN gaps USING (event_id) GROUP BY ALL
 """
