@@ -2,7 +2,8 @@
 
 Documents are read in windows as long as an item. A window and an item whose
 SimHash fingerprints lie close together are compared exactly, by the weighted
-similarity of their word shingles. Close fingerprints are looked up in four
+similarity of their word shingles. Stretches of text with too few shingles
+known from any item of that length are passed over. Close fingerprints are looked up in four
 tables of 16-bit blocks: of at most ``MAX_BITS`` differing bits one block holds
 at most a quarter, so a table that lists each item under every block value
 within that distance finds all of them.
@@ -68,6 +69,7 @@ class ItemIndex:
 
     def __post_init__(self) -> None:
         self.sizes = np.array([len(r) for r in self.rows])
+        self.lengths, self.length_of = np.unique(self.sizes, return_inverse=True)
         pairs = np.unique(np.array([(h, i) for i, r in enumerate(self.rows) for h in r.tolist()], np.uint64), axis=0)
         self.known, self.begins = np.unique(pairs[:, 0], return_index=True)
         self.begins, self.holders = np.append(self.begins, len(pairs)), pairs[:, 1].astype(np.int64)
@@ -119,26 +121,30 @@ class ItemIndex:
         """For (text, item) with a window of at least ``least`` similarity: the best, its first and last word.
 
         Such a window holds at least that part of the item's shingles, so
-        texts with fewer are passed over. Moving a window on to the next of
-        the item's shingles loses none, so windows start at those, or end
-        with the text. A text shorter than the item is one window.
+        texts in which fewer are known from items of a length are passed over
+        for that length. Moving a window on to the next known shingle loses
+        none, so windows start at those, or end with the text. A text shorter
+        than the items is one window. Which item a window may hold is up to
+        the fingerprint tables.
         """
         own = shingles(block, self.shingle)
         positions, items = self.hits(own)
+        kinds = len(self.lengths)
+        positions, lengths = np.divmod(np.unique(positions * kinds + self.length_of[items]), kinds)
         texts = block.owner[positions]
         inside = texts == block.owner[positions + self.shingle - 1]
-        pairs, counts = np.unique((texts * len(self.rows) + items)[inside], return_counts=True)
+        pairs, counts = np.unique((texts * kinds + lengths)[inside], return_counts=True)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for pair in pairs[counts >= least * self.sizes[pairs % len(self.rows)]]:
-            text, item = divmod(int(pair), len(self.rows))
+        for pair in pairs[counts >= least * self.lengths[pairs % kinds]]:
+            text, length = divmod(int(pair), kinds)
             first, end = np.searchsorted(block.owner, [text, text + 1]) - [0, self.shingle - 1]
-            size = min(int(self.sizes[item]), int(end - first))
-            starts = np.unique(np.minimum(positions[inside & (texts == text) & (items == item)], end - size))
+            size = min(int(self.lengths[length]), int(end - first))
+            starts = np.unique(np.minimum(positions[inside & (texts == text) & (lengths == length)], end - size))
             for part in np.split(starts, range(4096, len(starts), 4096)):
                 windows = own[part[:, None] + np.arange(size)]
                 for start, row, fingerprint in zip(part.tolist(), windows, simhash(windows)):
                     for other in self.near(fingerprint).tolist():
-                        if self.sizes[other] != self.sizes[item]:
+                        if self.length_of[other] != length:
                             continue
                         alike = similarity(row, self.rows[other])
                         if alike >= least and alike > best.get((text, other), (0.0,))[0]:
