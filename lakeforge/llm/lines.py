@@ -248,12 +248,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     @F.arrow_udf("text string, originals array<long>")
     def clean(texts: pa.Array, partners: pa.Array) -> pa.Array:
         rows = []
-        for value, found in zip(texts, partners):
-            text, originals = value.as_py(), None
-            if text and found.is_valid:
-                given = sorted(found.as_py(), key=lambda p: (p["holders"], p["original"]))
-                shared = ((p["original"], [Shared(**line) for line in p["shared"]]) for p in given)
-                text, originals = without_repeats(text, shared, least_words)
+        for text, found in zip(texts.to_pylist(), _shared_lines(partners)):
+            text, originals = without_repeats(text, found, least_words) if text and found else (text, None)
             rows.append({"text": text, "originals": originals or None})
         return pa.array(rows, pa.struct([("text", pa.string()), ("originals", pa.list_(pa.int64()))]))
 
@@ -261,3 +257,15 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     cleaned = rows.join(found, F.col("_id") == F.col("doc"), "left").withColumn("_clean", clean(F.col("_row")[text], "_partners"))
     columns = [F.col("_clean.text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "originals"]
     return cleaned.select(*columns, F.col("_clean.originals").alias("originals"))
+
+
+def _shared_lines(partners: pa.ListArray) -> Iterator[list[tuple[int, list[Shared]]]]:
+    """Each row's partners in order (id and shared lines) from the column that :func:`partners` gives; none for NULL."""
+    pairs = partners.values
+    shared = pairs.field("shared")
+    lines = [Shared(*line) for line in zip(*(shared.values.field(name).to_pylist() for name in Shared._fields))]
+    cuts = shared.offsets.to_pylist()
+    order = list(zip(pairs.field("holders").to_pylist(), pairs.field("original").to_pylist(), cuts, cuts[1:]))
+    ends = partners.offsets.to_pylist()
+    for first, end in zip(ends, ends[1:]):
+        yield [(original, lines[a:b]) for _, original, a, b in sorted(order[first:end])]
