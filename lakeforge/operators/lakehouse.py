@@ -223,9 +223,9 @@ def retain_history(changes: DataFrame, cutoff: Column, key: str = "customer_id",
 
 
 def table_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of a Parquet table's data files, from the reader's file metadata."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    return int(files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
+    """Total size of a stored table's files, as the file system knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
 
 
 def z_order_key(df: DataFrame, text_col: str, time_col: str, bits: int = 16) -> DataFrame:

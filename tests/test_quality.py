@@ -32,3 +32,18 @@ ORACLE_CASES = [
 def test_quality_jobs_match_sql(spark, sf_dir, odd_dir, name, sql, ignore):
     for tables in (sf_dir, odd_dir):
         assert_same(getattr(plans, name)(spark, tables), tables, sql, ignore=ignore, digits=6)
+
+
+def test_mixture_keeps_a_component_of_equal_rows(spark):
+    """Made-up payments: most are equal, so their component has no spread, and a few lie apart."""
+    import datetime as dt
+
+    from lakeforge.operators.timeseries import mixture_anomalies
+
+    rows = [(f"t{n}", 10.0, dt.datetime(2024, 3, 1, 12)) for n in range(300)]
+    rows += [(f"u{n}", 50.0 + 3 * n, dt.datetime(2024, 3, 1, n)) for n in range(20)] + [("far", 9000.0, dt.datetime(2024, 3, 1, 3)), ("none", None, dt.datetime(2024, 3, 1))]
+    found = mixture_anomalies(spark.createDataFrame(rows, "transaction_id string, amount double, transaction_timestamp timestamp"), k=2).collect()
+    assert len(found) == 321
+    density = {r.transaction_id: r.log_density for r in found}
+    assert density["t0"] > max(v for t, v in density.items() if t[0] != "t")
+    assert not any(r.is_anomaly for r in found if r.transaction_id[0] == "t")

@@ -69,3 +69,42 @@ def test_only_whole_json_objects_are_events(spark):
     assert (rows[0].value, rows[0].value_text) == (None, "abc")
     assert (rows[2].value, rows[2].prop_source) == (2.5, "web")
     assert all(r.event_id is None for r in rows[4:])
+
+
+def test_stream_sinks(spark, tmp_path):
+    """A stream appended to files by date, continued after more rows land, and printed."""
+    from lakeforge.sources import sinks
+
+    def land(*days):
+        rows = spark.createDataFrame([(d, n) for n, d in enumerate(days)], "day string, n int")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        return spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+
+    for days in (("2024-03-01", "2024-03-02"), ("2024-03-02",)):
+        query = sinks.parquet_sink(land(*days), f"{tmp_path}/out", f"{tmp_path}/checkpoint", "day")
+        query.processAllAvailable()
+        query.stop()
+    assert sorted(str(r.day) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["2024-03-01", "2024-03-02", "2024-03-02"]
+    assert (tmp_path / "out" / "day=2024-03-01").is_dir()
+    printed = sinks.console_sink(land("2024-03-03"), "printed")
+    printed.processAllAvailable()
+    assert sum(p["numInputRows"] for p in printed.recentProgress) == 4
+    printed.stop()
+
+
+def test_lineage_columns(spark):
+    from lakeforge.operators.lakehouse import with_lineage
+
+    row = with_lineage(spark.range(1), "bronze", "silver").first()
+    assert (row.id, row.lineage_source, row.lineage_target) == (0, "bronze", "silver") and row.lineage_timestamp
+
+
+def test_size_of_a_table_is_that_of_its_files(spark, tmp_path):
+    import os
+
+    from lakeforge.operators.lakehouse import table_bytes
+
+    spark.range(1000).repartition(3).write.parquet(f"{tmp_path}/table")
+    parts = [os.path.join(tmp_path, "table", f) for f in os.listdir(tmp_path / "table") if f.endswith(".parquet")]
+    assert table_bytes(spark, f"{tmp_path}/table") == sum(map(os.path.getsize, parts))
+    assert table_bytes(spark, parts[0]) == os.path.getsize(parts[0])
