@@ -16,8 +16,6 @@ the size of the vocabularies, whatever the corpus. That table is broadcast.
 from __future__ import annotations
 
 import hashlib
-import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,55 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.tokens import ByteTokenizer
 from lakeforge.session import run_dir
 
-#: How byte-level vocabularies of this kind part a text before they merge.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 #: Texts that are aligned at once.
 BATCH_TEXTS = 50
 
-_LONG_GAP = re.compile(r"\s{10000}")
-
-
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable ones
-    stand for themselves, the others are numbered upwards from 256."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
-class ByteTokenizer:
-    """A byte-level tokenizer's file, run by tiktoken, which is several times as fast.
-
-    Strings of special tokens are plain text here. tiktoken's pattern matcher
-    can't pass over very long white space; such texts take the plain way.
-    """
-
-    def __init__(self, file: str):
-        from tiktoken import Encoding
-        from tokenizers import Tokenizer
-
-        self.plain = Tokenizer.from_file(file)
-        self.plain.encode_special_tokens = True
-        values, vocabulary = _byte_values(), self.plain.get_vocab(with_added_tokens=False)
-        special = self.plain.get_added_tokens_decoder()
-        self.bytes = [b""] * self.plain.get_vocab_size()
-        for token, i in vocabulary.items():
-            self.bytes[i] = b"" if i in special else bytes(map(values.__getitem__, token))
-        merged = [vocabulary["".join(pair)] for pair in json.loads(self.plain.to_str())["model"]["merges"]]
-        if merged != sorted(merged):
-            raise ValueError(f"{file} doesn't number its tokens in the order in which they merge")
-        ranks = {token: i for i, token in enumerate(self.bytes) if token}
-        self.fast = Encoding("file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str) -> list[int]:
-        if _LONG_GAP.search(text):
-            return self.plain.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
-
-
 class Table:
     """Byte strings by number, which are joined as arrays."""
 

@@ -11,12 +11,11 @@ files count; an interrupted task may leave others behind.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import lru_cache
-from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -24,93 +23,69 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words whose tokens a worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
-#: Seconds without a task after which it forgets them.
-IDLE_SECONDS = 2
-#: Characters of text that are parted into words at once.
-PIECE_CHARS = 1 << 20
 #: Stands for a NULL document id in the index.
 NO_ID = -(1 << 63)
 
-_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-_UNSAFE = ["\0", *[pair for c in _SPACES for pair in (f" {c}", f"{c} ")]]
-_WORD_END = re.compile(r"(?<=[a-zà-öø-ÿ])[!-/:-?]")
+#: How byte-level vocabularies of this kind part a text before they merge.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_GAP = re.compile(r"\s{10000}")
 
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the tokens of words.
 
-    Byte-level vocabularies never merge across a single space that has other
-    characters on both sides, nor from a letter to punctuation, so a text can
-    be encoded in such parts with the same result. Texts in which spaces meet
-    further white space (or that hold a NUL, which parts the words here) are
-    encoded whole.
+def _byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones
+    stand for themselves, the others are numbered upwards from 256."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+class ByteTokenizer:
+    """A byte-level tokenizer's file, run by tiktoken, which is several times as fast.
+
+    Strings of special tokens are plain text here. tiktoken's pattern matcher
+    can't pass over very long white space; such texts take the plain way.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, file: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.forgetting: Timer | None = None
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
-
-    def _encoded_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids. Most are encoded in one go, as lines of one text: a single
-        line break between other characters is always a token of its own."""
-        # White space other than a blank would join the line break before it.
-        lines = [w for w in words if w and "\n" not in w and not w[-1].isspace() and (w[0] == " " or not w[0].isspace())]
-        others = list(set(words).difference(lines))
-        yield from zip(others, self._encoded(others))
-        if lines:
-            (line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-            (joined,) = self._encoded(["\n".join(lines)])
-            ends = np.nonzero(np.frombuffer(joined, self.dtype) == line_break)[0] * self.dtype.itemsize
-            begins = [0, *(ends + self.dtype.itemsize).tolist()]
-            yield from ((w, joined[a:b]) for w, a, b in zip(lines, begins, [*ends.tolist(), len(joined)], strict=True))
+        self.plain = Tokenizer.from_file(file)
+        self.plain.encode_special_tokens = True
+        values, vocabulary = _byte_values(), self.plain.get_vocab(with_added_tokens=False)
+        special = self.plain.get_added_tokens_decoder()
+        self.bytes = [b""] * self.plain.get_vocab_size()
+        for token, i in vocabulary.items():
+            self.bytes[i] = b"" if i in special else bytes(map(values.__getitem__, token))
+        merged = [vocabulary["".join(pair)] for pair in json.loads(self.plain.to_str())["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{file} doesn't number its tokens in the order in which they merge")
+        ranks = {token: i for i, token in enumerate(self.bytes) if token}
+        self.fast = Encoding("file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if _LONG_GAP.search(text):
+            return self.plain.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+class TextEncoder:
+    """Encodes texts into the bytes of integers that hold any id of the vocabulary."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = ByteTokenizer(tokenizer_file)
+        self.dtype = np.dtype("<u2" if len(self.tokenizer.bytes) <= 1 << 16 else "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as bytes of ``dtype``."""
-        encoded, first, chars = [], 0, 0
-        for n, text in enumerate(texts):
-            chars += len(text)
-            if chars > PIECE_CHARS or n == len(texts) - 1:
-                encoded += self._encode_piece(texts[first : n + 1])
-                first, chars = n + 1, 0
-        return encoded
-
-    def _encode_piece(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = [None if any(u in t for u in _UNSAFE) else _WORD_END.sub("\0\\g<0>", t).replace(" ", "\0 ").split("\0") for t in texts]
-        new = list(set().union(*filter(None, words)).difference(self.known))
-        self.known.update(self._encoded_words(new))
-        whole = iter(self._encoded([t for t, ws in zip(texts, words) if ws is None]))
-        return [next(whole) if ws is None else b"".join(map(self.known.__getitem__, ws)) for ws in words]
-
-
-_worker_encoder = lru_cache(maxsize=1)(WordEncoder)
-
-
-@contextmanager
-def word_encoder(tokenizer_file: str) -> Iterator[WordEncoder]:
-    """This worker's encoder. It keeps its words for the next task, but forgets
-    them when none comes, since the worker goes on to serve other jobs."""
-    encoder = _worker_encoder(tokenizer_file)
-    if encoder.forgetting:
-        encoder.forgetting.cancel()
-    try:
-        yield encoder
-    finally:
-        encoder.forgetting = Timer(IDLE_SECONDS, encoder.known.clear)
-        encoder.forgetting.daemon = True
-        encoder.forgetting.start()
+        return [np.array(self.tokenizer.encode(text), self.dtype).tobytes() for text in texts]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """This worker's encoder, kept for its next task."""
+    return TextEncoder(tokenizer_file)
 
 
 def write_token_files(
@@ -134,8 +109,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with word_encoder(tokenizer_file) as encoder:
-            yield from _write_shard(batches, encoder, end_id, folder)
+        yield from _write_shard(batches, text_encoder(tokenizer_file), end_id, folder)
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
@@ -147,7 +121,7 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
+def _write_shard(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
     """Write the rows (id, text, part) as one shard; yields its line of the manifest unless it is empty."""
     end = np.array([end_id], encoder.dtype).tobytes()
     store, path = fs.FileSystem.from_uri(folder)
