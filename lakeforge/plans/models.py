@@ -290,7 +290,9 @@ def update_logistic(
     xs = [F.lit(1.0), *map(F.col, features)]
 
     def measured(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        margin = sum(F.lit(float(c)) * x for c, x in zip(w, xs))
+        # As one array the coefficients aren't part of the generated code, which then serves all steps.
+        products = F.zip_with(F.lit(w.tolist()), F.array(*(x.cast("double") for x in xs)), lambda c, x: c * x)
+        margin = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
         scored = rows.select(*features, "label", margin.alias("_m")).withColumn("_p", 1 / (1 + F.exp(-F.col("_m"))))
         loss = F.avg(F.log1p(F.exp(-F.abs("_m"))) + F.greatest("_m", F.lit(0.0)) - F.col("label") * F.col("_m")).alias("loss")
         spread = F.col("_p") * (1 - F.col("_p"))
