@@ -121,3 +121,25 @@ def test_scoring_goes_on_after_a_restart(spark, sf_dir, tmp_path):
     once = fraud.fraud_scoring_job(spark, sf_dir)
     assert sorted(map(str, found.collect())) == sorted(map(str, once.collect()))
     assert found.count() == history.select("transaction_id").distinct().count()
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    """Made-up events in 12 files of two days are one micro-batch, which writes one file a day."""
+    import datetime as dt
+
+    from lakeforge.sources.tables import stream_table
+
+    schema = "topic string, msg_partition int, msg_offset bigint, msg_key string, payload string, broker_time timestamp"
+    for n in range(12):
+        at = dt.datetime(2024, 3, 1 + n % 2, 12, 0, n)
+        payload = f'{{"event_id": "e{n // 2}-{n % 2}", "event_type": "click", "user_id": "u{n}", "timestamp": "{at.isoformat()}"}}'
+        row = ("user-events", 0, n, f"u{n}", payload, at)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/event_messages.parquet")
+    stream = stream_table(spark, str(tmp_path), "event_messages", schema)
+    found = live.deduplicate_stream(spark, stream, f"{tmp_path}/out")
+    assert found.columns == ["event_id", "user_id", "event_type", "ts", "msg_partition", "msg_offset"]
+    assert found.count() == 12
+    files = sorted((tmp_path / "out/events").glob("batch_id=*/event_date=*/*.parquet"))
+    assert [f.parent.relative_to(tmp_path / "out/events").as_posix() for f in files] == [
+        "batch_id=0/event_date=2024-03-01", "batch_id=0/event_date=2024-03-02",
+    ]
