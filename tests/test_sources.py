@@ -108,3 +108,13 @@ def test_size_of_a_table_is_that_of_its_files(spark, tmp_path):
     parts = [os.path.join(tmp_path, "table", f) for f in os.listdir(tmp_path / "table") if f.endswith(".parquet")]
     assert table_bytes(spark, f"{tmp_path}/table") == sum(map(os.path.getsize, parts))
     assert table_bytes(spark, parts[0]) == os.path.getsize(parts[0])
+
+
+def test_payloads_are_parsed_once(spark, sf_dir):
+    """A filter on parsed fields doesn't repeat the parsing: a payload is read as an object and as parts."""
+    from lakeforge.sources.event_messages import parse_events, silver_events
+    from lakeforge.sources.tables import read_table
+
+    events = silver_events(parse_events(read_table(spark, sf_dir, "event_messages")))
+    plan = events.select("event_id", "ts")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2, plan
