@@ -104,3 +104,21 @@ def test_stream_jobs_equal_batch(spark, sf_dir):
     assert sorted((r.event_id, r.msg_partition, r.msg_offset) for r in dedup.collect()) == sorted(
         (r.event_id, r.msg_partition, r.msg_offset) for r in firsts.collect()
     )
+
+
+def test_saved_events_hold_only_the_columns_in_use(spark, small_dir, monkeypatch):
+    """Jobs that read events several times save narrow rows: no payload, no user agent."""
+    saved = []
+    monkeypatch.setattr(plans, "checkpointed", lambda rows: saved.append(rows.columns) or rows)
+    for job in (plans.user_activity, plans.events_gold, plans.sessionize, plans.circuit_breaker, plans.stream_validation, plans.late_data):
+        job(spark, small_dir)
+    assert len(saved) == 6
+    assert not {"payload", "user_agent", "session_id"} & {c for columns in saved for c in columns}
+
+
+def test_gold_metrics_save_their_measures_once(spark, small_dir, monkeypatch):
+    """Counts and percentiles read saved rows and don't each compute the trailing frames."""
+    saved = []
+    monkeypatch.setattr(plans.ev, "checkpointed", lambda rows: saved.append(rows.columns) or rows)
+    plans.ev.gold_windows(plans.ev.user_activity(plans.silver(spark, small_dir)))
+    assert len(saved) == 1 and "payload" not in saved[0]
