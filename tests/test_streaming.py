@@ -143,3 +143,11 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert [f.parent.relative_to(tmp_path / "out/events").as_posix() for f in files] == [
         "batch_id=0/event_date=2024-03-01", "batch_id=0/event_date=2024-03-02",
     ]
+
+
+def test_gold_windows_are_found_in_narrow_rows(spark, small_dir, tmp_path, monkeypatch):
+    """The search for windows that a batch touches carries no payloads."""
+    read, search = [], live.affected_windows
+    monkeypatch.setattr(live, "affected_windows", lambda silver, batch_id: read.append(silver.columns) or search(silver, batch_id))
+    live.event_job(spark, live.message_stream(spark, small_dir), f"{tmp_path}/out")
+    assert read and not any({"payload", "user_agent"} & set(columns) for columns in read)
