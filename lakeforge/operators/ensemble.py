@@ -50,11 +50,18 @@ class SoftVote(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, D
         return dataset.withColumn(self.getOutputCol(), total / len(members))
 
 
+#: Training rows that a task goes through at each level of a tree; with fewer, starting tasks takes longer than their work.
+TASK_ROWS = 50_000
+
+
 def fit_ensemble(train: DataFrame, features: Sequence[str], label: str = "label") -> PipelineModel:
     """Fit scaling and all members. The model adds ``p_<member>``, a probability
     vector per member, and ``fraud_probability``, their vote."""
     scaling = Standardizer.fitted(train, features)
-    scaled = scaling.transform(train).select(label, "features").persist()
+    tasks = -(-train.count() // TASK_ROWS) or 1
+    scaled = scaling.transform(train).select(label, "features").repartition(tasks).persist()
+    # Stored before the members start, so they share rows that are ready and don't all plan the storing.
+    scaled.count()
     learners = [
         learner.copy({
             learner.labelCol: label, learner.probabilityCol: f"p_{name}",

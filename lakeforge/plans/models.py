@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -100,8 +101,13 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = _examples(spark, tables_dir)
     train, test = (examples.filter(F.col("split") == part) for part in ("train", "test"))
     out = run_dir(spark, "model_training")
+    fold = F.abs(F.xxhash64("transaction_id")) % 2
+    # The ensembles don't depend on each other, so they are fitted side by side.
+    with ThreadPoolExecutor(3) as pool:
+        parts = [train, *(train.filter(fold != k) for k in (0, 1))]
+        ensemble, *other_folds = pool.map(lambda rows: en.fit_ensemble(rows, FEATURES), parts)
     store = en.ModelStore(spark, f"{out}/models")
-    version = store.save(en.fit_ensemble(train, FEATURES))
+    version = store.save(ensemble)
     store.decide(version, "deploy")
     names = list(ml.base_learners())
 
@@ -111,12 +117,12 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             scored = ml.positive_probability(scored, f"p_{name}", f"p_{name}")
         return scored.select("transaction_id", "label", *(f"p_{n}" for n in names), F.col("fraud_probability").alias("p_soft_vote"))
 
-    fold = F.abs(F.xxhash64("transaction_id")) % 2
-    other_folds = [en.fit_ensemble(train.filter(fold != k), FEATURES) for k in (0, 1)]
     unseen = [member_scores(model, train.filter(fold == k)) for k, model in enumerate(other_folds)]
+    # Boosting reads its rows again for every tree, so the members score them once before it.
+    unseen[0].unionByName(unseen[1]).write.parquet(f"{out}/out_of_fold")
     assembler = VectorAssembler(inputCols=[f"p_{n}" for n in names], outputCol="meta")
     booster = GBTClassifier(maxIter=50, maxDepth=3, labelCol="label", featuresCol="meta", seed=42)
-    stacked = PipelineModel([assembler, booster.fit(assembler.transform(unseen[0].unionByName(unseen[1])))])
+    stacked = PipelineModel([assembler, booster.fit(assembler.transform(spark.read.parquet(f"{out}/out_of_fold")))])
     stacked.save(f"{out}/stacked")
 
     scored = ml.positive_probability(stacked.transform(member_scores(store.load(version), test)), name="p_stacked")

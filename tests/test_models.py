@@ -126,3 +126,17 @@ def test_each_tree_of_the_forest_has_its_own_sample(spark):
         per_tree.setdefault(r.tree, set()).add(r.x)
     assert len(per_tree) == 20 and all(len(rows) == 64 for rows in per_tree.values())
     assert len(set.union(*per_tree.values())) > 1_000
+
+
+def test_members_score_the_training_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    """The stacked model learns from saved scores, one row per training transaction (with small members, to be quick)."""
+    from pyspark.ml.classification import GBTClassifier
+
+    small = {"gbt_1": GBTClassifier(maxIter=2, maxDepth=2, labelCol="label", featuresCol="features", seed=42)}
+    monkeypatch.setattr(plans.en, "base_learners", lambda: small)
+    monkeypatch.setattr(plans.ml, "base_learners", lambda: small)
+    monkeypatch.setattr(plans, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    plans.model_training_job(spark, small_dir)
+    saved = spark.read.parquet(f"{tmp_path}/model_training/out_of_fold")
+    training = plans.stratified_split(spark, small_dir).filter("split = 'train'")
+    assert saved.count() == saved.select("transaction_id").distinct().count() == training.count() > 0
