@@ -33,3 +33,16 @@ def test_fraud_jobs_match_sql(spark, sf_dir, odd_dir, name, sql, ignore):
 def test_model_inputs_match_sql(spark, sf_dir, odd_dir, name, sql):
     for tables in (sf_dir, odd_dir):
         assert_same(getattr(model_plans, name)(spark, tables), tables, sql, digits=6)
+
+
+def test_small_files_of_payments_are_scored_together(spark, small_dir, tmp_path, monkeypatch):
+    """Payments in six files make one micro-batch, so their history is read once."""
+    from lakeforge.plans import fraud
+    from lakeforge.sources.tables import read_table
+
+    for name, files in (("card_transactions", 6), ("fraud_outcomes", 1)):
+        read_table(spark, small_dir, name).repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(fraud, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    scored = fraud.fraud_scoring_job(spark, str(tmp_path))
+    assert scored.count() == read_table(spark, small_dir, "card_transactions").select("transaction_id").distinct().count()
+    assert [p.name for p in (tmp_path / "fraud_scoring/predictions").glob("batch_id=*")] == ["batch_id=0"]
