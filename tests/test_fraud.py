@@ -46,3 +46,18 @@ def test_small_files_of_payments_are_scored_together(spark, small_dir, tmp_path,
     scored = fraud.fraud_scoring_job(spark, str(tmp_path))
     assert scored.count() == read_table(spark, small_dir, "card_transactions").select("transaction_id").distinct().count()
     assert [p.name for p in (tmp_path / "fraud_scoring/predictions").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_the_scoring_model_learns_from_saved_examples(spark, small_dir, tmp_path, monkeypatch):
+    """Fitting goes over its examples many times, so their history isn't computed within it."""
+    plans_seen = []
+    fit = plans.ml.fit_logistic
+
+    def watched(examples, features):
+        plans_seen.append(examples._jdf.queryExecution().optimizedPlan().toString())
+        return fit(examples, features)
+
+    monkeypatch.setattr(plans.ml, "fit_logistic", watched)
+    monkeypatch.setattr(plans.en, "shared_dir", lambda spark: str(tmp_path))
+    plans.scoring_model(spark, small_dir)
+    assert len(plans_seen) == 1 and "Window" not in plans_seen[0] and "Join" not in plans_seen[0]
