@@ -18,11 +18,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.sequence import DAY_US, with_trailing_sums
 from lakeforge.operators.stats import merge_single_rows, single_row
+from lakeforge.session import run_dir
 
 TS = "transaction_timestamp"
 
@@ -84,6 +85,17 @@ def positive_probability(predictions: DataFrame, column: str = "probability", na
     return predictions.withColumn(name, vector_to_array(F.col(column))[1])
 
 
+def stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """``model`` as it loads after saving, without the summaries of its training.
+
+    A summary holds the session, which can't be sent to executors any more once
+    it has observed the metrics of a query.
+    """
+    path = f"{run_dir(spark, 'fitted_models')}/model"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "label", **params) -> PipelineModel:
     """A saved-able pipeline: assemble the features in order, then logistic regression."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

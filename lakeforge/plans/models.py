@@ -117,7 +117,7 @@ def model_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             scored = ml.positive_probability(scored, f"p_{name}", f"p_{name}")
         return scored.select("transaction_id", "label", *(f"p_{n}" for n in names), F.col("fraud_probability").alias("p_soft_vote"))
 
-    unseen = [member_scores(model, train.filter(fold == k)) for k, model in enumerate(other_folds)]
+    unseen = [member_scores(ml.stored(spark, model), train.filter(fold == k)) for k, model in enumerate(other_folds)]
     # Boosting reads its rows again for every tree, so the members score them once before it.
     unseen[0].unionByName(unseen[1]).write.parquet(f"{out}/out_of_fold")
     assembler = VectorAssembler(inputCols=[f"p_{n}" for n in names], outputCol="meta")
@@ -421,8 +421,9 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     challenger's AUC trails the champion's by more than 0.01."""
     examples = _examples(spark, tables_dir)
     train, test, _ = _scaled(examples)
-    champion = ml.fit_logistic(train.drop("features"), FEATURES)
-    challenger = RandomForestClassifier(numTrees=50, maxDepth=8, labelCol="label", featuresCol="features", seed=42).fit(train)
+    champion = ml.stored(spark, ml.fit_logistic(train.drop("features"), FEATURES))
+    forest = RandomForestClassifier(numTrees=50, maxDepth=8, labelCol="label", featuresCol="features", seed=42)
+    challenger = ml.stored(spark, PipelineModel([forest.fit(train)]))
     arm = F.when(F.abs(F.xxhash64("transaction_id", F.lit(11))) % 100 < 10, "challenger").otherwise("champion")
     routed = test.withColumn("arm", arm)
     champ = ml.positive_probability(champion.transform(routed.filter(F.col("arm") == "champion").drop("features")))

@@ -140,3 +140,18 @@ def test_members_score_the_training_rows_once(spark, small_dir, tmp_path, monkey
     saved = spark.read.parquet(f"{tmp_path}/model_training/out_of_fold")
     training = plans.stratified_split(spark, small_dir).filter("split = 'train'")
     assert saved.count() == saved.select("transaction_id").distinct().count() == training.count() > 0
+
+
+def test_models_train_after_an_observed_query(spark, small_dir, monkeypatch):
+    """Metrics that a session observed before don't keep its models from scoring (with small members, to be quick)."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 5}
+    small = {"random_forest": RandomForestClassifier(numTrees=2, maxDepth=2, labelCol="label", featuresCol="features", seed=42)}
+    monkeypatch.setattr(plans.en, "base_learners", lambda: small)
+    monkeypatch.setattr(plans.ml, "base_learners", lambda: small)
+    assert {r.model for r in plans.model_training_job(spark, small_dir).collect()} == {"random_forest", "soft_vote", "stacked"}
+    assert plans.model_comparison(spark, small_dir).count() == 2
