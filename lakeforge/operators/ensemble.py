@@ -4,41 +4,82 @@ their vote are stages of a pipeline, which saves and loads as a whole."""
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.models import base_learners
 from lakeforge.operators.stats import single_row
-from lakeforge.session import shared_dir
+from lakeforge.session import checkpointed, shared_dir
 from lakeforge.sources.tables import path_exists
 
 
+#: Levels of a feature that trees tell apart, the learners' default.
+LEVELS = 32
+
+
+def level_cuts(values: Sequence[float], levels: int = LEVELS) -> list[float]:
+    """Cuts between ``values`` that put about equally many into each level; a frequent value gets its own."""
+    counts = sorted(Counter(values).items())
+    cuts: list[float] = []
+    held, left = 0, len(values)
+    for (value, count), (following, _) in zip(counts, counts[1:]):
+        held += count
+        if held * (levels - len(cuts)) >= left and len(cuts) < levels - 1:
+            cuts.append((value + following) / 2)
+            held, left = 0, left - held
+    return cuts
+
+
 class Standardizer(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Put columns, in order, into a vector, each less its mean and divided by its deviation; NULL counts as 0."""
+    """Put columns, in order, into a vector of levels: each column less its mean and divided by its
+    deviation, then the number of cuts that it reaches. NULL counts as 0."""
 
     means: Param[list[float]] = Param(Params._dummy(), "means", "mean of each column", TypeConverters.toListFloat)
     deviations: Param[list[float]] = Param(Params._dummy(), "deviations", "deviation of each column", TypeConverters.toListFloat)
+    cuts: Param[list[list[float]]] = Param(Params._dummy(), "cuts", "ascending cuts of each scaled column", TypeConverters.toList)
 
     @classmethod
     def fitted(cls, train: DataFrame, columns: Sequence[str], output: str = "features") -> Standardizer:
-        """Means and population deviations of ``train``; a constant column is only centred."""
+        """Means, population deviations and cuts of ``train``; a constant column is only centred."""
         numbers = single_row(train.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.avg, F.stddev_pop)]))
         means, deviations = ([float(numbers[f"{f}_{c}"] or 0) for c in columns] for f in ("avg", "stddev_pop"))
-        return cls()._set(inputCols=list(columns), outputCol=output, means=means, deviations=[d or 1.0 for d in deviations])
+        scaling = cls()._set(inputCols=list(columns), outputCol=output, means=means, deviations=[d or 1.0 for d in deviations])
+        steps = [n / 1000 for n in range(1001)]
+        quantiles = train.select(scaling._scaled()).approxQuantile(list(columns), steps, 0.0005)
+        return scaling._set(cuts=[level_cuts(values) for values in quantiles])
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _scaled(self) -> list[Column]:
         columns = zip(self.getInputCols(), self.getOrDefault("means"), self.getOrDefault("deviations"))
-        scaled = [(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - m) / d for c, m, d in columns]
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*scaled)))
+        return [((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - m) / d).alias(c) for c, m, d in columns]
+
+    def with_levels(self, dataset: DataFrame) -> DataFrame:
+        """``dataset`` with the level of each input column in place of its value."""
+        columns = self.getInputCols()
+        scaled, levels = ([f"_{kind}_{c}" for c in columns] for kind in ("scaled", "level"))
+        # A column without cuts has one level, for which any cut will do.
+        splits = [[-math.inf, *(cuts or [0.0]), math.inf] for cuts in self.getOrDefault("cuts")]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=scaled, outputCols=levels, handleInvalid="keep")
+        found = bucketizer.transform(dataset.withColumns(dict(zip(scaled, self._scaled()))))
+        return found.withColumns({c: F.col(level) for c, level in zip(columns, levels)}).drop(*scaled, *levels)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = self.getInputCols()
+        leveled = self.with_levels(dataset.withColumn("_given", F.struct(*columns)))
+        return leveled.withColumns(
+            {self.getOutputCol(): array_to_vector(F.array(*columns)), **{c: F.col("_given")[c] for c in columns}}
+        ).drop("_given")
 
 
 class SoftVote(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -50,21 +91,30 @@ class SoftVote(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, D
         return dataset.withColumn(self.getOutputCol(), total / len(members))
 
 
+#: Parts into which equal training rows are put, so members that learn from samples don't take all or none of them.
+EQUAL_ROW_PARTS = 8
 #: Training rows that a task goes through at each level of a tree; with fewer, starting tasks takes longer than their work.
 TASK_ROWS = 50_000
 
 
 def fit_ensemble(train: DataFrame, features: Sequence[str], label: str = "label") -> PipelineModel:
     """Fit scaling and all members. The model adds ``p_<member>``, a probability
-    vector per member, and ``fraud_probability``, their vote."""
+    vector per member, and ``fraud_probability``, their vote.
+
+    To a tree, rows of equal levels are the same. They are counted, and members
+    learn from the different ones weighted by their number, which levels off
+    where the rows go on growing.
+    """
     scaling = Standardizer.fitted(train, features)
-    tasks = -(-train.count() // TASK_ROWS) or 1
-    scaled = scaling.transform(train).select(label, "features").repartition(tasks).persist()
-    # Stored before the members start, so they share rows that are ready and don't all plan the storing.
+    parted = scaling.transform(train).select(label, "features", (F.rand(42) * EQUAL_ROW_PARTS).cast("int").alias("part"))
+    # Saved before the members start, so they share rows that are ready.
+    counted = checkpointed(parted.groupBy(label, "features", "part").agg(F.count("*").cast("double").alias("rows")))
+    tasks = -(-counted.count() // TASK_ROWS) or 1
+    scaled = counted.repartition(tasks).persist()
     scaled.count()
     learners = [
         learner.copy({
-            learner.labelCol: label, learner.probabilityCol: f"p_{name}",
+            learner.labelCol: label, learner.weightCol: "rows", learner.probabilityCol: f"p_{name}",
             learner.rawPredictionCol: f"raw_{name}", learner.predictionCol: f"class_{name}",
         })
         for name, learner in base_learners().items()

@@ -52,6 +52,29 @@ def test_loaded_ensemble_scores_as_before_saving(spark, transactions, small_memb
     assert alone[0] == votes[1]
 
 
+def test_cuts_fill_levels_evenly():
+    assert en.level_cuts([1.0] * 5) == []
+    assert en.level_cuts([3.0, 1.0, 2.0], levels=3) == [1.5, 2.5]
+    frequent = en.level_cuts([0.0] * 500 + [float(n) for n in range(1, 501)], levels=32)
+    assert len(frequent) == 31 and frequent[0] == 0.5
+
+
+def test_members_learn_from_different_rows_by_their_number(spark, monkeypatch):
+    """Made-up payments of few different values, each many times."""
+    given = spark.range(6000).selectExpr("cast(id % 3 AS double) AS a", "cast(id % 2 AS double) AS b", "cast(id % 3 = 0 AS int) AS label")
+    learnt = []
+
+    class Watched(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            learnt.append(dataset.agg(F.count("*"), F.sum(self.getWeightCol())).first())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(en, "base_learners", lambda: {"tree": Watched(labelCol="label", featuresCol="features")})
+    scored = en.fit_ensemble(given, ["a", "b"]).transform(given)
+    assert learnt[0][0] <= 6 * en.EQUAL_ROW_PARTS and learnt[0][1] == 6000
+    assert scored.filter("abs(fraud_probability - label) > 1e-9").count() == 0
+
+
 def figures(**changes):
     return {"holdout_auc": 0.8, "trial_auc": 0.8, "p95_latency_ms": 1.0, "error_rate": 0.0} | changes
 
