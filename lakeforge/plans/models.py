@@ -200,16 +200,18 @@ def release_model(spark: SparkSession, transactions: DataFrame, store: en.ModelS
     known = transactions.filter(F.col("label").isNotNull() & (F.col(fr.TS) < day))
     train, holdout = (known.filter(F.col("split") == part) for part in ("train", "test"))
 
-    def released(until: Column, decision: str) -> str:
+    def saved(until: Column) -> tuple[str, int]:
         rows = train.filter(F.col(fr.TS) < until)
-        version = store.save(en.fit_ensemble(rows, FEATURES))
-        store.decide(version, decision, rows.count())
-        return version
-
-    versions = {
-        "production": store.deployed() or released(day - F.expr("INTERVAL 1 DAY"), "deploy"),
-        "candidate": released(day, "try"),
-    }
+        return store.save(en.fit_ensemble(rows, FEATURES)), rows.count()
+
+    deployed = store.deployed()
+    ends = {"candidate": day} if deployed else {"production": day - F.expr("INTERVAL 1 DAY"), "candidate": day}
+    # Neither model depends on the other, so they are fitted side by side.
+    with ThreadPoolExecutor(len(ends)) as pool:
+        fitted = dict(zip(ends, pool.map(saved, ends.values())))
+    for name, (version, rows) in fitted.items():
+        store.decide(version, "deploy" if name == "production" else "try", rows)
+    versions = {"production": deployed} | {name: version for name, (version, _) in fitted.items()}
     live = transactions.filter(F.to_date(fr.TS) >= F.to_date(day)).withColumn(
         "_arm", F.when(F.pmod(F.xxhash64("transaction_id", F.lit(11)), F.lit(10)) == 0, "candidate").otherwise("production")
     )
