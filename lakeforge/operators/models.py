@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -213,9 +212,8 @@ def shapley_contributions(
     """Exact interventional Shapley values of the model's positive probability.
 
     Each row is expanded to every (coalition, background row) pair through
-    two literal arrays; the model scores the hybrids, a group-by averages
-    them per coalition, and the Shapley weights combine coalition values
-    into per-feature contributions. ``base_value`` is the mean probability
+    two literal arrays; the model scores the hybrids, and one group-by sums
+    them by their Shapley weights into per-feature contributions. ``base_value`` is the mean probability
     over the background rows (the empty coalition).
     """
     features = list(features)
@@ -235,21 +233,17 @@ def shapley_contributions(
         ],
     )
     scored = positive_probability(model.transform(hybrid), prob_col, "_p")
-    values = scored.groupBy(id_col, "_mask").agg(F.avg("_p").alias("_v"))
-    per_row = values.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_mask", "_v"))).alias("_vals"))
-    contribs = []
-    for i, c in enumerate(features):
-        terms = []
-        others = [j for j in range(m) if j != i]
-        for size in range(m):
-            weight = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
-            for subset in combinations(others, size):
-                s = sum(1 << j for j in subset)
-                terms.append(F.lit(weight) * (F.col("_vals")[s | (1 << i)] - F.col("_vals")[s]))
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        contribs.append(F.struct(F.lit(c).alias("feature"), total.alias("contribution")))
-    return per_row.select(id_col, F.col("_vals")[0].alias("base_value"), F.explode(F.array(*contribs)).alias("_c")).select(
+    # A coalition counts for each member and against each other feature, by the Shapley weight of its size.
+    def weight(mask: int, i: int) -> float:
+        inside, size = mask >> i & 1, mask.bit_count()
+        orders = math.factorial(size - inside) * math.factorial(m - size - 1 + inside) / math.factorial(m)
+        return (orders if inside else -orders) / len(background)
+
+    totals = scored.groupBy(id_col).agg(
+        F.avg(F.when(F.col("_mask") == 0, F.col("_p"))).alias("base_value"),
+        *[F.sum(F.col("_p") * F.lit([weight(mask, i) for mask in masks])[F.col("_mask")]).alias(c) for i, c in enumerate(features)],
+    )
+    contributions = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("contribution")) for c in features])
+    return totals.select(id_col, "base_value", F.explode(contributions).alias("_c")).select(
         id_col, "_c.feature", "_c.contribution", "base_value"
     )

@@ -376,17 +376,26 @@ def isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _explained(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Shapley contributions of the first boosted member for every test row."""
+    """Shapley contributions of the first boosted member for every test row.
+
+    The model sees only the levels of the features, so rows of equal levels
+    have the same contributions, which are computed once.
+    """
     examples = _examples(spark, tables_dir)
     train, test = (examples.filter(F.col("split") == part) for part in ("train", "test"))
     _, ensemble = deployed_ensemble(spark, tables_dir, examples)
-    background = [
-        [float(r[c]) for c in FEATURES]
-        for r in train.orderBy(F.xxhash64("transaction_id", F.lit(42)), "transaction_id").limit(BACKGROUND_ROWS).collect()
-    ]
-    contributions = ml.shapley_contributions(test, en.member(ensemble, "gbt_1"), FEATURES, background, prob_col="p_gbt_1")
+    scaling, booster = en.member(ensemble, "gbt_1").stages
+    chosen = train.orderBy(F.xxhash64("transaction_id", F.lit(42)), "transaction_id").limit(BACKGROUND_ROWS)
+    background = [[r[c] for c in FEATURES] for r in scaling.with_levels(chosen).collect()]
+    rows = scaling.with_levels(test).select("transaction_id", F.struct(*FEATURES).alias("levels"))
+    # Few rows, but each is scored a thousand times.
+    different = rows.select("levels").distinct().repartition(4 * spark.sparkContext.defaultParallelism)
+    model = PipelineModel([VectorAssembler(inputCols=FEATURES, outputCol="features"), booster])
+    contributions = ml.shapley_contributions(
+        different.select("levels", "levels.*"), model, FEATURES, background, id_col="levels", prob_col="p_gbt_1"
+    )
     path = f"{run_dir(spark, 'explanations')}/contributions"
-    contributions.write.mode("overwrite").parquet(path)
+    rows.join(contributions, "levels").drop("levels").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), test
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import functions as F
 
 from lakeforge.operators import ensemble as en
@@ -75,6 +75,24 @@ def test_members_learn_from_different_rows_by_their_number(spark, monkeypatch):
     assert scored.filter("abs(fraud_probability - label) > 1e-9").count() == 0
 
 
+def test_equal_levels_are_explained_once(spark, transactions, monkeypatch):
+    """Every test row gets its contributions, though rows that are the same to the model are explained together."""
+    booster = GBTClassifier(labelCol="label", featuresCol="features", maxIter=3, maxDepth=3)
+    monkeypatch.setattr(en, "base_learners", lambda: {"gbt_1": booster})
+    known = transactions.filter("label IS NOT NULL")
+    copies = known.unionByName(known.withColumn("transaction_id", F.concat("transaction_id", F.lit("-again"))))
+    ensemble = en.fit_ensemble(known, plans.FEATURES)
+    monkeypatch.setattr(plans, "_examples", lambda *_: copies)
+    monkeypatch.setattr(plans, "deployed_ensemble", lambda *_: ("1", ensemble))
+    explained, explain = [], plans.ml.shapley_contributions
+    monkeypatch.setattr(plans.ml, "shapley_contributions", lambda rows, *a, **k: explained.append(rows.count()) or explain(rows, *a, **k))
+    contributions, test = plans._explained(spark, "")
+    assert explained[0] <= test.count() / 2
+    sums = contributions.groupBy("transaction_id").agg((F.sum("contribution") + F.max("base_value")).alias("p"))
+    scored = ensemble.transform(test).join(sums, "transaction_id")
+    assert scored.filter("abs(p - fraud_probability) < 1e-6").count() == test.count()
+
+
 def figures(**changes):
     return {"holdout_auc": 0.8, "trial_auc": 0.8, "p95_latency_ms": 1.0, "error_rate": 0.0} | changes
 
