@@ -413,11 +413,10 @@ def importance_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     contributions, test = _explained(spark, tables_dir)
     weeks = test.select("transaction_id", F.to_date(F.date_trunc("week", fr.TS)).alias("week_start"))
     joined = contributions.join(weeks, "transaction_id")
+    # A row per week and feature.
     per = joined.groupBy("week_start", "feature").agg(F.sum(F.abs("contribution")).alias("_a"))
-    totals = joined.groupBy("week_start").agg(
-        F.sum(F.abs("contribution")).alias("_t"), F.count_distinct("transaction_id").alias("transactions")
-    )
-    out = per.join(totals, "week_start")
+    per = per.withColumn("_t", F.sum("_a").over(Window.partitionBy("week_start")))
+    out = per.join(weeks.groupBy("week_start").agg(F.count("*").alias("transactions")), "week_start")
     return out.select(
         "week_start",
         "feature",
