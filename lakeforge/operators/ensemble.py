@@ -27,19 +27,24 @@ from lakeforge.sources.tables import path_exists
 
 #: Levels of a feature that trees tell apart, the learners' default.
 LEVELS = 32
+#: Values of a feature, evenly spread over the training rows, between which its cuts are chosen.
+CUT_VALUES = 10_000
 
 
 def level_cuts(values: Sequence[float], levels: int = LEVELS) -> list[float]:
-    """Cuts between ``values`` that put about equally many into each level; a frequent value gets its own."""
+    """Cuts between ``values``: all if there are few enough, else those nearest to even shares, as Spark's trees place them."""
     counts = sorted(Counter(values).items())
+    if len(counts) <= levels:
+        return [(value + following) / 2 for (value, _), (following, _) in zip(counts, counts[1:])]
     cuts: list[float] = []
-    held, left = 0, len(values)
-    for (value, count), (following, _) in zip(counts, counts[1:]):
-        held += count
-        if held * (levels - len(cuts)) >= left and len(cuts) < levels - 1:
+    share = len(values) / levels
+    below = 0
+    for (value, count), (following, more) in zip(counts, counts[1:]):
+        below += count
+        target = share * (len(cuts) + 1)
+        if abs(below - target) < abs(below + more - target):
             cuts.append((value + following) / 2)
-            held, left = 0, left - held
-    return cuts
+    return cuts[: levels - 1]
 
 
 class Standardizer(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -56,8 +61,12 @@ class Standardizer(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadabl
         numbers = single_row(train.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.avg, F.stddev_pop)]))
         means, deviations = ([float(numbers[f"{f}_{c}"] or 0) for c in columns] for f in ("avg", "stddev_pop"))
         scaling = cls()._set(inputCols=list(columns), outputCol=output, means=means, deviations=[d or 1.0 for d in deviations])
-        steps = [n / 1000 for n in range(1001)]
-        quantiles = train.select(scaling._scaled()).approxQuantile(list(columns), steps, 0.0005)
+        # Of few rows every value counts.
+        rows = train.count()
+        steps = min(rows, CUT_VALUES)
+        quantiles = train.select(scaling._scaled()).approxQuantile(
+            list(columns), [(n + 0.5) / steps for n in range(steps)], 0.0 if rows == steps else 0.0005
+        )
         return scaling._set(cuts=[level_cuts(values) for values in quantiles])
 
     def _scaled(self) -> list[Column]:
